@@ -20,8 +20,8 @@ def repeat_rows(
     Only one row per chunk of repeats is shuffled. The chunks are dealt out to all tasks by
     ``spread_by``, and expand there.
     """
-    counted = rows.withColumn("_times", times.cast("bigint")).where("_times > 0")
-    chunks = counted.withColumn("_first", F.expr(f"explode(sequence(0L, _times - 1, {chunk_rows}L))"))
+    firsts = F.expr(f"explode(if(_times > 0, sequence(0L, _times - 1, {chunk_rows}L), NULL))")
+    chunks = rows.withColumn("_times", times.cast("bigint")).withColumn("_first", firsts)
     spread = chunks.repartition(task_count(rows.sparkSession), *spread_by, "_first")
     repeats = F.expr(f"explode(sequence(_first, least(_first + {chunk_rows}, _times) - 1))")
     return spread.withColumn(index, repeats).drop("_times", "_first")

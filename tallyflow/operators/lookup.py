@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.operators.frequent import frequent_values
 from tallyflow.session import broadcast_limit, task_count
 from tallyflow.workspace import measure
 
-# A key with more than this share of the rows is hot, so there are at most 1 / _HOT_SHARE of them.
+# Only a key with about this share of the rows can be hot, which bounds how many there are.
 _HOT_SHARE = 0.001
+# Lanes are hashed to tasks, so it takes several per task to load them evenly.
+_LANES_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 24
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be joined to many rows.
+    """A table with one or a few rows per key, computed and measured once, to be joined to many rows.
 
     Its measured size picks the join. Within the session's broadcast limit it is broadcast and the
     rows stay where they are. Beyond it both sides are shuffled, with each hot key's rows spread
-    over all tasks. Spark's own estimate cannot make this choice: it takes an aggregate to be as
+    over many tasks. Spark's own estimate cannot make this choice: it takes an aggregate to be as
     large as its input, and an exploded table to be as small as it was before.
     """
 
@@ -44,13 +48,11 @@ class Lookup:
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), same_key, how).drop(*aliases.values())
 
-        hot = _hot_hashes(rows, self.keys)
-        lanes = task_count(rows.sparkSession)
+        hot = _lanes_of_hot_keys(rows, self.keys)
         # The partition id also separates identical rows, and unlike rand() it is the same on a retry.
-        lane = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(lanes)).cast("int")
-        rows = rows.withColumn("_lane", F.when(_key_hash(self.keys).isin(hot), lane).otherwise(0))
-        last_lane = F.when(_key_hash(list(aliases.values())).isin(hot), lanes - 1).otherwise(0)
-        table = table.withColumn("_lookup_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        rows = rows.withColumn("_lane", F.spark_partition_id() % _lane_count(hot, self.keys))
+        all_lanes = F.sequence(F.lit(0), _lane_count(hot, list(aliases.values())) - 1)
+        table = table.withColumn("_lookup_lane", F.explode(all_lanes))
         joined = rows.join(table.hint("merge"), [*same_key, F.col("_lane") == F.col("_lookup_lane")], how)
         return joined.drop("_lane", "_lookup_lane", *aliases.values())
 
@@ -68,6 +70,15 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of all hot keys, and possibly of a few others, from one pass without a shuffle."""
-    return rows.select(_key_hash(keys).alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys by how many lanes they need: a power of two, in proportion to their rows."""
+    all_lanes = _LANES_PER_TASK * task_count(rows.sparkSession)
+    hot = defaultdict(list)
+    for key_hash, key_rows, total_rows in frequent_values(rows, _key_hash(keys), _HOT_SHARE).collect():
+        hot[2 ** int(all_lanes * key_rows / total_rows).bit_length()].append(key_hash)
+    hot.pop(1, None)
+    return hot
+
+
+def _lane_count(hot: dict[int, list[int]], keys: Sequence[str]) -> Column:
+    return F.coalesce(*(F.when(_key_hash(keys).isin(hashes), lanes) for lanes, hashes in hot.items()), F.lit(1))

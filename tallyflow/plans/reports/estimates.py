@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import seconds_between
+from tallyflow.operators.frequent import frequent_values
 from tallyflow.operators.pivot import category_report
 from tallyflow.plans.reports.breakdowns import stack_levels
 from tallyflow.plans.reports.tallies import tallies
-from tallyflow.session import task_count
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import DEFAULT_SEED, REPORT_COUNTS
 
@@ -19,8 +17,6 @@ from tallyflow.vocabulary import DEFAULT_SEED, REPORT_COUNTS
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# The frequent-items sketch errs by at most 3.5 / counters of all rows, well under the share sought.
-_COUNTERS_PER_NAME = 16
 
 
 def sampled_report_estimate(spark: SparkSession, data_dir: str, one_in: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -55,28 +51,9 @@ def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Every name in at least ``share`` of the named records, and none in less than half of that.
-
-    Each task keeps a fixed number of counters however many rare names it meets. Their sketches are
-    merged in two stages, so that no task has to merge them all.
-    """
-    candidates = math.ceil(2 / share)
-    counters = math.ceil(_COUNTERS_PER_NAME / share)
-    names = read_table(spark, data_dir, "person_records").select("user_name").dropna()
-    lanes = (
-        names.withColumn("lane", F.spark_partition_id() % task_count(spark))
-        .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(user_name, {counters}) AS sketch"), F.count("*").alias("rows"))
-    )
-    # Grouped rather than global, because Spark fails when asked to combine no sketches at all.
-    merged = lanes.groupBy(F.isnull("lane")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("named_rows")
-    )
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "named_rows")
-        .toDF("user_name", "estimated_rows", "named_rows")
-        .where(F.col("estimated_rows") >= F.col("named_rows") * (0.75 * share))
-    )
+    """Every name in at least ``share`` of the named records, and none in less than half of that."""
+    frequent = frequent_values(read_table(spark, data_dir, "person_records"), F.col("user_name"), share)
+    return frequent.toDF("user_name", "estimated_rows", "named_rows")
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
+# Recording the Python line behind every column expression triples the time it takes to build a plan.
+_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tallyflow").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tallyflow").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

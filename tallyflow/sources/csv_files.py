@@ -50,7 +50,8 @@ def read_csv_columns(
     if missing:
         raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
     rows = reader.csv(path, header=True, enforceSchema=not _is_unambiguous(header))
-    return rows.select(*(rows[header.index(name)].alias(alias) for name, alias in columns.items()))
+    by_position = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    return by_position.select(*(f"column_{header.index(name)}" for name in columns)).toDF(*columns.values())
 
 
 def stream_csv(
