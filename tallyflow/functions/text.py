@@ -20,7 +20,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The ``int`` written as one to nine ASCII digits, outer spaces aside."""
-    return F.when(matches(text, " *+[0-9]{1,9} *+"), text.try_cast("int"))
+    # Nearly all dose counts are one digit, and telling that takes a fraction of the time of a match.
+    one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(one_digit | matches(text, " *+[0-9]{1,9} *+"), text.try_cast("int"))
 
 
 def long_number(text: Column) -> Column:

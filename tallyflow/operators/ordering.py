@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.workspace import checkpoint
+from tallyflow.workspace import checkpoint, measure
 
 SLICE = "_slice"
 # monotonically_increasing_id() keeps a row's position within its partition in the lowest 33 bits.
@@ -29,33 +29,41 @@ class Numbered(NamedTuple):
 
 
 def slice_by_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``order`` and cuts the rows into even parts."""
-    return _sorted_slices(rows, order).drop("_position")
+    """Add ``SLICE``, a number that never falls along ``order`` and cuts the rows into even parts.
+
+    Rows so few that they make a single slice get no such column, and need no linking up later.
+    """
+    sliced, found = _sorted_slices(rows, order)
+    return sliced.drop("_position") if found["last_slice"] else sliced.drop("_position", SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     """Number all rows from 0 in ascending ``order``, nulls first, in the column ``name``."""
-    sliced = _sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]")
-    return Numbered(sliced.withColumn(name, start + F.col("_position")).drop(SLICE, "_position"), starts[-1])
+    sliced, found = _sorted_slices(rows, order)
+    number = "_position"
+    if found["last_slice"]:
+        sizes = dict(sliced.groupBy(SLICE).count().collect())
+        starts = accumulate((sizes.get(earlier, 0) for earlier in range(found["last_slice"])), initial=0)
+        number += f" + array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
+    return Numbered(sliced.withColumn(name, F.expr(number)).drop(SLICE, "_position"), found["rows"])
 
 
-def with_previous(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the key's row before this one, null for its first.
 
-    ``sliced`` carries a ``SLICE`` that follows ``order``, which must not tie within a key.
+    ``sliced`` stems from ``slice_by_order`` along ``order``, which must not tie within a key.
     """
     before = F.lag(F.struct(*columns))
-    inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    linked = sliced.withColumns({"previous": before.over(inside), "_last": F.lead(SLICE).over(inside).isNull()})
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    if SLICE not in sliced.columns:
+        return sliced.withColumn("previous", before.over(whole))
+
+    inside = whole.partitionBy(*keys, SLICE)
+    linked = sliced.withColumns({"previous": before.over(inside), "_last": F.lead(F.lit(0)).over(inside).isNull()})
     opens_slice = F.isnull("previous")
     openers = (
         linked.where(opens_slice | F.col("_last"))
-        .withColumn("_carried", before.over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_carried", before.over(whole))
         .where(opens_slice)
         .withColumn("previous", F.col("_carried"))
     )
@@ -68,24 +76,29 @@ def as_versions(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     The first column of ``order`` is the time at which a version starts. It ends when the next one
     starts; the last has no end. ``sliced`` is as for ``with_previous``, and its keys are not null.
     """
-    versions = checkpoint(sliced.withColumn("valid_from", F.col(order[0])))
+    part = [*keys, SLICE] if SLICE in sliced.columns else list(keys)
+    inside = Window.partitionBy(*part).orderBy(*order)
+    periods = {
+        "version_no": F.row_number().over(inside).cast("bigint"),
+        "valid_from": F.col(order[0]),
+        "valid_to": F.lead(order[0]).over(inside),
+    }
+    if SLICE not in part:
+        return sliced.withColumns(periods)
+
+    versions = checkpoint(sliced)
     across = Window.partitionBy(*keys).orderBy(SLICE)
     spans = (
-        versions.groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("size"), F.min("valid_from").alias("start"))
+        versions.groupBy(*part)
+        .agg(F.count("*").alias("size"), F.min(order[0]).alias("start"))
         .select(
-            *keys,
-            SLICE,
+            *part,
             (F.sum("size").over(across) - F.col("size")).alias("_earlier"),
             F.lead("start").over(across).alias("_next_start"),
         )
     )
-    inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    periods = {
-        "version_no": F.col("_earlier") + F.row_number().over(inside),
-        "valid_to": F.coalesce(F.lead("valid_from").over(inside), "_next_start"),
-    }
-    return versions.join(spans, [*keys, SLICE]).withColumns(periods).drop("_earlier", "_next_start")
+    links = {"version_no": F.expr("_earlier + version_no"), "valid_to": F.coalesce("valid_to", "_next_start")}
+    return versions.withColumns(periods).join(spans, part).withColumns(links).drop("_earlier", "_next_start")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -103,10 +116,10 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return ranked.join(middles, "_rank", "left_semi").groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[str, int | None]]:
     # The source partition breaks ties, so that a run of equal rows can be cut too. Range bounds come
     # from a sample, and the checkpoint makes every later reader see the same ones.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     placed = ranged.sortWithinPartitions(*order).withColumns({SLICE: F.spark_partition_id(), "_position": position})
-    return checkpoint(placed.drop("_source"))
+    return measure(placed.drop("_source"), rows=F.count("*"), last_slice=F.max(SLICE))

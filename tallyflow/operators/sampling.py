@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.draws import checked_chance, keyed_hash, uniform
+from tallyflow.functions.draws import checked_chance, uniform
 from tallyflow.operators.dedup import count_copies, top_per_key
 from tallyflow.operators.fanout import repeat_rows
 from tallyflow.operators.lookup import Lookup
 from tallyflow.vocabulary import DEFAULT_SEED
-from tallyflow.workspace import checkpoint
 
 
 def sample_by_key(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -41,14 +40,23 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int
 def quota_sample(
     rows: DataFrame, strata: Sequence[str], keys: Sequence[str], quota: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw ``quota`` rows from each stratum without replacement, or all that it has.
+    """Draw ``quota`` distinct rows from each stratum without replacement, or all that it has.
 
-    ``keys`` identify a row. Adds ``stratum_rows`` and the ``weight`` that restores that total.
+    ``keys`` identify a row up to its copies. Adds ``stratum_rows`` and the ``weight`` that restores
+    that total. The rows with the lowest lots are drawn. Counting the lots by their power of two
+    tells how far up those reach, so only about twice the quota is ever sorted.
     """
     if quota < 1:
         raise ValueError(f"A quota is at least 1, which {quota} is not")
-    rows = checkpoint(rows)
-    sizes = Lookup(count_copies(rows.select(*strata), "stratum_rows"), strata, match_nulls=True)
-    shuffled = rows.withColumn("_lot", keyed_hash(keys, "quota", seed))
-    drawn = top_per_key(shuffled, strata, ["_lot", *keys], quota, "_place").drop("_lot", "_place")
-    return sizes.join(drawn).withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(quota)))
+    lots = rows.withColumn("_lot", uniform(keys, "quota", seed)).withColumn("_power", F.floor(F.log2("_lot")))
+    powers = count_copies(lots.select(*strata, *keys, "_power").distinct().drop(*keys), "_rows")
+    lower = F.sum("_rows").over(Window.partitionBy(*strata).orderBy("_power")) - F.col("_rows")
+    reach = (
+        powers.withColumn("_needed", F.when(lower < quota, F.col("_power")))
+        .groupBy(*strata)
+        .agg(F.max("_needed").alias("_reach"), F.sum("_rows").alias("stratum_rows"))
+    )
+    candidates = Lookup(reach, strata, match_nulls=True).join(lots).where("_lot = 0 OR _power <= _reach").distinct()
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(quota))
+    drawn = top_per_key(candidates, strata, ["_lot", *keys], quota, "_place")
+    return drawn.select(*rows.columns, "stratum_rows", weight.alias("weight"))

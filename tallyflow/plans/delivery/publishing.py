@@ -9,7 +9,7 @@ from tallyflow.functions.text import all_filled
 from tallyflow.functions.times import asof_stamp
 from tallyflow.plans.reports.country import country_report
 from tallyflow.plans.reports.tallies import REPORT_SCHEMA, as_report, country_tallies
-from tallyflow.sources.csv_files import export_csv, read_csv_columns
+from tallyflow.sources.csv_files import export_csv, read_csv
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import REPORT_COUNTS, REPORT_FILE, REPORT_HEADERS
@@ -23,8 +23,8 @@ def write_report(report: DataFrame, file: str) -> None:
 
 def read_report(spark: SparkSession, file: str) -> DataFrame:
     """Read a file that ``write_report`` wrote."""
-    texts = read_csv_columns(spark, file, REPORT_HEADERS)
-    return texts.withColumns({name: F.col(name).cast("bigint") for name in REPORT_COUNTS})
+    columns = (f"`{title}` {'bigint' if name in REPORT_COUNTS else 'string'}" for title, name in REPORT_HEADERS.items())
+    return read_csv(spark, file, ", ".join(columns)).toDF(*REPORT_HEADERS.values())
 
 
 def report_publication(spark: SparkSession, root: str) -> Publication:

@@ -32,7 +32,8 @@ def report_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
         for category in categories
     ]
     long_form = f"stack({len(cells)}, {', '.join(cells)}) AS (family, category, people, share)"
-    return read_counted_lines(spark, data_dir).withColumns(bases).selectExpr("batch_id", "line_no", "country", long_form)
+    lines = read_counted_lines(spark, data_dir).withColumns(bases)
+    return lines.selectExpr("batch_id", "line_no", "country", long_form)
 
 
 def report_drift(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:

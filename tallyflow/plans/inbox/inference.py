@@ -29,8 +29,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         good_lines(files, lines)
         .select("file_id", F.posexplode("fields").alias("place", "field"))
         .select("file_id", "place", unquote(F.col("field")).alias("value"))
+        .withColumn("fits", _fitting_types(F.col("value")))
         .groupBy("file_id", "place")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("value").alias("filled"))
+        .agg(F.bit_and("fits").alias("fits"), F.count("fits").alias("filled"))
     )
     candidates = (F.when(F.col("fits").bitwiseAND(_bits(name)) != 0, name) for name in TYPES)
     return (

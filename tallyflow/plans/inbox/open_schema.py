@@ -50,7 +50,8 @@ class OpenStore:
 
     def attributes(self) -> DataFrame:
         """One row per stored country and attribute, with the file that it came from."""
-        return self.items.read().select("country", F.explode("attributes").alias("attribute", "attribute_value"), "file_id")
+        entries = F.explode("attributes").alias("attribute", "attribute_value")
+        return self.items.read().select("country", entries, "file_id")
 
 
 def open_schema_report_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,9 +63,9 @@ def open_schema_report_load(spark: SparkSession, data_dir: str, output: str | No
 
 def _as_items(lines: DataFrame) -> DataFrame:
     """Pair each line's values with its header. Of equally named columns the first counts."""
-    cells = F.arrays_zip(F.col("header").alias("name"), F.transform(raw_fields(F.col("line_text")), unquote).alias("value"))
+    values = F.transform(raw_fields(F.col("line_text")), unquote)
     attributes = F.filter(
-        cells,
+        F.arrays_zip(F.col("header").alias("name"), values.alias("value")),
         lambda cell, place: (cell["name"] != "country")
         & cell["value"].isNotNull()
         & (F.array_position("header", cell["name"]) == place + 1),

@@ -22,7 +22,8 @@ def field(name: str) -> str:
 
 
 def _is_date(text: str) -> str:
-    return f"(regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') AND {text} > '0001' AND TRY_CAST({text} AS DATE) NOTNULL)"
+    shape = r"\d{4}-\d\d-\d\d"
+    return f"(regexp_full_match({text}, '{shape}') AND {text} > '0001' AND TRY_CAST({text} AS DATE) NOTNULL)"
 
 
 INBOUND_FILE_VALIDATION = f"""{PARSED_LINES}, judged AS (

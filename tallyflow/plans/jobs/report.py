@@ -53,7 +53,7 @@ class ReportJob:
             for file, headers in [(self.locations_file, LOCATIONS_HEADERS), (self.names_file, NAMES_HEADERS)]
         )
         count = count_replayable_population if self.replayable else count_population
-        counted = count(locations, one_row_per_name(names), self.fraction, self.seed)
+        counted = count(locations, one_row_per_name(names.select("user_name")), self.fraction, self.seed)
         return as_report(log_tallies(counted, "kept pairs"))
 
     def run(self, spark: SparkSession, output_file: str) -> None:

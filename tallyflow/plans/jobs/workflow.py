@@ -64,7 +64,8 @@ def run_workflow(
         good_lines(runnable.where(F.col("file_name") == name).select("file_id", "batch_id", "header"), lines, headers)
         for name, headers in _INPUTS.items()
     )
-    counted = count_population(locations, names.select("batch_id", "user_name").distinct(), fraction, seed, ["batch_id"])
+    distinct_names = names.select("batch_id", "user_name").distinct()
+    counted = count_population(locations, distinct_names, fraction, seed, ["batch_id"])
     published = publication.publish(as_report(counted, ["batch_id"]), batches=runnable.select("batch_id").distinct())
     log.info("Published %d runs and rejected %d inputs", published, found["unusable"])
     return publication

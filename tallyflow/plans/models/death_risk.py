@@ -63,7 +63,11 @@ def training_cells(records: DataFrame) -> DataFrame:
         records = records.where(F.col(name).isin(*values))
     return (
         records.selectExpr(
-            "record_id", "try_cast(age AS int)", "try_cast(med_count AS int) AS doses", "gender", "status = 'Dead' AS died"
+            "record_id",
+            "try_cast(age AS int) AS age",
+            "try_cast(med_count AS int) AS doses",
+            "gender",
+            "status = 'Dead' AS died",
         )
         .distinct()
         .groupBy("age", "doses", "gender")

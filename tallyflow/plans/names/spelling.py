@@ -44,8 +44,10 @@ def unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("arrived_at").alias("first_arrived_at"),
         )
     )
+    # Spark may move an anti join below the aggregate, where a frequent name would skew it.
     return (
-        used.join(listed, "user_name", "left_anti")
+        used.join(listed.withColumn("listed", F.lit(True)), "user_name", "left")
+        .where(F.isnull("listed"))
         .join(folded, fold("user_name") == F.col("folded_name"), "left")
         .select(*used.columns, F.isnotnull("folded_name").alias("respelled"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.counts import sums
 from tallyflow.operators.dedup import first_per_key, key_counts
-from tallyflow.operators.pivot import category_report
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import POPULATION_FRACTION
 from tallyflow.workspace import measure
@@ -61,11 +60,12 @@ def listed_countries(locations: DataFrame) -> DataFrame:
 
 
 def one_row_per_name(names: DataFrame) -> DataFrame:
-    """Each ``user_name`` once with its usual ``gender``. Logs the row counts before and after."""
-    counted = category_report(names, ["user_name"], {"name_rows": F.count("*")}, carry=["gender"])
+    """Each ``user_name`` once, with the smallest value of any other column. Logs the rows before and after."""
+    others = (F.min(column).alias(column) for column in names.columns if column != "user_name")
+    counted = names.groupBy("user_name").agg(F.count("*").alias("name_rows"), *others)
     distinct, found = measure(counted, before=F.sum("name_rows"), after=F.count("*"))
     log.info("Read %d name rows holding %d distinct names", found["before"] or 0, found["after"])
-    return distinct.select("gender", "user_name")
+    return distinct.select(*names.columns)
 
 
 def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,19 +14,24 @@ from tallyflow.plans.reports.tallies import tallies_with_total
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.vocabulary import REPORT_COUNTS
-from tallyflow.workspace import fresh_folder
+from tallyflow.workspace import fresh_folder, shared_folder
 
 _PERSON_KEY = ("country", "user_name")
 _COUNTED_COLUMNS = ("record_id", "country", "status", "med_count", "recorded_at", "arrived_at")
 
 
 def monthly_batches(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Each month of arrival with its records, oldest first. One pass splits them, however many months."""
+    """Each month of arrival with its records, oldest first, readable until the iteration ends.
+
+    One pass splits them, however many months there are.
+    """
     spark = records.sparkSession
-    folder = Folder(spark, fresh_folder(spark, "months"))
-    records.withColumn("month", F.trunc(F.to_date("arrived_at"), "month")).write.parquet(folder.path, partitionBy="month")
-    for month in folder.names("month=*"):
-        yield month, spark.read.schema(records.schema).parquet(f"{folder.path}/{month}")
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging() as staging:
+        by_month = records.withColumn("month", F.trunc(F.to_date("arrived_at"), "month"))
+        by_month.write.partitionBy("month").parquet(f"{shared.path}/{staging}")
+        for month in shared.names(f"{staging}/month=*"):
+            yield month, spark.read.schema(records.schema).parquet(f"{shared.path}/{staging}/{month}")
 
 
 class PersonRegister:

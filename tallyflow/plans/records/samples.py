@@ -24,5 +24,5 @@ def record_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def country_quota_sample(spark: SparkSession, data_dir: str, quota: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
     """The same number of distinct records from every country, weighted to restore its total."""
     records = read_records(spark, data_dir).select("record_id", "country", "user_name", "status", "med_count")
-    sample = quota_sample(records.distinct(), ["country"], ["record_id"], quota, seed)
+    sample = quota_sample(records, ["country"], ["record_id"], quota, seed)
     return sample.withColumnRenamed("stratum_rows", "country_records")

@@ -37,8 +37,13 @@ def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_preview(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """The records with the lowest ids, numbered from 1. Each task keeps only its own first few."""
-    first = read_records(spark, data_dir).orderBy("record_id").limit(size)
+    """The records with the lowest ids, numbered from 1.
+
+    The ids are found first, so that the other columns are read only from the row groups that hold them.
+    """
+    records = read_records(spark, data_dir)
+    last_id = records.select("record_id").orderBy("record_id").limit(size).agg(F.max("record_id")).scalar()
+    first = records.where(F.col("record_id") <= last_id).orderBy("record_id").limit(size)
     return first.select(F.row_number().over(Window.orderBy("record_id")).alias("row_no"), "*")
 
 

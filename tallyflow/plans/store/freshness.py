@@ -11,7 +11,7 @@ from tallyflow.functions.text import all_filled
 from tallyflow.functions.times import seconds_between
 from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.reports.tallies import as_report, country_tallies
-from tallyflow.plans.store.puts import LOAD_ORDER, successful_loads
+from tallyflow.plans.store.puts import LOAD_ORDER, loadable_batches
 from tallyflow.sources.stored_table import KeyedTable
 from tallyflow.sources.tables import read_table
 from tallyflow.workspace import fresh_folder
@@ -71,5 +71,7 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loads_per_batch(markers: DataFrame, lines: DataFrame) -> Lookup:
-    loads = successful_loads(markers, lines).groupBy("batch_id")
-    return Lookup(loads.agg(F.max(F.struct(*LOAD_ORDER)).alias("last_load"), F.count("*").alias("loads")), ["batch_id"])
+    loads = markers.groupBy("batch_id").agg(
+        F.max(F.struct(*LOAD_ORDER)).alias("last_load"), F.count_distinct("marker_id").alias("loads")
+    )
+    return Lookup(loads.join(loadable_batches(lines), "batch_id").drop("loaded"), ["batch_id"])

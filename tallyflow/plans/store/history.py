@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.counts import named, nulls_as_zero
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.lookup import Lookup
-from tallyflow.operators.ordering import SLICE, as_versions, slice_by_order, with_previous
+from tallyflow.operators.ordering import as_versions, slice_by_order, with_previous
 from tallyflow.operators.periods import carry_forward
 from tallyflow.plans.store.puts import (
     LOAD_ORDER,
@@ -16,7 +16,6 @@ from tallyflow.plans.store.puts import (
     distinct_markers,
     last_lines,
     loadable_batches,
-    successful_loads,
     with_outcome,
 )
 from tallyflow.sources.tables import read_table
@@ -39,8 +38,8 @@ def store_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def store_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per marker, the countries it inserted, changed or left alone, and how often it replaced newer data."""
     loads, puts = _loads_and_puts(spark, data_dir)
-    initial = _initial_rows(spark, data_dir).withColumn(SLICE, F.lit(-1))
-    states = puts.drop("batch_id").unionByName(initial, allowMissingColumns=True)
+    # The initial rows have no marker, so they sort before every put.
+    states = puts.drop("batch_id").unionByName(_initial_rows(spark, data_dir), allowMissingColumns=True)
     stored = F.isnotnull("previous")
     effects = {
         "inserted": F.count_if(~stored),
@@ -62,7 +61,8 @@ def store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "report_lines").drop("published_at")
     markers = read_table(spark, data_dir, "ready_markers")
     month_end = F.last_day(F.to_date("marked_at")).alias("month_end")
-    loads = last_per_key(successful_loads(markers, lines).select("*", month_end), ["batch_id", "month_end"], LOAD_ORDER)
+    latest = last_per_key(markers.select("batch_id", month_end, *LOAD_ORDER), ["batch_id", "month_end"], LOAD_ORDER)
+    loads = latest.join(loadable_batches(lines), "batch_id").drop("loaded")
     # The initial rows have no marker, so they sort before every put of the first month.
     initial = _initial_rows(spark, data_dir).withColumn("month_end", markers.agg(F.min(month_end)).scalar())
     states = Lookup(loads, ["batch_id"]).join(lines).unionByName(initial, allowMissingColumns=True)
@@ -75,7 +75,7 @@ def _loads_and_puts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """All markers, and every put. A marker puts a country once, so slicing the markers slices the puts."""
     lines = read_table(spark, data_dir, "report_lines")
     markers = distinct_markers(read_table(spark, data_dir, "ready_markers"))
-    loads = slice_by_order(with_outcome(markers, loadable_batches(lines)), LOAD_ORDER)
+    loads = slice_by_order(with_outcome(markers, Lookup(loadable_batches(lines), ["batch_id"])), LOAD_ORDER)
     return loads, Lookup(loads.where("loaded").drop("loaded"), ["batch_id"]).join(last_lines(lines).drop("line_no"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import all_filled
 from tallyflow.operators.dedup import last_per_key
+from tallyflow.operators.lookup import Lookup
 from tallyflow.vocabulary import REPORT_COUNTS
 
 LOAD_ORDER = ("marked_at", "marker_id")
@@ -25,9 +26,8 @@ def last_lines(lines: DataFrame) -> DataFrame:
 
 
 def loadable_batches(lines: DataFrame, keys: Sequence[str] = ("country",)) -> DataFrame:
-    """The ``batch_id`` of each batch in which every line has its key."""
-    verdicts = lines.groupBy("batch_id").agg(F.bool_and(all_filled(keys)).alias("keyed"))
-    return verdicts.where("keyed").select("batch_id")
+    """The ``batch_id`` of each batch in which every line has its key, with ``loaded`` set."""
+    return lines.groupBy("batch_id").agg(F.bool_and(all_filled(keys)).alias("loaded")).where("loaded")
 
 
 def distinct_markers(markers: DataFrame) -> DataFrame:
@@ -35,11 +35,6 @@ def distinct_markers(markers: DataFrame) -> DataFrame:
     return markers.select("batch_id", *LOAD_ORDER).distinct()
 
 
-def with_outcome(markers: DataFrame, loadable: DataFrame) -> DataFrame:
-    """Add ``loaded``: whether a marker's batch is among the ``loadable`` ones."""
-    return markers.join(loadable.withColumn("loaded", F.lit(True)), "batch_id", "left").fillna(False, ["loaded"])
-
-
-def successful_loads(markers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct markers that put anything."""
-    return distinct_markers(markers).join(loadable_batches(lines), "batch_id", "left_semi")
+def with_outcome(markers: DataFrame, loadable: Lookup) -> DataFrame:
+    """Add ``loaded``: whether a marker's batch is among the ``loadable_batches``."""
+    return loadable.join(markers, "left").fillna(False, ["loaded"])

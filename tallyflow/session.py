@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
-# Recording the Python line behind every column expression triples the time it takes to build a plan.
-_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULTS = {
+    # Recording the Python line behind every column expression triples the time it takes to build one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this a long-running stream would fill the shared folder with checkpoints it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import posixpath
 from collections.abc import Mapping, Sequence
 
@@ -44,14 +45,16 @@ def read_csv_columns(
     Raises ``ValueError`` if one is missing. A file whose values may hold line feeds cannot be split
     among tasks, so deliver a large input as a folder of files or turn ``multi_line`` off.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
-    header = list(reader.csv(path, header=False).first() or [])
-    missing = [name for name in columns if name not in header]
-    if missing:
+    first_lines = [row.value for row in spark.read.text(path).where("value != ''").take(1)]
+    header = next(csv.reader(first_lines), [])
+    if missing := [name for name in columns if name not in header]:
         raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
-    rows = reader.csv(path, header=True, enforceSchema=not _is_unambiguous(header))
-    by_position = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
-    return by_position.select(*(f"column_{header.index(name)}" for name in columns)).toDF(*columns.values())
+    places = [f"column_{place}" for place in range(len(header))]
+    # Spark checks that all files have this header, provided that its titles will do as column names.
+    checkable = all(header) and len({title.lower() for title in header}) == len(header)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (header if checkable else places)])
+    rows = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=not checkable).schema(schema).csv(path)
+    return rows.toDF(*places).select(*(places[header.index(name)] for name in columns)).toDF(*columns.values())
 
 
 def stream_csv(
@@ -84,8 +87,3 @@ def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = ()) -> None
         writer.option("maxRecordsPerFile", 0).save(f"{folder.path}/{staging}")
         (part,) = folder.names(f"{staging}/part-*")
         folder.put_in_place(f"{staging}/{part}", name)
-
-
-def _is_unambiguous(header: Sequence[str | None]) -> bool:
-    """Spark can check that all files share a header only if it had no need to rename any column."""
-    return all(header) and len({name.lower() for name in header}) == len(header)

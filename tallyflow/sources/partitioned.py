@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 
 from tallyflow.session import overridden, task_count
 
+# On a locally mounted path Hadoop adds a hidden checksum file to every file, doubling their number.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def replace_partitions(
     rows: DataFrame, column: str, path: str, writer_for: Callable[[DataFrame], DataFrameWriter]
@@ -16,7 +19,7 @@ def replace_partitions(
 
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     """
-    writer = writer_for(rows.hint("rebalance", column)).partitionBy(column)
+    writer = writer_for(rows.hint("rebalance", column)).partitionBy(column).options(**_NO_CHECKSUM_FILES)
     # Many small files cost more than their bytes suggest, so their tasks must not be merged by size.
     with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)

@@ -115,10 +115,12 @@ class Publication:
         else:
             names = [""]
         paths = [f"{self._data.path}/{name}" for name in names if self._data.exists(name)]
-        schema = T.StructType([*self.schema, *T.StructType.fromDDL("_unreadable string, batch_id bigint")])
-        reader = self.spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_unreadable").schema(schema)
-        reader = reader.format("csv").option("basePath", self._data.path) if paths else reader.format("csv")
-        lines = read_partitions(self.spark, reader, paths)
+        titled = (T.StructField(header, field.dataType) for header, field in zip(self._headers, self.schema))
+        schema = T.StructType(list(titled)).add("_unreadable", "string").add("batch_id", "long")
+        reader = self.spark.read.format("csv").schema(schema).options(**READ_OPTIONS)
+        reader = reader.option("columnNameOfCorruptRecord", "_unreadable")
+        files = read_partitions(self.spark, reader.option("basePath", self._data.path) if paths else reader, paths)
+        lines = files.toDF(*self.schema.names, "_unreadable", "batch_id")
         readable = F.isnull("_unreadable")
         values = {name: F.when(readable, F.col(name)) for name in self.schema.names}
         return wanted.join(lines.select("batch_id", *named({"line_no": F.monotonically_increasing_id(), **values})))

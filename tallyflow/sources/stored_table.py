@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.sources.files import Folder
-from tallyflow.workspace import checkpoint, measure, observed
+from tallyflow.workspace import checkpoint, observed
 
-_MAX_PENDING_PARTS = 16
+# A keyed table is not compacted while it has fewer parts over its base than this, and always at the maximum.
+_MIN_PENDING_PARTS, _MAX_PENDING_PARTS = 3, 16
 
 
 class Step(NamedTuple):
@@ -135,7 +136,7 @@ class KeyedTable(_CommittedParts):
     """A table with one row per key, in which a put inserts a row or replaces it whole.
 
     A batch is stored as a part of its own, so an upsert costs what its batch weighs. Reading lays
-    these parts over the base, and once they reach half its size they are merged into a new base.
+    these parts over the base, and once several reach half its size they are merged into a new base.
 
     With ``sequence_by``, a put never replaces a row that is later in those columns, so batches may
     come in any order. Null keys are refused unless ``nullable_keys`` makes null an ordinary value.
@@ -163,18 +164,27 @@ class KeyedTable(_CommittedParts):
 
         Columns that ``rows`` lack become null and new ones are added. Of several rows for a key the
         last in ``sequence_by`` wins; without that they are an error, as is a null key. ``unique``
-        vouches that neither occurs, which saves a shuffle.
+        vouches that no key repeats, which saves a shuffle.
         """
         if self.has_applied(step):
             return
+        if self._needs_compacting():
+            self.compact()
         before = self._latest()
-        puts = rows if unique else self._checked(rows)
         parts = before.parts if before else {}
+        if unique:
+            puts = rows.withColumn("_puts", F.lit(1))
+        else:
+            puts = last_per_key(rows, self.keys, self.sequence_by or self.keys, _puts=F.count("*"))
         if parts and self.sequence_by:
             puts = self._without_outdated(puts, self._snapshot(before))
-        if _needs_merging(list(parts.values())):
-            puts, parts = self._overlay(self._snapshot(before), puts), {}
-        self._commit(before, rows.schema, {**parts, **self._write_part(puts)}, step)
+        self._commit(before, rows.schema, {**parts, **self._write_checked(puts)}, step)
+
+    def compact(self) -> None:
+        """Merge the base and all later parts into a new base. The table's rows stay the same."""
+        before = self._existing()
+        merged = self._snapshot(before)
+        self._commit(before, merged.schema, self._write_part(merged))
 
     def accumulate(self, totals: DataFrame, combine: Mapping[str, Callable[[str], Column]], step: Step) -> None:
         """Fold ``totals``, one row per key, into the stored rows exactly once.
@@ -212,20 +222,22 @@ class KeyedTable(_CommittedParts):
         same_key = [F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in self.keys]
         return left.alias("l").join(right.alias("r"), [*same_key, *conditions], how)
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        reduced = last_per_key(rows, self.keys, self.sequence_by or self.keys, _puts=F.count("*"))
+    def _write_checked(self, puts: DataFrame) -> dict[str, int]:
         null_key = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
-        puts, found = measure(reduced, null=F.count_if(null_key), repeated=F.count_if(F.col("_puts") > 1))
-        if found["null"] and not self.nullable_keys:
+        watched, faults = observed(puts, null=F.count_if(null_key), repeated=F.expr("count_if(_puts > 1)"))
+        part = self._write_part(watched.drop("_puts"))
+        if faults.get["null"] and not self.nullable_keys:
             raise ValueError(f"A put into {self.path} has a null in its key {self.keys}")
-        if found["repeated"] and not self.sequence_by:
-            raise ValueError(f"{found['repeated']} keys are put into {self.path} more than once")
-        return puts.drop("_puts")
+        if faults.get["repeated"] and not self.sequence_by:
+            raise ValueError(f"{faults.get['repeated']} keys are put into {self.path} more than once")
+        return part
 
-
-def _needs_merging(part_rows: Sequence[int]) -> bool:
-    pending = part_rows[1:]
-    return bool(pending) and (len(pending) >= _MAX_PENDING_PARTS or 2 * sum(pending) >= part_rows[0])
+    def _needs_compacting(self) -> bool:
+        commit = self._latest()
+        if commit is None or len(commit.parts) <= _MIN_PENDING_PARTS:
+            return False
+        base, *pending = commit.parts.values()
+        return len(pending) >= _MAX_PENDING_PARTS or 2 * sum(pending) >= base
 
 
 def _widened(stored: T.StructType, written: T.StructType) -> T.StructType:

@@ -63,7 +63,8 @@ class NameIngest:
         body = body_lines(files.where(IS_USABLE).select("file_id", "run_id", "header"), lines, NAMES_HEADERS)
         place = ("file_id", "run_id", "line_no")
         bad_lines = body.where(F.isnotnull("fault")).selectExpr(*place, "fault AS reason", "line_text")
-        bad_files = files.where(f"NOT {IS_USABLE}").selectExpr("file_id", "run_id", "1L AS line_no", "verdict AS reason")
+        unusable = files.where(f"NOT {IS_USABLE}").withColumn("line_no", F.lit(1))
+        bad_files = unusable.selectExpr(*place, "verdict AS reason")
         self.quarantine.append(bad_lines.unionByName(bad_files, allowMissingColumns=True), step)
         self.names.append(body.where(F.isnull("fault")).select(*place, *NAMES_HEADERS.values()), step)
 
@@ -75,6 +76,7 @@ def stream_inputs_ready(spark: SparkSession, data_dir: str, path: str | None = N
 
 def ingest_arriving_names(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The gender and name of every good line of every names file in the inbox."""
-    ingest = NameIngest(spark, path or fresh_folder(spark, "names"), lambda: read_table(spark, data_dir, "inbound_lines"))
+    path = path or fresh_folder(spark, "names")
+    ingest = NameIngest(spark, path, lambda: read_table(spark, data_dir, "inbound_lines"))
     ingest.follow(stream_table(spark, data_dir, "inbound_files"))
     return ingest.names.read()

@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.plans.population.inputs import read_locations
 from tallyflow.plans.population.people import PERSON_COLUMNS, place_people, places_of
+from tallyflow.session import overridden
 from tallyflow.sources.stored_table import AppendTable, Step
 from tallyflow.sources.tables import stream_table
 from tallyflow.streaming.runner import each_update, run
+from tallyflow.streaming.sightings import first_sightings, large_state_settings
 from tallyflow.vocabulary import DEFAULT_SEED, POPULATION_FRACTION
 from tallyflow.workspace import fresh_folder
 
 
-def first_sightings(rows: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
-    """In update mode, each key of the stream ``rows`` with its aggregates ``values``, in its first batch only.
-
-    A streaming ``dropDuplicates`` would shuffle every row of a frequent key to one task. An aggregate
-    combines them first, and a key is new as long as all its sightings share one batch's timestamp.
-    """
-    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new, *values).where("_is_new").drop("_is_new")
-
-
 def grow_population(
     names: DataFrame,
     locations: DataFrame,
@@ -39,15 +28,17 @@ def grow_population(
 
     They are the same people that the batch job draws with this seed.
     """
+    spark = names.sparkSession
     places = places_of(locations)
-    people = AppendTable(names.sparkSession, f"{path}/people")
+    people = AppendTable(spark, f"{path}/people")
     people.create(", ".join(f"{column} string" for column in PERSON_COLUMNS))
 
     def add_people(new_names: DataFrame, step: Step) -> None:
         people.append(place_people(places, new_names, fraction, seed), step)
 
     new = first_sightings(names, ["user_name"], F.min("gender").alias("gender"))
-    run(each_update(new, add_people, f"{path}/progress"), every=every)
+    with overridden(spark, large_state_settings(spark)):
+        run(each_update(new, add_people, f"{path}/progress"), every=every)
     return people.read()
 
 

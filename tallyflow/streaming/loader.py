@@ -81,7 +81,7 @@ class MarkerLoader:
         loadable = Lookup(loadable_batches(lines, self.table.keys), ["batch_id"])
         if loadable.row_count:
             self.table.upsert(loadable.join(lines, "left_semi"))
-        self.ledger.upsert(with_outcome(due, loadable.table), unique=True)
+        self.ledger.upsert(with_outcome(due, loadable), unique=True)
         log.info("Loaded %d batches for %d markers", loadable.row_count, found["markers"])
 
     def pending(self) -> DataFrame:
@@ -98,7 +98,7 @@ class MarkerLoader:
         arrived = distinct_markers(markers)
         if not self.ledger.row_bound():
             return arrived
-        return self.pending().unionByName(arrived.join(self.ledger.read(), "marker_id", "left_anti"))
+        return self.pending().unionByName(checkpoint(arrived).join(self.ledger.read(), "marker_id", "left_anti"))
 
 
 def load_publication(

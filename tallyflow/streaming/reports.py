@@ -7,17 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.counts import category_counts, named, zeros_as_null
+from tallyflow.functions.counts import category_counts, named, sums, zeros_as_null
 from tallyflow.functions.text import all_filled
 from tallyflow.functions.times import utc_date, utc_instant
 from tallyflow.plans.reports.tallies import REPORT_COLUMNS, tallies
-from tallyflow.sources.stored_table import AppendTable, KeyedTable
+from tallyflow.session import overridden
+from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.sources.tables import stream_table
-from tallyflow.streaming.runner import each_batch, run, upsert_updates
-from tallyflow.vocabulary import REPORT_COUNTS, STATUSES
+from tallyflow.streaming.runner import each_batch, each_update, run, upsert_updates
+from tallyflow.streaming.sightings import first_sightings, large_state_settings
+from tallyflow.vocabulary import REPORT_COUNTS, STATUS_COUNTS, STATUSES
 from tallyflow.workspace import fresh_folder
 
 ALLOWED_DELAY_HOURS = 72
+_WEEKLY_COUNTS = ("records", *STATUS_COUNTS)
 
 
 def keep_country_report(records: DataFrame, path: str, every: str | None = None) -> DataFrame:
@@ -49,25 +52,35 @@ class WeeklyStatus:
 
     def follow(self, records: DataFrame, every: str | None = None) -> None:
         """Count the stream ``records``, which comes in order of arrival. Repeated records count once."""
+        spark = records.sparkSession
+        self.windows.create("window_start date, country string, " + ", ".join(f"{n} bigint" for n in _WEEKLY_COUNTS))
+        self.set_aside.create(records.schema)
         delay = F.col("arrived_at") - F.col("recorded_at")
         in_time = delay.between(timedelta(0), timedelta(hours=ALLOWED_DELAY_HOURS)).eqNullSafe(True)
-        counts = {"records": F.count("*"), **category_counts("status", STATUSES)}
         # No accepted record can be behind this watermark, so it drops none and only frees state.
-        weekly = (
+        accepted = (
             records.where(in_time)
             .select("record_id", "country", "status", utc_instant(F.col("recorded_at")).alias("noted_at"))
             .withWatermark("noted_at", f"{ALLOWED_DELAY_HOURS + 1} hours")
-            .dropDuplicates(["record_id", "noted_at"])
-            .groupBy(F.window("noted_at", "7 days", "1 day"), "country")
-            .agg(*named(counts))
-            .select(utc_date(F.col("window.start")).alias("window_start"), "country", *counts)
         )
-        self.set_aside.create(records.schema)
-        run(
-            upsert_updates(weekly, self.windows, f"{self._path}/progress/windows"),
-            each_batch(records.where(~in_time), self.set_aside.append, f"{self._path}/progress/set_aside"),
-            every=every,
+        with overridden(spark, large_state_settings(spark)):
+            run(
+                each_update(first_sightings(accepted, accepted.columns), self._count, f"{self._path}/progress/windows"),
+                each_batch(records.where(~in_time), self.set_aside.append, f"{self._path}/progress/set_aside"),
+                every=every,
+            )
+
+    def _count(self, new_records: DataFrame, step: Step) -> None:
+        """Records are counted per day first, so that only those counts are repeated for seven windows."""
+        counts = {"records": F.count("*"), **category_counts("status", STATUSES)}
+        weekly = (
+            new_records.groupBy(F.window("noted_at", "1 day"), "country")
+            .agg(*named(counts))
+            .groupBy(F.window("window.start", "7 days", "1 day"), "country")
+            .agg(*sums(_WEEKLY_COUNTS))
+            .select(utc_date(F.col("window.start")).alias("window_start"), "country", *_WEEKLY_COUNTS)
         )
+        self.windows.accumulate(weekly, dict.fromkeys(_WEEKLY_COUNTS, F.sum), step)
 
 
 def stream_country_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

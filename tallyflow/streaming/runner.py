@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyflow.sources.stored_table import KeyedTable, Step
-from tallyflow.workspace import checkpoint
+from tallyflow.workspace import measure
 
 _WATCH_SECONDS = 1
 
@@ -27,11 +28,17 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, Step], None], progr
 
 
 def each_update(rows: DataFrame, handle: Callable[[DataFrame, Step], None], progress: str) -> DataStreamWriter:
-    """Like ``each_batch``, for the rows of an aggregate that changed.
+    """Like ``each_batch``, for the rows of an aggregate that changed, if any did.
 
     They are computed exactly once whatever ``handle`` does, because computing them commits the state.
     """
-    return each_batch(rows, lambda batch, step: handle(checkpoint(batch), step), progress).outputMode("update")
+
+    def on_update(batch: DataFrame, step: Step) -> None:
+        changed, found = measure(batch, rows=F.count("*"))
+        if found["rows"]:
+            handle(changed, step)
+
+    return each_batch(rows, on_update, progress).outputMode("update")
 
 
 def upsert_updates(rows: DataFrame, table: KeyedTable, progress: str) -> DataStreamWriter:

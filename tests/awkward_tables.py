@@ -4,9 +4,10 @@ import random
 from datetime import date, datetime, timedelta
 
 TEXTS = ["NA", "null", "007", "#0042", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", " padded ", "\ttab", '"']
-COUNTRIES = ["Alba"] * 9 + ["Brill", "ALBA", " Alba", "Cap d'Or, (isle)", "Éire", "𝔘topia", "ﬁord", "", None, *TEXTS[:7]]
+COUNTRIES = ["Alba"] * 9 + ["Brill", "ALBA", " Alba", "Cap d'Or, (isle)", "Éire", "𝔘topia", "ﬁord", "", None]
+COUNTRIES += TEXTS[:7]
 CONTINENTS = ["North", "North", "South", "East", "", None]
-NAMES = ["Robin"] * 5 + ["ROBIN", "robin ", "Marlowe", "Marlow", "Zoé", "Zoé", "Дана", " ", "", None, *TEXTS]
+NAMES = ["Robin"] * 5 + ["ROBIN", "robin ", "Marlowe", "Marlow", "Zoé", "Zoe\u0301", "Дана", " ", "", None, *TEXTS]
 GENDERS = ["FEMALE", "MALE"] * 3 + ["F", "male", "", None]
 STATUSES = ["Affected", "Dead", "Recovered"] * 3 + ["dead", "Dead ", "", None]
 BRANDS = ["Covaxin", "Covishield", "Sputnik"] * 3 + ["covaxin", "Trial B.2", "`x`", "null", "", None]
@@ -20,7 +21,8 @@ HOUR = timedelta(hours=1)
 DELAYS = [timedelta(0), TICK, -TICK, HOUR / 7, HOUR, 72 * HOUR, 72 * HOUR + TICK, 900 * HOUR, -5 * HOUR]
 
 _NAME_LINES = [
-    ["Gender,Child's First Name", "MALE,Robin", "MALE,Robin", ",", '"",""', "", "FEMALE,NA", 'F,"a ""b"", c"', "x", 'a,b"'],
+    ["Gender,Child's First Name", "MALE,Robin", "MALE,Robin", ",", '"",""', "", "FEMALE,NA"]
+    + ['F,"a ""b"", c"', "x", 'a,b"'],
     ['"Child\'s First Name",Year,"Gender",Gender', '"Zoé",2020,FEMALE,no', " 007 ,-1,,x", '"a"b,1,2,3', "1,2,3,4,5"],
     ["Gender,Child's First Name"],
     ["gender,Child's First Name", "MALE,Robin"],
@@ -97,7 +99,7 @@ def _record(chance, number):
     arrived = _moment(chance) - chance.choice([0, 1]) * TICK
     recorded = chance.choice([None, datetime(1970, 1, 1), *(arrived - delay for delay in DELAYS)])
     columns = (CONTINENTS, COUNTRIES, GENDERS, [*NAMES, "MARLOWE"], AGES, STATUSES, BRANDS, DOSES)
-    remark = chance.choice([None, "", "long " * 900, "﻿\x00\",", *TEXTS])
+    remark = chance.choice([None, "", "long " * 900, "\ufeff\x00\",", *TEXTS])
     return ((number - 300) * 2**53, *map(chance.choice, columns), recorded, arrived, remark)
 
 

@@ -31,7 +31,8 @@ _TYPES = {
 def arrow_table(schema, rows):
     """``rows`` are tuples in column order, or dicts that may leave columns null."""
     fields = pa.schema([(name, _TYPES[kind]) for name, kind in (column.split() for column in schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    by_name = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(by_name, fields)
 
 
 def frame(spark, schema, rows):
@@ -78,7 +79,7 @@ def run_sql(folder, sql):
 def assert_matches_sql(rows, folder, sql):
     """The same columns, types and rows in any order, up to floating-point noise."""
     actual, expected = rows.toArrow(), run_sql(folder, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_in_order(actual), _in_order(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} is not {wanted}"

@@ -10,7 +10,7 @@ from tallyflow.plans.reports import estimates
 from tallyflow.plans.sql import TALLIES
 from tallyflow.vocabulary import REPORT_COUNTS
 from tests.awkward_tables import START
-from tests.support import deliver, in_chunks, run_sql, table_rows
+from tests.support import bag, deliver, in_chunks, run_sql, table_rows
 
 TABLES = ["medium_dir", "awkward_dir", "empty_dir"]
 
@@ -19,7 +19,8 @@ TABLES = ["medium_dir", "awkward_dir", "empty_dir"]
 def crowded_records():
     """More names than any sketch holds exactly, with a few frequent ones at the edge of being reported."""
     names = [f"rare {number}" for number in range(79_501)] + ["hot"] * 20_000 + ["in"] * 200 + ["out"] * 99 + [""] * 200
-    return [{"record_id": number, "country": "Alba", "user_name": name, "arrived_at": START} for number, name in enumerate(names)]
+    shared = {"country": "Alba", "arrived_at": START}
+    return [{"record_id": number, "user_name": name, **shared} for number, name in enumerate(names)]
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +61,8 @@ def test_distinct_names_are_within_five_percent(spark, request, tables):
 def test_repeating_rows_does_not_change_distinct_names(spark, crowded_records, crowded_dir, tmp_path):
     for chunk in in_chunks(crowded_records[::-1] * 2, 3):
         deliver(tmp_path, "person_records", chunk)
-    once, twice = (estimates.approx_distinct_names(spark, str(folder)).drop("records") for folder in (crowded_dir, tmp_path))
-    assert set(once.collect()) == set(twice.collect())
+    once, twice = (estimates.approx_distinct_names(spark, str(folder)) for folder in (crowded_dir, tmp_path))
+    assert bag(once.drop("records")) == bag(twice.drop("records"))
 
 
 @pytest.mark.parametrize("tables", [*TABLES, "crowded_dir"])
@@ -82,7 +83,8 @@ def test_delay_quantiles_have_the_right_rank(spark, request, tables):
     delays = {}
     for row in table_rows(folder, "person_records"):
         if row["recorded_at"] and row["recorded_at"] <= row["arrived_at"]:
-            delays.setdefault(row["country"], []).append((row["arrived_at"] - row["recorded_at"]) // timedelta(seconds=1))
+            seconds = (row["arrived_at"] - row["recorded_at"]) // timedelta(seconds=1)
+            delays.setdefault(row["country"], []).append(seconds)
     found = estimates.approx_arrival_delays(spark, folder).collect()
     assert {row.country: row.records for row in found} == {country: len(seen) for country, seen in delays.items()}
     for row in found:

@@ -48,7 +48,8 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     times = [skipped + timedelta(hours=1), skipped - timedelta(microseconds=1), datetime(987, 6, 5, 23, 59)]
     assert evaluate(spark, lambda time: seconds_between(origin, time), times[:2], "timestamp_ntz") == [3600, -1]
     assert evaluate(spark, asof_stamp, times, "timestamp_ntz") == ["20240310", "20240310", "09870605"]
-    assert evaluate(spark, lambda time: utc_date(utc_instant(time)), times, "timestamp_ntz") == [t.date() for t in times]
+    dates = evaluate(spark, lambda time: utc_date(utc_instant(time)), times, "timestamp_ntz")
+    assert dates == [time.date() for time in times]
 
 
 def test_portable_draws_have_their_published_values(spark):
@@ -76,7 +77,8 @@ def test_draws_with_other_salts_or_seeds_are_independent(spark):
 
 
 def test_poisson_has_its_mean_as_mean_and_variance(spark):
-    counts = spark.range(200_000).select(draws.uniform(["id"], "u").alias("u")).select(draws.poisson(14, "u").alias("n"))
+    uniforms = spark.range(200_000).select(draws.uniform(["id"], "u").alias("u"))
+    counts = uniforms.select(draws.poisson(14, "u").alias("n"))
     assert tuple(counts.agg(F.avg("n"), F.variance("n")).first()) == pytest.approx((14, 14), rel=0.02)
 
 

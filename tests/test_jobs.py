@@ -44,6 +44,10 @@ def stored(spark, path, keys=("country",)):
     return KeyedTable(spark, str(path), keys).read()
 
 
+def quarantined(spark, outbound):
+    return AppendTable(spark, f"{outbound}/quarantine").read()
+
+
 def write_inbox(folder, files):
     """``files`` are (run, name, lines), in order of arrival."""
     listed = [(number, run, name, START + timedelta(hours=number // 2)) for number, (run, name, _) in enumerate(files)]
@@ -104,7 +108,7 @@ def test_the_chain_ends_in_the_same_table_after_a_stop_at_every_step(spark, inbo
     report = job.build(spark).collect()
     expected = [(row.country, row.continent, *row[2:], None, True) for row in report if row.country]
     assert bag(refresh_store(spark, job, outbound, store, batch_id=7)) == Counter([*expected, (*before[1], False)])
-    assert AppendTable(spark, f"{outbound}/quarantine").read().collect() == [(*row, 7) for row in report if not row.country]
+    assert quarantined(spark, outbound).collect() == [(*row, 7) for row in report if not row.country]
     assert [path.name for path in (tmp_path / "outbound/data/batch_id=7").iterdir()] == ["report.csv"]
     publication = report_publication(spark, outbound)
     assert publication.markers().select("batch_id", "declared_rows").collect() == [(7, 2)]
@@ -125,14 +129,16 @@ def test_the_workflow_publishes_complete_runs_and_finishes_the_rest_later(spark,
     outbound, store = str(tmp_path / "outbound"), str(tmp_path / "store")
     publication = run_workflow(spark, write_inbox(tmp_path / "monday", files), outbound, store, fraction=1)
     assert dict(publication.markers().select("batch_id", "declared_rows").collect()) == {1: 3, 4: 0}
-    assert stored(spark, f"{outbound}/rejected_inputs", ["file_id"]).collect() == [(5, 3, "locations.csv", "missing_column")]
+    rejected = stored(spark, f"{outbound}/rejected_inputs", ["file_id"])
+    assert rejected.collect() == [(5, 3, "locations.csv", "missing_column")]
     assert stored(spark, store).isEmpty()
     main(["load", outbound, store])
 
     files += [(2, "locations.csv", LOCATIONS[:2]), (3, "locations.csv", LOCATIONS[:3]), (1, "names.csv", NAMES)]
     main(["workflow", write_inbox(tmp_path / "tuesday", files), outbound, store, "--fraction", "1"])
     assert sorted(row.batch_id for row in publication.markers().collect()) == [1, 2, 3, 4]
-    assert {row.batch_id: people(row) for row in publication.read().where("country = 'Alba'").collect()} == {1: 6, 2: 301, 3: 4}
+    in_alba = publication.read().where("country = 'Alba'").collect()
+    assert {row.batch_id: people(row) for row in in_alba} == {1: 6, 2: 301, 3: 4}
     main(["load", outbound, store])
     assert [(row.country, people(row)) for row in stored(spark, store).collect()] == [("Alba", 4)]
 
@@ -166,10 +172,12 @@ def test_any_categories_can_be_counted_published_and_loaded(spark, tmp_path):
     source, outbound, store = (str(tmp_path / name) for name in ("source", "outbound", "store"))
     visits = [(1, "x", "red"), (1, "x", "blue"), (1, "y", None), (2, "z", "red"), (None, "z", "red")]
     frame(spark, "ward int, town string, colour string", visits).write.parquet(source)
-    main(["count", source, outbound, store, "--keys", "ward", "--carry", "town", "--category", "colour", "red", "green"])
+    options = ["--keys", "ward", "--carry", "town", "--category", "colour", "red", "green"]
+    main(["count", source, outbound, store, *options])
     columns = ["ward", "town", "total_rows", "colour_red", "colour_green", "colour_unlisted"]
-    assert sorted(stored(spark, store, ["ward"]).select(*columns).collect()) == [(1, "x", 3, 1, 0, 2), (2, "z", 1, 1, 0, 0)]
-    assert AppendTable(spark, f"{outbound}/quarantine").read().select(*columns).collect() == [(None, "z", 1, 1, 0, 0)]
+    wards = stored(spark, store, ["ward"]).select(*columns)
+    assert sorted(wards.collect()) == [(1, "x", 3, 1, 0, 2), (2, "z", 1, 1, 0, 0)]
+    assert quarantined(spark, outbound).select(*columns).collect() == [(None, "z", 1, 1, 0, 0)]
 
 
 @pytest.mark.parametrize(

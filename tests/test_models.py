@@ -35,7 +35,14 @@ def one_edit_apart(first, second):
 
 @pytest.mark.parametrize(
     "query",
-    [raked_weights, country_profile_clusters, death_risk_model, gender_from_name_model, fitted_name_attributes, name_variant_clusters],
+    [
+        raked_weights,
+        country_profile_clusters,
+        death_risk_model,
+        gender_from_name_model,
+        fitted_name_attributes,
+        name_variant_clusters,
+    ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
@@ -67,7 +74,8 @@ def test_raked_weights_equal_raking_row_by_row(spark, request, tables):
     rows = rows[rows.country.isin(targets.index) & rows.gender.isin(GENDERS) & rows.age.isin(AGES)]
     rows = rows.assign(age_from=(rows.age.astype(int) - 5) // 9 * 9 + 5, weight=1.0)
     total = targets[rows.country.unique()].sum()
-    margins = {"country": rows.country.map(targets), **{name: total / rows[name].nunique() for name in ("gender", "age_from")}}
+    margins = {"country": rows.country.map(targets)}
+    margins |= {name: total / rows[name].nunique() for name in ("gender", "age_from")}
     for _, (margin, target) in product(range(20), margins.items()):
         rows["weight"] *= target / rows.groupby(margin).weight.transform("sum")
     cells = rows.groupby(list(margins)).weight
@@ -87,7 +95,8 @@ def test_profile_clusters_are_as_tight_as_the_best_of_all_splits(spark, tmp_path
     found = sorted(country_profile_clusters(spark, write_tables(tmp_path, person_records=as_records(rows))).collect())
     assert {row.country: row.records for row in found} == {c: n for c, n in sizes.items() if c is not None and n >= 30}
     seen = Counter((row["country"], name, row[name]) for row in rows for name in PROFILE)
-    profiles = np.array([[seen[r.country, name, v] / r.records for name in PROFILE for v in PROFILE[name]] for r in found])
+    features = [(name, value) for name, values in PROFILE.items() for value in values]
+    profiles = np.array([[seen[(row.country, *feature)] / row.records for feature in features] for row in found])
 
     def distances(split):
         split = np.array(split)
@@ -109,7 +118,8 @@ def test_the_death_risk_model_maximises_the_likelihood(spark, request, tables, t
     seen = Counter((int(row["age"]), int(row["med_count"]), row["gender"], row["status"] == "Dead") for row in usable)
     cells = death_risk_model(spark, folder, str(tmp_path)).collect()
     assert sum(row.records for row in cells) == len(usable)
-    assert all((row.deaths, row.records - row.deaths) == (seen[(*row[:3], True)], seen[(*row[:3], False)]) for row in cells)
+    for row in cells:
+        assert (row.deaths, row.records - row.deaths) == (seen[(*row[:3], True)], seen[(*row[:3], False)])
     features = np.array([(1, row.age, row.doses, row.gender == "MALE") for row in cells])
     assert features.T @ [row.deaths - row.records * row.risk for row in cells] == pytest.approx(0, abs=1e-4)
     unseen = frame(spark, "age int, doses int, gender string", [cells[0][:3]])
@@ -130,10 +140,13 @@ def test_the_death_risk_model_copes_with_constant_features(spark, tmp_path, deat
 def test_the_gender_model_is_about_as_accurate_as_the_baseline_or_better(spark, medium_dir, caplog):
     with caplog.at_level(logging.INFO, "tallyflow"):
         scored = gender_from_name_model(spark, medium_dir).collect()
-    votes = Counter(((row["first_name"] or "").strip(" ").lower(), row["gender"]) for row in table_rows(medium_dir, "first_names"))
+    listed = table_rows(medium_dir, "first_names")
+    votes = Counter(((row["first_name"] or "").strip(" ").lower(), row["gender"]) for row in listed)
     leads = {name: votes[name, "MALE"] - votes[name, "FEMALE"] for name, _ in votes if name}
-    assert {row.folded_name: row.label for row in scored} == {n: GENDERS[lead > 0] if lead else None for n, lead in leads.items()}
-    assert all(0 <= row.male_probability <= 1 and row.predicted == GENDERS[row.male_probability > 0.5] for row in scored)
+    labels = {name: GENDERS[lead > 0] if lead else None for name, lead in leads.items()}
+    assert {row.folded_name: row.label for row in scored} == labels
+    for row in scored:
+        assert 0 <= row.male_probability <= 1 and row.predicted == GENDERS[row.male_probability > 0.5]
 
     labelled = [row for row in scored if row.label]
     endings = Counter((row.folded_name[-2:], row.label) for row in labelled)
@@ -159,7 +172,8 @@ def test_a_names_own_label_does_not_affect_its_score(spark, tmp_path):
 
 def test_fitted_attributes_follow_the_records(spark, tmp_path):
     learned = {("Dead", "Sputnik", "0"): 1, ("Affected", "Covaxin", "2"): 6, ("Affected", "Sputnik", "1"): 3}
-    rows = [dict(zip(PROFILE, values)) for values in [*Counter(learned).elements(), ("Dead", None, "0"), ("dead", "Covaxin", "1")]]
+    unusable = [("Dead", None, "0"), ("dead", "Covaxin", "1")]
+    rows = [dict(zip(PROFILE, values)) for values in [*Counter(learned).elements(), *unusable]]
     names = [None, *(f"name {number}" for number in range(2_999))]
     folder = write_tables(tmp_path, person_records=as_records(rows), first_names=[(name,) for name in names * 2])
     drawn = fitted_name_attributes(spark, folder, str(tmp_path / "chances")).collect()

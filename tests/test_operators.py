@@ -38,7 +38,8 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_lookup_equals_a_plain_join(spark, skewed, settings, how, match_nulls):
-    table = frame(spark, "key int, label string", [(0, "hot"), (0, "twice"), (3, "cold"), (None, "none"), (77, "unused")])
+    labels = [(0, "hot"), (0, "twice"), (3, "cold"), (None, "none"), (77, "unused")]
+    table = frame(spark, "key int, label string", labels)
     same_key = skewed.key.eqNullSafe(table.key) if match_nulls else skewed.key == table.key
     expected = bag(skewed.join(table, same_key, how).drop(table.key))
     with overridden(spark, settings):

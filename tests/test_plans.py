@@ -17,7 +17,14 @@ from tests.support import count_nodes, plan_of
 
 @pytest.mark.parametrize(
     "query",
-    [synthetic_population, weighted_population, replayable_country_report, asof_report_backfill, store_restore, csv_type_inference],
+    [
+        synthetic_population,
+        weighted_population,
+        replayable_country_report,
+        asof_report_backfill,
+        store_restore,
+        csv_type_inference,
+    ],
 )
 def test_expanding_queries_use_only_equi_joins_and_no_python(spark, small_dir, capsys, query):
     plan = plan_of(query(spark, small_dir), capsys)
@@ -42,9 +49,11 @@ def test_a_null_filter_reaches_the_scan(spark, small_dir, capsys):
     assert "PushedFilters: [IsNotNull(continent)]" in plan_of(placed_records(spark, small_dir), capsys)
 
 
-def test_a_preview_does_not_sort_the_table(spark, small_dir, capsys):
+def test_a_preview_finds_its_ids_first_and_does_not_sort_the_table(spark, small_dir, capsys):
     plan = plan_of(records_preview(spark, small_dir), capsys)
-    assert count_nodes(plan, "TakeOrderedAndProject") == 1 and count_nodes(plan, "Exchange") == 0
+    assert count_nodes(plan, "TakeOrderedAndProject") == 2
+    assert count_nodes(plan, "Exchange") == count_nodes(plan, "Sort") == 0
+    assert "ReadSchema: struct<record_id:bigint>" in plan and "LessThanOrEqual(record_id" in plan
 
 
 @pytest.mark.parametrize("query", [top_names_per_country, country_quota_sample])

@@ -39,10 +39,12 @@ def reordered_dir(awkward_dir, tmp_path_factory):
 
 def test_attributes_are_uniform_and_pairwise_independent(spark, medium_dir):
     names = attributes.name_attributes(spark, medium_dir).collect()
-    assert Counter(row.user_name for row in names) == Counter({r["first_name"] for r in table_rows(medium_dir, "first_names")})
+    listed = {row["first_name"] for row in table_rows(medium_dir, "first_names")}
+    assert Counter(row.user_name for row in names) == Counter(listed)
     assert all((row.vaccine_status == "Not Vaccinated") == (row.med_count == "0") for row in names)
     for first, second in combinations(CHOICES, 2):
-        seen, possible = Counter((row[first], row[second]) for row in names), set(product(CHOICES[first], CHOICES[second]))
+        seen = Counter((row[first], row[second]) for row in names)
+        possible = set(product(CHOICES[first], CHOICES[second]))
         assert set(seen) <= possible
         for values in possible:
             assert_plausible(seen[values], len(names), 1 / len(possible))
@@ -112,7 +114,8 @@ def test_a_weighted_population_follows_the_inhabitants(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [attributes.name_attributes, synthetic_population, weighted_population, record_sample, country_quota_sample]
+    "query",
+    [attributes.name_attributes, synthetic_population, weighted_population, record_sample, country_quota_sample],
 )
 def test_one_seed_gives_the_same_rows_however_the_input_lies(spark, awkward_dir, reordered_dir, query):
     expected = bag(query(spark, awkward_dir, seed=3))

@@ -24,7 +24,7 @@ def listing(folder):
 
 def test_awkward_values_survive_csv(spark, tmp_path):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    texts = [*TEXTS, "\r", "﻿", '\x00"\x00,', "x" * 100_000, None]
+    texts = [*TEXTS, "\r", "\ufeff", '\x00"\x00,', "x" * 100_000, None]
     rows = frame(spark, "first string, at timestamp_ntz, last string", [(text, moment, text) for text in texts])
     write_csv(rows, str(tmp_path / "out"))
     assert bag(read_csv(spark, str(tmp_path / "out"), rows.schema)) == bag(rows)
@@ -42,7 +42,7 @@ def test_types_are_inferred_unless_declared_and_declared_ones_are_enforced(spark
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_columns_are_found_by_their_exact_header(spark, tmp_path, multi_line):
     file = tmp_path / "in.csv"
-    file.write_bytes("﻿a.b,gender,,Gender,Gender\r\n007,x,y,MALE,z\r\n".encode())
+    file.write_bytes("\ufeffa.b,gender,,Gender,Gender\r\n007,x,y,MALE,z\r\n".encode())
     found = read_csv_columns(spark, str(file), {"Gender": "gender", "a.b": "code"}, multi_line)
     assert [row.asDict() for row in found.collect()] == [{"gender": "MALE", "code": "007"}]
     with pytest.raises(ValueError, match="GENDER"):

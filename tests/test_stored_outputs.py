@@ -36,7 +36,8 @@ def test_a_person_register_survives_a_stop_and_quarantines_keyless_rows_once(spa
 def test_interrupted_and_replayed_increments_count_once(spark, awkward_dir, tmp_path):
     with stopped_at(Folder, "write_new_text", call=4):
         incremental_report_merge(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(incremental_report_merge(spark, awkward_dir, str(tmp_path)), awkward_dir, sql.INCREMENTAL_REPORT_MERGE)
+    counts = incremental_report_merge(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(counts, awkward_dir, sql.INCREMENTAL_REPORT_MERGE)
 
 
 def test_rerunning_a_date_rewrites_only_its_folder(spark, awkward_dir, tmp_path):
@@ -72,7 +73,8 @@ def test_validation_stores_clean_records_typed_and_the_others_unchanged(spark, a
 def test_bad_lines_are_quarantined_with_their_place_and_reason(spark, awkward_dir, tmp_path):
     files = inbound_file_validation(spark, awkward_dir, str(tmp_path / "bad")).collect()
     bad = spark.read.parquet(str(tmp_path / "bad")).collect()
-    counted = {(file.file_id, reason): file[f"{reason}_lines"] or 0 for file in files for reason in ("malformed", "ragged")}
+    reasons = ("malformed", "ragged")
+    counted = {(file.file_id, reason): file[f"{reason}_lines"] or 0 for file in files for reason in reasons}
     assert Counter((line.file_id, line.reason) for line in bad) == Counter(counted)
     lines = {tuple(line.values()) for line in table_rows(awkward_dir, "inbound_lines")}
     assert bad and {(line.file_id, line.line_no, line.line_text) for line in bad} <= lines

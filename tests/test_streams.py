@@ -1,8 +1,8 @@
 """Streams end in the same tables however their input is cut, and wherever they are stopped."""
 
 import random
-from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,7 +97,9 @@ def test_arriving_files_land_exactly_once(spark, awkward_dir, tmp_path, once_per
 
 def test_unusable_names_files_and_bad_lines_are_quarantined(spark, tmp_path):
     deliver(tmp_path, "inbound_files", [(1, 9, "names.csv", START), (2, 9, "names.csv", START)])
-    deliver(tmp_path, "inbound_lines", [(1, *line) for line in enumerate(["Gender,Child's First Name", "", '"', "x", "F,Al"], 1)])
+    # The broken lines are made up for the test.
+    lines = ["Gender,Child's First Name", "", '"', "x", "F,Al"]
+    deliver(tmp_path, "inbound_lines", [(1, *line) for line in enumerate(lines, 1)])
     assert ingest_arriving_names(spark, str(tmp_path), str(tmp_path / "job")).collect() == [(1, 9, 5, "F", "Al")]
     assert sorted(AppendTable(spark, f"{tmp_path}/job/quarantine").read().drop("run_id").collect()) == [
         (1, 2, "blank", ""),
@@ -111,7 +113,8 @@ def test_a_marker_ahead_of_its_data_stays_pending_until_the_data_is_there(spark,
     def follow():
         loader = MarkerLoader.of_uploads(spark, table_path(str(tmp_path), "report_lines"), str(tmp_path / "store"))
         loader.follow(stream_table(spark, str(tmp_path), "ready_markers"))
-        return dict(loader.read().select("country", "batch_id").collect()), sorted(r.marker_id for r in loader.pending().collect())
+        pending = sorted(row.marker_id for row in loader.pending().collect())
+        return dict(loader.read().select("country", "batch_id").collect()), pending
 
     deliver(tmp_path, "ready_markers", [(10, 1, START), (20, 2, START + HOUR), (30, 3, START + 2 * HOUR)])
     deliver(tmp_path, "report_lines", [(2, 1, "North", "Alba"), (3, 1, "North", "Alba"), (3, 2, "North", "")])
@@ -136,7 +139,7 @@ def test_a_published_batch_with_an_unreadable_line_does_not_load_or_block_others
 
 def test_overdue_alerts_come_while_the_streams_run_and_are_never_wrong(spark, awkward_dir, tmp_path):
     times = {"report_lines": "published_at", "ready_markers": "marked_at"}
-    chunks = [in_chunks(sorted(table_rows(awkward_dir, name), key=lambda row: row[time]), 3) for name, time in times.items()]
+    chunks = [in_chunks(sorted(table_rows(awkward_dir, name), key=itemgetter(times[name])), 3) for name in times]
     watch = OverdueWatch(spark, str(tmp_path / "job"), patience=timedelta(hours=1))
 
     def send(rows_per_table):
