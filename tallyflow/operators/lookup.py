@@ -13,6 +13,7 @@ from tallyflow.operators.frequent import frequent_values
 from tallyflow.session import broadcast_limit, task_count
 from tallyflow.workspace import measure
 
+FEW_KEYS = 256
 # Only a key with about this share of the rows can be hot, which bounds how many there are.
 _HOT_SHARE = 0.001
 # Lanes are hashed to tasks, so it takes several per task to load them evenly.
@@ -37,6 +38,17 @@ class Lookup:
         self.row_count = size["rows"]
         self.fits_broadcast = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
 
+    def few_keys(self) -> list | None:
+        """The values of the first key if the table is small enough to name them in a filter, else None."""
+        if self.row_count > FEW_KEYS:
+            return None
+        return [key for (key,) in self.table.select(self.keys[0]).collect()]
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Leave out some rows that cannot match, by a filter that lets a scan skip files and row groups."""
+        keys = None if self.match_nulls else self.few_keys()
+        return rows if keys is None else rows.where(F.col(self.keys[0]).isin(keys))
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows``. ``how`` is inner, left, left_semi or left_anti."""
         aliases = {key: f"_lookup_{key}" for key in self.keys}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.sources.raw_files import LINE_FAULTS, MALFORMED, RAGGED, body_lines, has_columns, with_headers
@@ -14,9 +16,18 @@ REQUIRED_COLUMNS = {NAMES_FILE: list(NAMES_HEADERS), LOCATIONS_FILE: list(LOCATI
 IS_USABLE = "verdict = 'ok'"
 
 
-def with_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each file's ``header`` and ``verdict``: unexpected, no_header, missing_column or ok."""
-    return with_headers(files, lines).withColumn("verdict", _verdict())
+def with_verdicts(
+    files: DataFrame, lines: DataFrame, required: Mapping[str, Iterable[str]] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """Add each file's ``header`` and ``verdict``: unexpected, no_header, missing_column or ok.
+
+    ``required`` maps each expected file name to the columns that such a file must have.
+    """
+    name = F.col("file_name")
+    verdict = F.when(~name.isin(*required), "unexpected").when(F.isnull("header"), "no_header")
+    for file_name, columns in required.items():
+        verdict = verdict.when((name == file_name) & has_columns(columns), "ok")
+    return with_headers(files, lines).withColumn("verdict", verdict.otherwise("missing_column"))
 
 
 def inbound_file_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -50,11 +61,3 @@ def inbound_file_validation(spark: SparkSession, data_dir: str, quarantine: str
     )
     counts = (f"if({IS_USABLE}, {kind}, NULL) AS {kind}_lines" for kind in (*LINE_FAULTS, "good"))
     return counted.selectExpr(*listed.columns, "verdict", *counts)
-
-
-def _verdict() -> Column:
-    name = F.col("file_name")
-    verdict = F.when(~name.isin(*REQUIRED_COLUMNS), "unexpected").when(F.isnull("header"), "no_header")
-    for file_name, columns in REQUIRED_COLUMNS.items():
-        verdict = verdict.when((name == file_name) & has_columns(columns), "ok")
-    return verdict.otherwise("missing_column")

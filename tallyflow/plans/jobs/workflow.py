@@ -24,15 +24,16 @@ from tallyflow.vocabulary import (
     DEFAULT_SEED,
     LOCATIONS_FILE,
     LOCATIONS_HEADERS,
+    NAME_HEADER,
     NAMES_FILE,
-    NAMES_HEADERS,
     POPULATION_FRACTION,
 )
 from tallyflow.workspace import fresh_folder, measure
 
 log = logging.getLogger(__name__)
 
-_INPUTS = {LOCATIONS_FILE: LOCATIONS_HEADERS, NAMES_FILE: NAMES_HEADERS}
+# A report does not show genders, so a names file without them will do.
+_INPUTS = {LOCATIONS_FILE: LOCATIONS_HEADERS, NAMES_FILE: {NAME_HEADER: "user_name"}}
 
 
 def run_workflow(
@@ -84,7 +85,7 @@ def _complete_inputs(publication: Publication, files: DataFrame, lines: DataFram
     latest = publication.unmarked(last_per_key(sent, ["batch_id", "file_name"], ["arrived_at", "file_id"]))
     run = Window.partitionBy("batch_id")
     return (
-        with_verdicts(latest, lines)
+        with_verdicts(latest, lines, _INPUTS)
         .withColumns({"arrived": F.count("*").over(run), "runnable": F.bool_and(F.expr(IS_USABLE)).over(run)})
         .where(F.col("arrived") == len(_INPUTS))
     )

@@ -21,7 +21,7 @@ from tallyflow.workspace import checkpoint, fresh_folder
 
 _MODEL_FILE = "death_risk.json"
 _MAX_STEPS = 100
-_MAX_HALVINGS = 30
+_PRECISION = 1e-12
 
 
 @dataclass(frozen=True)
@@ -95,9 +95,11 @@ def _maximise_likelihood(features: np.ndarray, trials: np.ndarray, deaths: np.nd
         risk = np.exp(-np.logaddexp(0, -features @ best))
         curvature = features.T * (trials * risk * (1 - risk)) @ features
         step = np.linalg.lstsq(curvature, features.T @ (deaths - trials * risk), rcond=None)[0]
-        tries = (best + step / 2**halvings for halvings in range(_MAX_HALVINGS))
-        better = next((candidate for candidate in tries if likelihood(candidate) > likelihood(best)), None)
-        if better is None:
+        # Near the maximum, rounding hides a step's gain; only a real loss counts as an overshoot.
+        tolerable = likelihood(best) * (1 + _PRECISION)
+        while likelihood(best + step) < tolerable:
+            step /= 2
+        best = best + step
+        if np.abs(step).max() < _PRECISION:
             break
-        best = better
     return best

@@ -1,8 +1,10 @@
-"""Tables that are kept current batch by batch, at a cost that follows the batch and not the history."""
+"""Tables that are kept current increment by increment, without going over the history again.
 
-from __future__ import annotations
+An increment is all records that arrived in one calendar month. Each is merged under its month's
+name, so a table knows which it has: replayed months are skipped, and a stop loses only the open one.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,39 +16,35 @@ from tallyflow.plans.reports.tallies import tallies_with_total
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.vocabulary import REPORT_COUNTS
-from tallyflow.workspace import fresh_folder, shared_folder
+from tallyflow.workspace import fresh_folder, measure, shared_folder
 
 _PERSON_KEY = ("country", "user_name")
-_COUNTED_COLUMNS = ("record_id", "country", "status", "med_count", "recorded_at", "arrived_at")
-
-
-def monthly_batches(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Each month of arrival with its records, oldest first, readable until the iteration ends.
-
-    One pass splits them, however many months there are.
-    """
-    spark = records.sparkSession
-    shared = Folder(spark, shared_folder(spark))
-    with shared.staging() as staging:
-        by_month = records.withColumn("month", F.trunc(F.to_date("arrived_at"), "month"))
-        by_month.write.partitionBy("month").parquet(f"{shared.path}/{staging}")
-        for month in shared.names(f"{staging}/month=*"):
-            yield month, spark.read.schema(records.schema).parquet(f"{shared.path}/{staging}/{month}")
 
 
 class PersonRegister:
-    """The latest record of every (country, name), stored under ``path``."""
+    """The latest record of every (country, name), and a ``quarantine`` of the rows without a full key."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.people = KeyedTable(spark, f"{path}/people", _PERSON_KEY, sequence_by=["arrived_at", "record_id"])
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
-    def merge(self, label: str, batch: DataFrame) -> None:
-        """Put a batch, and quarantine its rows without a full key. A known ``label`` is skipped."""
+    def put(self, batch: DataFrame, label: str) -> None:
+        """Upsert one batch of any period, unless ``label`` is known."""
         keyed = all_filled(_PERSON_KEY)
         self.quarantine.append(batch.where(~keyed), Step(label))
         self.people.upsert(batch.where(keyed), Step(label))
 
+    def catch_up(self, records: DataFrame) -> None:
+        """Put the new months of ``records``, oldest first. One pass splits them, however many they are."""
+        spark = records.sparkSession
+        self.people.create(records.schema)
+        shared = Folder(spark, shared_folder(spark))
+        with shared.staging() as staging:
+            _new_months(records, self.people).write.partitionBy("month").parquet(f"{shared.path}/{staging}")
+            for folder in shared.names(f"{staging}/month=*"):
+                batch = spark.read.schema(records.schema).parquet(f"{shared.path}/{staging}/{folder}")
+                self.put(batch, folder.removeprefix("month="))
+
 
 class DailyCounts:
     """Tallies per country and day of recording, stored at ``path``."""
@@ -54,33 +52,42 @@ class DailyCounts:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["recorded_on", "country"], nullable_keys=True)
 
-    def count(self, increment: DataFrame) -> DataFrame:
-        """The tallies of one increment. A record's copies share its arrival time, and so its increment."""
-        records = increment.select(*_COUNTED_COLUMNS).distinct().withColumn("recorded_on", F.to_date("recorded_at"))
+    def catch_up(self, records: DataFrame) -> None:
+        """Count the new months of ``records`` and add each, late records included, to the stored days.
+
+        A record's copies share its arrival time, and so its month; they count once.
+        """
+        fresh = (
+            _new_months(records, self.table)
+            .withColumn("recorded_on", F.to_date("recorded_at"))
+            .select("month", "record_id", *self.table.keys, "status", "med_count", "arrived_at")
+            .distinct()
+        )
         figures = {**tallies_with_total(), "last_arrived_at": F.max("arrived_at")}
-        return category_report(records, self.table.keys, figures)
+        by_month = category_report(fresh, ["month", *self.table.keys], figures)
+        counted, found = measure(by_month, months=F.collect_set("month"))
 
-    def merge(self, label: str, increment: DataFrame) -> None:
-        """Add an increment, late records included, to the stored days. A known ``label`` is skipped."""
         combine = dict.fromkeys(("records", *REPORT_COUNTS), F.sum) | {"last_arrived_at": F.max}
-        self.table.accumulate(self.count(increment), combine, Step(label))
+        self.table.create(counted.drop("month").schema)
+        for month in sorted(found["months"]):
+            self.table.accumulate(counted.where(F.col("month") == month).drop("month"), combine, Step(month))
 
 
 def person_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The person register after the records were put into it month by month."""
-    records = read_records(spark, data_dir)
     register = PersonRegister(spark, output or fresh_folder(spark, "register"))
-    register.people.create(records.schema)
-    for month, batch in monthly_batches(records):
-        register.merge(month, batch)
+    register.catch_up(read_records(spark, data_dir))
     return register.people.read()
 
 
 def incremental_report_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily counts after the records were merged into them month by month."""
-    records = read_records(spark, data_dir).select(*_COUNTED_COLUMNS)
     counts = DailyCounts(spark, output or fresh_folder(spark, "daily-counts"))
-    counts.table.create(counts.count(records).schema)
-    for month, increment in monthly_batches(records):
-        counts.merge(month, increment)
+    counts.catch_up(read_records(spark, data_dir))
     return counts.table.read()
+
+
+def _new_months(records: DataFrame, table: KeyedTable) -> DataFrame:
+    """The records of the months that ``table`` lacks, with the ``month`` as its first date in text."""
+    month = F.trunc(F.to_date("arrived_at"), "month").cast("string")
+    return records.withColumn("month", month).where(~F.col("month").isin(table.applied_sources()))

@@ -50,16 +50,17 @@ def stale_store_countries(spark: SparkSession, data_dir: str, patience: timedelt
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, whether the batch that last put it is the newest one that was published for it."""
     lines = read_table(spark, data_dir, "report_lines")
+    keyed = all_filled(["country"])
     reported = (
         _loads_per_batch(read_table(spark, data_dir, "ready_markers"), lines)
-        .join(lines.where(all_filled(["country"])), "left")
+        .join(lines.where(keyed), "left")
         .groupBy("country")
         .agg(
             F.max_by("batch_id", "last_load").alias("stored_batch_id"),
             F.max_by("batch_id", F.struct("published_at", "batch_id")).alias("newest_batch_id"),
         )
     )
-    initial = read_table(spark, data_dir, "country_store").select("country", F.lit(True).alias("initial"))
+    initial = read_table(spark, data_dir, "country_store").where(keyed).selectExpr("country", "true AS initial")
     stored, newest = F.col("stored_batch_id"), F.col("newest_batch_id")
     verdict = (
         F.when(newest.isNull(), "unpublished")

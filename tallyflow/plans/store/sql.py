@@ -57,7 +57,8 @@ STORE_RECONCILIATION = f"""{PUTS}
 SELECT country, stored_batch_id, newest_batch_id,
        CASE WHEN newest_batch_id IS NULL THEN 'unpublished' WHEN is_stored IS NULL THEN 'missing'
             WHEN stored_batch_id = newest_batch_id THEN 'current' ELSE 'behind' END AS verdict
-FROM (SELECT country, first(batch_id {LATEST_FIRST}) AS stored_batch_id, true AS is_stored FROM states GROUP BY country)
+FROM (SELECT country, first(batch_id {LATEST_FIRST}) AS stored_batch_id, true AS is_stored
+      FROM states WHERE country <> '' GROUP BY country)
 FULL JOIN (SELECT country, first(batch_id ORDER BY published_at DESC, batch_id DESC) AS newest_batch_id
            FROM report_lines WHERE country <> '' GROUP BY country) USING (country)
 """

@@ -22,9 +22,6 @@ from tallyflow.sources.partitioned import read_partitions, replace_partitions
 from tallyflow.sources.tables import SCHEMAS, file_stream
 from tallyflow.workspace import checkpoint, measure
 
-# Up to this many batches are opened by name, which avoids listing all that were ever published.
-_NAMED_BATCHES = 32
-
 
 class Publication:
     """The batches under ``root``. Their files have the columns of ``schema``.
@@ -110,10 +107,9 @@ class Publication:
         Unless the files have a ``line_no`` of their own, one is added that rises along each file.
         """
         wanted = Lookup(batches, ["batch_id"])
-        if wanted.row_count <= _NAMED_BATCHES:
-            names = [f"batch_id={row.batch_id}" for row in wanted.table.select("batch_id").collect()]
-        else:
-            names = [""]
+        # Opening a few batches by name avoids listing all that were ever published.
+        batch_ids = wanted.few_keys()
+        names = [""] if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
         paths = [f"{self._data.path}/{name}" for name in names if self._data.exists(name)]
         titled = (T.StructField(header, field.dataType) for header, field in zip(self._headers, self.schema))
         schema = T.StructType(list(titled)).add("_unreadable", "string").add("batch_id", "long")

@@ -35,6 +35,8 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
+    """A state of the table: its folders with their row counts, oldest first, and each source's last step."""
+
     number: int
     schema: dict
     parts: dict[str, int]
@@ -73,6 +75,11 @@ class _CommittedParts:
         commit = self._latest()
         return bool(step and commit and commit.steps.get(step.source, -1) >= step.position)
 
+    def applied_sources(self) -> list[str]:
+        """The sources of all steps that have taken effect."""
+        commit = self._latest()
+        return list(commit.steps) if commit else []
+
     def _latest(self) -> _Commit | None:
         """Commits are numbered without gaps, so a few probes find the last one without a listing."""
         last, stride = self._known.number if self._known else -1, 1
@@ -135,7 +142,7 @@ class AppendTable(_CommittedParts):
 class KeyedTable(_CommittedParts):
     """A table with one row per key, in which a put inserts a row or replaces it whole.
 
-    A batch is stored as a part of its own, so an upsert costs what its batch weighs. Reading lays
+    A batch is stored as a part of its own, so an upsert writes no more than its batch. Reading lays
     these parts over the base, and once several reach half its size they are merged into a new base.
 
     With ``sequence_by``, a put never replaces a row that is later in those columns, so batches may

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import seconds_between
+from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.inbox.validation import IS_USABLE, with_verdicts
 from tallyflow.sources.raw_files import body_lines
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
@@ -58,8 +59,9 @@ class NameIngest:
         run(each_batch(wanted, self._take_in, self._progress), every=every)
 
     def _take_in(self, arrived: DataFrame, step: Step) -> None:
-        lines = self._read_lines()
-        files = checkpoint(with_verdicts(arrived, lines))
+        wanted = Lookup(arrived, ["file_id"])
+        lines = wanted.prune(self._read_lines())
+        files = checkpoint(with_verdicts(wanted.table, lines))
         body = body_lines(files.where(IS_USABLE).select("file_id", "run_id", "header"), lines, NAMES_HEADERS)
         place = ("file_id", "run_id", "line_no")
         bad_lines = body.where(F.isnotnull("fault")).selectExpr(*place, "fault AS reason", "line_text")

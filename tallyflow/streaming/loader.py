@@ -60,7 +60,8 @@ class MarkerLoader:
 
         def lines_of(batches: DataFrame) -> DataFrame:
             lines = spark.read.schema(SCHEMAS["report_lines"]).parquet(report_lines).drop("published_at")
-            return Lookup(batches, ["batch_id"]).join(lines)
+            wanted = Lookup(batches, ["batch_id"])
+            return wanted.join(wanted.prune(lines))
 
         loader = cls(spark, path, lines_of)
         loader.table.create(REPORT_SCHEMA)

@@ -58,10 +58,12 @@ class WeeklyStatus:
         delay = F.col("arrived_at") - F.col("recorded_at")
         in_time = delay.between(timedelta(0), timedelta(hours=ALLOWED_DELAY_HOURS)).eqNullSafe(True)
         # No accepted record can be behind this watermark, so it drops none and only frees state.
+        # Watermarks start at 1970, which is why the clock never reads earlier.
         accepted = (
             records.where(in_time)
             .select("record_id", "country", "status", utc_instant(F.col("recorded_at")).alias("noted_at"))
-            .withWatermark("noted_at", f"{ALLOWED_DELAY_HOURS + 1} hours")
+            .withColumn("clock", F.expr("greatest(noted_at, timestamp_seconds(1))"))
+            .withWatermark("clock", f"{ALLOWED_DELAY_HOURS + 1} hours")
         )
         with overridden(spark, large_state_settings(spark)):
             run(

@@ -3,8 +3,7 @@
 from tallyflow.plans.inbox.sql import PARSED_LINES, field
 from tallyflow.plans.sql import BY_STATUS, COUNTS, SPARSE_TALLIES, counted, seconds_between
 from tallyflow.plans.store.sql import LATEST_FIRST, PUTS
-
-_NAME_HEADER = "Child's First Name"
+from tallyflow.vocabulary import NAME_HEADER
 
 MARKED_REPORT_LOAD = f"""{PUTS}
 SELECT country, continent, {COUNTS}, remark, batch_id FROM states
@@ -12,9 +11,9 @@ QUALIFY row_number() OVER (PARTITION BY country {LATEST_FIRST}) = 1
 """
 
 INGEST_ARRIVING_NAMES = f"""{PARSED_LINES}
-SELECT file_id, run_id, line_no, {field("Gender")} AS gender, {field(_NAME_HEADER)} AS user_name
+SELECT file_id, run_id, line_no, {field("Gender")} AS gender, {field(NAME_HEADER)} AS user_name
 FROM good JOIN inbound_files USING (file_id)
-WHERE file_name = 'names.csv' AND list_has_all(header, ['Gender', $${_NAME_HEADER}$$])
+WHERE file_name = 'names.csv' AND list_has_all(header, ['Gender', $${NAME_HEADER}$$])
 """
 
 STREAM_INPUTS_READY = f"""

@@ -20,7 +20,8 @@ REPORT_COUNTS = STATUS_COUNTS + VACCINATION_COUNTS
 
 # The files that are exchanged, and the column that each of their CSV headers stands for.
 NAMES_FILE, LOCATIONS_FILE, REPORT_FILE = "names.csv", "locations.csv", "report.csv"
-NAMES_HEADERS = {"Gender": "gender", "Child's First Name": "user_name"}
+NAME_HEADER = "Child's First Name"
+NAMES_HEADERS = {"Gender": "gender", NAME_HEADER: "user_name"}
 LOCATIONS_HEADERS = {"continent": "continent", "location": "country"}
 REPORT_HEADERS = {
     "continent": "continent",

@@ -121,7 +121,7 @@ def test_the_workflow_publishes_complete_runs_and_finishes_the_rest_later(spark,
         (1, "names.csv", [*NAMES[:4], "", 'stray"quote,MALE', "too,many,fields"]),
         (1, "locations.csv", LOCATIONS),
         (2, "names.csv", NAMES),
-        (3, "names.csv", NAMES[:3]),
+        (3, "names.csv", ["Child's First Name", "Al", "Bo"]),
         (3, "locations.csv", ["location,land mass", "Alba,North"]),
         (4, "names.csv", NAMES[:1]),
         (4, "locations.csv", LOCATIONS),
@@ -152,7 +152,7 @@ def test_each_run_reports_a_fifth_of_its_own_pairs(spark, request, tables):
             PARTITION BY run_id, file_name ORDER BY arrived_at DESC, file_id DESC) = 1) USING (file_id))
     SELECT run_id, country, count(*) AS pairs, list(DISTINCT continent) AS continents
     FROM (SELECT DISTINCT run_id, {name} FROM used
-          WHERE file_name = 'names.csv' AND list_has_all(header, ['Gender', 'Child''s First Name']))
+          WHERE file_name = 'names.csv' AND list_contains(header, 'Child''s First Name'))
     JOIN (SELECT run_id, {country} AS country, {continent} AS continent FROM used
           WHERE file_name = 'locations.csv' AND list_contains(header, 'location') AND continent NOTNULL) USING (run_id)
     GROUP BY ALL"""

@@ -29,7 +29,7 @@ def test_a_person_register_survives_a_stop_and_quarantines_keyless_rows_once(spa
     assert_matches_sql(person_upsert(spark, awkward_dir, str(tmp_path)), awkward_dir, sql.PERSON_UPSERT)
     keyless = "SELECT * FROM person_records WHERE (country <> '' AND user_name <> '') IS NOT TRUE"
     assert_matches_sql(register.quarantine.read(), awkward_dir, keyless)
-    register.merge("everything again", read_records(spark, awkward_dir))
+    register.put(read_records(spark, awkward_dir), "everything again")
     assert_matches_sql(register.people.read(), awkward_dir, sql.PERSON_UPSERT)
 
 

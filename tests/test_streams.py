@@ -1,7 +1,7 @@
 """Streams end in the same tables however their input is cut, and wherever they are stopped."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from operator import itemgetter
 
 import pytest
@@ -22,7 +22,7 @@ from tallyflow.streaming.loader import MarkerLoader, marked_report_load
 from tallyflow.streaming.overdue import OverdueWatch
 from tallyflow.streaming.reports import WeeklyStatus, stream_country_report, stream_weekly_status
 from tests.awkward_tables import HOUR, START
-from tests.support import assert_matches_sql, bag, deliver, frame, in_chunks, stopped_at, table_rows
+from tests.support import assert_matches_sql, bag, deliver, frame, in_chunks, stopped_at, table_rows, write_tables
 
 
 def shuffled(rows):
@@ -152,3 +152,10 @@ def test_overdue_alerts_come_while_the_streams_run_and_are_never_wrong(spark, aw
     assert_matches_sql(watch.alerts.read(), awkward_dir, sql.STREAM_OVERDUE_BATCHES)
     clock = F.lit(chunks[1][-1][-1]["marked_at"].isoformat()).cast("timestamp_ntz")
     assert early and early == bag(watch.alerts.read().where(F.col("deadline") < clock))
+
+
+def test_records_from_before_1970_are_not_taken_for_late(spark, tmp_path):
+    times = [datetime(1969, 12, 30, 23), datetime(1970, 1, 1)]
+    records = [{"record_id": number, "recorded_at": time, "arrived_at": time} for number, time in enumerate(times)]
+    folder = write_tables(tmp_path, person_records=records)
+    assert_matches_sql(stream_weekly_status(spark, folder), folder, sql.STREAM_WEEKLY_STATUS)
