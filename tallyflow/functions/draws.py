@@ -50,14 +50,6 @@ def index_by_chance(chances: Sequence[float], draw: str) -> Column:
     return F.expr(f"CASE {' '.join(steps)} ELSE {len(chances) - 1} END")
 
 
-def poisson(mean: float, draw: str) -> Column:
-    """Turn the uniform column ``draw`` into a Poisson count with a small ``mean``."""
-    chances = [math.exp(-mean)]
-    while len(chances) <= mean or chances[-1] > 2.0**-_FRACTION_BITS:
-        chances.append(chances[-1] * mean / len(chances))
-    return index_by_chance(chances, draw)
-
-
 def portable_draw(keys: Sequence[str], salt: str, seed: int = DEFAULT_SEED) -> Column:
     """A number below 2**32 that any system with MD5 can reproduce.
 

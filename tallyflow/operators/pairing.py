@@ -1,28 +1,29 @@
 """A random sample of the pairs of two tables, drawn without forming the pairs that are left out.
 
-The partners are numbered into slots. Each row of the other table throws a Poisson number of darts
-at the slots and is paired with those it hits. Hits on different slots are then independent, and at
-``-ln(1 - chance)`` darts per slot each slot is hit with exactly the wanted chance. The work is so
-proportional to the pairs that are kept, and the only join is an equi-join on the slot.
+The partners are numbered into slots, 64 to a block. For each block, a row of the other table draws
+one word whose bits are set independently with the wanted chance. Only the set bits become rows, and
+those find their partner by an equi-join on the slot.
+
+The word is built 64 bits at a time. ANDing it with a random word halves the chance of every bit, and
+flipping a bit turns its chance p into 1 - p. One halving per binary digit of the wanted chance, from
+the last digit to the first and with a flip wherever the digits change, arrives at just that chance.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.draws import checked_chance, keyed_hash, poisson, uniform
+from tallyflow.functions.draws import checked_chance, keyed_hash
 from tallyflow.operators.fanout import repeat_rows
 from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.ordering import number_rows
 
 SLOT = "_slot"
-# Slots are taken in blocks that attract about this many darts, which keeps every array small.
-_DARTS_PER_BLOCK = 14
-_MAX_BLOCK_SLOTS = 2**30
+# Chances are rounded to this many binary digits after the point.
+_DIGITS = 32
 
 
 class Partners:
@@ -39,26 +40,27 @@ class Partners:
         self._slots = Lookup(slots.drop(*within), [SLOT])
         self._groups = None
         if within:
-            ranges = slots.groupBy(*within).agg(F.min(SLOT).alias("_base"), F.count("*").alias("_size"))
+            ranges = slots.groupBy(*within).agg(F.zeroifnull(F.min(SLOT)).alias("_base"), F.count("*").alias("_size"))
             self._groups = Lookup(ranges, within, match_nulls=True)
 
-    def sample(self, rows: DataFrame, keys: Sequence[str], chance: float, seed: int) -> DataFrame:
-        """Keep each (row, partner) pair independently with ``chance``. ``keys`` identify a row."""
+    def sample(self, rows: DataFrame, keys: Sequence[str], chance: float | str, seed: int) -> DataFrame:
+        """Keep each (row, partner) pair independently with ``chance``. ``keys`` identify a row.
+
+        Without ``within``, ``chance`` may also name a column that gives each partner its own.
+        """
         return self.attach(self.draw(rows, keys, chance, seed))
 
-    def draw(self, rows: DataFrame, keys: Sequence[str], chance: float, seed: int) -> DataFrame:
+    def draw(self, rows: DataFrame, keys: Sequence[str], chance: float | str, seed: int) -> DataFrame:
         """Like ``sample``, but name the partner only by its ``SLOT``, so that pairs can be counted first."""
-        rate = math.inf if checked_chance(chance) == 1 else -math.log1p(-chance)
-        width = min(math.ceil(_DARTS_PER_BLOCK / min(rate, 1)), _MAX_BLOCK_SLOTS) if rate else _MAX_BLOCK_SLOTS
         identity = [*self.within, *keys]
-        block_count = F.expr(f"(_size + {width - 1}) div {width}")
-        blocks = repeat_rows(self._with_slot_range(rows), block_count, "_block", identity)
-        if chance == 1:
-            hits = blocks.withColumn("_hit", F.expr(f"explode(sequence(0, {width - 1}))"))
-        else:
-            hits = _throw_darts(blocks, [*identity, "_block"], width, rate, seed)
-        offset = F.expr(f"_block * {width} + _hit")
-        return hits.where(offset < F.col("_size")).select(*rows.columns, (F.col("_base") + offset).alias(SLOT))
+        blocks = repeat_rows(self._with_slot_range(rows), F.expr("(_size + 63) div 64"), "_block", identity)
+        blocks, (word, *flips) = self._with_flips(blocks, chance)
+        for halving, flip in enumerate(flips):
+            word = f"(({word}) & xxhash64(_luck, {halving})) ^ {flip}".removesuffix(" ^ 0L")
+        occupied = "shiftrightunsigned(-1L, int(greatest(0, 64 * (_block + 1) - _size)))"
+        seeded = blocks.withColumn("_luck", keyed_hash([*identity, "_block"], "pair", seed))
+        drawn = seeded.select(*rows.columns, "_base", "_block", F.expr(f"({word}) & {occupied} AS _word"))
+        return _set_bits(drawn).select(*rows.columns, F.expr("_base + 64 * _block + _bit").alias(SLOT))
 
     def attach(self, drawn: DataFrame) -> DataFrame:
         """Replace ``SLOT`` by the columns of the partner in it."""
@@ -69,13 +71,30 @@ class Partners:
             return rows.withColumns({"_base": F.lit(0), "_size": F.lit(self.total).cast("bigint")})
         return self._groups.join(rows)
 
-
-def _throw_darts(blocks: DataFrame, identity: Sequence[str], width: int, rate: float, seed: int) -> DataFrame:
-    """One row per slot of a block that is hit, with its place in the block in ``_hit``."""
-    aimed = (
-        blocks.withColumn("_aim", keyed_hash(identity, "pair", seed))
-        .withColumn("_luck", uniform(["_aim"], "darts", seed))
-        .withColumn("_darts", poisson(rate * width, "_luck"))
-    )
-    places = f"transform(sequence(1, _darts), dart -> int(pmod(xxhash64(_aim, dart), {width})))"
-    return aimed.withColumn("_hit", F.expr(f"explode(if(_darts > 0, array_distinct({places}), NULL))"))
+    def _with_flips(self, blocks: DataFrame, chance: float | str) -> tuple[DataFrame, list[str]]:
+        """SQL for the word of the slots to flip at each digit, and ``blocks`` with whatever that SQL reads."""
+        places = range(_DIGITS + 1)
+        if not isinstance(chance, str):
+            digits = round(checked_chance(chance) * 2**_DIGITS)
+            return blocks, ["-1L" if (digits ^ 2 * digits) >> place & 1 else "0L" for place in places]
+        if self.within:
+            raise ValueError("Partners in groups cannot have chances of their own")
+        # Separate non-null columns keep the generated code small enough for the JVM to compile.
+        words = {f"_flip_{place}": f"bit_or((changes >> {place} & 1) << bit)" for place in places}
+        flips = (
+            self._slots.table.withColumn("digits", F.round(F.col(chance) * 2**_DIGITS).cast("bigint"))
+            .selectExpr(f"{SLOT} div 64 AS _block", f"int({SLOT} % 64) AS bit", "digits ^ 2 * digits AS changes")
+            .groupBy("_block")
+            .agg(*(F.expr(f"coalesce({word}, 0L) AS {name}") for name, word in words.items()))
+        )
+        return Lookup(flips, ["_block"]).join(blocks), list(words)
+
+
+def _set_bits(words: DataFrame) -> DataFrame:
+    """One row per set bit of ``_word``, with its place in ``_bit``, found by halving the range."""
+    bits = words.withColumn("_nth", F.expr("explode(if(_word = 0, NULL, sequence(1, bit_count(_word))))"))
+    bits = bits.withColumn("_bit", F.lit(0))
+    for step in (32, 16, 8, 4, 2, 1):
+        set_below = f"bit_count(shiftleft(_word, {64 - step} - _bit))"
+        bits = bits.withColumn("_bit", F.expr(f"_bit + {step} * int({set_below} < _nth)"))
+    return bits

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import all_filled
 from tallyflow.functions.times import asof_stamp
+from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.reports.country import country_report
 from tallyflow.plans.reports.tallies import REPORT_SCHEMA, as_report, country_tallies
-from tallyflow.sources.csv_files import export_csv, read_csv
-from tallyflow.sources.publication import Publication
+from tallyflow.sources.csv_files import export_csv, read_csv, write_csv
+from tallyflow.sources.publication import Publication, first_markers
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import REPORT_COUNTS, REPORT_FILE, REPORT_HEADERS
 from tallyflow.workspace import fresh_folder
@@ -73,11 +74,16 @@ def daily_report_markers(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def published_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the uploaded reports out as CSV batches with their markers, and read back the marked ones."""
-    publication = Publication(spark, fresh_folder(spark, "uploads"), f"line_no bigint, {REPORT_SCHEMA}", REPORT_HEADERS)
-    publication.write_batches(read_table(spark, data_dir, "report_lines"))
-    publication.add_markers(read_table(spark, data_dir, "ready_markers"))
-    return publication.read()
+    """Lay all uploaded reports out as CSV, and read back those with a marker and their ``first_marked_at``.
+
+    Uploads are many and mostly tiny, so here they share files and carry their ``batch_id`` as a
+    column. A folder for each would cost more in file operations than the data does.
+    """
+    uploads = read_table(spark, data_dir, "report_lines").drop("published_at")
+    folder = fresh_folder(spark, "uploads")
+    write_csv(uploads, folder)
+    marked = first_markers(read_table(spark, data_dir, "ready_markers"))
+    return Lookup(marked, ["batch_id"]).join(read_csv(spark, folder, uploads.schema))
 
 
 def _publish_records(spark: SparkSession, data_dir: str, root: str | None) -> Publication:

@@ -28,7 +28,7 @@ from tallyflow.vocabulary import (
     NAMES_FILE,
     POPULATION_FRACTION,
 )
-from tallyflow.workspace import fresh_folder, measure
+from tallyflow.workspace import checkpoint, fresh_folder, measure
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +61,7 @@ def run_workflow(
         KeyedTable(spark, f"{output_folder}/rejected_inputs", ["file_id"]).upsert(rejected, unique=True)
 
     runnable = inputs.where("runnable")
-    locations, names = (
-        good_lines(runnable.where(F.col("file_name") == name).select("file_id", "batch_id", "header"), lines, headers)
-        for name, headers in _INPUTS.items()
-    )
-    distinct_names = names.select("batch_id", "user_name").distinct()
-    counted = count_population(locations, distinct_names, fraction, seed, ["batch_id"])
+    counted = count_population(*_locations_and_names(runnable, lines), fraction, seed, within=["batch_id"])
     published = publication.publish(as_report(counted, ["batch_id"]), batches=runnable.select("batch_id").distinct())
     log.info("Published %d runs and rejected %d inputs", published, found["unusable"])
     return publication
@@ -89,3 +84,13 @@ def _complete_inputs(publication: Publication, files: DataFrame, lines: DataFram
         .withColumns({"arrived": F.count("*").over(run), "runnable": F.bool_and(F.expr(IS_USABLE)).over(run)})
         .where(F.col("arrived") == len(_INPUTS))
     )
+
+
+def _locations_and_names(inputs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each run's location rows and its distinct names, both from one pass over the lines."""
+    files = inputs.select("file_id", "batch_id", "header", (F.col("file_name") == NAMES_FILE).alias("is_name"))
+    columns = _INPUTS[LOCATIONS_FILE] | _INPUTS[NAMES_FILE]
+    # Only location lines keep their number, so only their repeats survive.
+    values = ("batch_id", "is_name", "if(is_name, NULL, line_no) AS line_no", *columns.values())
+    parsed = checkpoint(good_lines(files, lines, columns).selectExpr(*values).distinct())
+    return parsed.where("NOT is_name"), parsed.where("is_name")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.counts import named
-from tallyflow.functions.draws import uniform
 from tallyflow.operators.pairing import SLOT, Partners
 from tallyflow.plans.population.attributes import with_attributes
 from tallyflow.plans.population.inputs import (
@@ -69,16 +68,10 @@ def synthetic_population(spark: SparkSession, data_dir: str, seed: int = DEFAULT
 
 
 def weighted_population(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Pairs of a country and a name, with a ``chance`` in proportion to the country's inhabitants.
-
-    Pairs are drawn at the largest country's chance, a fifth, and then thinned to their own.
-    """
+    """Pairs of a country and a name, kept with a ``chance`` that follows its inhabitants up to a fifth."""
     inhabited = listed_countries(read_locations(spark, data_dir)).select("country", "inhabitants").dropna()
     countries, found = measure(inhabited, largest=F.max("inhabitants"))
-    relative_size = F.col("inhabitants") / (found["largest"] or 1)
-    return (
-        Partners(countries)
-        .sample(name_list(spark, data_dir), ["user_name"], POPULATION_FRACTION, seed)
-        .where(uniform(["country", "user_name"], "thin", seed) < relative_size)
-        .select("country", "user_name", (relative_size * POPULATION_FRACTION).alias("chance"))
-    )
+    chance = POPULATION_FRACTION * F.col("inhabitants") / (found["largest"] or 1)
+    partners = Partners(countries.select("country", chance.alias("chance")))
+    pairs = partners.sample(name_list(spark, data_dir), ["user_name"], "chance", seed)
+    return pairs.select("country", "user_name", "chance")

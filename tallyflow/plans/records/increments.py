@@ -41,7 +41,7 @@ class PersonRegister:
         shared = Folder(spark, shared_folder(spark))
         with shared.staging() as staging:
             _new_months(records, self.people).write.partitionBy("month").parquet(f"{shared.path}/{staging}")
-            for folder in shared.names(f"{staging}/month=*"):
+            for folder in shared.names(staging, "month="):
                 batch = spark.read.schema(records.schema).parquet(f"{shared.path}/{staging}/{folder}")
                 self.put(batch, folder.removeprefix("month="))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import whole_number
@@ -44,7 +44,8 @@ def records_preview(spark: SparkSession, data_dir: str, size: int = 20) -> DataF
     records = read_records(spark, data_dir)
     last_id = records.select("record_id").orderBy("record_id").limit(size).agg(F.max("record_id")).scalar()
     first = records.where(F.col("record_id") <= last_id).orderBy("record_id").limit(size)
-    return first.select(F.row_number().over(Window.orderBy("record_id")).alias("row_no"), "*")
+    # A limit yields one partition, in which these ids count up from 0.
+    return first.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*")
 
 
 def placed_records(spark: SparkSession, data_dir: str) -> DataFrame:

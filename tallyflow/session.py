@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 _DEFAULTS = {
@@ -24,9 +25,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks to spread a stage over when its input size says nothing about its work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

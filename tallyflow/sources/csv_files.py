@@ -85,5 +85,5 @@ def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = ()) -> None
     with folder.staging() as staging:
         writer = csv_writer(single.sortWithinPartitions(*order_by) if order_by else single)
         writer.option("maxRecordsPerFile", 0).save(f"{folder.path}/{staging}")
-        (part,) = folder.names(f"{staging}/part-*")
+        (part,) = folder.names(staging, "part-")
         folder.put_in_place(f"{staging}/{part}", name)

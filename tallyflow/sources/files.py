@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -14,11 +16,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._make_path = self._hadoop.Path
-        system = self._make_path(f"{self.path}/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
+        system = self._resolve("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         # The plain local file system would leave a hidden checksum file beside each delivered file.
-        self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+        checksummed = is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+        self._system = system.getRawFileSystem() if checksummed else system
 
     def exists(self, name: str = "") -> bool:
         """Whether ``name``, or the folder itself, is there."""
@@ -28,52 +32,53 @@ class Folder:
         """Make the folder if it is missing."""
         self._system.mkdirs(self._resolve(""))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path components of whatever matches the glob ``pattern``, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._system.globStatus(self._resolve(pattern)) or [])
+    def names(self, subfolder: str, prefix: str) -> list[str]:
+        """The sorted names in ``subfolder`` that start with ``prefix``."""
+        found = (entry.getPath().getName() for entry in self._system.listStatus(self._resolve(subfolder)))
+        return sorted(name for name in found if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._resolve(name))
-        try:
+        with closing(self._system.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
         """Make a small file appear whole. Raises ``FileExistsError`` if the name is taken."""
-        with self.staging() as staging:
-            stream = self._system.create(self._resolve(f"{staging}/text"))
-            try:
+        with self.staging() as staged:
+            with closing(self._system.create(self._resolve(staged))) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
-            if self.exists(name) or not self._system.rename(self._resolve(f"{staging}/text"), self._resolve(name)):
+            if self.exists(name) or not self._rename(staged, name):
                 raise FileExistsError(f"{self.path}/{name}")
 
     def put_in_place(self, staged: str, name: str) -> None:
         """Give a finished file its final name, which an earlier file may hold until then."""
-        source, target = self._resolve(staged), self._resolve(name)
-        if self._system.isDirectory(target):
+        if self._system.isDirectory(self._resolve(name)):
             raise IsADirectoryError(f"{self.path}/{name}")
-        if not self._system.rename(source, target):
-            self._rename_over(source, target)
+        if self._rename(staged, name):
+            return
+        # HDFS and object stores rename onto an existing file only when asked to.
+        rename = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop.FileUtil.rename(self._system, self._resolve(staged), self._resolve(name), options)
 
     @contextmanager
     def staging(self) -> Iterator[str]:
-        """The name of a new hidden subfolder, which is removed when the ``with`` block ends."""
+        """A new hidden name. Whatever the ``with`` block leaves under it is removed when it ends."""
         name = f"_staging-{uuid.uuid4().hex}"
         try:
             yield name
         finally:
             self._system.delete(self._resolve(name), True)
 
-    def _rename_over(self, source, target) -> None:
-        """HDFS and object stores rename onto an existing file only when asked to."""
-        rename = getattr(self._hadoop, "Options$Rename")
-        options = SparkSession.active().sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        self._hadoop.FileUtil.rename(self._system, source, target, options)
+    def _rename(self, source: str, target: str) -> bool:
+        """False if ``target`` is in the way, which some file systems report by an exception."""
+        try:
+            return self._system.rename(self._resolve(source), self._resolve(target))
+        except Py4JJavaError as error:
+            if is_instance_of(self._gateway, error.java_exception, "org.apache.hadoop.fs.FileAlreadyExistsException"):
+                return False
+            raise
 
-    def _resolve(self, name: str):
-        return self._make_path(f"{self.path}/{name}")
+    def _resolve(self, name: str) -> JavaObject:
+        return self._path_class(f"{self.path}/{name}")

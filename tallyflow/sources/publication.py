@@ -23,6 +23,11 @@ from tallyflow.sources.tables import SCHEMAS, file_stream
 from tallyflow.workspace import checkpoint, measure
 
 
+def first_markers(markers: DataFrame) -> DataFrame:
+    """Each marked ``batch_id`` once, with its ``first_marked_at``."""
+    return markers.groupBy("batch_id").agg(F.min("marked_at").alias("first_marked_at"))
+
+
 class Publication:
     """The batches under ``root``. Their files have the columns of ``schema``.
 
@@ -50,7 +55,7 @@ class Publication:
             sizes = self.unmarked(batches.select("batch_id")).join(sizes, "batch_id", "full").fillna(0)
         sizes, found = measure(sizes, all=F.count("*"), empty=F.count_if(F.col("declared_rows") == 0))
         if found["all"] > found["empty"]:
-            self.write_batches(rows)
+            self._write_folders(rows.select(*self.schema.names, "batch_id").toDF(*self._headers, "batch_id"))
         if found["empty"]:
             titles = (F.lit(header).alias(name) for header, name in zip(self._headers, self.schema.names))
             self._write_folders(sizes.where("declared_rows = 0").select(*titles, "batch_id"), header=False)
@@ -66,10 +71,6 @@ class Publication:
         export_csv(rows, f"{self._data.path}/batch_id={batch_id}/{name}", order_by)
         self._mark(rows.agg(F.count("*").alias("declared_rows")).withColumn("batch_id", F.lit(batch_id)))
 
-    def write_batches(self, rows: DataFrame) -> None:
-        """Write the folder of each ``batch_id`` in ``rows`` afresh, without marking it."""
-        self._write_folders(rows.select(*self.schema.names, "batch_id").toDF(*self._headers, "batch_id"))
-
     def add_markers(self, markers: DataFrame) -> None:
         """Declare batches complete. ``markers`` has the columns of the ``ready_markers`` table."""
         writer = markers.write.mode("append").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -97,8 +98,7 @@ class Publication:
 
     def read(self) -> DataFrame:
         """The lines of all marked batches, with ``batch_id`` and its ``first_marked_at``."""
-        marked = self.markers().groupBy("batch_id").agg(F.min("marked_at").alias("first_marked_at"))
-        return self.lines(marked).select("batch_id", *self.schema.names, "first_marked_at")
+        return self.lines(first_markers(self.markers())).select("batch_id", *self.schema.names, "first_marked_at")
 
     def lines(self, batches: DataFrame) -> DataFrame:
         """The lines of ``batches``, which has one row per ``batch_id``, joined to that row.

@@ -76,12 +76,6 @@ def test_draws_with_other_salts_or_seeds_are_independent(spark):
         assert_plausible(count, 27_000, 1 / 27)
 
 
-def test_poisson_has_its_mean_as_mean_and_variance(spark):
-    uniforms = spark.range(200_000).select(draws.uniform(["id"], "u").alias("u"))
-    counts = uniforms.select(draws.poisson(14, "u").alias("n"))
-    assert tuple(counts.agg(F.avg("n"), F.variance("n")).first()) == pytest.approx((14, 14), rel=0.02)
-
-
 def test_categories_that_would_share_a_column_are_refused(spark):
     with pytest.raises(ValueError, match="share a column"):
         category_counts("med", ["Covaxin", "covaxin"])

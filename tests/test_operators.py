@@ -142,6 +142,14 @@ def test_pairs_are_kept_independently(spark, chance):
     assert kept.sum(axis=1).var() == pytest.approx(slots * chance * (1 - chance), rel=0.2)
 
 
+def test_partners_may_have_chances_of_their_own(spark):
+    partners = Partners(spark.range(101).selectExpr("id / 100 AS chance"))
+    kept = Counter(row.chance for row in partners.sample(spark.range(2_000), ["id"], "chance", seed=5).collect())
+    assert (kept[0], kept[1]) == (0, 2_000)
+    for percent in range(1, 100):
+        assert_plausible(kept[percent / 100], 2_000, percent / 100)
+
+
 def test_a_groups_pairs_do_not_depend_on_the_other_groups(spark):
     places = spark.range(300).selectExpr("nullif(id % 3, 2) AS run", "id AS place")
     rows = spark.range(60).selectExpr("nullif(id % 4, 2) AS run", "id")

@@ -76,6 +76,17 @@ def test_export_does_not_replace_a_folder(spark, tmp_path):
     assert listing(tmp_path) == ["taken"]
 
 
+def test_a_file_is_put_in_place_also_where_a_plain_rename_will_not_replace(spark, tmp_path):
+    class LikeHdfs(Folder):
+        def _rename(self, source, target):
+            return False
+
+    for name in ("staged", "final"):
+        (tmp_path / name).write_text(name)
+    LikeHdfs(spark, str(tmp_path)).put_in_place("staged", "final")
+    assert (listing(tmp_path), (tmp_path / "final").read_text()) == (["final"], "staged")
+
+
 def test_a_new_text_file_never_replaces_another(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_new_text("note", "é")

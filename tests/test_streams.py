@@ -1,5 +1,6 @@
 """Streams end in the same tables however their input is cut, and wherever they are stopped."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from operator import itemgetter
@@ -14,13 +15,14 @@ from tallyflow.sources.csv_files import write_csv
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import SCHEMAS, stream_table, table_path
-from tallyflow.streaming import sql
+from tallyflow.streaming import runner, sql
 from tallyflow.streaming.arrivals import ingest_arriving_names, stream_inputs_ready
 from tallyflow.streaming.growth import stream_population_growth
 from tallyflow.streaming.landing import land_files, land_records
 from tallyflow.streaming.loader import MarkerLoader, marked_report_load
 from tallyflow.streaming.overdue import OverdueWatch
 from tallyflow.streaming.reports import WeeklyStatus, stream_country_report, stream_weekly_status
+from tallyflow.streaming.runner import each_batch
 from tests.awkward_tables import HOUR, START
 from tests.support import assert_matches_sql, bag, deliver, frame, in_chunks, stopped_at, table_rows, write_tables
 
@@ -159,3 +161,38 @@ def test_records_from_before_1970_are_not_taken_for_late(spark, tmp_path):
     records = [{"record_id": number, "recorded_at": time, "arrived_at": time} for number, time in enumerate(times)]
     folder = write_tables(tmp_path, person_records=records)
     assert_matches_sql(stream_weekly_status(spark, folder), folder, sql.STREAM_WEEKLY_STATUS)
+
+
+def test_a_backlog_can_be_taken_file_by_file_however_old_a_file_is(spark, tmp_path):
+    schema, inbox, job = SCHEMAS["person_records"], tmp_path / "inbox", str(tmp_path / "job")
+
+    def send(*ids):
+        records = frame(spark, schema, [{"record_id": number, "arrived_at": START} for number in ids])
+        write_csv(records.coalesce(1), str(inbox), mode="append")
+
+    send(1, 2)
+    send(2, 3)
+    assert land_records(spark, str(inbox), job, files_per_batch=1).count() == 3
+    assert (tmp_path / "job/progress/commits/1").exists()
+    send(3, 4)
+    for file in inbox.glob("*.csv"):
+        os.utime(file, (START.timestamp(),) * 2)
+    assert sorted(row.record_id for row in land_records(spark, str(inbox), job).collect()) == [1, 2, 3, 4]
+
+
+def test_polling_streams_pick_up_new_files_and_all_stop_when_one_fails(spark, tmp_path):
+    seen = []
+
+    def send_another_then_fail(batch, step):
+        seen.extend((step.position, row.first_name) for row in batch.collect())
+        if step.position:
+            raise RuntimeError("simulated stop")
+        deliver(tmp_path, "first_names", [("Bo",)])
+
+    deliver(tmp_path, "first_names", [("Al",)])
+    deliver(tmp_path, "locations", [("Alba",)])
+    failing = each_batch(stream_table(spark, str(tmp_path), "first_names"), send_another_then_fail, f"{tmp_path}/a")
+    idle = each_batch(stream_table(spark, str(tmp_path), "locations"), lambda *_: None, f"{tmp_path}/b")
+    with pytest.raises(Exception, match="simulated stop"):
+        runner.run(idle, failing, every="200 milliseconds")
+    assert seen == [(0, "Al"), (1, "Bo")] and not spark.streams.active
