@@ -1,5 +1,7 @@
 """Every query with one right answer gives what its SQL gives in DuckDB: on ordinary, awkward and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyflow.plans.delivery import audits, publishing, trends
@@ -123,11 +125,28 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, empty_dir):
+    """The selected comparisons, run side by side because queries this small leave most cores idle."""
+
+    def compare(query, folder):
+        assert_matches_sql(query(spark.newSession(), folder), folder, SQL_OF[query])
+
+    # PySpark sets up its stream callbacks on first use, which two threads must not do at once.
+    arrivals.stream_inputs_ready(spark, empty_dir)
+    cases = [item.callspec.params for item in request.session.items if item.obj is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(compare, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL_OF)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, SQL_OF[query])
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
