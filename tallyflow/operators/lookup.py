@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -13,11 +14,14 @@ from tallyflow.operators.frequent import frequent_values
 from tallyflow.session import broadcast_limit, task_count
 from tallyflow.workspace import measure
 
-FEW_KEYS = 256
+# Up to this many keys can be named in a filter.
+_FEW_KEYS = 256
 # Only a key with about this share of the rows can be hot, which bounds how many there are.
 _HOT_SHARE = 0.001
 # Lanes are hashed to tasks, so it takes several per task to load them evenly.
 _LANES_PER_TASK = 8
+# A shuffled table is cut into enough parts that each task's hash table stays near this size.
+_BYTES_PER_TASK = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 24
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -26,21 +30,36 @@ class Lookup:
     """A table with one or a few rows per key, computed and measured once, to be joined to many rows.
 
     Its measured size picks the join. Within the session's broadcast limit it is broadcast and the
-    rows stay where they are. Beyond it both sides are shuffled, with each hot key's rows spread
-    over many tasks. Spark's own estimate cannot make this choice: it takes an aggregate to be as
-    large as its input, and an exploded table to be as small as it was before.
+    rows stay where they are. Beyond it both sides are shuffled, with each hot key's rows salted
+    into lanes. Spark's own estimate cannot make this choice: it takes an aggregate to be as large
+    as its input, and an exploded table to be as small as it was before.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False):
         self.keys = list(keys)
         self.match_nulls = match_nulls
         self.table, size = measure(table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema)))
-        self.row_count = size["rows"]
-        self.fits_broadcast = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self.row_count, self.size_in_bytes = size["rows"], size["bytes"] or 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the table's other columns to ``rows``. ``how`` is inner, left, left_semi or left_anti."""
+        aliases = [f"_lookup_{key}" for key in self.keys]
+        table = self.table.withColumnsRenamed(dict(zip(self.keys, aliases)))
+        if self.size_in_bytes > broadcast_limit(rows.sparkSession):
+            return self._salted_join(rows, table, aliases, how).drop(*aliases)
+        pairs = zip(map(F.col, self.keys), map(F.col, aliases))
+        same_key = [ours.eqNullSafe(theirs) if self.match_nulls else ours == theirs for ours, theirs in pairs]
+        return rows.join(F.broadcast(table), same_key, how).drop(*aliases)
+
+    def only(self, *columns: str) -> Lookup:
+        """The same lookup with just ``columns`` beside its keys."""
+        narrowed = copy.copy(self)
+        narrowed.table = self.table.select(*self.keys, *columns)
+        return narrowed
 
     def few_keys(self) -> list | None:
         """The values of the first key if the table is small enough to name them in a filter, else None."""
-        if self.row_count > FEW_KEYS:
+        if self.row_count > _FEW_KEYS:
             return None
         return [key for (key,) in self.table.select(self.keys[0]).collect()]
 
@@ -49,24 +68,16 @@ class Lookup:
         keys = None if self.match_nulls else self.few_keys()
         return rows if keys is None else rows.where(F.col(self.keys[0]).isin(keys))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's other columns to ``rows``. ``how`` is inner, left, left_semi or left_anti."""
-        aliases = {key: f"_lookup_{key}" for key in self.keys}
-        table = self.table.withColumnsRenamed(aliases)
-        same_key = [
-            F.col(key).eqNullSafe(F.col(alias)) if self.match_nulls else F.col(key) == F.col(alias)
-            for key, alias in aliases.items()
-        ]
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(table), same_key, how).drop(*aliases.values())
-
+    def _salted_join(self, rows: DataFrame, table: DataFrame, table_keys: Sequence[str], how: str) -> DataFrame:
         hot = _lanes_of_hot_keys(rows, self.keys)
         # The partition id also separates identical rows, and unlike rand() it is the same on a retry.
-        rows = rows.withColumn("_lane", F.spark_partition_id() % _lane_count(hot, self.keys))
-        all_lanes = F.sequence(F.lit(0), _lane_count(hot, list(aliases.values())) - 1)
-        table = table.withColumn("_lookup_lane", F.explode(all_lanes))
-        joined = rows.join(table.hint("merge"), [*same_key, F.col("_lane") == F.col("_lookup_lane")], how)
-        return joined.drop("_lane", "_lookup_lane", *aliases.values())
+        rows = _salted(rows, self.keys, F.spark_partition_id() % _lane_count(hot, self.keys))
+        every_lane = F.explode(F.sequence(F.lit(0), _lane_count(hot, table_keys) - 1))
+        table = _salted(table if self.match_nulls else table.dropna(subset=table_keys), table_keys, every_lane)
+        # The count is fixed because a hot key compresses so well that Spark would merge its lanes again.
+        tasks = max(task_count(rows.sparkSession), self.size_in_bytes // _BYTES_PER_TASK)
+        table = table.repartition(tasks, "_salted").hint("shuffle_hash")
+        return rows.repartition(tasks, "_salted").join(table, "_salted", how).drop("_salted")
 
 
 def _row_bytes(schema: T.StructType) -> Column:
@@ -94,3 +105,9 @@ def _lanes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[i
 
 def _lane_count(hot: dict[int, list[int]], keys: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(_key_hash(keys).isin(hashes), lanes) for lanes, hashes in hot.items()), F.lit(1))
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], lane: Column) -> DataFrame:
+    """Add the join key ``_salted``: the keys and the lane in one struct, inside which nulls are equal."""
+    parts = (F.col(name).alias(f"part_{place}") for place, name in enumerate([*keys, "_lane"]))
+    return rows.withColumn("_lane", lane).withColumn("_salted", F.struct(*parts)).drop("_lane")

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_SETTINGS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
+_CLUSTER_PARTITIONS = 200
+# Spark's own default of 10 MB leaves room for estimates from compressed files; a measured size needs less.
+_MEASURED_BROADCAST_LIMIT = "64MB"
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 _DEFAULTS = {
@@ -33,14 +36,13 @@ def is_local(spark: SparkSession) -> bool:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks to spread a stage over when its input size says nothing about its work."""
     cores = spark.sparkContext.defaultParallelism
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        return cores
-    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores)
+    chosen = next(filter(None, (spark.conf.get(name, None) for name in _PARTITION_SETTINGS)), None)
+    return max(cores, int(chosen or (cores if is_local(spark) else _CLUSTER_PARTITIONS)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows to be broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """The most measured bytes to broadcast: the session's threshold if it sets one, negative for none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _MEASURED_BROADCAST_LIMIT)
     number, unit = _SIZE.fullmatch(setting.strip().lower()).groups()
     return int(number) * 1024 ** _UNITS.index(unit)
 

@@ -62,13 +62,16 @@ class NameIngest:
         wanted = Lookup(arrived, ["file_id"])
         lines = wanted.prune(self._read_lines())
         files = checkpoint(with_verdicts(wanted.table, lines))
-        body = body_lines(files.where(IS_USABLE).select("file_id", "run_id", "header"), lines, NAMES_HEADERS)
         place = ("file_id", "run_id", "line_no")
-        bad_lines = body.where(F.isnotnull("fault")).selectExpr(*place, "fault AS reason", "line_text")
+        body = body_lines(files.where(IS_USABLE).select("file_id", "run_id", "header"), lines, NAMES_HEADERS)
+        evidence = ("fault AS reason", "nvl2(fault, line_text, NULL) AS line_text")
+        parsed = checkpoint(body.selectExpr(*place, *NAMES_HEADERS.values(), *evidence))
+
+        bad_lines = parsed.where(F.isnotnull("reason")).drop(*NAMES_HEADERS.values())
         unusable = files.where(f"NOT {IS_USABLE}").withColumn("line_no", F.lit(1))
         bad_files = unusable.selectExpr(*place, "verdict AS reason")
         self.quarantine.append(bad_lines.unionByName(bad_files, allowMissingColumns=True), step)
-        self.names.append(body.where(F.isnull("fault")).select(*place, *NAMES_HEADERS.values()), step)
+        self.names.append(parsed.where(F.isnull("reason")).drop("reason", "line_text"), step)
 
 
 def stream_inputs_ready(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -27,9 +27,9 @@ _LEDGER_SCHEMA = "batch_id bigint, marked_at timestamp_ntz, marker_id bigint, lo
 class MarkerLoader:
     """Loads marked batches into the table at ``path``.
 
-    ``lines_of`` takes one row per ``batch_id`` and returns the batches' lines joined to it. Stored
-    rows remember the marker that put them, so markers take effect in load order however they
-    arrive, and any number of batches go in with one atomic upsert.
+    ``lines_of`` takes distinct ``batch_id`` values and returns at least their lines. Stored rows
+    remember the marker that put them, so markers take effect in load order however they arrive,
+    and any number of batches go in with one atomic upsert.
 
     A marker is consumed by noting it as ``loaded`` in the ``ledger``; the sender's files are never
     touched. The marker of a batch without lines, or with a line that lacks its key, stays pending
@@ -60,8 +60,7 @@ class MarkerLoader:
 
         def lines_of(batches: DataFrame) -> DataFrame:
             lines = spark.read.schema(SCHEMAS["report_lines"]).parquet(report_lines).drop("published_at")
-            wanted = Lookup(batches, ["batch_id"])
-            return wanted.join(wanted.prune(lines))
+            return Lookup(batches, ["batch_id"]).prune(lines)
 
         loader = cls(spark, path, lines_of)
         loader.table.create(REPORT_SCHEMA)
@@ -78,12 +77,13 @@ class MarkerLoader:
         due, found = measure(self._unconsumed(markers), markers=F.count("*"))
         if not found["markers"]:
             return
-        lines = self._lines_of(last_per_key(due, ["batch_id"], LOAD_ORDER))
-        loadable = Lookup(loadable_batches(lines, self.table.keys), ["batch_id"])
-        if loadable.row_count:
-            self.table.upsert(loadable.join(lines, "left_semi"))
-        self.ledger.upsert(with_outcome(due, loadable), unique=True)
-        log.info("Loaded %d batches for %d markers", loadable.row_count, found["markers"])
+        latest = last_per_key(due, ["batch_id"], LOAD_ORDER)
+        lines = self._lines_of(latest.select("batch_id"))
+        loads = Lookup(latest.join(loadable_batches(lines, self.table.keys), "batch_id"), ["batch_id"])
+        if loads.row_count:
+            self.table.upsert(loads.join(lines).drop("loaded"))
+        self.ledger.upsert(with_outcome(due, loads.only("loaded")), unique=True)
+        log.info("Loaded %d batches for %d markers", loads.row_count, found["markers"])
 
     def pending(self) -> DataFrame:
         """The markers whose batch has not loaded."""
