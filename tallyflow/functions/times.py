@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def asof_stamp(time: Column | None = None) -> Column:
     """The date of ``time``, by default today, as ``yyyyMMdd`` text."""
@@ -17,9 +19,14 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor(_exact_seconds(start, end)).cast("bigint")
 
 
+def utc_now() -> Column:
+    """The present as a zoneless time in UTC."""
+    return F.expr(f"{_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros(now())")
+
+
 def utc_instant(time: Column) -> Column:
     """Read a zoneless time as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(_exact_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time))
+    return F.timestamp_seconds(_exact_seconds(F.expr(_EPOCH), time))
 
 
 def utc_date(instant: Column) -> Column:

@@ -22,7 +22,7 @@ from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.ordering import number_rows
 
 SLOT = "_slot"
-# Chances are rounded to this many binary digits after the point.
+# Chances are exact to this many binary digits after the point.
 _DIGITS = 32
 
 

@@ -40,9 +40,10 @@ class ReportJob:
     multi_line: bool = True
 
     def missing_inputs(self, spark: SparkSession) -> list[str]:
-        """The names of the inputs that have not arrived."""
+        """The names of the inputs that have not arrived, or that another Spark job is still writing."""
         folder = Folder(spark, self.input_folder)
-        return [name for name in (self.locations_file, self.names_file) if not folder.exists(name)]
+        names = (self.locations_file, self.names_file)
+        return [name for name in names if not folder.exists(name) or folder.exists(f"{name}/_temporary")]
 
     def build(self, spark: SparkSession) -> DataFrame:
         """Compute the report, logging the counts of name rows, distinct names, kept pairs and report rows."""

@@ -46,7 +46,10 @@ def country_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Death and vaccination shares of the listed countries, ranked by death share within the continent."""
+    """Death and vaccination shares of the listed countries, ranked by death share within the continent.
+
+    The ranking sees one row per listed country, however many records there are.
+    """
     counted = category_report(read_table(spark, data_dir, "person_records"), ["country"], tallies_with_total())
     return (
         _listed(spark, data_dir)

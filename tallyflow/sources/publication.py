@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.counts import named
+from tallyflow.functions.times import utc_now
 from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.lookup import Lookup
 from tallyflow.sources.csv_files import READ_OPTIONS, csv_writer, export_csv
@@ -107,30 +108,29 @@ class Publication:
         Unless the files have a ``line_no`` of their own, one is added that rises along each file.
         """
         wanted = Lookup(batches, ["batch_id"])
-        # Opening a few batches by name avoids listing all that were ever published.
-        batch_ids = wanted.few_keys()
-        names = [""] if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
-        paths = [f"{self._data.path}/{name}" for name in names if self._data.exists(name)]
-        titled = (T.StructField(header, field.dataType) for header, field in zip(self._headers, self.schema))
-        schema = T.StructType(list(titled)).add("_unreadable", "string").add("batch_id", "long")
-        reader = self.spark.read.format("csv").schema(schema).options(**READ_OPTIONS)
-        reader = reader.option("columnNameOfCorruptRecord", "_unreadable")
-        files = read_partitions(self.spark, reader.option("basePath", self._data.path) if paths else reader, paths)
-        lines = files.toDF(*self.schema.names, "_unreadable", "batch_id")
+        lines = self._read_folders(wanted.few_keys())
         readable = F.isnull("_unreadable")
         values = {name: F.when(readable, F.col(name)) for name in self.schema.names}
         return wanted.join(lines.select("batch_id", *named({"line_no": F.monotonically_increasing_id(), **values})))
 
+    def _read_folders(self, batch_ids: Sequence[int] | None) -> DataFrame:
+        """Read all batches, or just ``batch_ids``, which avoids listing every batch ever published."""
+        names = [""] if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
+        paths = [f"{self._data.path}/{name}" for name in names if self._data.exists(name)]
+        titled = [T.StructField(header, field.dataType) for header, field in zip(self._headers, self.schema)]
+        reader = (
+            self.spark.read.format("csv")
+            .schema(T.StructType(titled).add("_unreadable", "string").add("batch_id", "long"))
+            .options(**READ_OPTIONS, columnNameOfCorruptRecord="_unreadable")
+        )
+        files = read_partitions(self.spark, reader.option("basePath", self._data.path) if paths else reader, paths)
+        return files.toDF(*self.schema.names, "_unreadable", "batch_id")
+
     def _write_folders(self, rows: DataFrame, header: bool = True) -> None:
         replace_partitions(rows, "batch_id", self._data.path, lambda lines: csv_writer(lines).option("header", header))
 
     def _mark(self, sizes: DataFrame) -> None:
-        self.add_markers(
-            sizes.selectExpr(
-                "bigint(batch_id) AS marker_id",
-                "bigint(batch_id) AS batch_id",
-                "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, 0.000001) * unix_micros(now()) AS marked_at",
-                "concat('data/batch_id=', batch_id) AS data_path",
-                "declared_rows",
-            )
-        )
+        """A batch is marked only once, so its id also serves as the marker's."""
+        ids = ("bigint(batch_id) AS marker_id", "bigint(batch_id) AS batch_id")
+        path = "concat('data/batch_id=', batch_id) AS data_path"
+        self.add_markers(sizes.withColumn("marked_at", utc_now()).selectExpr(*ids, "marked_at", path, "declared_rows"))

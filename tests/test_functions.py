@@ -3,7 +3,7 @@
 import csv
 import io
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +14,7 @@ from tallyflow.functions import draws
 from tallyflow.functions.counts import category_counts
 from tallyflow.functions.csv_lines import raw_fields, unquote
 from tallyflow.functions.text import calendar_date, fold, whole_number
-from tallyflow.functions.times import asof_stamp, seconds_between, utc_date, utc_instant
+from tallyflow.functions.times import asof_stamp, seconds_between, utc_date, utc_instant, utc_now
 from tests.support import assert_plausible, frame
 
 
@@ -52,6 +52,11 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     assert dates == [time.date() for time in times]
 
 
+def test_the_present_is_told_in_utc(spark):
+    told = spark.range(1).select(utc_now()).first()[0]
+    assert abs(told.replace(tzinfo=timezone.utc) - datetime.now(timezone.utc)) < timedelta(minutes=5)
+
+
 def test_portable_draws_have_their_published_values(spark):
     status = evaluate(spark, lambda _: draws.portable_draw(["value"], "status"), ["Customer#000000000", None])
     assert status == [3285200667, 3769059583]

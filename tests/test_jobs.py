@@ -93,6 +93,11 @@ def test_the_chain_waits_for_its_second_input(spark, inbound):
     wait_for_inputs(spark, job, timeout_seconds=30, poll_seconds=0.05)
 
 
+def test_a_folder_that_is_still_being_written_has_not_arrived(spark, inbound):
+    (inbound / "parts.csv" / "_temporary").mkdir(parents=True)
+    assert ReportJob(str(inbound), names_file="parts.csv").missing_inputs(spark) == ["parts.csv"]
+
+
 def test_the_chain_ends_in_the_same_table_after_a_stop_at_every_step(spark, inbound, tmp_path):
     job, outbound, store = ReportJob(str(inbound)), str(tmp_path / "outbound"), str(tmp_path / "store")
     before = [("Alba", "Old", 1, 1, 1, 1, 2, "by hand"), ("Gone", None, 1, None, 0, 0, 1, "stays")]
