@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def asof_stamp(time: Column | None = None) -> Column:
     """The date of ``time``, by default today, as ``yyyyMMdd`` text."""
@@ -16,23 +14,9 @@ def asof_stamp(time: Column | None = None) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from ``start`` to ``end``, rounded down also when negative."""
-    return F.floor(_exact_seconds(start, end)).cast("bigint")
+    return F.floor((end - start).cast("decimal(18, 6)")).cast("bigint")
 
 
 def utc_now() -> Column:
     """The present as a zoneless time in UTC."""
-    return F.expr(f"{_EPOCH} + INTERVAL 1 MICROSECOND * unix_micros(now())")
-
-
-def utc_instant(time: Column) -> Column:
-    """Read a zoneless time as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(_exact_seconds(F.expr(_EPOCH), time))
-
-
-def utc_date(instant: Column) -> Column:
-    """The date of ``instant`` in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
-
-
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18, 6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros(now())")

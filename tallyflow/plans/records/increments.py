@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import all_filled
+from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.pivot import category_report
 from tallyflow.plans.records.views import read_records
 from tallyflow.plans.reports.tallies import tallies_with_total
@@ -18,7 +19,8 @@ from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.vocabulary import REPORT_COUNTS
 from tallyflow.workspace import fresh_folder, measure, shared_folder
 
-_PERSON_KEY = ("country", "user_name")
+# Sorting compares the first column fastest, so the one with the most values leads.
+_PERSON_KEY = ("user_name", "country")
 
 
 class PersonRegister:
@@ -28,22 +30,27 @@ class PersonRegister:
         self.people = KeyedTable(spark, f"{path}/people", _PERSON_KEY, sequence_by=["arrived_at", "record_id"])
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
-    def put(self, batch: DataFrame, label: str) -> None:
-        """Upsert one batch of any period, unless ``label`` is known."""
+    def put(self, batch: DataFrame, label: str, unique: bool = False) -> None:
+        """Upsert one batch of any period, unless ``label`` is known. ``unique`` vouches that no key repeats."""
         keyed = all_filled(_PERSON_KEY)
         self.quarantine.append(batch.where(~keyed), Step(label))
-        self.people.upsert(batch.where(keyed), Step(label))
+        self.people.upsert(batch.where(keyed), Step(label), unique)
 
     def catch_up(self, records: DataFrame) -> None:
-        """Put the new months of ``records``, oldest first. One pass splits them, however many they are."""
+        """Put the new months of ``records``, oldest first.
+
+        One pass, however many months there are, finds each month's winning records and splits them up.
+        """
         spark = records.sparkSession
         self.people.create(records.schema)
+        fresh, keyed = _new_months(records, self.people), all_filled(_PERSON_KEY)
+        winners = last_per_key(fresh.where(keyed), [*_PERSON_KEY, "month"], self.people.sequence_by)
         shared = Folder(spark, shared_folder(spark))
         with shared.staging() as staging:
-            _new_months(records, self.people).write.partitionBy("month").parquet(f"{shared.path}/{staging}")
+            winners.unionByName(fresh.where(~keyed)).write.partitionBy("month").parquet(f"{shared.path}/{staging}")
             for folder in shared.names(staging, "month="):
                 batch = spark.read.schema(records.schema).parquet(f"{shared.path}/{staging}/{folder}")
-                self.put(batch, folder.removeprefix("month="))
+                self.put(batch, folder.removeprefix("month="), unique=True)
 
 
 class DailyCounts:

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.operators.lookup import Lookup
 from tallyflow.sources.csv_files import stream_csv
 from tallyflow.sources.stored_table import AppendTable, Step
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming.runner import each_batch, run
-from tallyflow.workspace import measure
+from tallyflow.streaming.sightings import unseen_records
 
 
 def land_files(
@@ -27,23 +25,12 @@ def land_files(
 def land_records(
     spark: SparkSession, inbox: str, path: str, every: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each record in the CSV files of ``inbox`` to a table once, and return that table.
-
-    A copy may come any time later, which rules out a watermark. Rather than hold every id ever seen
-    in stream state, each batch is checked against the table itself. Copies share their arrival date,
-    so Parquet's statistics on ``arrived_on`` confine that check to the dates in the batch.
-    """
+    """Append each record in the CSV files of ``inbox`` to a table once, however late its copies come."""
     table = AppendTable(spark, f"{path}/records")
     table.create(f"{SCHEMAS['person_records']}, arrived_on date")
 
     def append_new(batch: DataFrame, step: Step) -> None:
-        records = batch.distinct().withColumn("arrived_on", F.to_date("arrived_at"))
-        if table.row_bound():
-            records, found = measure(records, days=F.collect_set("arrived_on"))
-            stored = table.read().where(F.col("arrived_on").isin(list(found["days"])) | F.isnull("arrived_on"))
-            known = Lookup(records.select("record_id"), ["record_id"]).join(stored.select("record_id"), "left_semi")
-            records = records.join(known, "record_id", "left_anti")
-        table.append(records, step)
+        table.append(unseen_records(batch, table), step)
 
     arriving = stream_csv(spark, inbox, SCHEMAS["person_records"], files_per_batch)
     run(each_batch(arriving, append_new, f"{path}/progress"), every=every)

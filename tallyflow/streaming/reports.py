@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.counts import category_counts, named, sums, zeros_as_null
 from tallyflow.functions.text import all_filled
-from tallyflow.functions.times import utc_date, utc_instant
 from tallyflow.plans.reports.tallies import REPORT_COLUMNS, tallies
-from tallyflow.session import overridden
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.sources.tables import stream_table
-from tallyflow.streaming.runner import each_batch, each_update, run, upsert_updates
-from tallyflow.streaming.sightings import first_sightings, large_state_settings
+from tallyflow.streaming.runner import each_batch, run, upsert_updates
+from tallyflow.streaming.sightings import unseen_records
 from tallyflow.vocabulary import REPORT_COUNTS, STATUS_COUNTS, STATUSES
-from tallyflow.workspace import fresh_folder
+from tallyflow.workspace import checkpoint, fresh_folder
 
-ALLOWED_DELAY_HOURS = 72
+ALLOWED_DELAY = timedelta(hours=72)
 _WEEKLY_COUNTS = ("records", *STATUS_COUNTS)
 
 
@@ -42,47 +40,41 @@ class WeeklyStatus:
     """Status counts per country over seven-day ``windows`` that start every midnight.
 
     Records that are undated, arrive before they were noted or arrive too late go to ``set_aside``.
-    That is decided from each record's own two times, so it does not depend on how the stream is cut.
+    That is decided from each record's own two times. A watermark would decide it by how the stream
+    happens to be cut, and would drop the late records instead of handing them over.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.windows = KeyedTable(spark, f"{path}/windows", ["window_start", "country"], nullable_keys=True)
         self.set_aside = AppendTable(spark, f"{path}/set_aside")
-        self._path = path
+        self._counted = AppendTable(spark, f"{path}/counted")
+        self._progress = f"{path}/progress"
 
     def follow(self, records: DataFrame, every: str | None = None) -> None:
-        """Count the stream ``records``, which comes in order of arrival. Repeated records count once."""
-        spark = records.sparkSession
+        """Add the stream ``records`` to the stored windows, open ones included. Repeated records count once."""
         self.windows.create("window_start date, country string, " + ", ".join(f"{n} bigint" for n in _WEEKLY_COUNTS))
         self.set_aside.create(records.schema)
-        delay = F.col("arrived_at") - F.col("recorded_at")
-        in_time = delay.between(timedelta(0), timedelta(hours=ALLOWED_DELAY_HOURS)).eqNullSafe(True)
-        # No accepted record can be behind this watermark, so it drops none and only frees state.
-        # Watermarks start at 1970, which is why the clock never reads earlier.
-        accepted = (
-            records.where(in_time)
-            .select("record_id", "country", "status", utc_instant(F.col("recorded_at")).alias("noted_at"))
-            .withColumn("clock", F.expr("greatest(noted_at, timestamp_seconds(1))"))
-            .withWatermark("clock", f"{ALLOWED_DELAY_HOURS + 1} hours")
+        in_time = (F.col("arrived_at") - F.col("recorded_at")).between(timedelta(0), ALLOWED_DELAY).eqNullSafe(True)
+        accepted = records.where(in_time).select("record_id", "country", "status", "recorded_at", "arrived_at")
+        run(
+            each_batch(accepted, self._count, f"{self._progress}/windows"),
+            each_batch(records.where(~in_time), self.set_aside.append, f"{self._progress}/set_aside"),
+            every=every,
         )
-        with overridden(spark, large_state_settings(spark)):
-            run(
-                each_update(first_sightings(accepted, accepted.columns), self._count, f"{self._path}/progress/windows"),
-                each_batch(records.where(~in_time), self.set_aside.append, f"{self._path}/progress/set_aside"),
-                every=every,
-            )
-
-    def _count(self, new_records: DataFrame, step: Step) -> None:
+
+    def _count(self, accepted: DataFrame, step: Step) -> None:
         """Records are counted per day first, so that only those counts are repeated for seven windows."""
-        counts = {"records": F.count("*"), **category_counts("status", STATUSES)}
+        new = checkpoint(unseen_records(accepted, self._counted).drop("arrived_at"))
         weekly = (
-            new_records.groupBy(F.window("noted_at", "1 day"), "country")
-            .agg(*named(counts))
+            new.groupBy(F.window("recorded_at", "1 day"), "country")
+            .agg(*named({"records": F.count("*"), **category_counts("status", STATUSES)}))
             .groupBy(F.window("window.start", "7 days", "1 day"), "country")
             .agg(*sums(_WEEKLY_COUNTS))
-            .select(utc_date(F.col("window.start")).alias("window_start"), "country", *_WEEKLY_COUNTS)
+            .select(F.to_date("window.start").alias("window_start"), "country", *_WEEKLY_COUNTS)
         )
+        # The ids are noted last, so that a replay after a stop finds the same records to be new.
         self.windows.accumulate(weekly, dict.fromkeys(_WEEKLY_COUNTS, F.sum), step)
+        self._counted.append(new.select("record_id", "arrived_on"), step)
 
 
 def stream_country_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deduplicate a stream without sending all rows of a frequent key to one task."""
+"""Two ways to deduplicate a stream. Unlike ``dropDuplicates``, both combine a key's rows before the shuffle."""
 
 from __future__ import annotations
 
@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.operators.lookup import Lookup
+from tallyflow.session import is_local
+from tallyflow.sources.stored_table import AppendTable
+from tallyflow.workspace import measure
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
     """In update mode, each key of the stream ``rows`` with its aggregates ``values``, in its first batch only.
 
-    A streaming ``dropDuplicates`` shuffles every row, whereas an aggregate combines a key's rows
-    first. A key is new as long as all its sightings share one batch's timestamp.
+    The keys are kept in stream state. One is new as long as all its sightings share one batch's timestamp.
     """
     is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
     stamped = rows.withColumn("_batch_time", F.current_timestamp())
@@ -27,5 +30,20 @@ def first_sightings(rows: DataFrame, keys: Sequence[str], *values: Column) -> Da
 
 
 def large_state_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings that keep the seen keys on disk rather than on the heap, unless the session chose a store."""
-    return {} if spark.conf.get(_STATE_STORE, None) else _ON_DISK
+    """Settings that keep a cluster's stream state on disk rather than on the heap, unless it chose a store."""
+    return {} if is_local(spark) or spark.conf.get(_STATE_STORE, None) else _ON_DISK
+
+
+def unseen_records(batch: DataFrame, seen: AppendTable) -> DataFrame:
+    """Each record of a micro-batch once, unless ``seen`` has its ``record_id``. Adds ``arrived_on``.
+
+    There are too many records to keep in stream state, so a table remembers them. Copies share their
+    arrival date, and Parquet's statistics on ``arrived_on`` confine the check to the batch's dates.
+    """
+    records = batch.distinct().withColumn("arrived_on", F.to_date("arrived_at"))
+    if not seen.row_bound():
+        return records
+    records, found = measure(records, days=F.collect_set("arrived_on"))
+    same_days = seen.read().where(F.col("arrived_on").isin(list(found["days"])) | F.isnull("arrived_on"))
+    known = Lookup(records.select("record_id"), ["record_id"]).join(same_days.select("record_id"), "left_semi")
+    return records.join(known, "record_id", "left_anti")

@@ -14,7 +14,7 @@ from tallyflow.functions import draws
 from tallyflow.functions.counts import category_counts
 from tallyflow.functions.csv_lines import raw_fields, unquote
 from tallyflow.functions.text import calendar_date, fold, whole_number
-from tallyflow.functions.times import asof_stamp, seconds_between, utc_date, utc_instant, utc_now
+from tallyflow.functions.times import asof_stamp, seconds_between, utc_now
 from tests.support import assert_plausible, frame
 
 
@@ -48,8 +48,6 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     times = [skipped + timedelta(hours=1), skipped - timedelta(microseconds=1), datetime(987, 6, 5, 23, 59)]
     assert evaluate(spark, lambda time: seconds_between(origin, time), times[:2], "timestamp_ntz") == [3600, -1]
     assert evaluate(spark, asof_stamp, times, "timestamp_ntz") == ["20240310", "20240310", "09870605"]
-    dates = evaluate(spark, lambda time: utc_date(utc_instant(time)), times, "timestamp_ntz")
-    assert dates == [time.date() for time in times]
 
 
 def test_the_present_is_told_in_utc(spark):

@@ -4,6 +4,7 @@ import os
 import random
 from datetime import datetime, timedelta
 from operator import itemgetter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tallyflow.streaming.loader import MarkerLoader, marked_report_load
 from tallyflow.streaming.overdue import OverdueWatch
 from tallyflow.streaming.reports import WeeklyStatus, stream_country_report, stream_weekly_status
 from tallyflow.streaming.runner import each_batch
+from tallyflow.streaming.sightings import large_state_settings
 from tests.awkward_tables import HOUR, START
 from tests.support import assert_matches_sql, bag, deliver, frame, in_chunks, stopped_at, table_rows, write_tables
 
@@ -45,11 +47,11 @@ def feed(chunks, send, run):
     return run()
 
 
-def feed_table(spark, source, folder, query, streamed, arrange=shuffled):
+def feed_table(spark, source, folder, query, streamed):
     for name in SCHEMAS.keys() - {streamed}:
         deliver(folder, name, table_rows(source, name))
     return feed(
-        in_chunks(arrange(table_rows(source, streamed)), 3),
+        in_chunks(shuffled(table_rows(source, streamed)), 3),
         lambda chunk: deliver(folder, streamed, chunk),
         lambda: query(spark, str(folder), str(folder / "job")),
     )
@@ -70,10 +72,7 @@ def test_order_chunks_and_stops_do_not_matter(spark, awkward_dir, tmp_path, quer
 
 
 def test_open_windows_survive_stops_and_late_rows_are_set_aside(spark, awkward_dir, tmp_path):
-    def by_arrival(rows):
-        return sorted(shuffled(rows), key=lambda row: row["arrived_at"])
-
-    windows = feed_table(spark, awkward_dir, tmp_path, stream_weekly_status, "person_records", by_arrival)
+    windows = feed_table(spark, awkward_dir, tmp_path, stream_weekly_status, "person_records")
     assert_matches_sql(windows, awkward_dir, sql.STREAM_WEEKLY_STATUS)
     refused = "SELECT * FROM person_records WHERE (arrived_at - recorded_at BETWEEN '0s' AND '72h') IS NOT TRUE"
     assert_matches_sql(WeeklyStatus(spark, str(tmp_path / "job")).set_aside.read(), awkward_dir, refused)
@@ -196,3 +195,11 @@ def test_polling_streams_pick_up_new_files_and_all_stop_when_one_fails(spark, tm
     with pytest.raises(Exception, match="simulated stop"):
         runner.run(idle, failing, every="200 milliseconds")
     assert seen == [(0, "Al"), (1, "Bo")] and not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    ("master", "chosen_store", "on_disk"), [("yarn", None, True), ("yarn", "Custom", False), ("local[2]", None, False)]
+)
+def test_a_cluster_keeps_seen_keys_on_disk_unless_it_chose_a_store(master, chosen_store, on_disk):
+    session = mock.Mock(**{"sparkContext.master": master, "conf.get.return_value": chosen_store})
+    assert ("RocksDB" in str(large_state_settings(session))) == on_disk
