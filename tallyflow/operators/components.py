@@ -8,7 +8,7 @@ cheaper than the one before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.lookup import Lookup
@@ -43,9 +43,14 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(graph: DataFrame, step: int) -> DataFrame:
-    lower = f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b)"
-    offers = graph.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({step}, offer)) AS component"))
+    """In the first step a node's lot is its own value, so a star around its smallest node goes at once."""
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
+
+    lower = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
+    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("component"))
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
