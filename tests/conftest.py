@@ -1,6 +1,7 @@
 """The session and the folders of input tables that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -33,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.enabled": "false",
             **_LESS_OVERHEAD,
         },
