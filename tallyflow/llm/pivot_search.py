@@ -142,8 +142,12 @@ class PivotIndex:
         Ties go to the smaller ``vec_id``, and the vector with the query's own id is no candidate.
         A query with fewer candidates gets them all.
         """
-        unvisited, no_floor = F.array().cast("array<bigint>").alias("visited"), F.lit(None).cast("bigint").alias("floor")
-        waiting = _usable(queries).select(F.col("vec_id").alias("query_id"), self._padded("vector"), unvisited, no_floor)
+        waiting = _usable(queries).select(
+            F.col("vec_id").alias("query_id"),
+            self._padded("vector"),
+            F.array().cast("array<bigint>").alias("visited"),
+            F.lit(None).cast("bigint").alias("floor"),
+        )
         best = queries.sparkSession.range(0).selectExpr("id AS query_id", "1 AS rank", "id AS vec_id", "id AS score")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         for limit in _WAVES:
@@ -168,7 +172,8 @@ class PivotIndex:
         @F.arrow_udf("array<bigint>")
         def next_annuli(queries: pa.Array) -> pa.Array:
             parts = (queries[first : first + _ROWS_AT_ONCE] for first in range(0, len(queries), _ROWS_AT_ONCE))
-            return pa.array([each for part in parts for each in directory.next_annuli(part, limit)], pa.list_(pa.int64()))
+            chosen = [each for part in parts for each in directory.next_annuli(part, limit)]
+            return pa.array(chosen, pa.list_(pa.int64()))
 
         return next_annuli(F.struct("vector", "floor", "visited"))
 

@@ -13,7 +13,8 @@ from tests.llm.support import in_any_order, table
 
 # A text that ends in "#" runs into this template's closer without holding a control string itself.
 HASHES = ChatTemplate("^", {"user": ("U:", "##"), "assistant": ("A:", "##")}, ("R:", "T:", "##"))
-FRAGMENTS = ["</s>", "<s>", "[INST]", "[/ROLE]", "<", "/s>", "</SYS>>", "&", "#", "&#60;", "&#38;", "60;", "U:", "\n", "😀"]
+FRAGMENTS = ["</s>", "<s>", "[INST]", "[/ROLE]", "<", "/s>", "</SYS>>", "&", "#", "&#60;", "&#38;", "60;"]
+FRAGMENTS += ["U:", "\n", "😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 TURNS = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant", "system"]) | TEXTS, TEXTS), max_size=5)
 
@@ -23,7 +24,8 @@ def conversations(spark, rows):
 
 
 def expected_audit(conv_id, rows):
-    ordered = sorted((turn is None, turn or 0, role or "", text or "") for own, turn, role, text in rows if own == conv_id)
+    own = (row[1:] for row in rows if row[0] == conv_id)
+    ordered = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
     turns = "".join(f"{role}\n{text}\n" for _, _, role, text in ordered)
     loss = "".join(text for _, _, role, text in ordered if role == "assistant")
     return conv_id, len(ordered), sha256(turns.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()

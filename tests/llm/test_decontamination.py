@@ -45,7 +45,8 @@ def brute_force(doc_id, text, settings):
         near = {place - back for place, word in enumerate(own) if word in item for back in range(length)}
         for window in (item[first : first + length] for first in range(len(item) - length + 1)):
             for start in near & set(range(len(own) - length + 1)):
-                shared = sum(own[start + each : start + each + width] == window[each : each + width] for each in offsets)
+                stretch = own[start : start + length]
+                shared = sum(stretch[each : each + width] == window[each : each + width] for each in offsets)
                 if shared >= math.ceil(settings.min_containment * len(offsets)):
                     hit.update(range(start, start + length))
                     items.add(item_id)

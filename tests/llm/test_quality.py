@@ -80,6 +80,7 @@ def test_without_examples_every_text_scores_a_half(spark):
 
 
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
-    assert labelled_sample(documents(spark, list(map(example, range(50)))), labels(spark, 50), "quality", 9).count() == 9
+    docs = documents(spark, list(map(example, range(50))))
+    assert labelled_sample(docs, labels(spark, 50), "quality", 9).count() == 9
     copies = documents(spark, [(number, "the same text") for number in (1, 2, 3)])
     assert labelled_sample(copies, labels(spark, 4), "quality", 9).count() == 1

@@ -50,7 +50,8 @@ def test_license_mentions_count_every_base_phrase(spark, medium_dir):
     expected = []
     for doc_id, text in rows_of(medium_dir, "documents", "doc_id", "text"):
         own = words(text)
-        found = {at: name for name, each in phrases.items() for at in range(len(own)) if own[at : at + len(each)] == each}
+        places = range(len(own))
+        found = {at: name for name, each in phrases.items() for at in places if own[at : at + len(each)] == each}
         first, last = min(found, default=None), max(found, default=None)
         expected.append((doc_id, len(own), len(found), first, last, ",".join(sorted(set(found.values())))))
     mentions = queries.license_mentions(spark, medium_dir).collect()
@@ -60,7 +61,10 @@ def test_license_mentions_count_every_base_phrase(spark, medium_dir):
 
 def test_repeated_substrings_equal_brute_force(spark, small_dir):
     cut = test_substring_dedup.brute_force(rows_of(small_dir, "documents", "doc_id", "text"))
-    expected = [(each, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for each, size, spans, kept in cut]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in cut
+    ]
     assert in_any_order(queries.repeated_substrings(spark, small_dir).collect()) == in_any_order(expected)
 
 

@@ -13,6 +13,8 @@ from tallyflow.llm.bwt import merged_suffixes
 from tallyflow.llm.substring_dedup import SubstringDeduplicator
 from tests.llm.support import documents, final_plan, in_any_order, prose
 
+SHARD = st.lists(st.sampled_from([0, 97, 255]), min_size=1, max_size=30)
+
 
 def corpus():
     draw, passages = random.Random(0), [prose(seed, 8 + 6 * seed) for seed in range(8)]
@@ -43,7 +45,7 @@ def outcome(cut):
     return in_any_order((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in cut.collect())
 
 
-@given(st.lists(st.lists(st.sampled_from([0, 97, 255]), min_size=1, max_size=30), min_size=1, max_size=4), st.integers(1, 20))
+@given(st.lists(SHARD, min_size=1, max_size=4), st.integers(1, 20))
 def test_merging_equals_sorting_all_suffixes(shards, depth):
     prefixes = [bytes(shard * (depth + 1))[start : start + depth] for shard in shards for start in range(len(shard))]
     suffixes, common = merged_suffixes([np.array(shard, np.uint8) for shard in shards], depth)
@@ -54,7 +56,11 @@ def test_merging_equals_sorting_all_suffixes(shards, depth):
 
 @pytest.mark.parametrize(
     "settings",
-    [SubstringDeduplicator(), SubstringDeduplicator(shard_bytes=8000, home_bytes=400), SubstringDeduplicator(min_bytes=11)],
+    [
+        SubstringDeduplicator(),
+        SubstringDeduplicator(shard_bytes=8000, home_bytes=400),
+        SubstringDeduplicator(min_bytes=11),
+    ],
     ids=["default", "small shards and crowded homes", "short windows"],
 )
 def test_removal_equals_brute_force(spark, settings):
