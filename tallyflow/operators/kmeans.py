@@ -1,26 +1,25 @@
 """k-means whose result does not hang on one lucky start.
 
-Many starts are tried on a sample of fixed size, and the best seeds Lloyd's iteration over all
-points. Each of its steps is one aggregate that returns ``k`` rows.
+Many k-means++ starts are seeded and refined side by side, each over all points. Every step is one
+aggregate that returns a row per start, or per start and cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.draws import keyed_hash
+from tallyflow.functions.draws import uniform
 from tallyflow.operators.dedup import count_copies
 from tallyflow.vocabulary import DEFAULT_SEED
 from tallyflow.workspace import checkpoint
 
-SEEDING_POINTS = 2_000
-_STARTS = 40
-_SEEDING_STEPS = 50
 _MAX_STEPS = 500
+_NEAREST = "int(array_position(_gaps, array_min(_gaps)) - 1)"
 
 
 def k_means(
@@ -29,58 +28,82 @@ def k_means(
     k: int,
     seed: int = DEFAULT_SEED,
     tolerance: float = 1e-4,
-    seeding_points: int = SEEDING_POINTS,
+    starts: int = 40,
 ) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its Euclidean ``distance`` to that cluster's mean.
 
-    No cluster is empty, so there are fewer than ``k`` if there are fewer distinct points. The
-    iteration ends once no mean moves by more than ``tolerance``.
+    No cluster is empty, so there are fewer than ``k`` if there are fewer distinct points. A start is
+    settled once none of its means moves by more than ``tolerance``, and the tightest one wins.
     """
     points = checkpoint(points)
-    distinct = count_copies(points.select(*features))
-    sample = np.array(distinct.orderBy(keyed_hash(features, "seeding", seed)).take(max(seeding_points, k)), dtype=float)
-    if not len(sample):
+    distinct = checkpoint(count_copies(points.select(*features), "_weight"))
+    moving = _seeds(distinct, features, k, starts, seed)
+    if not moving:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_start(sample[:, :-1], sample[:, -1], min(k, len(sample)), np.random.default_rng(abs(seed)))
+    settled = []
     for _ in range(_MAX_STEPS):
-        assigned = points.withColumn("_gaps", F.expr(_squared_distances(features, centres))).withColumn(
-            "cluster", F.expr("int(array_position(_gaps, array_min(_gaps)) - 1)")
-        )
-        means = np.array([row[1:] for row in sorted(assigned.groupBy("cluster").avg(*features).collect())])
-        if len(means) < len(centres):
-            farthest = assigned.orderBy(F.array_min("_gaps").desc()).select(*features).take(len(centres) - len(means))
-            means = np.vstack([means, farthest])
-        elif np.linalg.norm(means - centres, axis=1).max() <= tolerance:
-            distance = F.expr(f"sqrt({_squared_distances(features, means)}[cluster])")
-            return assigned.withColumn("distance", distance).drop("_gaps")
-        centres = means
-    raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps")
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, row)) for row in centres.tolist())
+        steps = [(*step, moving[step[1]]) for step in _lloyd_step(distinct, features, moving)]
+        moving = {}
+        for error, start, means, centres in steps:
+            if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+                settled.append((round(error, 9), start, means, centres))
+            else:
+                moving[start] = means
+        if not moving:
+            break
+    if not settled:
+        raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps")
+
+    *_, means, centres = min(settled)
+    assigned = points.withColumn("_gaps", F.expr(_squared_distances(features, _literals(centres))))
+    distance = F.expr(f"sqrt({_squared_distances(features, _literals(means))}[cluster])")
+    return assigned.withColumn("cluster", F.expr(_NEAREST)).withColumn("distance", distance).drop("_gaps")
+
+
+def _seeds(points: DataFrame, features: Sequence[str], k: int, starts: int, seed: int) -> dict[int, np.ndarray]:
+    """Each next centre is drawn in proportion to its squared distance, as the first of exponential clocks to ring."""
+    centres: dict[int, np.ndarray] = {}
+    racing = _per_start(points, range(starts)).withColumn("_gaps", F.array(F.lit(1.0)))
+    for number in range(k):
+        clock = -F.log1p(-uniform([*features, "_start"], f"centre {number}", seed))
+        winner = F.min_by(F.struct(*features), clock / (F.col("_weight") * F.array_min("_gaps")))
+        for start, point in racing.where(F.array_min("_gaps") > 0).groupBy("_start").agg(winner).collect():
+            centres[start] = np.array([*centres.get(start, []), point], float)
+        if not centres:
+            break
+        racing = _with_gaps(points, features, centres)
+    return centres
+
+
+def _lloyd_step(
+    points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray]
+) -> list[tuple[float, int, np.ndarray]]:
+    """The squared error, number and new means of each start. One that has lost a cluster is given up."""
+    means = (F.expr(f"sum(_weight * {name}) / sum(_weight)") for name in features)
+    clusters = _with_gaps(points, features, centres).groupBy("_start", F.expr(_NEAREST))
+    found = np.array(sorted(clusters.agg(F.expr("sum(_weight * array_min(_gaps))"), *means).collect()))
+    by_start = {start: found[found[:, 0] == start] for start in centres}
+    return [(own[:, 2].sum(), start, own[:, 3:]) for start, own in by_start.items() if len(own) == len(centres[start])]
+
+
+def _with_gaps(points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each point once per ``_start``, with its squared distances ``_gaps`` to that start's centres."""
+    table = pa.table({"_start": list(centres), "_centres": [each.ravel() for each in centres.values()]})
+    places = np.arange(len(table["_centres"][0])).reshape(-1, len(features))
+    gaps = _squared_distances(features, [[f"_centres[{place}]" for place in row] for row in places])
+    joined = _per_start(points, centres).join(F.broadcast(points.sparkSession.createDataFrame(table)), "_start")
+    return joined.withColumn("_gaps", F.expr(gaps))
+
+
+def _per_start(points: DataFrame, starts: Iterable[int]) -> DataFrame:
+    return points.withColumn("_start", F.expr(f"explode(array({', '.join(map(str, starts))}))"))
+
+
+def _literals(centres: np.ndarray) -> list[list[str]]:
+    return [[f"{value!r}D" for value in row] for row in centres.tolist()]
+
+
+def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[str]]) -> str:
+    sums = (" + ".join(f"pow({name} - {at}, 2)" for name, at in zip(features, row)) for row in centres)
     return f"array({', '.join(sums)})"
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The centres with the least weighted squared error among several k-means++ starts."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def start() -> np.ndarray:
-        centres = points[:0]
-        while len(centres) < k:
-            pull = weights * gaps(centres).min(axis=1) if len(centres) else weights
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        for _ in range(_SEEDING_STEPS):
-            members = np.eye(k)[gaps(centres).argmin(axis=1)].T * weights
-            if not members.any(axis=1).all():
-                break
-            centres, earlier = members @ points / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, earlier):
-                break
-        return centres
-
-    return min((start() for _ in range(_STARTS)), key=lambda centres: weights @ gaps(centres).min(axis=1))
