@@ -24,3 +24,9 @@ def find_queries() -> dict[str, Query]:
                 if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))
+
+
+def keeps_state(query: Query) -> bool:
+    """Whether the query's third parameter is the optional path of what it stores."""
+    parameters = list(inspect.signature(query).parameters.values())
+    return len(parameters) > 2 and parameters[2].annotation == "str | None"

@@ -9,14 +9,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyflow.catalog import find_queries
+from tallyflow.catalog import find_queries, keeps_state
 from tallyflow.plans.delivery.publishing import report_publication
 from tallyflow.plans.jobs.chain import POLL_SECONDS, TIMEOUT_SECONDS, refresh_store
 from tallyflow.plans.jobs.configurable import ReportSpec
 from tallyflow.plans.jobs.report import ReportJob
 from tallyflow.plans.jobs.workflow import run_workflow
 from tallyflow.session import build_session
+from tallyflow.streaming.deliveries import InboxWatch
+from tallyflow.streaming.landing import land_files, land_records
 from tallyflow.streaming.loader import load_marked_reports, load_publication
+from tallyflow.streaming.report_files import ReportFileLoader
 from tallyflow.vocabulary import DEFAULT_SEED, LOCATIONS_FILE, NAMES_FILE, POPULATION_FRACTION
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -55,6 +58,25 @@ def _load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     load_marked_reports(spark, args.markers, args.report_lines, args.table, args.every)
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load marked report files from elsewhere into the keyed table by their own headers, with a journal."""
+    ReportFileLoader(spark, args.reports, args.markers, args.table).catch_up(args.every)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report, publish, mark and load afresh whenever an input of a run arrives in the inbox."""
+    watch = InboxWatch(spark, args.inbox, args.output_folder, args.table, args.state, args.seed, args.fraction)
+    watch.follow(args.every)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the CSV files of a folder to a table, each once, and quarantine what cannot be read."""
+    if args.schema:
+        land_files(spark, args.inbox, args.schema, args.table, args.every)
+    else:
+        land_records(spark, args.inbox, args.table, args.every)
+
+
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count any categories of a Parquet table per key, publish that and load it into a keyed table."""
     spec = ReportSpec(args.keys, {column: values for column, *values in args.category}, args.carry)
@@ -63,7 +85,10 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the library's queries over a folder of input tables."""
-    result = find_queries()[args.name](spark, args.data_dir)
+    query = find_queries()[args.name]
+    if args.state and not keeps_state(query):
+        raise SystemExit(f"{args.name} takes no --state")
+    result = query(spark, args.data_dir, args.state) if args.state else query(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -89,9 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--names-file", default=NAMES_FILE)
     inputs.add_argument("--locations-file", default=LOCATIONS_FILE)
     inputs.add_argument("--replayable", action="store_true", help="use draws that any system with MD5 can repeat")
-    inputs.add_argument("--single-line", action="store_true", help="no value holds a line feed, so files can be split")
-    batch.add_argument("--batch-id", type=int, help="by default today's date as yyyyMMdd")
-    stream.add_argument("--every", help="keep running and look for markers at this interval, such as '30 seconds'")
+    inputs.add_argument("--single-line", action="store_true", help="refuse values that span lines")
+    batch.add_argument("--batch-id", type=int, help="by default today's date and the number of its delivery")
+    stream.add_argument("--every", help="keep running and look for arrivals at this interval, such as '30 seconds'")
 
     parser = argparse.ArgumentParser(prog="tallyflow")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
@@ -112,6 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     add("workflow", _workflow, "inbox output_folder table", draws)
     add("load", _load, "output_folder table", stream)
     add("load-uploads", _load_uploads, "markers report_lines table", stream)
+    add("load-files", _load_files, "reports markers table", stream)
+    add("watch", _watch, "inbox output_folder table state", draws, stream)
+    land = add("land", _land, "inbox table", stream)
+    land.add_argument("--schema", help="columns such as 'name string, n int'; by default person records, once per id")
 
     count = add("count", _count, "source output_folder table", batch)
     count.add_argument("--keys", nargs="+", required=True)
@@ -123,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    query.add_argument("--state", help="where a stream or a job keeps what it stores, so that a rerun resumes")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     return parser

@@ -14,8 +14,6 @@ from tallyflow.operators.frequent import frequent_values
 from tallyflow.session import broadcast_limit, task_count
 from tallyflow.workspace import measure
 
-# Up to this many keys can be named in a filter.
-_FEW_KEYS = 256
 # Only a key with about this share of the rows can be hot, which bounds how many there are.
 _HOT_SHARE = 0.001
 # Lanes are hashed to tasks, so it takes several per task to load them evenly.
@@ -38,7 +36,10 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False):
         self.keys = list(keys)
         self.match_nulls = match_nulls
-        self.table, size = measure(table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema)))
+        is_id = isinstance(table.schema[self.keys[0]].dataType, T.IntegralType) and not match_nulls
+        ends = {"low": F.min(self.keys[0]), "high": F.max(self.keys[0])} if is_id else {}
+        self.table, size = measure(table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema)), **ends)
+        self._id_range = [size[end] for end in ends]
         self.row_count, self.size_in_bytes = size["rows"], size["bytes"] or 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -57,21 +58,16 @@ class Lookup:
         narrowed.table = self.table.select(*self.keys, *columns)
         return narrowed
 
-    def few_keys(self) -> list | None:
-        """The values of the first key if the table is small enough to name them in a filter, else None."""
-        if self.row_count > _FEW_KEYS:
-            return None
-        return [key for (key,) in self.table.select(self.keys[0]).collect()]
-
     def prune(self, rows: DataFrame) -> DataFrame:
-        """Leave out some rows that cannot match, by a filter that lets a scan skip files and row groups."""
-        keys = None if self.match_nulls else self.few_keys()
-        return rows if keys is None else rows.where(F.col(self.keys[0]).isin(keys))
+        """If the first key is a whole number, leave out the rows beyond its range, so a scan can skip files."""
+        return rows.where(F.col(self.keys[0]).between(*self._id_range)) if self._id_range else rows
 
     def _salted_join(self, rows: DataFrame, table: DataFrame, table_keys: Sequence[str], how: str) -> DataFrame:
         hot = _lanes_of_hot_keys(rows, self.keys)
-        # The partition id also separates identical rows, and unlike rand() it is the same on a retry.
-        rows = _salted(rows, self.keys, F.spark_partition_id() % _lane_count(hot, self.keys))
+        # Ids and times spread a task's rows, and the partition id identical ones. Unlike rand(), a retry repeats both.
+        short = [field.name for field in rows.schema if not isinstance(field.dataType, _VARIABLE_WIDTH)]
+        salt = F.hash(*self.keys, *short).cast("bigint") + F.spark_partition_id()
+        rows = _salted(rows, self.keys, F.pmod(salt, _lane_count(hot, self.keys)).cast("int"))
         every_lane = F.explode(F.sequence(F.lit(0), _lane_count(hot, table_keys) - 1))
         table = _salted(table if self.match_nulls else table.dropna(subset=table_keys), table_keys, every_lane)
         # The count is fixed because a hot key compresses so well that Spark would merge its lanes again.

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyflow.operators.lookup import Lookup
 from tallyflow.workspace import checkpoint, measure
 
 SLICE = "_slice"
@@ -70,6 +71,22 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
     return linked.where(~opens_slice).unionByName(openers.drop("_carried")).drop("_last")
 
 
+def fill_forward(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace each null in ``columns`` by the key's last value before it. ``sliced`` is as for ``with_previous``."""
+
+    def latest(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(window) for name in columns}
+
+    if SLICE not in sliced.columns:
+        return sliced.withColumns(latest(Window.partitionBy(*keys).orderBy(*order)))
+    lasts = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in columns)
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    ends = sliced.groupBy(*keys, SLICE).agg(*lasts).withColumns(latest(earlier))
+    carried = Lookup(ends.select(*keys, SLICE, F.struct(*columns).alias("_carried")), [*keys, SLICE], match_nulls=True)
+    inside = carried.join(sliced.withColumns(latest(Window.partitionBy(*keys, SLICE).orderBy(*order))))
+    return inside.withColumns({name: F.coalesce(name, f"_carried.{name}") for name in columns}).drop("_carried")
+
+
 def as_versions(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Treat each row as a version of its key: add ``version_no`` from 1, ``valid_from`` and ``valid_to``.
 

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.counts import category_counts, named, sums, zeros_as_null
-from tallyflow.operators.dedup import count_copies
-from tallyflow.operators.fanout import repeat_rows
+from tallyflow.functions.counts import category_counts, count_name, named, sums, zeros_as_null
 from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.ordering import number_rows
 from tallyflow.workspace import checkpoint
 
-PAGE_COLUMNS = 200
-
 
 def category_report(
     rows: DataFrame, keys: Sequence[str], counts: dict[str, Column], carry: Sequence[str] = ()
@@ -35,9 +31,15 @@ def category_report(
 
 
 def pivot_count(
-    rows: DataFrame, keys: Sequence[str], column: Column | str, values: Sequence, keep_zeros: bool = False
+    rows: DataFrame, keys: Sequence[str], column: Column | str, values: Sequence | None = None, keep_zeros: bool = False
 ) -> DataFrame:
-    """Count each key's rows per listed value, in one shuffle. Empty cells are null unless ``keep_zeros``."""
+    """Count each key's rows per value. Empty cells are null unless ``keep_zeros``.
+
+    Listed ``values`` take one shuffle. Without a list, every value that occurs gets a column.
+    """
+    if values is None:
+        table = discover_pivot(rows, keys, column).table
+        return table.fillna(0, table.columns[len(keys) :]) if keep_zeros else table
     counts = category_counts(column, values)
     table = category_report(rows, keys, counts)
     return table if keep_zeros else table.withColumns(zeros_as_null(list(counts)))
@@ -49,43 +51,51 @@ def attach_counts(rows: DataFrame, keys: Sequence[str], column: Column | str, va
 
 
 class WideCounts(NamedTuple):
-    """A wide count table whose columns were found in the data.
+    """A table with one row per key and one count column for each of the ``values`` found in the data.
 
-    Values make poor column names, since they may be null, empty or differ only in case. The count
-    columns are therefore ``count_1``, ``count_2`` and so on, and ``legend`` tells which ``category``
-    each ``column_no`` stands for. A row with too many columns continues on further ``page`` rows.
+    Columns are named after their values. Where names would clash, as for values that differ only in
+    case, the later ones get a number. ``legend`` has each ``column_no``, ``category`` and ``column_name``.
     """
 
     table: DataFrame
     legend: DataFrame
     keys: list[str]
+    values: list
+
+    def numbered(self, prefix: str) -> DataFrame:
+        """The table with its count columns named ``<prefix>_1``, ``<prefix>_2`` and so on."""
+        return self.table.toDF(*self.keys, *(f"{prefix}_{place + 1}" for place in range(len(self.values))))
 
     def cells(self) -> DataFrame:
         """The table cell by cell: keys, ``column_no``, ``rows`` (null if none) and ``category``."""
-        counts = [name for name in self.table.columns if name not in (*self.keys, "page")]
-        long = self.table.select(*self.keys, "page", F.posexplode(F.array(*counts)).alias("place", "rows"))
-        column_no = F.expr(f"int(page * {len(counts)} + place + 1)").alias("column_no")
+        table = self.numbered("_count")
+        counts = F.array(*table.columns[len(self.keys) :]).cast("array<bigint>")
+        long = table.select(*self.keys, F.posexplode(counts).alias("place", "rows"))
         categories = Lookup(self.legend.select("column_no", "category"), ["column_no"])
-        return categories.join(long.select(*self.keys, column_no, "rows"))
+        return categories.join(long.selectExpr(*self.keys, "place + 1 AS column_no", "rows"))
+
 
+def discover_pivot(rows: DataFrame, keys: Sequence[str], column: Column | str, weight: str | None = None) -> WideCounts:
+    """Count each key's rows per value of ``column``, for all values that occur, in ascending order.
 
-def discover_pivot(
-    rows: DataFrame, keys: Sequence[str], column: str, page_columns: int = PAGE_COLUMNS
-) -> WideCounts:
-    """Count each key's rows per value of ``column``, for all values that occur, in ascending order."""
-    cells = checkpoint(count_copies(rows.select(*keys, F.col(column).alias("category")), "rows"))
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    category = (F.col(column) if isinstance(column, str) else column).alias("category")
+    cells = checkpoint(rows.groupBy(*keys, category).agg((F.sum(weight) if weight else F.count("*")).alias("rows")))
     categories, total = number_rows(cells.select("category").distinct(), ["category"], "index")
-    width = max(1, min(total, page_columns))
-    legend = categories.selectExpr(
-        "int(index + 1) AS column_no",
-        "category",
-        f"index div {width} AS page",
-        f"concat('count_', index % {width} + 1) AS column_name",
-    )
-    placed = Lookup(legend, ["category"], match_nulls=True).join(cells)
-    if total > width:
-        pages = repeat_rows(cells.select(*keys).distinct(), F.lit(math.ceil(total / width)), "page", keys)
-        placed = placed.unionByName(pages, allowMissingColumns=True)
-    names = [f"count_{place}" for place in range(1, width + 1)]
-    table = placed.groupBy(*keys, "page").pivot("column_name", names).sum("rows")
-    return WideCounts(table, legend, list(keys))
+    values = [value for _, value in sorted(categories.select("index", "category").collect())]
+    names = _distinct_names(values, keys)
+    placed = Lookup(categories, ["category"], match_nulls=True).join(cells).groupBy(*keys)
+    table = placed.pivot("index", list(range(total))).sum("rows") if total else cells.select(*keys)
+    name = F.get(F.split(F.lit(" ".join(names)), " "), F.col("index").cast("int")).alias("column_name")
+    legend = categories.select(F.expr("int(index + 1) AS column_no"), "category", name)
+    return WideCounts(table.toDF(*keys, *names), legend, list(keys), values)
+
+
+def _distinct_names(values: Sequence, reserved: Sequence[str]) -> list[str]:
+    names, taken = [], {name.casefold() for name in reserved}
+    for plain in map(count_name, values):
+        candidates = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
+        names.append(next(name for name in candidates if name.casefold() not in taken))
+        taken.add(names[-1].casefold())
+    return names

@@ -24,17 +24,16 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int
 
     ``keys`` identify a row up to its copies. The added column ``draw`` is below ``fraction``, and
     below any smaller fraction exactly for the rows of that smaller sample.
+
+    Copies are counted on the keys alone. A row without any is settled in the scan, and only the
+    repeated ones are gathered and drawn for again.
     """
     draw = uniform([*keys, "_copy"], "sample", seed)
     kept = draw < checked_chance(fraction)
-    # A row without copies is settled here, so that most rows skip the second shuffle.
-    candidates = (
-        count_copies(rows, "_copies")
-        .withColumn("_copy", F.lit(0).cast("bigint"))
-        .where((F.col("_copies") > 1) | kept)
-    )
-    copies = repeat_rows(candidates.drop("_copy"), F.col("_copies"), "_copy", keys)
-    return copies.where(kept).select(*rows.columns, draw.alias("draw"))
+    repeated = Lookup(count_copies(rows.select(*keys), "_copies").where("_copies > 1"), keys, match_nulls=True)
+    singles = repeated.join(rows.withColumn("_copy", F.lit(0).cast("bigint")).where(kept), "left_anti")
+    copies = repeat_rows(repeated.join(rows).distinct(), F.col("_copies"), "_copy", keys).drop("_copies")
+    return singles.unionByName(copies.where(kept)).select(*rows.columns, draw.alias("draw"))
 
 
 def quota_sample(

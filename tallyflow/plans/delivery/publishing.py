@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import all_filled
 from tallyflow.functions.times import asof_stamp
-from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.reports.country import country_report
 from tallyflow.plans.reports.tallies import REPORT_SCHEMA, as_report, country_tallies
-from tallyflow.sources.csv_files import export_csv, read_csv, write_csv
-from tallyflow.sources.publication import Publication, first_markers
+from tallyflow.sources.csv_files import export_csv, read_csv
+from tallyflow.sources.publication import Publication
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import REPORT_COUNTS, REPORT_FILE, REPORT_HEADERS
 from tallyflow.workspace import fresh_folder
 
+_DELIVERIES_PER_DAY = 10_000
+
 
 def write_report(report: DataFrame, file: str) -> None:
     """Write a country report as the one CSV file ``file``, in country order."""
@@ -33,9 +34,17 @@ def report_publication(spark: SparkSession, root: str) -> Publication:
     return Publication(spark, root, REPORT_SCHEMA, REPORT_HEADERS)
 
 
-def todays_batch_id(spark: SparkSession) -> int:
-    """The batch id of a report made today: the date as the number ``yyyyMMdd``."""
-    return int(spark.range(0, 1, 1, 1).select(asof_stamp()).first()[0])
+def todays_batch_id(publication: Publication, rows: DataFrame) -> int:
+    """The id under which to publish ``rows`` today: the date as ``yyyyMMdd`` and four digits for the delivery.
+
+    It is that of today's last batch if this holds the same rows, so only a changed report is delivered again.
+    """
+    first = int(publication.spark.range(0, 1, 1, 1).select(asof_stamp()).first()[0]) * _DELIVERIES_PER_DAY
+    if not publication.is_marked(first):
+        return first
+    today = publication.markers().where(F.col("batch_id").between(first, first + _DELIVERIES_PER_DAY - 1))
+    last = today.agg(F.max("batch_id")).first()[0]
+    return last if publication.holds(last, rows) else last + 1
 
 
 def publish_by_run_date(records: DataFrame, root: str) -> Publication:
@@ -57,8 +66,9 @@ def exported_country_report(spark: SparkSession, data_dir: str, file: str | None
 def published_country_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the report of all records as today's batch, and read that batch as a consumer would."""
     publication = report_publication(spark, root or fresh_folder(spark, "published"))
-    batch_id = todays_batch_id(spark)
-    publication.publish_file(country_report(spark, data_dir), batch_id, REPORT_FILE, order_by=["country"])
+    report = country_report(spark, data_dir)
+    batch_id = todays_batch_id(publication, report)
+    publication.publish_file(report, batch_id, REPORT_FILE, order_by=["country"])
     return publication.read().where(F.col("batch_id") == batch_id).select(*publication.schema.names)
 
 
@@ -74,16 +84,12 @@ def daily_report_markers(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def published_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay all uploaded reports out as CSV, and read back those with a marker and their ``first_marked_at``.
-
-    Uploads are many and mostly tiny, so here they share files and carry their ``batch_id`` as a
-    column. A folder for each would cost more in file operations than the data does.
-    """
+    """Lay all uploaded reports out as CSV, and read back those with a marker and their ``first_marked_at``."""
     uploads = read_table(spark, data_dir, "report_lines").drop("published_at")
-    folder = fresh_folder(spark, "uploads")
-    write_csv(uploads, folder)
-    marked = first_markers(read_table(spark, data_dir, "ready_markers"))
-    return Lookup(marked, ["batch_id"]).join(read_csv(spark, folder, uploads.schema))
+    publication = Publication(spark, fresh_folder(spark, "uploads"), uploads.drop("batch_id").schema)
+    publication.lay_out(uploads)
+    publication.add_markers(read_table(spark, data_dir, "ready_markers"))
+    return publication.read()
 
 
 def _publish_records(spark: SparkSession, data_dir: str, root: str | None) -> Publication:

@@ -1,7 +1,7 @@
 """The delivery queries in DuckDB's SQL."""
 
 from tallyflow.plans.reports.sql import COUNTRY_REPORT
-from tallyflow.plans.sql import COUNTS, country_report, seconds_between
+from tallyflow.plans.sql import COUNTS, IS_VACCINATED, country_report, seconds_between
 
 _ZEROS = ", ".join(f"coalesce({name}, 0)::HUGEINT AS {name}" for name in COUNTS.split(", "))
 _COUNTED_LINES = f"(SELECT * REPLACE ({_ZEROS}) FROM report_lines)"
@@ -91,3 +91,23 @@ FROM (SELECT country, 'death_share' AS measure, dead / {_STATUS_BASE} AS share F
       UNION ALL SELECT country, 'vaccinated_share', vaccinated / {_VACCINATION_BASE} FROM {_LAST_LINES})
 WHERE share IS NOT NULL GROUP BY country, measure
 """
+
+DISCOVERED_COLUMN_REPORT = f"""
+WITH people AS (
+    SELECT nullif(continent, '') AS continent, nullif(country, '') AS country, nullif(status, '') AS status,
+           if({IS_VACCINATED}, 'Vaccinated', 'Not Vaccinated') AS label
+    FROM person_records
+), cells AS (
+    SELECT country, family, value, count(*) AS people
+    FROM (SELECT country, unnest([1, 2]) AS family, unnest([status, label]) AS value FROM people) GROUP BY ALL
+), titles AS (
+    SELECT *, (2 + row_number() OVER (ORDER BY family, value NULLS FIRST))::INT AS column_no
+    FROM (SELECT DISTINCT family, value FROM cells)
+), lines AS (
+    SELECT min(continent) FILTER (WHERE country IS NOT NULL) AS continent, country FROM people GROUP BY country
+)
+SELECT continent, l.country, column_no, coalesce(t.value, 'null') AS column_name,
+       if(l.country IS NULL AND t.family = 2, NULL, c.people) AS people
+FROM lines l CROSS JOIN titles t LEFT JOIN cells c
+    ON c.country IS NOT DISTINCT FROM l.country AND c.family = t.family AND c.value IS NOT DISTINCT FROM t.value
+"""

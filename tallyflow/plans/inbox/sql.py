@@ -86,3 +86,25 @@ SELECT country, attribute, fields[list_position(header, attribute)] AS attribute
 FROM (SELECT *, unnest(list_distinct(header)) AS attribute FROM items)
 WHERE attribute <> 'country' AND attribute_value IS NOT NULL
 """
+
+_NAME = field("Child's First Name")
+
+RESENT_INPUT_CHANGES = f"""{PARSED_LINES}, versions AS (
+    SELECT run_id, file_name, file_id,
+           lag(file_id) OVER (PARTITION BY run_id, file_name ORDER BY arrived_at, file_id) AS previous_file_id
+    FROM inbound_files JOIN headers USING (file_id)
+    WHERE file_name = 'names.csv' AND list_has_all(header, ['Gender', 'Child''s First Name'])
+       OR file_name = 'locations.csv' AND list_has_all(header, ['continent', 'location'])
+), entries AS (
+    SELECT DISTINCT file_id AS source, NULL::VARCHAR AS continent, {_NAME} AS entry_name
+    FROM good JOIN versions USING (file_id) WHERE file_name = 'names.csv'
+    UNION ALL
+    SELECT file_id, {field("continent")} AS continent, {field("location")}
+    FROM good JOIN versions USING (file_id) WHERE file_name = 'locations.csv' AND continent IS NOT NULL
+)
+SELECT run_id, file_name, file_id, previous_file_id, continent, entry_name,
+       count(*) FILTER (WHERE source <> file_id) AS count_before,
+       count(*) FILTER (WHERE source = file_id) AS count_after
+FROM versions JOIN entries ON source IN (file_id, previous_file_id)
+WHERE previous_file_id IS NOT NULL GROUP BY ALL HAVING count_before <> count_after
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.sources.raw_files import LINE_FAULTS, MALFORMED, RAGGED, body_lines, has_columns, with_headers
+from tallyflow.sources.stored_table import store_result
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import LOCATIONS_FILE, LOCATIONS_HEADERS, NAMES_FILE, NAMES_HEADERS, REPORT_FILE
-from tallyflow.workspace import checkpoint, fresh_folder, write_table
+from tallyflow.workspace import checkpoint, fresh_folder
 
 REQUIRED_COLUMNS = {NAMES_FILE: list(NAMES_HEADERS), LOCATIONS_FILE: list(LOCATIONS_HEADERS), REPORT_FILE: ["country"]}
 IS_USABLE = "verdict = 'ok'"
@@ -39,7 +40,7 @@ def inbound_file_validation(spark: SparkSession, data_dir: str, quarantine: str
     lines = read_table(spark, data_dir, "inbound_lines")
     listed = read_table(spark, data_dir, "inbound_files").select("file_id", "run_id", "file_name")
     files = checkpoint(with_verdicts(listed, lines))
-    bad = write_table(
+    bad = store_result(
         body_lines(files.where(IS_USABLE).select("file_id", "header"), lines)
         .where(F.col("fault").isin(MALFORMED, RAGGED))
         .selectExpr("file_id", "line_no", "fault AS reason", "line_text"),

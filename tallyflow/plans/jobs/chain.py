@@ -1,7 +1,7 @@
 """The whole chain: wait for the inputs, report, publish, mark, load, and consume the marker.
 
 Every step either takes effect whole or not at all, and skips what is already done. After a stop
-anywhere, running the chain again with the same batch id therefore ends in the same table.
+anywhere, running the chain again on the same inputs therefore ends in the same table.
 """
 
 from __future__ import annotations
@@ -46,21 +46,23 @@ def refresh_store(
     timeout_seconds: float = TIMEOUT_SECONDS,
     poll_seconds: float = POLL_SECONDS,
 ) -> DataFrame:
-    """Run the chain for ``batch_id``, by default today's date, and return the keyed table.
+    """Run the chain and return the keyed table, in which ``refreshed`` tells the countries of this report.
 
-    ``refreshed`` tells the countries that this batch put. The report's row without a country cannot
-    be stored under a key, and goes to ``<output_folder>/quarantine`` instead.
+    A report that differs from today's last one is a new batch, and an identical one changes nothing. A
+    given ``batch_id`` is published once and never again. The report's row without a country cannot be
+    stored under a key, and goes to ``<output_folder>/quarantine`` instead.
     """
-    batch_id = todays_batch_id(spark) if batch_id is None else batch_id
     publication = report_publication(spark, output_folder)
-    if publication.is_marked(batch_id):
-        log.info("Batch %d is already published", batch_id)
+    if batch_id is not None and publication.is_marked(batch_id):
+        log.warning("Batch %d is already published, so the inputs are not read", batch_id)
     else:
         wait_for_inputs(spark, job, timeout_seconds, poll_seconds)
         report = job.build(spark)
+        keyed = report.where(F.isnotnull("country"))
+        batch_id = todays_batch_id(publication, keyed) if batch_id is None else batch_id
         keyless = report.where(F.isnull("country")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         AppendTable(spark, f"{output_folder}/quarantine").append(keyless, Step(f"batch {batch_id}"))
-        publication.publish_file(report.where(F.isnotnull("country")), batch_id, REPORT_FILE, order_by=["country"])
+        publication.publish_file(keyed, batch_id, REPORT_FILE, order_by=["country"])
 
     stored = load_publication(publication, table_path)
     return stored.withColumn("refreshed", F.col("batch_id").eqNullSafe(batch_id)).drop("batch_id")

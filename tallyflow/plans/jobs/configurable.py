@@ -51,17 +51,16 @@ class ReportSpec:
     def run(self, rows: DataFrame, output_folder: str, table_path: str, batch_id: int | None = None) -> DataFrame:
         """Count, publish as ``batch_id`` and load into the table keyed by ``keys``; return that table.
 
-        Report rows without a full key go to ``<output_folder>/quarantine``.
+        Without an id, a report that differs from today's last one is a new batch. Report rows without a
+        full key go to ``<output_folder>/quarantine``.
         """
-        spark = rows.sparkSession
-        batch_id = todays_batch_id(spark) if batch_id is None else batch_id
-        report = self.count(rows)
+        spark, keyed = rows.sparkSession, all_filled(self.keys)
+        report = checkpoint(self.count(rows))
         publication = Publication(spark, output_folder, report.schema)
-        if not publication.is_marked(batch_id):
-            batch = checkpoint(report.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            keyed = all_filled(self.keys)
-            AppendTable(spark, f"{output_folder}/quarantine").append(batch.where(~keyed), Step(f"batch {batch_id}"))
-            publication.publish(batch.where(keyed))
+        batch_id = todays_batch_id(publication, report.where(keyed)) if batch_id is None else batch_id
+        batch = report.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        AppendTable(spark, f"{output_folder}/quarantine").append(batch.where(~keyed), Step(f"batch {batch_id}"))
+        publication.publish(batch.where(keyed))
         return load_publication(publication, table_path, self.keys).drop("batch_id")
 
 

@@ -49,7 +49,7 @@ def run_workflow(
     ``inbox`` holds the tables ``inbound_files`` and ``inbound_lines``. The table that the loader will
     fill is created at ``table_path`` if it is missing. A run with an unusable input gets no marker;
     that input is listed in ``<output_folder>/rejected_inputs``, and the run is tried again next time.
-    Reports are published whole, so one with a row for a nameless location will stay pending in the loader.
+    Reports are published whole; the loader quarantines the row of a nameless location and loads the rest.
     """
     publication = report_publication(spark, output_folder)
     KeyedTable(spark, table_path, ["country"]).create(publication.schema)

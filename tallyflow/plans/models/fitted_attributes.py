@@ -11,8 +11,9 @@ from tallyflow.functions.draws import index_by_chance, uniform
 from tallyflow.operators.dedup import count_copies
 from tallyflow.plans.population.inputs import name_list
 from tallyflow.plans.records.views import read_records
+from tallyflow.sources.stored_table import store_result
 from tallyflow.vocabulary import BRANDS, DEFAULT_SEED, DOSES, STATUSES
-from tallyflow.workspace import fresh_folder, measure, write_table
+from tallyflow.workspace import fresh_folder, measure
 
 _ALLOWED = {"status": STATUSES, "med": BRANDS, "med_count": DOSES}
 _COMBINATIONS = list(product(*_ALLOWED.values()))
@@ -44,5 +45,6 @@ def fitted_name_attributes(
     spark: SparkSession, data_dir: str, chances_path: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn the chances from the records, store them at ``chances_path``, and draw for every name."""
-    chances = write_table(learn_chances(read_records(spark, data_dir)), chances_path or fresh_folder(spark, "chances"))
+    learned = learn_chances(read_records(spark, data_dir))
+    chances = store_result(learned, chances_path or fresh_folder(spark, "chances"))
     return draw_combinations(name_list(spark, data_dir), chances, seed)

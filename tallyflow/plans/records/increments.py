@@ -1,12 +1,16 @@
 """Tables that are kept current increment by increment, without going over the history again.
 
-An increment is all records that arrived in one calendar month. Each is merged under its month's
-name, so a table knows which it has: replayed months are skipped, and a stop loses only the open one.
+Records are merged by the calendar month of their arrival, and a table knows the last month it has. That
+month stays open: ``catch_up`` reads a growing table from a little before its start, so a run may end
+anywhere, even between records of the same instant. ``add`` takes records of any age. With both, a
+record that comes again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import all_filled
@@ -16,9 +20,14 @@ from tallyflow.plans.records.views import read_records
 from tallyflow.plans.reports.tallies import tallies_with_total
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
+from tallyflow.streaming.sightings import unseen_records
 from tallyflow.vocabulary import REPORT_COUNTS
 from tallyflow.workspace import fresh_folder, measure, shared_folder
 
+# How long before the open month a record may have arrived and still be found by ``catch_up``.
+LOOKBACK = timedelta(days=7)
+
+_RUNS = "runs"
 # Sorting compares the first column fastest, so the one with the most values leads.
 _PERSON_KEY = ("user_name", "country")
 
@@ -30,54 +39,69 @@ class PersonRegister:
         self.people = KeyedTable(spark, f"{path}/people", _PERSON_KEY, sequence_by=["arrived_at", "record_id"])
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
-    def put(self, batch: DataFrame, label: str, unique: bool = False) -> None:
-        """Upsert one batch of any period, unless ``label`` is known. ``unique`` vouches that no key repeats."""
-        keyed = all_filled(_PERSON_KEY)
-        self.quarantine.append(batch.where(~keyed), Step(label))
-        self.people.upsert(batch.where(keyed), Step(label), unique)
-
     def catch_up(self, records: DataFrame) -> None:
-        """Put the new months of ``records``, oldest first.
+        """Put what the growing table ``records`` has gained."""
+        self.add(recent_records(records, self.people))
+
+    def add(self, records: DataFrame) -> None:
+        """Put ``records`` month by month, oldest first.
 
         One pass, however many months there are, finds each month's winning records and splits them up.
         """
         spark = records.sparkSession
         self.people.create(records.schema)
-        fresh, keyed = _new_months(records, self.people), all_filled(_PERSON_KEY)
-        winners = last_per_key(fresh.where(keyed), [*_PERSON_KEY, "month"], self.people.sequence_by)
+        dated, keyed = records.withColumn("month", _month()), all_filled(_PERSON_KEY)
+        winners = last_per_key(dated.where(keyed), [*_PERSON_KEY, "month"], self.people.sequence_by)
         shared = Folder(spark, shared_folder(spark))
         with shared.staging() as staging:
-            winners.unionByName(fresh.where(~keyed)).write.partitionBy("month").parquet(f"{shared.path}/{staging}")
+            winners.unionByName(dated.where(~keyed)).write.partitionBy("month").parquet(f"{shared.path}/{staging}")
             for folder in shared.names(staging, "month="):
                 batch = spark.read.schema(records.schema).parquet(f"{shared.path}/{staging}/{folder}")
-                self.put(batch, folder.removeprefix("month="), unique=True)
+                self._put(batch.where(keyed), batch.where(~keyed), folder.removeprefix("month="))
+
+    def _put(self, winners: DataFrame, keyless: DataFrame, month: str) -> None:
+        if month in self.quarantine.applied_sources():
+            keyless = keyless.exceptAll(self.quarantine.read().where(_arrived_from(month)))
+        self.quarantine.append(keyless, self.quarantine.next_step(month))
+        is_new_month = all(month > earlier for earlier in self.people.applied_sources())
+        self.people.upsert(winners, self.people.next_step(month), unique=True, newest=is_new_month)
 
 
 class DailyCounts:
-    """Tallies per country and day of recording, stored at ``path``."""
+    """Tallies per country and day of recording, stored at ``path``.
+
+    Each run first notes its new records in a ``journal`` and then counts them from there. So the journal
+    tells which records are known, and a run that stopped halfway can be finished by the next.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["recorded_on", "country"], nullable_keys=True)
+        self.journal = AppendTable(spark, f"{path}/journal")
 
     def catch_up(self, records: DataFrame) -> None:
-        """Count the new months of ``records`` and add each, late records included, to the stored days.
-
-        A record's copies share its arrival time, and so its month; they count once.
-        """
-        fresh = (
-            _new_months(records, self.table)
-            .withColumn("recorded_on", F.to_date("recorded_at"))
-            .select("month", "record_id", *self.table.keys, "status", "med_count", "arrived_at")
-            .distinct()
-        )
+        """Count what the growing table ``records`` has gained."""
+        self.add(recent_records(records, self.table))
+
+    def add(self, records: DataFrame) -> None:
+        """Add each record that is not yet known, late ones included, to its stored day."""
+        run = self.journal.next_step(_RUNS)
+        if run.position:
+            self._count(run.position - 1)
+        counted = ("record_id", "to_date(recorded_at) AS recorded_on", "country", "status", "med_count", "arrived_at")
+        new = unseen_records(records.selectExpr(*counted), self.journal)
+        self.journal.append(new.withColumn("run", F.lit(run.position)), run)
+        self._count(run.position)
+
+    def _count(self, run: int) -> None:
+        noted = self.journal.read().where(F.col("run") == run).withColumn("month", _month())
         figures = {**tallies_with_total(), "last_arrived_at": F.max("arrived_at")}
-        by_month = category_report(fresh, ["month", *self.table.keys], figures)
+        by_month = category_report(noted, ["month", *self.table.keys], figures)
         counted, found = measure(by_month, months=F.collect_set("month"))
 
         combine = dict.fromkeys(("records", *REPORT_COUNTS), F.sum) | {"last_arrived_at": F.max}
         self.table.create(counted.drop("month").schema)
         for month in sorted(found["months"]):
-            self.table.accumulate(counted.where(F.col("month") == month).drop("month"), combine, Step(month))
+            self.table.accumulate(counted.where(F.col("month") == month).drop("month"), combine, Step(month, run))
 
 
 def person_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,7 +118,16 @@ def incremental_report_merge(spark: SparkSession, data_dir: str, output: str | N
     return counts.table.read()
 
 
-def _new_months(records: DataFrame, table: KeyedTable) -> DataFrame:
-    """The records of the months that ``table`` lacks, with the ``month`` as its first date in text."""
-    month = F.trunc(F.to_date("arrived_at"), "month").cast("string")
-    return records.withColumn("month", month).where(~F.col("month").isin(table.applied_sources()))
+def recent_records(records: DataFrame, table: KeyedTable) -> DataFrame:
+    """The records that ``table`` may lack, chosen by a filter that reaches the scan."""
+    open_month = max(table.applied_sources(), default=None)
+    return records.where(_arrived_from(date.fromisoformat(open_month) - LOOKBACK)) if open_month else records
+
+
+def _arrived_from(day: date | str) -> Column:
+    return F.col("arrived_at") >= F.lit(str(day)).cast("timestamp_ntz")
+
+
+def _month() -> Column:
+    """The month of arrival, as its first date in text."""
+    return F.trunc(F.to_date("arrived_at"), "month").cast("string")

@@ -9,8 +9,9 @@ from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.population.inputs import listed_countries, read_locations
 from tallyflow.plans.records.views import PERSON_ATTRIBUTES, read_records, with_numbers
+from tallyflow.sources.stored_table import store_result
 from tallyflow.vocabulary import AGES, BRANDS, DOSES, STATUSES
-from tallyflow.workspace import fresh_folder, write_table
+from tallyflow.workspace import fresh_folder
 
 
 def with_faults(records: DataFrame, locations: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def record_validation(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or fresh_folder(spark, "validation")
     checked = with_faults(read_records(spark, data_dir), read_locations(spark, data_dir))
     clean = F.isnull("faults")
-    valid = write_table(with_numbers(checked.where(clean).drop("faults").distinct()), f"{output}/valid")
-    refused = write_table(checked.where(~clean).distinct(), f"{output}/quarantine")
+    valid = store_result(with_numbers(checked.where(clean).drop("faults").distinct()), f"{output}/valid")
+    refused = store_result(checked.where(~clean).distinct(), f"{output}/quarantine")
     verdicts = refused.select("record_id", "faults").unionByName(valid.select("record_id"), allowMissingColumns=True)
     return verdicts.select("record_id", clean.alias("valid"), "faults")
 

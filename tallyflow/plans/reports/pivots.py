@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.pivot import attach_counts, discover_pivot, pivot_count
-from tallyflow.plans.population.attributes import vaccine_status
-from tallyflow.plans.population.people import synthetic_population
+from tallyflow.plans.population.attributes import vaccine_status, with_attributes
+from tallyflow.plans.population.inputs import name_list, read_locations
+from tallyflow.plans.population.people import places_of
+from tallyflow.sources.stored_table import store_result
 from tallyflow.sources.tables import read_table
-from tallyflow.vocabulary import BRANDS, STATUSES, VACCINE_STATUSES
-from tallyflow.workspace import fresh_folder, write_table
+from tallyflow.vocabulary import BRANDS, DEFAULT_SEED, POPULATION_FRACTION, STATUSES, VACCINE_STATUSES
+from tallyflow.workspace import fresh_folder
 
 
 def status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +31,11 @@ def medicine_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_medicine_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People of the synthetic population per country and vaccine brand."""
-    return pivot_count(synthetic_population(spark, data_dir), ["country"], "med", BRANDS)
+    """People of the synthetic population per country, with a column for each vaccine brand that occurs."""
+    places, names = places_of(read_locations(spark, data_dir)), with_attributes(name_list(spark, data_dir))
+    drawn = places.draw(names.select("user_name", "med"), ["user_name"], POPULATION_FRACTION, DEFAULT_SEED)
+    per_place = places.attach(count_copies(drawn.drop("user_name"), "people"))
+    return discover_pivot(per_place, ["country"], "med", weight="people").table
 
 
 def attach_medicine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +58,6 @@ def discovered_category_pivot(spark: SparkSession, data_dir: str, output: str |
     output = output or fresh_folder(spark, "pivot")
     found = discover_pivot(read_table(spark, data_dir, "person_records"), ["country"], "med")
     stored = found._replace(
-        table=write_table(found.table, f"{output}/wide"), legend=write_table(found.legend, f"{output}/legend")
+        table=store_result(found.table, f"{output}/wide"), legend=store_result(found.legend, f"{output}/legend")
     )
     return stored.cells().selectExpr("country", "column_no", "category", "rows AS people")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.counts import named, nulls_as_zero
 from tallyflow.operators.dedup import last_per_key
+from tallyflow.operators.fanout import repeat_rows
 from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.ordering import as_versions, slice_by_order, with_previous
 from tallyflow.operators.periods import carry_forward
@@ -18,8 +19,11 @@ from tallyflow.plans.store.puts import (
     loadable_batches,
     with_outcome,
 )
+from tallyflow.sources.stored_table import store_result
 from tallyflow.sources.tables import read_table
-from tallyflow.workspace import fresh_folder, write_table
+from tallyflow.workspace import fresh_folder
+
+_MARKERS_PER_LANE = 256
 
 
 def store_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def store_history(spark: SparkSession, data_dir: str, output: str | None = None)
     changes = compared.where(F.isnull("previous") | ~_same_values()).drop("previous")
     versions = as_versions(changes, ["country"], LOAD_ORDER)
     history = versions.select("country", "version_no", "batch_id", *STORED_VALUES, "valid_from", "valid_to")
-    return write_table(history, output or fresh_folder(spark, "history"))
+    return store_result(history, output or fresh_folder(spark, "history"))
 
 
 def store_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,14 @@ def _loads_and_puts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     lines = read_table(spark, data_dir, "report_lines")
     markers = distinct_markers(read_table(spark, data_dir, "ready_markers"))
     loads = slice_by_order(with_outcome(markers, Lookup(loadable_batches(lines), ["batch_id"])), LOAD_ORDER)
-    return loads, Lookup(loads.where("loaded").drop("loaded"), ["batch_id"]).join(last_lines(lines).drop("line_no"))
+    loaded = loads.where("loaded").drop("loaded")
+    # A batch with many markers has them dealt into lanes, and its lines go to a task for each lane.
+    lane_count = F.ceil(F.count("*") / _MARKERS_PER_LANE).alias("lanes")
+    lanes = Lookup(loaded.groupBy("batch_id").agg(lane_count), ["batch_id"])
+    dealt = lanes.join(loaded).withColumn("lane", F.pmod(F.xxhash64("marker_id"), "lanes")).drop("lanes")
+    counted = lanes.join(last_lines(lines).drop("line_no"))
+    spread = repeat_rows(counted, F.col("lanes"), "lane", ["batch_id", "country"], chunk_rows=1).drop("lanes")
+    return loads, Lookup(dealt, ["batch_id", "lane"]).join(spread).drop("lane")
 
 
 def _initial_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ without lines, or with any line that lacks its key, puts nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +23,9 @@ def last_lines(lines: DataFrame) -> DataFrame:
     return last_per_key(lines.where(all_filled(["country"])), ["batch_id", "country"], ["line_no"])
 
 
-def loadable_batches(lines: DataFrame, keys: Sequence[str] = ("country",)) -> DataFrame:
+def loadable_batches(lines: DataFrame) -> DataFrame:
     """The ``batch_id`` of each batch in which every line has its key, with ``loaded`` set."""
-    return lines.groupBy("batch_id").agg(F.bool_and(all_filled(keys)).alias("loaded")).where("loaded")
+    return lines.groupBy("batch_id").agg(F.bool_and(all_filled(["country"])).alias("loaded")).where("loaded")
 
 
 def distinct_markers(markers: DataFrame) -> DataFrame:
@@ -38,3 +36,9 @@ def distinct_markers(markers: DataFrame) -> DataFrame:
 def with_outcome(markers: DataFrame, loadable: Lookup) -> DataFrame:
     """Add ``loaded``: whether a marker's batch is among the ``loadable_batches``."""
     return loadable.join(markers, "left").fillna(False, ["loaded"])
+
+
+def with_stored(puts: DataFrame, table: DataFrame) -> DataFrame:
+    """Add ``stored``: whether the keyed ``table`` has this country from this ``batch_id``."""
+    held = Lookup(table.select("batch_id", "country", F.lit(True).alias("stored")), ["batch_id", "country"])
+    return held.join(puts, "left").fillna(False, ["stored"])

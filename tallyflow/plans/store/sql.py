@@ -67,3 +67,16 @@ STORE_REFRESHED_FROM_RECORDS = f"""
 WITH report AS (SELECT country, {_VALUES}, NULL::VARCHAR AS remark FROM ({country_report()}) WHERE country <> '')
 SELECT * FROM report UNION ALL SELECT * FROM country_store ANTI JOIN report USING (country)
 """
+
+STORE_VACUUM_PLAN = """
+WITH cut AS (SELECT max(committed_at) - INTERVAL 168 HOUR AS cutoff FROM store_commits), judged AS (
+    SELECT *, committed_at > cutoff
+           OR coalesce(lead(committed_at) OVER (PARTITION BY table_id ORDER BY commit_no) > cutoff, true) AS retained
+    FROM store_commits, cut
+), named AS (
+    SELECT table_id, part_no, max(commit_no) AS last_commit_no, bool_or(retained) AS needed
+    FROM (SELECT *, unnest(part_nos) AS part_no FROM judged) GROUP BY ALL
+)
+SELECT table_id, part_no, part_path, part_bytes, last_commit_no, if(needed IS NULL, 'orphaned', 'superseded') AS reason
+FROM store_parts LEFT JOIN named USING (table_id, part_no), cut WHERE written_at <= cutoff AND needed IS NOT TRUE
+"""

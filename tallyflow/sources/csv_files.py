@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import csv
 import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.functions.csv_lines import is_well_formed
+from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
 from tallyflow.sources.files import Folder
+from tallyflow.sources.raw_files import MALFORMED
 from tallyflow.sources.tables import file_stream
+from tallyflow.workspace import shared_folder
 
 # By default Spark escapes with backslashes, trims what it writes and cuts times to milliseconds.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-READ_OPTIONS = {**_DIALECT, "multiLine": True}
-_STRICT_READ_OPTIONS = {**READ_OPTIONS, "enforceSchema": False, "mode": "FAILFAST"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",
@@ -27,41 +29,45 @@ _WRITE_OPTIONS = {
 }
 
 
+def csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> CsvRecords:
+    """The records of a CSV file or folder."""
+    return CsvRecords(placed_lines(spark.read.options(**TEXT_OPTIONS).text(path)), multi_line)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder. Without ``schema``, types are inferred in an extra pass.
+    """Read a CSV file or folder with one header. Without ``schema``, types are inferred in an extra pass.
 
-    With one, a header or a value that does not fit it is an error rather than a silent null.
+    A stray quote raises ``ValueError``, and a header or a value that does not fit ``schema`` is an error
+    rather than a silent null. Files are split among tasks unless some value spans lines.
     """
-    if schema is None:
-        return spark.read.options(**READ_OPTIONS, enforceSchema=False, inferSchema=True).csv(path)
-    return spark.read.options(**_STRICT_READ_OPTIONS).schema(schema).csv(path)
+    spans_lines = not spark.read.text(path).where(~is_well_formed(F.col("value"))).isEmpty()
+    if spans_lines:
+        for broken in csv_records(spark, path).body().where(F.col("fault") == MALFORMED).take(1):
+            raise ValueError(f"{broken.file_id} has a stray quote: {broken.line_text[:200]}")
+    reader = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False)
+    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema, mode="FAILFAST")
 
 
 def read_csv_columns(
     spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = True
 ) -> DataFrame:
-    """Read as text the columns that ``columns`` maps from header to name, wherever they stand.
+    """Read as text the columns that ``columns`` maps from header to name, wherever each file has them.
 
-    Raises ``ValueError`` if one is missing. A file whose values may hold line feeds cannot be split
-    among tasks, so deliver a large input as a folder of files or turn ``multi_line`` off.
+    Raises ``ValueError`` if a file lacks one, and a line with a stray quote fails the job that meets
+    it. Files of any size are split among tasks. Without ``multi_line``, no value may span lines.
     """
-    first_lines = [row.value for row in spark.read.text(path).where("value != ''").take(1)]
-    header = next(csv.reader(first_lines), [])
-    if missing := [name for name in columns if name not in header]:
+    records = csv_records(spark, path, multi_line)
+    in_all_files = (F.bool_and(F.array_contains("header", title).eqNullSafe(True)) for title in columns)
+    if missing := [title for title, found in zip(columns, records.files.agg(*in_all_files).first()) if not found]:
         raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
-    places = [f"column_{place}" for place in range(len(header))]
-    # Spark checks that all files have this header, provided that its titles will do as column names.
-    checkable = all(header) and len({title.lower() for title in header}) == len(header)
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (header if checkable else places)])
-    rows = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=not checkable).schema(schema).csv(path)
-    return rows.toDF(*places).select(*(places[header.index(name)] for name in columns)).toDF(*columns.values())
+    complaint = F.format_string("%s has a stray quote: %.200s", "file_id", "line_text")
+    is_sound = F.assert_true(~F.col("fault").eqNullSafe(MALFORMED), complaint).isNull()
+    return records.body(columns).where(is_sound).select(*columns.values())
 
 
-def stream_csv(
-    spark: SparkSession, inbox: str, schema: T.StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the CSV files of ``inbox`` as a stream, as strictly as ``read_csv`` does with a schema."""
-    return file_stream(spark, schema, files_per_batch).options(**_STRICT_READ_OPTIONS).csv(inbox)
+def stream_csv_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files of ``inbox`` as a stream, for ``CsvRecords`` to read in each micro-batch."""
+    return placed_lines(file_stream(spark, "value string", files_per_batch).options(**TEXT_OPTIONS).text(inbox))
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -74,16 +80,23 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     csv_writer(rows).mode(mode).save(path)
 
 
-def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = ()) -> None:
+def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = (), titles: Sequence[str] | None = None) -> None:
     """Write a report-sized table as the one CSV file ``file``; an empty one gives just the header.
 
-    Only the writing runs in one task. An earlier ``file`` stays intact until the new one is complete.
+    ``titles`` replace the column names in the header, and may repeat. Only the writing runs in one task,
+    and it writes to the shared folder, so an earlier ``file`` stays intact until the new one is complete.
     """
+    if titles:
+        header = F.struct(*(F.lit(title).alias(name) for title, name in zip(titles, rows.columns))).alias("cells")
+        cells = F.struct(*(F.col(name).cast("string").alias(name) for name in rows.columns)).alias("cells")
+        lines = rows.select(cells, F.struct(*order_by).alias("place"))
+        titled = lines.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(header), allowMissingColumns=True)
+        single = titled.repartition(1).sortWithinPartitions("place").select("cells.*")
+    else:
+        single = rows.repartition(1).sortWithinPartitions(*order_by) if order_by else rows.repartition(1)
     parent, name = posixpath.split(file)
-    folder = Folder(rows.sparkSession, parent or ".")
-    single = rows.repartition(1)
-    with folder.staging() as staging:
-        writer = csv_writer(single.sortWithinPartitions(*order_by) if order_by else single)
-        writer.option("maxRecordsPerFile", 0).save(f"{folder.path}/{staging}")
-        (part,) = folder.names(staging, "part-")
-        folder.put_in_place(f"{staging}/{part}", name)
+    scratch = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    with scratch.staging() as staging:
+        csv_writer(single).options(header=not titles, maxRecordsPerFile=0).save(f"{scratch.path}/{staging}")
+        (part,) = scratch.names(staging, "part-")
+        Folder(rows.sparkSession, parent or ".").copy_in(scratch, f"{staging}/{part}", name)

@@ -50,10 +50,20 @@ class Folder:
             if self.exists(name) or not self._rename(staged, name):
                 raise FileExistsError(f"{self.path}/{name}")
 
+    def copy_in(self, source: Folder, source_name: str, name: str) -> None:
+        """Make a copy of a file from any file system appear whole as ``name``.
+
+        The copy passes through one fixed hidden name, so the next call takes up whatever a stop left.
+        """
+        self._refuse_folder(name)
+        staged, original = f".{name}.staged", source._resolve(source_name)
+        settings = self._system.getConf()
+        self._hadoop.FileUtil.copy(source._system, original, self._system, self._resolve(staged), False, settings)
+        self.put_in_place(staged, name)
+
     def put_in_place(self, staged: str, name: str) -> None:
         """Give a finished file its final name, which an earlier file may hold until then."""
-        if self._system.isDirectory(self._resolve(name)):
-            raise IsADirectoryError(f"{self.path}/{name}")
+        self._refuse_folder(name)
         if self._rename(staged, name):
             return
         # HDFS and object stores rename onto an existing file only when asked to.
@@ -71,6 +81,10 @@ class Folder:
         finally:
             self._system.delete(self._resolve(name), True)
 
+    def _refuse_folder(self, name: str) -> None:
+        if self._system.isDirectory(self._resolve(name)):
+            raise IsADirectoryError(f"{self.path}/{name}")
+
     def _rename(self, source: str, target: str) -> bool:
         """False if ``target`` is in the way, which some file systems report by an exception."""
         try:

@@ -29,3 +29,8 @@ def read_partitions(spark: SparkSession, reader: DataFrameReader, paths: Sequenc
     """Load ``paths`` without starting one task per folder just to list it."""
     with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
         return reader.load(list(paths))
+
+
+def has_files(scan: DataFrame) -> bool:
+    """Whether a scan found any file. Unlike ``inputFiles`` this does not fetch their names one by one."""
+    return len(scan._jdf.inputFiles()) > 0

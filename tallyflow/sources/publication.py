@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyflow.functions.counts import named
+from tallyflow.functions.draws import keyed_hash
 from tallyflow.functions.times import utc_now
 from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.lookup import Lookup
-from tallyflow.sources.csv_files import READ_OPTIONS, csv_writer, export_csv
+from tallyflow.sources.csv_files import csv_writer, export_csv
+from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
 from tallyflow.sources.files import Folder
-from tallyflow.sources.partitioned import read_partitions, replace_partitions
+from tallyflow.sources.partitioned import has_files, read_partitions, replace_partitions
 from tallyflow.sources.tables import SCHEMAS, file_stream
 from tallyflow.workspace import checkpoint, measure
 
@@ -32,33 +33,41 @@ def first_markers(markers: DataFrame) -> DataFrame:
 class Publication:
     """The batches under ``root``. Their files have the columns of ``schema``.
 
-    ``headers`` maps CSV headers to column names where the two differ.
+    ``headers`` maps CSV headers to column names where the two differ. ``data`` and ``markers`` name
+    those two folders if they do not lie under ``root``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: T.StructType | str, headers: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType | str,
+        headers: Mapping[str, str] | None = None,
+        data: str | None = None,
+        markers: str | None = None,
     ):
         self.spark = spark
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         header_of = {name: header for header, name in (headers or {}).items()}
-        self._headers = [header_of.get(name, name) for name in self.schema.names]
-        self._data = Folder(spark, f"{root}/data")
-        self._markers = Folder(spark, f"{root}/markers")
+        self.titles = {name: header_of.get(name, name) for name in self.schema.names}
+        self._data = Folder(spark, data or f"{root}/data")
+        self._markers = Folder(spark, markers or f"{root}/markers")
 
     def publish(self, rows: DataFrame, batches: DataFrame | None = None) -> int:
         """Write and then mark each ``batch_id`` of ``rows`` that has no marker yet; return their number.
 
-        ``batches`` may name the ids instead, so that a batch without rows is published as a header.
+        ``batches`` may name the ids instead, so that a batch without rows is published as a header. It
+        may also give each the ``marked_at`` that is its place in the load order, by default the present.
         """
         rows = checkpoint(self.unmarked(rows))
         sizes = count_copies(rows.select("batch_id"), "declared_rows")
         if batches is not None:
-            sizes = self.unmarked(batches.select("batch_id")).join(sizes, "batch_id", "full").fillna(0)
+            sizes = self.unmarked(batches).join(sizes, "batch_id", "full").fillna(0)
         sizes, found = measure(sizes, all=F.count("*"), empty=F.count_if(F.col("declared_rows") == 0))
         if found["all"] > found["empty"]:
-            self._write_folders(rows.select(*self.schema.names, "batch_id").toDF(*self._headers, "batch_id"))
+            self.lay_out(rows)
         if found["empty"]:
-            titles = (F.lit(header).alias(name) for header, name in zip(self._headers, self.schema.names))
+            titles = (F.lit(title).alias(name) for name, title in self.titles.items())
             self._write_folders(sizes.where("declared_rows = 0").select(*titles, "batch_id"), header=False)
         if found["all"]:
             self._mark(sizes)
@@ -68,9 +77,13 @@ class Publication:
         """Write a report-sized batch as the one file ``name`` and then mark it, unless it is marked."""
         if self.is_marked(batch_id):
             return
-        rows = checkpoint(rows.select(*self.schema.names).toDF(*self._headers))
+        rows, found = measure(rows.select(*self.titles).toDF(*self.titles.values()), rows=F.count("*"))
         export_csv(rows, f"{self._data.path}/batch_id={batch_id}/{name}", order_by)
-        self._mark(rows.agg(F.count("*").alias("declared_rows")).withColumn("batch_id", F.lit(batch_id)))
+        self._mark(self.spark.sql(f"SELECT {batch_id}L AS batch_id, {found['rows']}L AS declared_rows"))
+
+    def lay_out(self, rows: DataFrame) -> None:
+        """Write the folder of each ``batch_id`` of ``rows`` afresh, without marking it."""
+        self._write_folders(rows.select(*self.titles, "batch_id").toDF(*self.titles.values(), "batch_id"))
 
     def add_markers(self, markers: DataFrame) -> None:
         """Declare batches complete. ``markers`` has the columns of the ``ready_markers`` table."""
@@ -104,27 +117,39 @@ class Publication:
     def lines(self, batches: DataFrame) -> DataFrame:
         """The lines of ``batches``, which has one row per ``batch_id``, joined to that row.
 
-        A line that does not fit the schema reads as all nulls, so it cannot pass for a good one.
-        Unless the files have a ``line_no`` of their own, one is added that rises along each file.
+        Columns are found by each file's own header, and those that it lacks are null. A line that does
+        not fit the schema reads as all nulls, so it cannot pass for a good one.
         """
-        wanted = Lookup(batches, ["batch_id"])
-        lines = self._read_folders(wanted.few_keys())
-        readable = F.isnull("_unreadable")
-        values = {name: F.when(readable, F.col(name)) for name in self.schema.names}
-        return wanted.join(lines.select("batch_id", *named({"line_no": F.monotonically_increasing_id(), **values})))
-
-    def _read_folders(self, batch_ids: Sequence[int] | None) -> DataFrame:
-        """Read all batches, or just ``batch_ids``, which avoids listing every batch ever published."""
-        names = [""] if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
-        paths = [f"{self._data.path}/{name}" for name in names if self._data.exists(name)]
-        titled = [T.StructField(header, field.dataType) for header, field in zip(self._headers, self.schema)]
-        reader = (
-            self.spark.read.format("csv")
-            .schema(T.StructType(titled).add("_unreadable", "string").add("batch_id", "long"))
-            .options(**READ_OPTIONS, columnNameOfCorruptRecord="_unreadable")
-        )
-        files = read_partitions(self.spark, reader.option("basePath", self._data.path) if paths else reader, paths)
-        return files.toDF(*self.schema.names, "_unreadable", "batch_id")
+        typed = self.records(Lookup(batches, ["batch_id"])).typed(self.schema, self.titles)
+        return typed.withColumn("row", F.when(F.isnull("fault"), F.col("row"))).select(*batches.columns, "row.*")
+
+    def records(self, wanted: Lookup, multi_line: bool = True) -> CsvRecords:
+        """The CSV records of the ``wanted`` batches, whose files also have the lookup's columns."""
+        reader = self.spark.read.format("text").options(**(TEXT_OPTIONS if multi_line else {}))
+        lines = placed_lines(self._scan(reader, "value string"))
+        return CsvRecords(wanted.join(_in_id_range(lines, wanted)), multi_line)
+
+    def versions(self, wanted: Lookup) -> DataFrame:
+        """A ``version`` for each batch that changes with the names, sizes or times of its files. None is opened."""
+        listed = "path string, modificationTime timestamp, length bigint, content binary"
+        files = _in_id_range(self._scan(self.spark.read.format("binaryFile"), listed), wanted)
+        return files.groupBy("batch_id").agg(F.expr("bit_xor(xxhash64(path, modificationTime, length)) AS version"))
+
+    def holds(self, batch_id: int, rows: DataFrame) -> bool:
+        """Whether the batch has just these distinct ``rows``, going by their number and a hash of all."""
+
+        def summary(lines: DataFrame) -> tuple:
+            texts = lines.select(*(F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in self.titles))
+            return tuple(texts.agg(F.count("*"), F.bit_xor(keyed_hash(texts.columns, "content"))).first())
+
+        return summary(rows) == summary(self.lines(self.spark.sql(f"SELECT {batch_id}L AS batch_id")))
+
+    def _scan(self, reader: DataFrameReader, columns: str) -> DataFrame:
+        """Folder names are read as text, so that a stray folder is just a batch that nobody marked."""
+        lenient = reader.schema(f"{columns}, batch_id string").option("ignoreInvalidPartitionPaths", True)
+        scanned = read_partitions(self.spark, lenient, [self._data.path] if self._data.exists() else [])
+        # Without any folder Spark would look for the id inside the files, which these formats refuse.
+        return scanned if has_files(scanned) else scanned.where("false")
 
     def _write_folders(self, rows: DataFrame, header: bool = True) -> None:
         replace_partitions(rows, "batch_id", self._data.path, lambda lines: csv_writer(lines).option("header", header))
@@ -133,4 +158,9 @@ class Publication:
         """A batch is marked only once, so its id also serves as the marker's."""
         ids = ("bigint(batch_id) AS marker_id", "bigint(batch_id) AS batch_id")
         path = "concat('data/batch_id=', batch_id) AS data_path"
-        self.add_markers(sizes.withColumn("marked_at", utc_now()).selectExpr(*ids, "marked_at", path, "declared_rows"))
+        timed = sizes if "marked_at" in sizes.columns else sizes.withColumn("marked_at", utc_now())
+        self.add_markers(timed.selectExpr(*ids, "marked_at", path, "declared_rows"))
+
+
+def _in_id_range(scanned: DataFrame, wanted: Lookup) -> DataFrame:
+    return wanted.prune(scanned.withColumn("batch_id", F.col("batch_id").try_cast("bigint")))

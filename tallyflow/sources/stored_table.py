@@ -24,6 +24,8 @@ from tallyflow.workspace import checkpoint, observed
 
 # A keyed table is not compacted while it has fewer parts over its base than this, and always at the maximum.
 _MIN_PENDING_PARTS, _MAX_PENDING_PARTS = 3, 16
+# An append table merges its latest parts once they are this many, and this many times as large as the first of them.
+_PARTS_PER_MERGE = 8
 
 
 class Step(NamedTuple):
@@ -72,8 +74,12 @@ class _CommittedParts:
 
     def has_applied(self, step: Step | None) -> bool:
         """Whether the write named by ``step`` has taken effect."""
+        return step is not None and step.position < self.next_step(step.source).position
+
+    def next_step(self, source: str) -> Step:
+        """The first step of ``source`` that has not taken effect."""
         commit = self._latest()
-        return bool(step and commit and commit.steps.get(step.source, -1) >= step.position)
+        return Step(source, commit.steps.get(source, -1) + 1 if commit else 0)
 
     def applied_sources(self) -> list[str]:
         """The sources of all steps that have taken effect."""
@@ -124,7 +130,7 @@ class _CommittedParts:
 
 
 class AppendTable(_CommittedParts):
-    """A table that only grows."""
+    """A table of rows without a key. Small parts are merged, so their number grows only logarithmically."""
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
@@ -136,7 +142,27 @@ class AppendTable(_CommittedParts):
         if self.has_applied(step):
             return
         before = self._latest()
-        self._commit(before, rows.schema, {**(before.parts if before else {}), **self._write_part(rows)}, step)
+        self._commit(before, rows.schema, {**(self._tidied(before) if before else {}), **self._write_part(rows)}, step)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, with just their columns. Creates the table if it is missing."""
+        before = self._latest()
+        emptied = before and _Commit(before.number, T.StructType().jsonValue(), {}, before.steps)
+        self._commit(emptied, rows.schema, self._write_part(rows))
+
+    def _tidied(self, commit: _Commit) -> dict[str, int]:
+        names, sizes = list(commit.parts), list(commit.parts.values())
+        for first in range(len(names) - _PARTS_PER_MERGE + 1):
+            if sizes[first] * _PARTS_PER_MERGE <= sum(sizes[first:]):
+                return dict(zip(names[:first], sizes)) | self._write_part(self._read_parts(commit, names[first:]))
+        return commit.parts
+
+
+def store_result(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as the table at ``path``, in place of an earlier run's, and return them from there."""
+    table = AppendTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
 
 
 class KeyedTable(_CommittedParts):
@@ -166,12 +192,13 @@ class KeyedTable(_CommittedParts):
         """The table as it is now. Later writes do not change the returned frame."""
         return self._snapshot(self._existing())
 
-    def upsert(self, rows: DataFrame, step: Step | None = None, unique: bool = False) -> None:
+    def upsert(self, rows: DataFrame, step: Step | None = None, unique: bool = False, newest: bool = False) -> None:
         """Put ``rows``, unless ``step`` was applied before. Creates the table if it is missing.
 
         Columns that ``rows`` lack become null and new ones are added. Of several rows for a key the
         last in ``sequence_by`` wins; without that they are an error, as is a null key. ``unique``
-        vouches that no key repeats, which saves a shuffle.
+        vouches that no key repeats, which saves a shuffle, and ``newest`` that no stored row is later
+        than any of ``rows``, which saves reading the stored keys.
         """
         if self.has_applied(step):
             return
@@ -183,7 +210,7 @@ class KeyedTable(_CommittedParts):
             puts = rows.withColumn("_puts", F.lit(1))
         else:
             puts = last_per_key(rows, self.keys, self.sequence_by or self.keys, _puts=F.count("*"))
-        if parts and self.sequence_by:
+        if parts and self.sequence_by and not newest:
             puts = self._without_outdated(puts, self._snapshot(before))
         self._commit(before, rows.schema, {**parts, **self._write_checked(puts)}, step)
 

@@ -33,6 +33,8 @@ SCHEMAS = {
         "marker_id bigint, batch_id bigint, marked_at timestamp_ntz, data_path string, declared_rows bigint"
     ),
     "country_store": f"country string, continent string, {_COUNTS}, remark string",
+    "store_commits": "table_id bigint, commit_no bigint, committed_at timestamp_ntz, part_nos array<bigint>",
+    "store_parts": "table_id bigint, part_no bigint, part_path string, part_bytes bigint, written_at timestamp_ntz",
 }
 
 

@@ -1,15 +1,26 @@
-"""Land arriving CSV files in a table exactly once."""
+"""Land arriving CSV files in a table exactly once, each read by its own header.
+
+Nothing in a file can stop the stream. Files that lack a declared column and lines that are broken go
+to the table ``<path>/quarantine``. A value that does not fit its type lands as null, and its line is
+quarantined as well, so the original text is never lost.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyflow.sources.csv_files import stream_csv
+from tallyflow.sources.csv_files import stream_csv_lines
+from tallyflow.sources.csv_records import BAD_VALUE, EVIDENCE, MISSING_KEY, CsvRecords, refused_files
+from tallyflow.sources.raw_files import has_columns
 from tallyflow.sources.stored_table import AppendTable, Step
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming.runner import each_batch, run
 from tallyflow.streaming.sightings import unseen_records
+from tallyflow.workspace import checkpoint
 
 
 def land_files(
@@ -18,7 +29,8 @@ def land_files(
     """Append the rows of each CSV file of ``inbox`` to a table once, and return that table."""
     table = AppendTable(spark, f"{path}/rows")
     table.create(schema)
-    run(each_batch(stream_csv(spark, inbox, schema), table.append, f"{path}/progress"), every=every)
+    land = _parsing(table.append, table.read().schema, AppendTable(spark, f"{path}/quarantine"))
+    run(each_batch(stream_csv_lines(spark, inbox), land, f"{path}/progress"), every=every)
     return table.read()
 
 
@@ -32,6 +44,26 @@ def land_records(
     def append_new(batch: DataFrame, step: Step) -> None:
         table.append(unseen_records(batch, table), step)
 
-    arriving = stream_csv(spark, inbox, SCHEMAS["person_records"], files_per_batch)
-    run(each_batch(arriving, append_new, f"{path}/progress"), every=every)
+    schema = StructType.fromDDL(SCHEMAS["person_records"])
+    land = _parsing(append_new, schema, AppendTable(spark, f"{path}/quarantine"), key="record_id")
+    run(each_batch(stream_csv_lines(spark, inbox, files_per_batch), land, f"{path}/progress"), every=every)
     return table.read().drop("arrived_on")
+
+
+def _parsing(
+    land: Callable[[DataFrame, Step], None], schema: StructType, quarantine: AppendTable, key: str | None = None
+) -> Callable[[DataFrame, Step], None]:
+    """A handler of raw lines that passes their rows to ``land``, except those without their ``key``."""
+
+    def handle(lines: DataFrame, step: Step) -> None:
+        records, is_complete = CsvRecords(lines), has_columns(schema.names)
+        is_whole = F.isnull("fault") | (F.col("fault") == BAD_VALUE)
+        lacks_key = F.isnull(f"row.{key}") if key else F.lit(False)
+        body = records.typed(schema, files=records.files.where(is_complete))
+        reason = F.when(is_whole & lacks_key, MISSING_KEY).otherwise(F.col("fault"))
+        judged = checkpoint(body.withColumn("reason", reason))
+        bad_lines = judged.where("reason IS NOT NULL").select(*EVIDENCE)
+        quarantine.append(bad_lines.unionByName(refused_files(records.files.where(~is_complete))), step)
+        land(judged.where(is_whole & ~lacks_key).select("row.*"), step)
+
+    return handle

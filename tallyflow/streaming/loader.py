@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,58 +11,49 @@ from pyspark.sql import functions as F
 from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.reports.tallies import REPORT_SCHEMA
-from tallyflow.plans.store.puts import LOAD_ORDER, distinct_markers, loadable_batches, with_outcome
+from tallyflow.plans.store.puts import LOAD_ORDER, distinct_markers, with_outcome
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.stored_table import KeyedTable
 from tallyflow.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
+from tallyflow.streaming.batch_sources import BatchSource, PublishedBatches, UploadedBatches
 from tallyflow.streaming.runner import each_batch, run
-from tallyflow.workspace import checkpoint, fresh_folder, measure
+from tallyflow.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger(__name__)
 
-_PUT_ORDER = (*LOAD_ORDER, "line_no")
-_LEDGER_SCHEMA = "batch_id bigint, marked_at timestamp_ntz, marker_id bigint, loaded boolean"
+PUT_ORDER = (*LOAD_ORDER, "line_no")
+_LEDGER_SCHEMA = "batch_id bigint, marked_at timestamp_ntz, marker_id bigint, version bigint, loaded boolean"
 
 
 class MarkerLoader:
-    """Loads marked batches into the table at ``path``.
+    """Loads the marked batches of ``source`` into the table at ``path``.
 
-    ``lines_of`` takes distinct ``batch_id`` values and returns at least their lines. Stored rows
-    remember the marker that put them, so markers take effect in load order however they arrive,
-    and any number of batches go in with one atomic upsert.
+    Stored rows remember the marker that put them, so markers take effect in load order however they
+    arrive, and any number of batches go in with one atomic upsert. Lines that the source refuses are
+    kept in ``quarantine``.
 
     A marker is consumed by noting it as ``loaded`` in the ``ledger``; the sender's files are never
-    touched. The marker of a batch without lines, or with a line that lacks its key, stays pending
-    there and is tried again with later markers and on every start.
+    touched. The marker of a batch that cannot load stays pending there with the version of the batch's
+    data, and the batch is read again only once that version has changed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        lines_of: Callable[[DataFrame], DataFrame],
-        keys: Sequence[str] = ("country",),
-    ):
-        self.table = KeyedTable(spark, path, keys, sequence_by=_PUT_ORDER)
+    def __init__(self, spark: SparkSession, path: str, source: BatchSource, keys: Sequence[str] = ("country",)):
+        self.table = KeyedTable(spark, path, keys, sequence_by=PUT_ORDER)
         self.ledger = KeyedTable(spark, f"{path}/ledger", ["marker_id"])
-        self._lines_of = lines_of
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", ["file_id", "line_no"])
+        self._source = source
 
     @classmethod
     def of_publication(cls, publication: Publication, path: str, keys: Sequence[str] = ("country",)) -> MarkerLoader:
         """A loader of CSV batches. The table is created if it is missing."""
-        loader = cls(publication.spark, path, lambda batches: checkpoint(publication.lines(batches)), keys)
+        loader = cls(publication.spark, path, PublishedBatches(publication, keys), keys)
         loader.table.create(publication.schema)
         return loader
 
     @classmethod
     def of_uploads(cls, spark: SparkSession, report_lines: str, path: str) -> MarkerLoader:
         """A loader of the batches in the Parquet table ``report_lines``. The table is created if it is missing."""
-
-        def lines_of(batches: DataFrame) -> DataFrame:
-            lines = spark.read.schema(SCHEMAS["report_lines"]).parquet(report_lines).drop("published_at")
-            return Lookup(batches, ["batch_id"]).prune(lines)
-
-        loader = cls(spark, path, lines_of)
+        loader = cls(spark, path, UploadedBatches(spark, report_lines))
         loader.table.create(REPORT_SCHEMA)
         return loader
 
@@ -73,17 +64,19 @@ class MarkerLoader:
         run(each_batch(markers, lambda batch, _: self.load(batch), f"{self.table.path}/progress"), every=every)
 
     def load(self, markers: DataFrame) -> None:
-        """Load the batches of ``markers`` and of the pending ones, and only then consume those that loaded."""
-        due, found = measure(self._unconsumed(markers), markers=F.count("*"))
-        if not found["markers"]:
+        """Load the batches of ``markers`` and the pending ones that changed, then consume those that loaded."""
+        due = self._due(markers)
+        latest = Lookup(last_per_key(due.drop("version"), ["batch_id"], LOAD_ORDER), ["batch_id"])
+        if not latest.row_count:
             return
-        latest = last_per_key(due, ["batch_id"], LOAD_ORDER)
-        lines = self._lines_of(latest.select("batch_id"))
-        loads = Lookup(latest.join(loadable_batches(lines, self.table.keys), "batch_id"), ["batch_id"])
+        loadable, lines, refused = self._source.read(latest.only())
+        loads = Lookup(latest.join(loadable).withColumn("loaded", F.lit(True)), ["batch_id"])
+        if refused is not None:
+            self.quarantine.upsert(refused, unique=True)
         if loads.row_count:
-            self.table.upsert(loads.join(lines).drop("loaded"))
+            self._put(loads.join(lines).drop("loaded"))
         self.ledger.upsert(with_outcome(due, loads.only("loaded")), unique=True)
-        log.info("Loaded %d batches for %d markers", loads.row_count, found["markers"])
+        log.info("Loaded %d of %d marked batches", loads.row_count, latest.row_count)
 
     def pending(self) -> DataFrame:
         """The markers whose batch has not loaded."""
@@ -92,14 +85,21 @@ class MarkerLoader:
 
     def read(self) -> DataFrame:
         """The table, with the ``batch_id`` that last put each row; null for rows from before any load."""
-        rows = self.table.read().drop(*_PUT_ORDER)
+        rows = self.table.read().drop(*PUT_ORDER)
         return rows if "batch_id" in rows.columns else rows.withColumn("batch_id", F.lit(None).cast("bigint"))
 
-    def _unconsumed(self, markers: DataFrame) -> DataFrame:
-        arrived = distinct_markers(markers)
-        if not self.ledger.row_bound():
-            return arrived
-        return self.pending().unionByName(checkpoint(arrived).join(self.ledger.read(), "marker_id", "left_anti"))
+    def _put(self, lines: DataFrame) -> None:
+        self.table.upsert(lines)
+
+    def _due(self, markers: DataFrame) -> DataFrame:
+        """The markers worth trying, with their batch's version from before it is read; 0 if it has no data."""
+        waiting = distinct_markers(markers).withColumn("tried", F.lit(None).cast("bigint"))
+        if self.ledger.row_bound():
+            new = checkpoint(waiting).join(self.ledger.read(), "marker_id", "left_anti")
+            waiting = new.unionByName(self.pending().withColumnRenamed("version", "tried"), allowMissingColumns=True)
+        candidates = Lookup(waiting, ["batch_id"])
+        versioned = candidates.table.join(self._source.versions(candidates), "batch_id", "left").fillna(0, ["version"])
+        return checkpoint(versioned.where("NOT version <=> tried").drop("tried"))
 
 
 def load_publication(

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.sources.stored_table import KeyedTable, Step
+from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.sources.tables import stream_table
 from tallyflow.streaming.runner import each_update, run
-from tallyflow.workspace import fresh_folder
+from tallyflow.workspace import checkpoint, fresh_folder
 
 
 class OverdueWatch:
-    """The ``batches`` seen so far, and one row in ``alerts`` for each that missed its deadline.
+    """One row in ``alerts`` for each batch that missed its deadline.
 
     A marker may precede its data by any time, so the streams cannot be joined within a window.
-    They are merged into one aggregate instead, whose state is three times per batch.
+    They are merged into one aggregate instead, whose state is three times per batch. A micro-batch
+    looks only at the batches that it changed and at those still ``waiting`` for their deadline.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(hours=1)):
-        self.batches = KeyedTable(spark, f"{path}/batches", ["batch_id"])
+        self.waiting = AppendTable(spark, f"{path}/waiting")
         self.alerts = KeyedTable(spark, f"{path}/alerts", ["batch_id"])
-        self._patience = patience
+        self._deadline = F.col("published_at") + patience
+        self._is_unmet = F.isnotnull("published_at") & ~(F.col("first_marked_at") <= self._deadline).eqNullSafe(True)
         self._progress = f"{path}/progress"
 
     def follow(self, uploads: DataFrame, markers: DataFrame, every: str | None = None) -> None:
@@ -31,39 +33,37 @@ class OverdueWatch:
 
         Only that clock can prove that no timely marker is still on its way.
         """
-        events = uploads.select("batch_id", "published_at").unionByName(
-            markers.select("batch_id", "marked_at"), allowMissingColumns=True
-        )
-        batches = events.groupBy("batch_id").agg(
-            F.min("published_at").alias("published_at"),
-            F.min("marked_at").alias("first_marked_at"),
-            F.max("marked_at").alias("last_marked_at"),
-        )
-        self.batches.create(batches.schema)
+        marked = markers.selectExpr("batch_id", "marked_at AS first_marked_at", "marked_at AS last_marked_at")
+        batches = _per_batch(uploads.select("batch_id", "published_at").unionByName(marked, allowMissingColumns=True))
+        self.waiting.create(batches.schema)
         run(each_update(batches, self._advance, self._progress), every=every)
 
-    def raise_alerts(self, now: Column | None = None) -> None:
-        """Alert for the deadlines that passed unmet before ``now``; without it, all count as passed.
-
-        An alert that exists is brought up to date when its marker finally comes.
-        """
-        deadline = F.col("published_at") + self._patience
-        passed = deadline.isNotNull() if now is None else deadline < now
-        overdue = (
-            self.batches.read()
-            .where(passed & (F.isnull("first_marked_at") | (F.col("first_marked_at") > deadline)))
-            .select("batch_id", "published_at", deadline.alias("deadline"), "first_marked_at")
-        )
-        self.alerts.upsert(overdue.subtract(self.alerts.read()) if self.alerts.row_bound() else overdue, unique=True)
+    def raise_alerts(self) -> None:
+        """Take all deadlines as passed, as when both streams have ended."""
+        self._alert(self.waiting.read())
 
     def _advance(self, changed: DataFrame, _: Step) -> None:
-        self.batches.upsert(changed, unique=True)
-        self.raise_alerts(now=self.batches.read().agg(F.max("last_marked_at")).scalar())
+        batches = checkpoint(_per_batch(changed.unionByName(self.waiting.read())))
+        now = batches.agg(F.max("last_marked_at")).scalar()
+        passed = (self._deadline < now).eqNullSafe(True)
+        self._alert(batches.where(passed))
+        # The batch with the latest marker stays as well, since it carries the clock.
+        self.waiting.replace(batches.where(self._is_unmet & ~passed | (F.col("last_marked_at") == now)))
+
+    def _alert(self, batches: DataFrame) -> None:
+        """An alert that exists is brought up to date when its marker finally comes."""
+        columns = ("batch_id", "published_at", self._deadline.alias("deadline"), "first_marked_at")
+        self.alerts.upsert(batches.where(self._is_unmet).select(*columns), unique=True)
 
 
-def stream_overdue_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_batches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The overdue batches once both streams have ended, when every deadline counts as passed."""
-    watch = OverdueWatch(spark, fresh_folder(spark, "overdue"))
+    watch = OverdueWatch(spark, path or fresh_folder(spark, "overdue"))
     watch.follow(stream_table(spark, data_dir, "report_lines"), stream_table(spark, data_dir, "ready_markers"))
     watch.raise_alerts()
     return watch.alerts.read()
+
+
+def _per_batch(events: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("published_at", "first_marked_at"))
+    return events.groupBy("batch_id").agg(*firsts, F.max("last_marked_at").alias("last_marked_at"))

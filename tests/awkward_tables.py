@@ -73,6 +73,8 @@ def awkward_tables(seed=7):
         "report_lines": uploads,
         "ready_markers": _with_repeats(chance, markers),
         "country_store": [(name, *_report_values(chance), chance.choice(TEXTS)) for name in [*stored, ""]],
+        "store_commits": [_commit(chance, table, no) for table in range(8) for no in chance.sample(range(30), table)],
+        "store_parts": [_part(chance, table, no) for table in range(8) for no in range(12)],
     }
 
 
@@ -131,3 +133,16 @@ def _uploads(chance):
             wait = chance.choice([HOUR, HOUR + TICK, 168 * HOUR, *DELAYS])
             markers.append((-len(markers), batch, published + wait, None, chance.choice([size, size, None, 3])))
     return lines, markers
+
+
+def _around_a_week_ago(chance):
+    return START + chance.choice([-900 * HOUR, -HOUR, -TICK, timedelta(0), TICK, 168 * HOUR])
+
+
+def _commit(chance, table, number):
+    return table, number, _around_a_week_ago(chance), chance.choices([*range(10), 99, None], k=chance.randrange(5))
+
+
+def _part(chance, table, number):
+    written = chance.choice([None, *(_around_a_week_ago(chance) for _ in range(5))])
+    return table, number, chance.choice([None, *TEXTS]), chance.choice([None, 0, 7]), written

@@ -25,6 +25,7 @@ _TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<bigint>": pa.list_(pa.int64()),
 }
 
 

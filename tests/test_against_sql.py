@@ -4,9 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyflow.plans.delivery import audits, publishing, trends
+from tallyflow.plans.delivery import audits, open_report, publishing, trends
 from tallyflow.plans.delivery import sql as delivery_sql
-from tallyflow.plans.inbox import inference, open_schema, scans, validation
+from tallyflow.plans.inbox import changes, inference, open_schema, scans, validation
 from tallyflow.plans.inbox import sql as inbox_sql
 from tallyflow.plans.jobs import chain, configurable
 from tallyflow.plans.jobs import sql as jobs_sql
@@ -18,7 +18,7 @@ from tallyflow.plans.records import archive, distributions, increments, quality,
 from tallyflow.plans.records import sql as records_sql
 from tallyflow.plans.reports import breakdowns, country, coverage, pivots
 from tallyflow.plans.reports import sql as reports_sql
-from tallyflow.plans.store import freshness, history
+from tallyflow.plans.store import freshness, history, vacuum
 from tallyflow.plans.store import sql as store_sql
 from tallyflow.session import overridden
 from tallyflow.streaming import arrivals, loader, overdue
@@ -105,6 +105,9 @@ SQL_OF = {
     live_reports.stream_country_report: streaming_sql.STREAM_COUNTRY_REPORT,
     live_reports.stream_weekly_status: streaming_sql.STREAM_WEEKLY_STATUS,
     overdue.stream_overdue_batches: streaming_sql.STREAM_OVERDUE_BATCHES,
+    changes.resent_input_changes: inbox_sql.RESENT_INPUT_CHANGES,
+    open_report.discovered_column_report: delivery_sql.DISCOVERED_COLUMN_REPORT,
+    vacuum.store_vacuum_plan: store_sql.STORE_VACUUM_PLAN,
 }
 
 # These take another path on large data: salted joins, or windows that are linked across slices.
@@ -122,6 +125,8 @@ SIZE_DEPENDENT = [
     history.store_load_changes,
     history.store_restore,
     loader.marked_report_load,
+    changes.resent_input_changes,
+    vacuum.store_vacuum_plan,
 ]
 
 

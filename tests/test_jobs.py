@@ -120,6 +120,17 @@ def test_the_chain_ends_in_the_same_table_after_a_stop_at_every_step(spark, inbo
     assert MarkerLoader.of_publication(publication, store).pending().isEmpty()
 
 
+def test_corrected_inputs_are_delivered_on_the_same_day_and_unchanged_ones_are_not(spark, inbound, tmp_path):
+    def refreshed():
+        table = refresh_store(spark, ReportJob(str(inbound)), f"{tmp_path}/outbound", f"{tmp_path}/store")
+        return dict(table.select("country", "refreshed").collect())
+
+    assert refreshed() == {"Alba": True, "Cap d'Or, NA": True}
+    (inbound / "locations.csv").write_text("location,continent\nAlba,North\nBrill,South")
+    assert refreshed() == refreshed() == {"Alba": True, "Brill": True, "Cap d'Or, NA": False}
+    assert report_publication(spark, f"{tmp_path}/outbound").markers().count() == 2
+
+
 def test_the_workflow_publishes_complete_runs_and_finishes_the_rest_later(spark, tmp_path):
     files = [
         (1, "names.csv", NAMES),
@@ -145,7 +156,8 @@ def test_the_workflow_publishes_complete_runs_and_finishes_the_rest_later(spark,
     in_alba = publication.read().where("country = 'Alba'").collect()
     assert {row.batch_id: people(row) for row in in_alba} == {1: 6, 2: 301, 3: 4}
     main(["load", outbound, store])
-    assert [(row.country, people(row)) for row in stored(spark, store).collect()] == [("Alba", 4)]
+    assert {row.country: people(row) for row in stored(spark, store).collect()} == {"Alba": 4, "Cap d'Or, NA": 3}
+    assert MarkerLoader.of_publication(publication, store).pending().isEmpty()
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])

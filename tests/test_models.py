@@ -15,6 +15,7 @@ from tallyflow.plans.models.gender import gender_from_name_model
 from tallyflow.plans.models.profiles import country_profile_clusters
 from tallyflow.plans.models.raking import raked_weights
 from tallyflow.plans.names.variants import name_variant_clusters
+from tallyflow.sources.stored_table import AppendTable
 from tallyflow.vocabulary import AGES, BRANDS, DOSES, GENDERS, STATUSES
 from tests.awkward_tables import START
 from tests.support import assert_plausible, frame, table_rows, write_tables
@@ -179,6 +180,6 @@ def test_fitted_attributes_follow_the_records(spark, tmp_path):
     drawn = fitted_name_attributes(spark, folder, str(tmp_path / "chances")).collect()
     assert Counter(row.user_name for row in drawn) == Counter(names)
     expected = {(*values, count / 10) for values, count in learned.items()}
-    assert {row[1:] for row in drawn} == expected == set(spark.read.parquet(str(tmp_path / "chances")).collect())
+    assert {row[1:] for row in drawn} == expected == set(AppendTable(spark, f"{tmp_path}/chances").read().collect())
     for values, count in Counter(row[1:] for row in drawn).items():
         assert_plausible(count, len(names), values[-1])

@@ -15,9 +15,17 @@ from tallyflow.operators.dedup import first_per_key, last_per_key, top_per_key
 from tallyflow.operators.fanout import repeat_rows
 from tallyflow.operators.kmeans import k_means
 from tallyflow.operators.lookup import Lookup
-from tallyflow.operators.ordering import SLICE, as_versions, exact_medians, number_rows, slice_by_order, with_previous
+from tallyflow.operators.ordering import (
+    SLICE,
+    as_versions,
+    exact_medians,
+    fill_forward,
+    number_rows,
+    slice_by_order,
+    with_previous,
+)
 from tallyflow.operators.pairing import Partners
-from tallyflow.operators.pivot import category_report, discover_pivot
+from tallyflow.operators.pivot import category_report, discover_pivot, pivot_count
 from tallyflow.session import overridden
 from tests.support import MANY_SLICES, NO_BROADCAST, assert_plausible, bag, count_nodes, frame, plan_of
 
@@ -55,6 +63,12 @@ def test_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, skewed, caps
         assert largest_task_share(joined) < 0.3
 
 
+def test_a_hot_key_spreads_even_if_one_task_reads_all_its_rows(spark):
+    with overridden(spark, NO_BROADCAST):
+        rows = spark.range(0, 20_000, 1, 1).withColumn("key", F.lit(0).cast("bigint"))
+        assert largest_task_share(Lookup(spark.range(5).toDF("key"), ["key"]).join(rows)) < 0.3
+
+
 def test_repeats_of_one_row_are_spread_over_tasks(spark):
     rows = frame(spark, "name string, n int", [("hot", 5_000), ("once", 1), ("never", 0), ("unknown", None)])
     repeated = repeat_rows(rows, F.col("n"), "copy", ["name"], chunk_rows=64).drop("n")
@@ -79,6 +93,9 @@ def test_sliced_windows_equal_whole_windows(spark, skewed):
     assert bag(previous) == bag(rows.select("id", F.lag("value").over(whole)))
     versions = as_versions(sliced, ["key"], ["id"]).select("valid_from", "version_no", "valid_to")
     assert bag(versions) == bag(rows.select("id", F.row_number().over(whole), F.lead("id").over(whole)))
+    rare = F.when(F.col("id") % 1_700 == 2, F.col("id"))
+    filled = fill_forward(sliced.withColumn("rare", rare), ["key"], ["id"], ["rare"]).select("id", "rare")
+    assert bag(filled) == bag(rows.select("id", F.last(rare, ignorenulls=True).over(whole)))
 
 
 def test_medians_are_exact(spark, skewed):
@@ -108,10 +125,17 @@ def test_a_report_carries_the_value_that_most_rows_have(spark):
     assert bag(report) == Counter([(1, "b", 3), (2, "x", 2), (3, None, 1)])
 
 
-def test_a_pivot_with_too_many_columns_continues_on_further_pages(spark):
+def test_a_pivot_has_one_row_per_key_however_many_values_there_are(spark):
+    rows = spark.range(1_000).selectExpr("id % 2 AS key", "format_string('Brand %03d', id div 2) AS kind")
+    table = pivot_count(rows, ["key"], "kind")
+    assert table.columns == ["key", *(f"brand_{number:03d}" for number in range(500))]
+    assert bag(table) == Counter([(0, *[1] * 500), (1, *[1] * 500)])
+
+
+def test_discovered_values_name_their_columns_and_never_share_one(spark):
     rows = frame(spark, "key int, kind string", [(1, None), (1, ""), (1, "a"), (1, "a"), (None, "A"), (2, "z")])
-    found = discover_pivot(rows, ["key"], "kind", page_columns=2)
-    assert found.table.columns == ["key", "page", "count_1", "count_2"]
+    found = discover_pivot(rows, ["key"], "kind")
+    assert found.table.columns == ["key", "null", "empty", "a", "a_2", "z"]
     seen = bag(rows)
     columns = list(enumerate([None, "", "A", "a", "z"], 1))
     expected = [(key, no, seen.get((key, kind)), kind) for key in (1, 2, None) for no, kind in columns]
@@ -169,16 +193,21 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == [[-6, -5], sorted(chain), star]
 
 
-def test_k_means_settles_on_all_points_when_seeded_from_a_few(spark):
+def test_k_means_settles_on_all_points(spark):
     places = np.random.default_rng(3).normal(size=(300, 2)) + np.repeat([[0, 0], [9, 0], [0, 9]], 100, axis=0)
     points = frame(spark, "x double, y double", places.tolist())
-    found = np.array(k_means(points, ["x", "y"], 3, seeding_points=12).collect())
+    found = np.array(k_means(points, ["x", "y"], 3).collect())
     means = np.array([found[found[:, 2] == cluster, :2].mean(axis=0) for cluster in range(3)])
     gaps = np.linalg.norm(found[:, None, :2] - means, axis=2)
     assert sorted(Counter(found[:, 2]).values()) == [100, 100, 100]
     assert found[:, 3] == pytest.approx(gaps.min(axis=1))
 
 
+def test_k_means_finds_a_tiny_distant_cluster_among_many_points(spark):
+    points = spark.range(20_003).selectExpr("if(id < 3, 900, id % 2 * 5) + id / 1e5 AS x")
+    assert sorted(bag(k_means(points, ["x"], 3).select("cluster")).values()) == [3, 10_000, 10_000]
+
+
 def test_k_means_makes_no_more_clusters_than_there_are_distinct_points(spark):
     found = k_means(frame(spark, "x double", [(-1.0,), (-1.0,), (4.0,)]), ["x"], 4).collect()
     assert ({row.cluster for row in found}, {row.distance for row in found}) == ({0, 1}, {0})

@@ -1,5 +1,7 @@
 """CSV files, stored tables, publications and the shared folder."""
 
+import json
+import re
 from collections import Counter
 from datetime import datetime
 from unittest import mock
@@ -7,13 +9,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.sources.csv_files import export_csv, read_csv, read_csv_columns, write_csv
+from tallyflow.session import overridden
+from tallyflow.sources.csv_files import csv_records, export_csv, read_csv, read_csv_columns, write_csv
 from tallyflow.sources.files import Folder
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.workspace import fresh_folder, shared_folder
 from tests.awkward_tables import TEXTS
-from tests.support import bag, frame, stopped_at
+from tests.support import bag, frame, plan_of, stopped_at
 
 COUNTS = "country string, n bigint"
 
@@ -49,11 +52,45 @@ def test_columns_are_found_by_their_exact_header(spark, tmp_path, multi_line):
         read_csv_columns(spark, str(file), {"GENDER": "gender"}, multi_line)
 
 
-def test_files_of_one_input_must_share_their_column_order(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv_columns(spark, str(tmp_path), {"a": "a"}).collect()
+def test_each_file_of_an_input_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(",a,b\nx,1,2\n")
+    (tmp_path / "2.csv").write_text(",b,a\nx,2,1\n")
+    assert read_csv_columns(spark, str(tmp_path), {"a": "a", "b": "b"}).collect() == [("1", "2")] * 2
+    (tmp_path / "3.csv").write_text("b\n2\n")
+    with pytest.raises(ValueError, match="no column 'a'"):
+        read_csv_columns(spark, str(tmp_path), {"a": "a", "b": "b"})
+
+
+@pytest.mark.parametrize("broken", [[10], [10, 500]])
+def test_a_stray_quote_is_an_error_and_swallows_nothing(spark, tmp_path, broken):
+    # The quotes are stray on purpose.
+    lines = ("MALE," + '"' * (number in broken) + f"n{number}" for number in range(1_000))
+    (tmp_path / "in.csv").write_text("\n".join(["a,b", *lines]))
+    with pytest.raises(ValueError, match="stray quote"):
+        read_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="stray quote"):
+        read_csv_columns(spark, str(tmp_path), {"a": "a"}).count()
+    faults = bag(csv_records(spark, str(tmp_path)).body().select("fault"))
+    assert faults == {(None,): 1_000 - len(broken), ("malformed",): len(broken)}
+
+
+def test_one_file_is_split_among_tasks_even_inside_values_that_span_lines(spark, tmp_path):
+    texts = [*TEXTS, "\n\n", 'a,b\n"c",d\n' * 900]
+    rows = frame(spark, "a string, b string", [(f"{number}\n", text) for number in range(3) for text in texts])
+    write_csv(rows.coalesce(1), str(tmp_path / "spanning"))
+    write_csv(spark.range(0, 9_000, 1, 1), str(tmp_path / "plain"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
+        assert bag(read_csv_columns(spark, str(tmp_path / "spanning"), {"a": "a", "b": "b"})) == bag(rows)
+        for plain in (read_csv(spark, f"{tmp_path}/plain"), read_csv_columns(spark, f"{tmp_path}/plain", {"id": "id"})):
+            sizes = bag(plain.select(F.spark_partition_id()))
+            assert len(sizes) > 5 and sizes.total() == 9_000
+
+
+def test_a_rerun_takes_up_what_a_stopped_export_left(spark, tmp_path):
+    with stopped_at(Folder, "put_in_place"):
+        export_csv(spark.range(9), str(tmp_path / "report.csv"))
+    export_csv(spark.range(1), str(tmp_path / "report.csv"))
+    assert (listing(tmp_path), (tmp_path / "report.csv").read_text()) == (["report.csv"], "id\n0\n")
 
 
 def test_export_leaves_one_file_and_replaces_it_only_with_a_complete_one(spark, tmp_path):
@@ -163,6 +200,24 @@ def test_an_append_is_applied_once_per_step(spark, tmp_path):
     assert AppendTable(spark, str(tmp_path)).read().count() == 4
 
 
+def test_many_appends_leave_few_parts(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    for number in range(25):
+        table.append(spark.range(number, number + 1, 1, 1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(25))
+    assert len(json.loads((tmp_path / "commits/24.json").read_text())["parts"]) == 4
+
+
+@pytest.mark.parametrize("marked", [10, 300])
+def test_any_number_of_batches_is_pruned_alike_beside_stray_folders(spark, tmp_path, capsys, marked):
+    for name in [*(f"batch_id={number}" for number in range(310)), "batch_id=999.tmp", "old"]:
+        (tmp_path / "data" / name).mkdir(parents=True)
+        (tmp_path / "data" / name / "report.csv").write_text("n,country\n1,Alba\n")
+    lines = Publication(spark, str(tmp_path), COUNTS).lines(spark.range(marked).toDF("batch_id"))
+    assert re.search(rf"PartitionFilters: .*<= {marked - 1}\)", plan_of(lines, capsys))
+    assert bag(lines) == Counter((number, "Alba", 1) for number in range(marked))
+
+
 def test_unmarked_batches_are_invisible_and_replaced_while_marked_ones_stay(spark, tmp_path):
     def batches(n, *ids):
         return frame(spark, f"{COUNTS}, batch_id bigint", [("Alba", n, batch_id) for batch_id in ids])

@@ -8,13 +8,20 @@ from tallyflow.plans.inbox.sql import OPEN_SCHEMA_REPORT_LOAD
 from tallyflow.plans.inbox.validation import inbound_file_validation
 from tallyflow.plans.records import sql
 from tallyflow.plans.records.archive import archive_records, read_archive
-from tallyflow.plans.records.increments import PersonRegister, incremental_report_merge, person_upsert
+from tallyflow.plans.records.increments import (
+    DailyCounts,
+    PersonRegister,
+    incremental_report_merge,
+    person_upsert,
+    recent_records,
+)
 from tallyflow.plans.records.quality import record_validation
 from tallyflow.plans.records.views import read_records
 from tallyflow.plans.reports.pivots import discovered_category_pivot
 from tallyflow.sources.files import Folder
+from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, stopped_at, table_rows
+from tests.support import assert_matches_sql, bag, plan_of, stopped_at, table_rows
 
 
 def files_under(folder):
@@ -29,7 +36,7 @@ def test_a_person_register_survives_a_stop_and_quarantines_keyless_rows_once(spa
     assert_matches_sql(person_upsert(spark, awkward_dir, str(tmp_path)), awkward_dir, sql.PERSON_UPSERT)
     keyless = "SELECT * FROM person_records WHERE (country <> '' AND user_name <> '') IS NOT TRUE"
     assert_matches_sql(register.quarantine.read(), awkward_dir, keyless)
-    register.put(read_records(spark, awkward_dir), "everything again")
+    register.add(read_records(spark, awkward_dir))
     assert_matches_sql(register.people.read(), awkward_dir, sql.PERSON_UPSERT)
 
 
@@ -40,6 +47,18 @@ def test_interrupted_and_replayed_increments_count_once(spark, awkward_dir, tmp_
     assert_matches_sql(counts, awkward_dir, sql.INCREMENTAL_REPORT_MERGE)
 
 
+def test_runs_that_end_inside_a_month_or_an_instant_lose_nothing(spark, awkward_dir, tmp_path, capsys):
+    records, instant = read_records(spark, awkward_dir), "TIMESTAMP_NTZ '2024-03-10 02:30:00'"
+    register, counts = PersonRegister(spark, f"{tmp_path}/register"), DailyCounts(spark, f"{tmp_path}/counts")
+    for so_far in ("arrived_at < '2024-03-10'", f"(arrived_at, record_id) < ({instant}, 0L)", "true"):
+        register.catch_up(records.where(so_far))
+        counts.catch_up(records.where(so_far))
+    assert_matches_sql(register.people.read(), awkward_dir, sql.PERSON_UPSERT)
+    assert_matches_sql(counts.table.read(), awkward_dir, sql.INCREMENTAL_REPORT_MERGE)
+    assert bag(register.quarantine.read()) == bag(records.where("(country <> '' AND user_name <> '') IS NOT TRUE"))
+    assert "GreaterThanOrEqual(arrived_at" in plan_of(recent_records(records, counts.table), capsys)
+
+
 def test_rerunning_a_date_rewrites_only_its_folder(spark, awkward_dir, tmp_path):
     records = read_records(spark, awkward_dir)
     archive_records(records, str(tmp_path))
@@ -57,6 +76,8 @@ def test_publishing_the_daily_reports_again_touches_no_file(spark, awkward_dir,
 
 
 def test_validation_stores_clean_records_typed_and_the_others_unchanged(spark, awkward_dir, tmp_path):
+    with stopped_at(Folder, "write_new_text", call=2):
+        record_validation(spark, awkward_dir, str(tmp_path))
     record_validation(spark, awkward_dir, str(tmp_path))
     judged = f"(SELECT DISTINCT * FROM person_records) JOIN ({sql.RECORD_VALIDATION}) USING (record_id)"
     typed = "REPLACE (age::INT AS age, med_count::INT AS med_count)"
@@ -65,14 +86,14 @@ def test_validation_stores_clean_records_typed_and_the_others_unchanged(spark, a
         "quarantine": f"SELECT * EXCLUDE (valid) FROM {judged} WHERE NOT valid",
     }
     for name, statement in expected.items():
-        rows = spark.read.parquet(str(tmp_path / name))
+        rows = AppendTable(spark, str(tmp_path / name)).read()
         assert not rows.isEmpty()
         assert_matches_sql(rows, awkward_dir, statement)
 
 
 def test_bad_lines_are_quarantined_with_their_place_and_reason(spark, awkward_dir, tmp_path):
     files = inbound_file_validation(spark, awkward_dir, str(tmp_path / "bad")).collect()
-    bad = spark.read.parquet(str(tmp_path / "bad")).collect()
+    bad = AppendTable(spark, str(tmp_path / "bad")).read().collect()
     reasons = ("malformed", "ragged")
     counted = {(file.file_id, reason): file[f"{reason}_lines"] or 0 for file in files for reason in reasons}
     assert Counter((line.file_id, line.reason) for line in bad) == Counter(counted)
@@ -92,7 +113,7 @@ def test_report_files_may_be_loaded_in_any_order_and_again(spark, awkward_dir, t
 
 def test_the_wide_table_has_a_column_for_each_value_of_its_legend(spark, awkward_dir, tmp_path):
     discovered_category_pivot(spark, awkward_dir, str(tmp_path))
-    wide, legend = (spark.read.parquet(str(tmp_path / name)).collect() for name in ("wide", "legend"))
+    wide, legend = (AppendTable(spark, str(tmp_path / name)).read().collect() for name in ("wide", "legend"))
     cells = {(row.country, entry.category): row[entry.column_name] or 0 for row in wide for entry in legend}
     assert Counter(cells) == Counter((row["country"], row["med"]) for row in table_rows(awkward_dir, "person_records"))
     assert len(cells) == len(wide) * len(legend)

@@ -9,15 +9,18 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.cli import main
 from tallyflow.plans.delivery.publishing import report_publication
 from tallyflow.plans.population.people import synthetic_population
 from tallyflow.plans.records.sql import RECORDS_THROUGH_CSV
 from tallyflow.sources.csv_files import write_csv
 from tallyflow.sources.files import Folder
+from tallyflow.sources.publication import Publication
 from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import SCHEMAS, stream_table, table_path
 from tallyflow.streaming import runner, sql
 from tallyflow.streaming.arrivals import ingest_arriving_names, stream_inputs_ready
+from tallyflow.streaming.deliveries import InboxWatch
 from tallyflow.streaming.growth import stream_population_growth
 from tallyflow.streaming.landing import land_files, land_records
 from tallyflow.streaming.loader import MarkerLoader, marked_report_load
@@ -124,18 +127,74 @@ def test_a_marker_ahead_of_its_data_stays_pending_until_the_data_is_there(spark,
     assert follow() == ({"Alba": 2, "Brill": 1}, [30])
 
 
-def test_a_published_batch_with_an_unreadable_line_does_not_load_or_block_others(spark, tmp_path):
-    # The second batch is corrupted on purpose.
-    for batch_id, count in [(1, "5"), (2, "five")]:
-        folder = tmp_path / f"data/batch_id={batch_id}"
-        folder.mkdir(parents=True)
-        (folder / "report.csv").write_text(f"a,b,c,d,e,f,g\nNorth,Alba,1,,,,\nNorth,Alba,{count},,,,\n")
+def test_published_batches_load_by_their_own_headers_and_failed_ones_wait_for_a_change(spark, tmp_path):
+    def write(batch_id, text):
+        (tmp_path / f"data/batch_id={batch_id}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"data/batch_id={batch_id}/report.csv").write_text(text)
+
+    def follow():
+        loader.follow(publication.marker_stream())
+        stored = sorted(loader.read().select("country", "affected", "dead", "batch_id").collect())
+        return stored, sorted(row.batch_id for row in loader.pending().collect())
+
+    # Batches 2 and 4 are corrupted on purpose, and batch 3 has no data.
+    write(1, "country,Other,Dead,Affected\nAlba,x,0,1\nAlba,x,2,5\n,x,9,9\n")
+    write(2, "country,Affected\nAlba,1\nBrill,five\n")
+    write(4, "a,b,c,d,e,f,g\nNorth,Alba,1,,,,\n")
+    write(5, "country,Dead\n")
     publication = report_publication(spark, str(tmp_path))
-    publication.add_markers(frame(spark, SCHEMAS["ready_markers"], [(1, 1, START), (2, 2, START), (3, 3, START)]))
+    publication.add_markers(frame(spark, SCHEMAS["ready_markers"], [(number, number, START) for number in range(1, 6)]))
     loader = MarkerLoader.of_publication(publication, str(tmp_path / "store"))
-    loader.follow(publication.marker_stream())
-    assert loader.read().select("country", "affected", "batch_id").collect() == [("Alba", 5, 1)]
-    assert sorted(row.batch_id for row in loader.pending().collect()) == [2, 3]
+    assert follow() == ([("Alba", 5, 2, 1)], [2, 3, 4])
+    reasons = dict(loader.quarantine.read().select("batch_id", "reason").collect())
+    assert reasons == {1: "missing_key", 2: "bad_value", 4: "missing_column"}
+    with mock.patch.object(Publication, "records", side_effect=AssertionError("an unchanged batch was read")):
+        follow()
+    write(2, "country,Affected\nBrill,5\n")
+    assert follow() == ([("Alba", 5, 2, 1), ("Brill", 5, None, 2)], [3, 4])
+
+
+def test_bad_values_lines_and_files_do_not_stop_the_landing(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", str(tmp_path / "job")
+    header = ",".join(column.split()[0] for column in SCHEMAS["person_records"].split(","))
+    inbox.mkdir()
+    # These files are corrupted on purpose.
+    (inbox / "1.csv").write_text(f'{header}\n1,,,,,,,,,never,,\nx,,,,,,,,,,,\n2,"stray,,,,,,,,,,\n3,,,,,,,,,,,\n')
+    (inbox / "2.csv").write_text("other,columns\n4,5\n")
+    main(["land", str(inbox), job])
+    (inbox / "3.csv").write_text(f"{header}\n3,,,,,,,,,,,\n6,,,,,,,,,,,\n")
+    assert sorted(row.record_id for row in land_records(spark, str(inbox), job).collect()) == [1, 3, 6]
+    reasons = sorted(row.reason for row in AppendTable(spark, f"{job}/quarantine").read().collect())
+    assert reasons == ["bad_value", "malformed", "missing_column", "missing_key"]
+
+
+def test_every_resend_is_delivered_afresh_however_the_arrivals_are_cut(spark, tmp_path):
+    names, places = ["Gender,Child's First Name", "F,Al", "F,Bo", "M,Bo", "F,Cy"], ["continent,location", "N,Alba"]
+    # The broken line and the broken header are made up for the test.
+    sent = [
+        (1, "names.csv", [*names, '"']),
+        (1, "locations.csv", [*places, "S,Brill", "S,", ",World"]),
+        (2, "locations.csv", [*places, "N,Alba"]),
+        (1, "names.csv", names[:2]),
+        (2, "names.csv", names[:4]),
+        (2, "locations.csv", ["land", "Alba"]),
+    ]
+    files = [(9 - place, run, name, START + place * HOUR) for place, (run, name, _) in enumerate(sent)]
+    lines = [(file[0], *line) for file, (*_, content) in zip(files, sent) for line in enumerate(content, 1)]
+    deliver(tmp_path, "inbound_lines", lines)
+    watch = InboxWatch(spark, str(tmp_path), *(f"{tmp_path}/{name}" for name in ("out", "store", "state")), fraction=1)
+    feed(in_chunks(files, 3), lambda chunk: deliver(tmp_path, "inbound_files", chunk), watch.follow)
+    found = [(*row[:3], row.country, sum(filter(None, row[5:8])), row.stored) for row in watch.published().collect()]
+    assert sorted(found) == [
+        (1, 6, 8, "Alba", 1, False),
+        (1, 6, 8, "Brill", 1, True),
+        (1, 9, 8, "Alba", 3, False),
+        (1, 9, 8, "Brill", 3, False),
+        (2, 5, 7, "Alba", 4, True),
+    ]
+    assert sorted(row.batch_id for row in watch.publication.markers().collect()) == [5, 6, 8]
+    assert bag(watch.bad_lines.read().select("file_id", "reason")) == {(9, "malformed"): 1, (4, "missing_column"): 1}
+    assert watch.keyless_rows.read().count() == 2
 
 
 def test_overdue_alerts_come_while_the_streams_run_and_are_never_wrong(spark, awkward_dir, tmp_path):
