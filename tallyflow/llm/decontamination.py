@@ -150,7 +150,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
     """Count the shingles that a stretch of the window's size really has, by their words rather than their hashes."""
 
     def is_shared(first: Column) -> Column:
-        in_context = first + F.col("start") - F.col("context_start")
+        # Spark may evaluate this before the bounds, so it must not fail for a stretch that they refuse.
+        in_context = first + F.greatest(F.col("start") - F.col("context_start"), F.lit(0))
         return F.slice(F.split("context", " "), in_context, F.col("width")) == F.slice("window", first, F.col("width"))
 
     return candidates.where(F.size(F.filter(F.sequence(F.lit(1), "shingles"), is_shared)) >= F.col("needed"))
