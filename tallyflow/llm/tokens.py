@@ -6,8 +6,9 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,26 @@ from tokenizers import Tokenizer
 
 from tallyflow.llm.batches import flat_bytes
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 800_000
 _LONGEST_CACHED_WORD = 32
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 64
 
 
-def _certain_cuts() -> np.ndarray:
-    """For each pair of bytes, whether byte-level pre-tokenizing splits between them whatever surrounds them."""
-    cuts = np.zeros((256, 256), bool)
-    alphanumeric = string.ascii_letters + string.digits
-    for before, after in ((alphanumeric + string.punctuation, " \n"), (alphanumeric, ".,!?;:")):
-        cuts[np.ix_(list(before.encode()), list(after.encode()))] = True
-    return cuts.ravel()
+def _pair_table(pairs: Iterable[str]) -> np.ndarray:
+    """Flags by pair of bytes, set for those of ``pairs``."""
+    table = np.zeros(2**16, bool)
+    table[[int.from_bytes(pair.encode(), "big") for pair in pairs]] = True
+    return table
 
 
-_CERTAIN_CUTS = _certain_cuts()
+# Byte-level pre-tokenizing splits between these two characters, whatever surrounds them.
+_CERTAIN_CUTS = _pair_table(
+    [
+        *map("".join, product(string.ascii_letters + string.digits, " \n.,!?;:#$%&*")),
+        *map("".join, product(string.punctuation, " \n")),
+    ]
+)
+_TWO_BYTE_LETTERS = _pair_table(filter(str.isalpha, map(chr, range(0x80, 0x800))))
 
 
 class Encoder:
@@ -85,7 +91,11 @@ def shared_encoder(definition: str) -> Encoder:
 
 
 def _cuts_between(data: np.ndarray) -> np.ndarray:
-    return _CERTAIN_CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    """Whether to cut after each byte but the last. A letter of two bytes counts like an ASCII one."""
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    after_letters = np.flatnonzero(_TWO_BYTE_LETTERS.take(pairs[:-1])) + 1
+    pairs[after_letters] = pairs[after_letters] & 0xFF | ord("a") << 8
+    return _CERTAIN_CUTS.take(pairs)
 
 
 def _splits_at_certain_cuts(definition: dict) -> bool:

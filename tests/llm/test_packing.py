@@ -19,6 +19,7 @@ from tests.llm.support import documents, in_any_order, prose
 
 BYTE_BPE = "byte_bpe_50k.json"
 FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "　", "a", "The", "'s", "'", "9", ".", ",!", "é", "😀", "<|endoftext|>"]
+FRAGMENTS += ["×", "ß", "д", "\x85", "\u0301", "%#"]
 
 
 @cache
