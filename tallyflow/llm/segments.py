@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 # The tail law is fitted to this share of the chance maxima, the highest ones.
-_TAIL_SHARE = 0.05
+_TAIL_SHARE = 0.1
 
 
 class Segment(NamedTuple):
@@ -77,25 +77,27 @@ def segments_above(scores: np.ndarray, floor: float) -> tuple[float, list[Segmen
 class ExtremeValueLaw:
     """By chance, a sequence of length n holds ``n * exp(log_rate - decay * s)`` segments that score above s.
 
-    That makes its best score follow a Gumbel law. See Karlin and Altschul, "Applications and statistics
-    for multiple high-scoring segments in molecular sequences" (1993).
+    This holds for s above ``threshold``, where the best score so follows a Gumbel law. See Karlin and
+    Altschul, "Applications and statistics for multiple high-scoring segments in molecular sequences" (1993).
     """
 
     decay: float
     log_rate: float
+    threshold: float = 0.0
 
     @classmethod
-    def fit(cls, maxima: np.ndarray, lengths: np.ndarray) -> ExtremeValueLaw:
+    def fit(cls, maxima: np.ndarray, lengths: np.ndarray, min_decay: float = 0.0) -> ExtremeValueLaw:
         """Fit to the best segment scores and the lengths of sequences that hold nothing but chance."""
         threshold = float(np.quantile(maxima, 1 - _TAIL_SHARE)) if len(maxima) else 0.0
         # One imagined excess of 1 is the decay that true log-odds have. It decides when examples are few.
         excess = np.append(maxima[maxima > threshold] - threshold, 1.0)
-        decay = 1 / float(excess.mean())
-        return cls(decay, decay * threshold + math.log(len(excess) / (lengths.sum() + 1)))
+        decay = max(1 / float(excess.mean()), min_decay)
+        return cls(decay, decay * threshold + math.log(len(excess) / (lengths.sum() + 1)), threshold)
 
     def least_significant(self, length: int, level: float) -> float:
-        """The score that chance exceeds with probability ``level``."""
-        return (self.log_rate + math.log(length) - math.log(-math.log1p(-level))) / self.decay
+        """The score that chance exceeds with probability ``level``, but none for which the law does not hold."""
+        by_law = (self.log_rate + math.log(length) - math.log(-math.log1p(-level))) / self.decay
+        return max(by_law, math.nextafter(self.threshold, math.inf))
 
     def surprise(self, scores: Sequence[float], length: int) -> float:
         """Minus the log of the chance of the least likely sum of a sequence's best, two best, ... ``scores``."""

@@ -26,7 +26,7 @@ from tallyflow.workspace import measure
 # Tokens are words and their first characters, so that an unseen inflection inherits from its stem.
 STEM_LENGTHS = (4, 5)
 # Taken off every word's log-odds, which makes ordinary words end a passage.
-WORD_COST = 0.5
+WORD_COST = 1.0
 
 # The prior on a token's toxic share mixes two Dirichlet laws. Most tokens are neutral: near the share of
 # all texts, as firmly as after this many examples. A few are markers, which clean texts hardly ever hold.
@@ -113,7 +113,8 @@ def fit_toxicity_model(
     # Calibration scores each example by the lexicon of the other folds, as if it were a new text.
     unseen = [_lexicon(tokens, counts.sum(axis=0) - counts[fold], base_rate) for fold in range(FOLDS)]
     clean = _per_example(examples.where("label = 0"), unseen, _best_and_length)
-    law = ExtremeValueLaw.fit(clean[:, 1], clean[:, 2])
+    # The tail of true log-odds falls at least this fast. A slower one would stem from a few outliers.
+    law = ExtremeValueLaw.fit(clean[:, 1], clean[:, 2], min_decay=1.0)
     weighed = _per_example(examples, unseen, lambda scores: _weigh(scores, law, significance)[:1])
     chance = Sigmoid.fit(weighed[:, 1], weighed[:, 0])
     return ToxicityModel(_lexicon(tokens, counts.sum(axis=0), base_rate), law, chance, significance)

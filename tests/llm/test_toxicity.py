@@ -69,6 +69,13 @@ def test_chance_is_as_rare_as_the_law_says_at_any_length(length):
     assert 0.025 < np.mean(maxima([length] * 2000) > limit) < 0.09
 
 
+def test_a_few_huge_chance_maxima_do_not_make_faint_scores_significant():
+    maxima = np.concatenate([np.linspace(0, 1, 980), np.full(20, 60.0)])
+    law = ExtremeValueLaw.fit(maxima, np.full(1000, 2000), min_decay=1.0)
+    assert law.least_significant(50, 0.01) > 0.9
+    assert law.surprise([0.5], 50) < law.surprise([9.0], 5000)
+
+
 def test_more_passages_are_more_surprising():
     law = ExtremeValueLaw(1.0, 0.0)
     assert law.surprise([12], 1000) < law.surprise([12], 100) < law.surprise([12, 11], 100)
