@@ -1,9 +1,9 @@
 """Tables that are kept current increment by increment, without going over the history again.
 
-Records are merged by the calendar month of their arrival, and a table knows the last month it has. That
-month stays open: ``catch_up`` reads a growing table from a little before its start, so a run may end
-anywhere, even between records of the same instant. ``add`` takes records of any age. With both, a
-record that comes again changes nothing.
+Records are merged by the calendar month of their arrival, and a table knows which months it has. Of a
+growing table ``catch_up`` skips those, except for the last one and a few days before it, so a run may end
+anywhere, even between records of the same instant. ``add`` skips nothing. With both, a record that comes
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tallyflow.streaming.sightings import unseen_records
 from tallyflow.vocabulary import REPORT_COUNTS
 from tallyflow.workspace import fresh_folder, measure, shared_folder
 
-# How long before the open month a record may have arrived and still be found by ``catch_up``.
+# How long before a table's last month a record may have arrived and still be found by ``catch_up``.
 LOOKBACK = timedelta(days=7)
 
 _RUNS = "runs"
@@ -120,8 +120,11 @@ def incremental_report_merge(spark: SparkSession, data_dir: str, output: str | N
 
 def recent_records(records: DataFrame, table: KeyedTable) -> DataFrame:
     """The records that ``table`` may lack, chosen by a filter that reaches the scan."""
-    open_month = max(table.applied_sources(), default=None)
-    return records.where(_arrived_from(date.fromisoformat(open_month) - LOOKBACK)) if open_month else records
+    months = sorted(map(date.fromisoformat, table.applied_sources()))
+    for month in months[:-1]:
+        end = min((month + timedelta(days=31)).replace(day=1), months[-1] - LOOKBACK)
+        records = records.where(~_arrived_from(month) | _arrived_from(end))
+    return records
 
 
 def _arrived_from(day: date | str) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import types as T
 from tallyflow.functions.csv_lines import is_well_formed
 from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
 from tallyflow.sources.files import Folder
-from tallyflow.sources.raw_files import MALFORMED
+from tallyflow.sources.raw_files import MALFORMED, has_columns
 from tallyflow.sources.tables import file_stream
-from tallyflow.workspace import shared_folder
+from tallyflow.workspace import observed, shared_folder
 
 # By default Spark escapes with backslashes, trims what it writes and cuts times to milliseconds.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -57,12 +57,14 @@ def read_csv_columns(
     it. Files of any size are split among tasks. Without ``multi_line``, no value may span lines.
     """
     records = csv_records(spark, path, multi_line)
-    in_all_files = (F.bool_and(F.array_contains("header", title).eqNullSafe(True)) for title in columns)
-    if missing := [title for title, found in zip(columns, records.files.agg(*in_all_files).first()) if not found]:
+    in_all_files = F.array(*(F.bool_and(has_columns([title])).eqNullSafe(True) for title in columns))
+    files, headers = observed(records.files, found=in_all_files)
+    body = records.body(columns, files)
+    if missing := [title for title, found in zip(columns, headers.get["found"]) if not found]:
         raise ValueError(f"{path} has no column {', '.join(map(repr, missing))}")
     complaint = F.format_string("%s has a stray quote: %.200s", "file_id", "line_text")
     is_sound = F.assert_true(~F.col("fault").eqNullSafe(MALFORMED), complaint).isNull()
-    return records.body(columns).where(is_sound).select(*columns.values())
+    return body.where(is_sound).select(*columns.values())
 
 
 def stream_csv_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:

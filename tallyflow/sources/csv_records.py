@@ -7,13 +7,14 @@ are joined into records only in the files that need it, and only if all their qu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.csv_lines import is_well_formed, raw_fields, unquote
+from tallyflow.operators.dedup import first_per_key
 from tallyflow.operators.lookup import Lookup
 from tallyflow.sources.raw_files import BLANK, body_lines
 from tallyflow.workspace import checkpoint, measure
@@ -24,7 +25,7 @@ TEXT_OPTIONS = {"lineSep": "\n"}
 BAD_VALUE, MISSING_KEY, MISSING_COLUMN = "bad_value", "missing_key", "missing_column"
 EVIDENCE = ("file_id", "line_no", "reason", "line_text")
 
-_LINE_COLUMNS = ("file_id", "block", "value")
+_LINE_COLUMNS = ("block", "line_no", "value")
 # monotonically_increasing_id() keeps a row's position within its partition in the lowest 33 bits.
 _POSITION_MASK = 2**33 - 1
 
@@ -39,25 +40,34 @@ class CsvRecords:
 
     ``files`` has each ``file_id`` with its ``header``, null if that is unreadable. With ``multi_line``,
     values may hold line feeds and blank lines may precede the header. Without it, the first line is the
-    header and every line is a record.
+    header and every line is a record. ``narrow`` may join the lines to a list of the wanted files.
     """
 
-    def __init__(self, lines: DataFrame, multi_line: bool = True):
-        self._about_file = ["file_id", *(name for name in lines.columns if name not in _LINE_COLUMNS)]
-        # A block has no more lines than bytes, so this rises along a file, with gaps.
+    def __init__(
+        self, lines: DataFrame, multi_line: bool = True, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        # A block has no more lines than bytes, so this rises along a file. Its gaps depend on how the
+        # files are dealt to tasks, so the lines are numbered once and stored.
         line_no = F.col("block") + F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
-        self._records = lines.withColumn("line_no", line_no)
-        self.files, found = measure(self._describe_files(multi_line), unpaired=F.count_if("has_unpaired_quotes"))
+        numbered = lines.withColumn("line_no", line_no)
+        self._records, found = measure(narrow(numbered) if narrow else numbered, unpaired=F.sum(_unpaired_quotes()))
+        self._about_file = [name for name in self._records.columns if name not in _LINE_COLUMNS]
         if multi_line and found["unpaired"]:
-            unpaired = Lookup(self.files.where("has_unpaired_quotes").select("file_id"), ["file_id"])
+            unpaired = Lookup(self._records.where(_unpaired_quotes() == 1).select("file_id").distinct(), ["file_id"])
             joined = self._join_lines(unpaired.join(self._records, "left_semi"))
-            self._records = unpaired.join(self._records, "left_anti").drop("block").unionByName(joined)
-            self.files = checkpoint(self._describe_files(multi_line))
+            self._records = unpaired.join(self._records, "left_anti").unionByName(joined)
+        self.files = self._describe_files(skip_blank=multi_line)
+
+    def headers(self, is_usable: Column) -> DataFrame:
+        """Each file's header as a line, with a ``reason`` for refusing it unless ``is_usable``."""
+        line = {"line_no": F.col("header_no"), "line_text": F.array_join("header", ",", "")}
+        judged = self.files.withColumns({**line, "reason": F.when(~is_usable, MISSING_COLUMN)})
+        return judged.drop("header", "header_no")
 
     def body(self, columns: Mapping[str, str] | None = None, files: DataFrame | None = None) -> DataFrame:
         """The non-blank ``body_lines`` of ``files``, by default of all. A stray quote makes its line malformed."""
         texts = self._records.select("file_id", "line_no", _without_line_end(F.col("value")).alias("line_text"))
-        lines = body_lines((self.files if files is None else files).drop("has_unpaired_quotes"), texts, columns)
+        lines = body_lines(self.files if files is None else files, texts, columns)
         return lines.where((F.col("line_no") > F.col("header_no")) & ~F.col("fault").eqNullSafe(BLANK))
 
     def typed(
@@ -77,13 +87,10 @@ class CsvRecords:
 
     def _describe_files(self, skip_blank: bool) -> DataFrame:
         lines = self._records.where(~F.col("value").isin("", "\r")) if skip_blank else self._records
-        # Collecting a set also makes Spark hash the lines by file instead of sorting them.
-        files = lines.groupBy(*self._about_file).agg(
-            F.min("line_no").alias("header_no"),
-            _without_line_end(F.min_by("value", "line_no")).alias("header"),
-            F.array_contains(F.collect_set(_unpaired_quotes()), 1).alias("has_unpaired_quotes"),
-        )
-        return files.withColumn("header", F.transform(raw_fields(F.nullif("header", F.lit(""))), unquote))
+        firsts = first_per_key(lines.where("block = 0"), ["file_id"], ["line_no"])
+        fields = raw_fields(F.nullif(_without_line_end(F.col("value")), F.lit("")))
+        header = F.transform(fields, unquote).alias("header")
+        return firsts.select(*self._about_file, F.col("line_no").alias("header_no"), header)
 
     def _join_lines(self, lines: DataFrame) -> DataFrame:
         """A line ends inside a value if an odd number of its file's lines, up to it, have an unpaired quote."""
@@ -102,16 +109,9 @@ class CsvRecords:
         is_piece = F.col("pairs_up") & (starts_inside | ends_inside)
         text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
         pieces = judged.where(is_piece).groupBy(*self._about_file, F.expr("(so_far + 1) div 2"))
-        records = pieces.agg(F.min("line_no").alias("line_no"), text.alias("value"))
-        columns = (*self._about_file, "line_no", "value")
-        return judged.where(~is_piece).select(*columns).union(records.select(*columns))
-
-
-def refused_files(files: DataFrame) -> DataFrame:
-    """Some ``CsvRecords.files`` as quarantined header lines."""
-    header = F.array_join("header", ",", "")
-    evidence = {"line_no": F.col("header_no"), "reason": F.lit(MISSING_COLUMN), "line_text": header}
-    return files.withColumns(evidence).drop("header", "header_no", "has_unpaired_quotes")
+        records = pieces.agg(F.min("block").alias("block"), F.min("line_no").alias("line_no"), text.alias("value"))
+        columns = (*self._about_file, *_LINE_COLUMNS)
+        return judged.where(~is_piece).select(*columns).union(checkpoint(records.select(*columns)))
 
 
 def _unpaired_quotes() -> Column:

@@ -124,10 +124,11 @@ class Publication:
         return typed.withColumn("row", F.when(F.isnull("fault"), F.col("row"))).select(*batches.columns, "row.*")
 
     def records(self, wanted: Lookup, multi_line: bool = True) -> CsvRecords:
-        """The CSV records of the ``wanted`` batches, whose files also have the lookup's columns."""
+        """The CSV records of the ``wanted`` batches, whose files also get the lookup's other columns."""
         reader = self.spark.read.format("text").options(**(TEXT_OPTIONS if multi_line else {}))
         lines = placed_lines(self._scan(reader, "value string"))
-        return CsvRecords(wanted.join(_in_id_range(lines, wanted)), multi_line)
+        how = "left_semi" if wanted.table.columns == wanted.keys else "inner"
+        return CsvRecords(_in_id_range(lines, wanted), multi_line, lambda numbered: wanted.join(numbered, how))
 
     def versions(self, wanted: Lookup) -> DataFrame:
         """A ``version`` for each batch that changes with the names, sizes or times of its files. None is opened."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import all_filled
 from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.store.puts import loadable_batches
-from tallyflow.sources.csv_records import EVIDENCE, MISSING_KEY, refused_files
+from tallyflow.sources.csv_records import EVIDENCE, MISSING_KEY
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.raw_files import has_columns
 from tallyflow.sources.tables import SCHEMAS
@@ -73,19 +73,12 @@ class PublishedBatches:
         is_keyed = has_columns(titles[key] for key in self.keys)
         reason = F.coalesce("fault", F.when(~all_filled([f"row.{key}" for key in self.keys]), MISSING_KEY))
         body = records.typed(self.publication.schema, titles, records.files.where(is_keyed))
-        good_files = records.files.where(is_keyed).select("batch_id")
-        parts = body.withColumn("reason", reason), refused_files(records.files.where(~is_keyed)), good_files
-        judged, found = measure(_stacked(*parts), refused=F.count("reason"))
+        lines = body.withColumn("reason", reason).unionByName(records.headers(is_keyed), allowMissingColumns=True)
+        judged, found = measure(lines, refused=F.count("reason"))
 
         may_load = F.bool_and(F.isnull("reason") | (F.col("reason") == MISSING_KEY)).alias("may_load")
         return Batches(
             judged.groupBy("batch_id").agg(may_load).where("may_load").select("batch_id"),
-            judged.where("reason IS NULL AND line_no IS NOT NULL").select("batch_id", "line_no", "row.*"),
+            judged.where("reason IS NULL AND row IS NOT NULL").select("batch_id", "line_no", "row.*"),
             judged.where("reason IS NOT NULL").select("batch_id", *EVIDENCE) if found["refused"] else None,
         )
-
-
-def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

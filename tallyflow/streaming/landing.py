@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.sources.csv_files import stream_csv_lines
-from tallyflow.sources.csv_records import BAD_VALUE, EVIDENCE, MISSING_KEY, CsvRecords, refused_files
+from tallyflow.sources.csv_records import BAD_VALUE, EVIDENCE, MISSING_KEY, CsvRecords
 from tallyflow.sources.raw_files import has_columns
 from tallyflow.sources.stored_table import AppendTable, Step
 from tallyflow.sources.tables import SCHEMAS
@@ -62,8 +62,8 @@ def _parsing(
         body = records.typed(schema, files=records.files.where(is_complete))
         reason = F.when(is_whole & lacks_key, MISSING_KEY).otherwise(F.col("fault"))
         judged = checkpoint(body.withColumn("reason", reason))
-        bad_lines = judged.where("reason IS NOT NULL").select(*EVIDENCE)
-        quarantine.append(bad_lines.unionByName(refused_files(records.files.where(~is_complete))), step)
+        all_lines = judged.select(*EVIDENCE).unionByName(records.headers(is_complete))
+        quarantine.append(all_lines.where("reason IS NOT NULL"), step)
         land(judged.where(is_whole & ~lacks_key).select("row.*"), step)
 
     return handle

@@ -66,17 +66,17 @@ class MarkerLoader:
     def load(self, markers: DataFrame) -> None:
         """Load the batches of ``markers`` and the pending ones that changed, then consume those that loaded."""
         due = self._due(markers)
-        latest = Lookup(last_per_key(due.drop("version"), ["batch_id"], LOAD_ORDER), ["batch_id"])
-        if not latest.row_count:
+        if not due.row_count:
             return
-        loadable, lines, refused = self._source.read(latest.only())
-        loads = Lookup(latest.join(loadable).withColumn("loaded", F.lit(True)), ["batch_id"])
+        loadable, lines, refused = self._source.read(due.only())
+        latest = last_per_key(due.table.drop("version"), ["batch_id"], LOAD_ORDER)
+        loads = Lookup(latest.join(loadable, "batch_id").withColumn("loaded", F.lit(True)), ["batch_id"])
         if refused is not None:
             self.quarantine.upsert(refused, unique=True)
         if loads.row_count:
             self._put(loads.join(lines).drop("loaded"))
-        self.ledger.upsert(with_outcome(due, loads.only("loaded")), unique=True)
-        log.info("Loaded %d of %d marked batches", loads.row_count, latest.row_count)
+        self.ledger.upsert(with_outcome(due.table, loads.only("loaded")), unique=True)
+        log.info("Loaded %d batches for %d markers", loads.row_count, due.row_count)
 
     def pending(self) -> DataFrame:
         """The markers whose batch has not loaded."""
@@ -91,7 +91,7 @@ class MarkerLoader:
     def _put(self, lines: DataFrame) -> None:
         self.table.upsert(lines)
 
-    def _due(self, markers: DataFrame) -> DataFrame:
+    def _due(self, markers: DataFrame) -> Lookup:
         """The markers worth trying, with their batch's version from before it is read; 0 if it has no data."""
         waiting = distinct_markers(markers).withColumn("tried", F.lit(None).cast("bigint"))
         if self.ledger.row_bound():
@@ -99,7 +99,7 @@ class MarkerLoader:
             waiting = new.unionByName(self.pending().withColumnRenamed("version", "tried"), allowMissingColumns=True)
         candidates = Lookup(waiting, ["batch_id"])
         versioned = candidates.table.join(self._source.versions(candidates), "batch_id", "left").fillna(0, ["version"])
-        return checkpoint(versioned.where("NOT version <=> tried").drop("tried"))
+        return Lookup(versioned.where("NOT version <=> tried").drop("tried"), ["batch_id"])
 
 
 def load_publication(

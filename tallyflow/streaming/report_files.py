@@ -13,7 +13,7 @@ from tallyflow.operators.dedup import last_per_key
 from tallyflow.operators.lookup import Lookup
 from tallyflow.plans.reports.tallies import REPORT_SCHEMA
 from tallyflow.plans.store.puts import STORED_VALUES, with_stored
-from tallyflow.sources.csv_records import EVIDENCE, MISSING_KEY, refused_files
+from tallyflow.sources.csv_records import EVIDENCE, MISSING_KEY
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.raw_files import has_columns
 from tallyflow.sources.stored_table import KeyedTable
@@ -41,11 +41,10 @@ class _ForeignReports:
         counts = {name: long_number(F.col(name)) for name in REPORT_COUNTS}
         items = body.withColumns({**counts, "extras": _extras(), "reason": reason})
         judged = checkpoint(items.drop("fields", "titles"))
-        bad_lines = judged.where("reason IS NOT NULL").select("batch_id", *EVIDENCE)
         return Batches(
             records.files.where(is_keyed).select("batch_id").distinct(),
             judged.where("reason IS NULL").select("batch_id", "line_no", "country", *STORED_VALUES, "extras"),
-            bad_lines.unionByName(refused_files(records.files.where(~is_keyed))),
+            judged.select("batch_id", *EVIDENCE).unionByName(records.headers(is_keyed)).where("reason IS NOT NULL"),
         )
 
 

@@ -5,7 +5,7 @@ import pytest
 from tallyflow.plans.inbox.inference import csv_type_inference
 from tallyflow.plans.population.people import synthetic_population, weighted_population
 from tallyflow.plans.population.replay import replayable_country_report
-from tallyflow.plans.records.samples import country_quota_sample
+from tallyflow.plans.records.samples import country_quota_sample, record_sample
 from tallyflow.plans.records.views import placed_records, read_records, records_preview
 from tallyflow.plans.reports.breakdowns import top_names_per_country
 from tallyflow.plans.reports.country import asof_report_backfill
@@ -45,6 +45,12 @@ def test_attaching_counts_does_not_shuffle_the_records(spark, small_dir, capsys)
     assert count_nodes(plan_of(attach_medicine_counts(spark, small_dir), capsys), "Exchange") == 0
 
 
+def test_a_sample_shuffles_only_the_repeated_records(spark, small_dir, capsys):
+    tree = plan_of(record_sample(spark, small_dir), capsys).split("\n\n")[0]
+    singles, repeated = tree.split("\n   +- ")
+    assert "- Exchange" not in singles and repeated.rindex("- Exchange") < repeated.index("BroadcastHashJoin")
+
+
 def test_a_null_filter_reaches_the_scan(spark, small_dir, capsys):
     assert "PushedFilters: [IsNotNull(continent)]" in plan_of(placed_records(spark, small_dir), capsys)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.session import overridden
 from tallyflow.sources.csv_files import csv_records, export_csv, read_csv, read_csv_columns, write_csv
+from tallyflow.sources.csv_records import CsvRecords
 from tallyflow.sources.files import Folder
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
@@ -213,8 +214,9 @@ def test_any_number_of_batches_is_pruned_alike_beside_stray_folders(spark, tmp_p
     for name in [*(f"batch_id={number}" for number in range(310)), "batch_id=999.tmp", "old"]:
         (tmp_path / "data" / name).mkdir(parents=True)
         (tmp_path / "data" / name / "report.csv").write_text("n,country\n1,Alba\n")
-    lines = Publication(spark, str(tmp_path), COUNTS).lines(spark.range(marked).toDF("batch_id"))
-    assert re.search(rf"PartitionFilters: .*<= {marked - 1}\)", plan_of(lines, capsys))
+    with mock.patch("tallyflow.sources.publication.CsvRecords", wraps=CsvRecords) as reader:
+        lines = Publication(spark, str(tmp_path), COUNTS).lines(spark.range(marked).toDF("batch_id"))
+    assert re.search(rf"PartitionFilters: .*<= {marked - 1}\)", plan_of(reader.call_args.args[0], capsys))
     assert bag(lines) == Counter((number, "Alba", 1) for number in range(marked))
 
 

@@ -18,10 +18,12 @@ from tallyflow.plans.records.increments import (
 from tallyflow.plans.records.quality import record_validation
 from tallyflow.plans.records.views import read_records
 from tallyflow.plans.reports.pivots import discovered_category_pivot
+from tallyflow.plans.store.history import store_history
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, plan_of, stopped_at, table_rows
+from tests.awkward_tables import START, TICK
+from tests.support import assert_matches_sql, bag, plan_of, stopped_at, table_rows, write_tables
 
 
 def files_under(folder):
@@ -117,3 +119,11 @@ def test_the_wide_table_has_a_column_for_each_value_of_its_legend(spark, awkward
     cells = {(row.country, entry.category): row[entry.column_name] or 0 for row in wide for entry in legend}
     assert Counter(cells) == Counter((row["country"], row["med"]) for row in table_rows(awkward_dir, "person_records"))
     assert len(cells) == len(wide) * len(legend)
+
+
+def test_a_batch_with_very_many_markers_makes_one_version_also_on_a_rerun(spark, tmp_path):
+    markers = [(number, 1, START + number * TICK) for number in range(3_000)]
+    folder = write_tables(tmp_path, ready_markers=markers, report_lines=[(1, 1, "N", "Alba"), (1, 2, None, "Brill")])
+    for _ in range(2):
+        versions = store_history(spark, folder, f"{tmp_path}/history").select("country", "version_no", "valid_from")
+        assert sorted(versions.collect()) == [("Alba", 1, START), ("Brill", 1, START)]

@@ -25,6 +25,7 @@ from tallyflow.streaming.growth import stream_population_growth
 from tallyflow.streaming.landing import land_files, land_records
 from tallyflow.streaming.loader import MarkerLoader, marked_report_load
 from tallyflow.streaming.overdue import OverdueWatch
+from tallyflow.streaming.report_files import ReportFileLoader
 from tallyflow.streaming.reports import WeeklyStatus, stream_country_report, stream_weekly_status
 from tallyflow.streaming.runner import each_batch
 from tallyflow.streaming.sightings import large_state_settings
@@ -154,6 +155,25 @@ def test_published_batches_load_by_their_own_headers_and_failed_ones_wait_for_a_
     assert follow() == ([("Alba", 5, 2, 1), ("Brill", 5, None, 2)], [3, 4])
 
 
+def test_foreign_report_files_load_by_name_once_and_are_journalled(spark, tmp_path):
+    # The broken lines and the header without a country are made up for the test.
+    files = {1: 'Dead,x,country,Dead\n1,a,Alba,2\nmany,,NA,\n3,b,,4\n"cut', 2: "country\r\nAlba\r\n", 3: "land\nAlba"}
+    for number, text in files.items():
+        (tmp_path / f"reports/batch_id={number}").mkdir(parents=True)
+        (tmp_path / f"reports/batch_id={number}/report.csv").write_text(text)
+    paths = [str(tmp_path / name) for name in ("reports", "markers", "store")]
+    loader = ReportFileLoader(spark, *paths)
+    loader.publication.add_markers(frame(spark, SCHEMAS["ready_markers"], [(each, each, START) for each in files]))
+    main(["load-files", *paths])
+    assert sorted(loader.catch_up().select("file_id", "country", "dead", "extras", "stored").collect()) == [
+        (1, "Alba", 1, "x=a;Dead=2", False),
+        (1, "NA", None, None, True),
+        (2, "Alba", None, None, True),
+    ]
+    reasons = sorted(row.reason for row in loader.quarantine.read().collect())
+    assert (reasons, loader.pending().first().batch_id) == (["malformed", "missing_column", "missing_key"], 3)
+
+
 def test_bad_values_lines_and_files_do_not_stop_the_landing(spark, tmp_path):
     inbox, job = tmp_path / "inbox", str(tmp_path / "job")
     header = ",".join(column.split()[0] for column in SCHEMAS["person_records"].split(","))
