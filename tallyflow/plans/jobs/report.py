@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tallyflow.plans.population.inputs import one_row_per_name
 from tallyflow.plans.population.people import count_population
 from tallyflow.plans.population.replay import count_replayable_population
 from tallyflow.plans.reports.tallies import as_report, log_tallies
+from tallyflow.session import side_by_side
 from tallyflow.sources.csv_files import read_csv_columns
 from tallyflow.sources.files import Folder
 from tallyflow.vocabulary import (
@@ -21,6 +23,7 @@ from tallyflow.vocabulary import (
     NAMES_HEADERS,
     POPULATION_FRACTION,
 )
+from tallyflow.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,17 @@ class ReportJob:
         """Compute the report, logging the counts of name rows, distinct names, kept pairs and report rows."""
         if missing := self.missing_inputs(spark):
             raise FileNotFoundError(f"{self.input_folder} lacks {' and '.join(missing)}")
-        locations, names = (
-            read_csv_columns(spark, f"{self.input_folder}/{file}", headers, self.multi_line)
-            for file, headers in [(self.locations_file, LOCATIONS_HEADERS), (self.names_file, NAMES_HEADERS)]
+
+        def read(file: str, headers: Mapping[str, str]) -> DataFrame:
+            return read_csv_columns(spark, f"{self.input_folder}/{file}", headers, self.multi_line)
+
+        locations, names = side_by_side(
+            spark,
+            lambda: checkpoint(read(self.locations_file, LOCATIONS_HEADERS)),
+            lambda: one_row_per_name(read(self.names_file, NAMES_HEADERS).select("user_name")),
         )
         count = count_replayable_population if self.replayable else count_population
-        counted = count(locations, one_row_per_name(names.select("user_name")), self.fraction, self.seed)
+        counted = count(locations, names, self.fraction, self.seed)
         return as_report(log_tallies(counted, "kept pairs"))
 
     def run(self, spark: SparkSession, output_file: str) -> None:
