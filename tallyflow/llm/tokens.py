@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tallyflow.llm.batches import flat_bytes
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _LONGEST_CACHED_WORD = 32
 _WORDS_PER_CALL = 64
 
