@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +31,22 @@ class Lookup:
     rows stay where they are. Beyond it both sides are shuffled, with each hot key's rows salted
     into lanes. Spark's own estimate cannot make this choice: it takes an aggregate to be as large
     as its input, and an exploded table to be as small as it was before.
+
+    A table that is stored already is used as it is, given the ``size`` that ``size_metrics`` found for it.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], match_nulls: bool = False, size: Mapping[str, int] | None = None
+    ):
         self.keys = list(keys)
         self.match_nulls = match_nulls
-        is_id = isinstance(table.schema[self.keys[0]].dataType, T.IntegralType) and not match_nulls
-        ends = {"low": F.min(self.keys[0]), "high": F.max(self.keys[0])} if is_id else {}
-        self.table, size = measure(table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema)), **ends)
-        self._id_range = [size[end] for end in ends]
-        self.row_count, self.size_in_bytes = size["rows"], size["bytes"] or 0
+        if size is None:
+            is_id = isinstance(table.schema[self.keys[0]].dataType, T.IntegralType) and not match_nulls
+            ends = {"low": F.min(self.keys[0]), "high": F.max(self.keys[0])} if is_id else {}
+            table, size = measure(table, **size_metrics(table), **ends)
+        self.table = table
+        self.id_range = [size[end] for end in ("low", "high") if end in size]
+        self.row_count, self.size_in_bytes = size["rows"], size["bytes"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows``. ``how`` is inner, left, left_semi or left_anti."""
@@ -60,7 +66,7 @@ class Lookup:
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """If the first key is a whole number, leave out the rows beyond its range, so a scan can skip files."""
-        return rows.where(F.col(self.keys[0]).between(*self._id_range)) if self._id_range else rows
+        return rows.where(F.col(self.keys[0]).between(*self.id_range)) if self.id_range else rows
 
     def _salted_join(self, rows: DataFrame, table: DataFrame, table_keys: Sequence[str], how: str) -> DataFrame:
         hot = _lanes_of_hot_keys(rows, self.keys)
@@ -76,12 +82,13 @@ class Lookup:
         return rows.repartition(tasks, "_salted").join(table, "_salted", how).drop("_salted")
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("bigint")
-    for field in schema:
+def size_metrics(table: DataFrame) -> dict[str, Column]:
+    """Aggregates for the number of ``rows`` of a table and the ``bytes`` that they take in a hash table."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.schema)).cast("bigint")
+    for field in table.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return size
+    return {"rows": F.count("*"), "bytes": F.coalesce(F.sum(size), F.lit(0))}
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

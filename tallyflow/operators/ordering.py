@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyflow.operators.lookup import Lookup
+from tallyflow.operators.lookup import Lookup, size_metrics
 from tallyflow.workspace import checkpoint, measure
 
 SLICE = "_slice"
@@ -40,13 +40,14 @@ def slice_by_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     """Number all rows from 0 in ascending ``order``, nulls first, in the column ``name``."""
-    sliced, found = _sorted_slices(rows, order)
-    number = "_position"
-    if found["last_slice"]:
-        sizes = dict(sliced.groupBy(SLICE).count().collect())
-        starts = accumulate((sizes.get(earlier, 0) for earlier in range(found["last_slice"])), initial=0)
-        number += f" + array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
-    return Numbered(sliced.withColumn(name, F.expr(number)).drop(SLICE, "_position"), found["rows"])
+    sliced, found = _sorted_slices(rows, order, rows=F.count("*"))
+    return Numbered(_numbered(sliced, found["last_slice"], name), found["rows"])
+
+
+def lookup_by_number(rows: DataFrame, order: Sequence[str], name: str) -> Lookup:
+    """The result of ``number_rows`` as a lookup by that number. The rows are sorted, stored and measured at once."""
+    sliced, found = _sorted_slices(rows, order, **size_metrics(rows.withColumn(name, F.lit(0))))
+    return Lookup(_numbered(sliced, found["last_slice"], name), [name], size=found)
 
 
 def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -133,10 +134,19 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return ranked.join(middles, "_rank", "left_semi").groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, dict[str, int | None]]:
+def _numbered(sliced: DataFrame, last_slice: int | None, name: str) -> DataFrame:
+    number = "_position"
+    if last_slice:
+        sizes = dict(sliced.groupBy(SLICE).count().collect())
+        starts = accumulate((sizes.get(earlier, 0) for earlier in range(last_slice)), initial=0)
+        number += f" + array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
+    return sliced.withColumn(name, F.expr(number)).drop(SLICE, "_position")
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[str], /, **metrics: Column) -> tuple[DataFrame, dict]:
     # The source partition breaks ties, so that a run of equal rows can be cut too. Range bounds come
     # from a sample, and the checkpoint makes every later reader see the same ones.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     placed = ranged.sortWithinPartitions(*order).withColumns({SLICE: F.spark_partition_id(), "_position": position})
-    return measure(placed.drop("_source"), rows=F.count("*"), last_slice=F.max(SLICE))
+    return measure(placed.drop("_source"), last_slice=F.max(SLICE), **metrics)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.draws import checked_chance, keyed_hash
 from tallyflow.operators.fanout import repeat_rows
 from tallyflow.operators.lookup import Lookup
-from tallyflow.operators.ordering import number_rows
+from tallyflow.operators.ordering import lookup_by_number
 
 SLOT = "_slot"
 # Chances are exact to this many binary digits after the point.
@@ -35,13 +35,13 @@ class Partners:
 
     def __init__(self, table: DataFrame, within: Sequence[str] = ()):
         self.within = list(within)
-        order = [*within, *(name for name in table.columns if name not in within)]
-        slots, self.total = number_rows(table, order, SLOT)
-        self._slots = Lookup(slots.drop(*within), [SLOT])
+        others = [name for name in table.columns if name not in within]
+        slots = lookup_by_number(table, [*within, *others], SLOT)
+        self._slots, self.total = slots.only(*others), slots.row_count
         self._groups = None
         if within:
-            ranges = slots.groupBy(*within).agg(F.zeroifnull(F.min(SLOT)).alias("_base"), F.count("*").alias("_size"))
-            self._groups = Lookup(ranges, within, match_nulls=True)
+            extent = (F.zeroifnull(F.min(SLOT)).alias("_base"), F.count("*").alias("_size"))
+            self._groups = Lookup(slots.table.groupBy(*within).agg(*extent), within, match_nulls=True)
 
     def sample(self, rows: DataFrame, keys: Sequence[str], chance: float | str, seed: int) -> DataFrame:
         """Keep each (row, partner) pair independently with ``chance``. ``keys`` identify a row.
