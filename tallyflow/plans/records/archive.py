@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import all_filled
 from tallyflow.plans.records.views import labelled_records, read_records, with_asof_date
 from tallyflow.sources.csv_files import read_csv, write_csv
-from tallyflow.sources.partitioned import read_partitions, replace_partitions
+from tallyflow.sources.partitioned import replace_partitions
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.workspace import fresh_folder
 
@@ -26,14 +26,17 @@ def deduplicated_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_records(records: DataFrame, archive: str) -> None:
-    """Store ``records`` in one folder per run date. Dates they hold are replaced, others untouched."""
-    replace_partitions(with_asof_date(records), "asof_date", archive, lambda rows: rows.write.format("parquet"))
+    """Store ``records`` in one folder per run date. Dates they hold are replaced, others untouched.
+
+    Rebalancing gives a small date one file and splits a large one over many tasks.
+    """
+    by_date = with_asof_date(records).hint("rebalance", "asof_date")
+    replace_partitions(by_date.write.format("parquet"), "asof_date", archive)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived records with their ``asof_date``."""
-    reader = spark.read.format("parquet").schema(f"{SCHEMAS['person_records']}, asof_date string")
-    return read_partitions(spark, reader, [archive])
+    return spark.read.schema(f"{SCHEMAS['person_records']}, asof_date string").parquet(archive)
 
 
 def records_by_asof_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 _PARTITION_SETTINGS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 _CLUSTER_PARTITIONS = 200
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's own default of 10 MB leaves room for estimates from compressed files; a measured size needs less.
 _MEASURED_BROADCAST_LIMIT = "64MB"
 _SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
@@ -27,7 +28,10 @@ _DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tallyflow").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # By default Spark starts a task for every folder that it lists, up to 10,000.
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or task_count(spark))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

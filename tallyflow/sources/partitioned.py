@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-
-from tallyflow.session import overridden, task_count
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 # On a locally mounted path Hadoop adds a hidden checksum file to every file, doubling their number.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
-def replace_partitions(
-    rows: DataFrame, column: str, path: str, writer_for: Callable[[DataFrame], DataFrameWriter]
-) -> None:
-    """Write afresh the folder of each value of ``column`` in ``rows``, and leave the other folders alone.
-
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
-    """
-    writer = writer_for(rows.hint("rebalance", column)).partitionBy(column).options(**_NO_CHECKSUM_FILES)
-    # Many small files cost more than their bytes suggest, so their tasks must not be merged by size.
-    with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+def replace_partitions(writer: DataFrameWriter, column: str, path: str) -> None:
+    """Write afresh the folder of each value of ``column`` in the writer's rows, and leave the other folders alone."""
+    by_value = writer.partitionBy(column).options(**_NO_CHECKSUM_FILES)
+    by_value.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def read_partitions(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """Load ``paths`` without starting one task per folder just to list it."""
-    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
-        return reader.load(list(paths))
+def read_partition_range(reader: DataFrameReader, path: str, column: str, low: int, high: int) -> DataFrame:
+    """Load the folders whose value of ``column`` is a number from ``low`` to ``high``; there may be none.
 
-
-def has_files(scan: DataFrame) -> bool:
-    """Whether a scan found any file. Unlike ``inputFiles`` this does not fetch their names one by one."""
-    return len(scan._jdf.inputFiles()) > 0
+    A filter on the column would spare reading the other folders, but Spark would still list the files of each.
+    """
+    try:
+        scan = reader.option("basePath", path).load(f"{path}/{column}={range_glob(low, high)}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # This turns off the search for partitions, for which ``path`` would have to exist.
+        scan = reader.option("recursiveFileLookup", True).load([])
+    # Without any file Spark would look for the column inside the files, which some formats refuse.
+    return scan if len(scan._jdf.inputFiles()) else scan.where("false")
+
+
+def range_glob(low: int, high: int) -> str:
+    """A pattern for just the decimal numbers from ``low`` to ``high``. Its length grows only with their digits."""
+    negative = (f"-{block}" for block in _decimal_blocks(max(1, -high), -low))
+    return "{" + ",".join([*negative, *_decimal_blocks(max(0, low), high)]) + "}"
+
+
+def _decimal_blocks(low: int, high: int) -> Iterator[str]:
+    """Cover a range of natural numbers with the longest runs that share their leading digits."""
+    while low <= high:
+        free = 0
+        while low and low % 10 ** (free + 1) == 0 and low + 10 ** (free + 1) <= high + 1:
+            free += 1
+        yield f"{low // 10**free}{'[0-9]' * free}"
+        low += 10**free

@@ -16,14 +16,17 @@ from pyspark.sql import types as T
 from tallyflow.functions.draws import keyed_hash
 from tallyflow.functions.times import utc_now
 from tallyflow.operators.dedup import count_copies
-from tallyflow.operators.lookup import Lookup
+from tallyflow.operators.lookup import Lookup, size_metrics
+from tallyflow.session import task_count
 from tallyflow.sources.csv_files import csv_writer, export_csv
 from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
 from tallyflow.sources.files import Folder
-from tallyflow.sources.partitioned import has_files, read_partitions, replace_partitions
+from tallyflow.sources.partitioned import read_partition_range, replace_partitions
 from tallyflow.sources.tables import SCHEMAS, file_stream
 from tallyflow.workspace import checkpoint, measure
 
+_ROWS_PER_FILE = 1_000_000
+
 
 def first_markers(markers: DataFrame) -> DataFrame:
     """Each marked ``batch_id`` once, with its ``first_marked_at``."""
@@ -60,18 +63,18 @@ class Publication:
         may also give each the ``marked_at`` that is its place in the load order, by default the present.
         """
         rows = checkpoint(self.unmarked(rows))
-        sizes = count_copies(rows.select("batch_id"), "declared_rows")
+        sizes = _batch_sizes(rows)
         if batches is not None:
             sizes = self.unmarked(batches).join(sizes, "batch_id", "full").fillna(0)
-        sizes, found = measure(sizes, all=F.count("*"), empty=F.count_if(F.col("declared_rows") == 0))
-        if found["all"] > found["empty"]:
-            self.lay_out(rows)
+        sizes, found = measure(sizes, **size_metrics(sizes), empty=F.count_if(F.col("declared_rows") == 0))
+        if found["rows"] > found["empty"]:
+            self._write_batches(rows, Lookup(sizes, ["batch_id"], size=found))
         if found["empty"]:
             titles = (F.lit(title).alias(name) for name, title in self.titles.items())
             self._write_folders(sizes.where("declared_rows = 0").select(*titles, "batch_id"), header=False)
-        if found["all"]:
+        if found["rows"]:
             self._mark(sizes)
-        return found["all"]
+        return found["rows"]
 
     def publish_file(self, rows: DataFrame, batch_id: int, name: str, order_by: Sequence[str] = ()) -> None:
         """Write a report-sized batch as the one file ``name`` and then mark it, unless it is marked."""
@@ -83,7 +86,7 @@ class Publication:
 
     def lay_out(self, rows: DataFrame) -> None:
         """Write the folder of each ``batch_id`` of ``rows`` afresh, without marking it."""
-        self._write_folders(rows.select(*self.titles, "batch_id").toDF(*self.titles.values(), "batch_id"))
+        self._write_batches(rows, Lookup(_batch_sizes(rows), ["batch_id"]))
 
     def add_markers(self, markers: DataFrame) -> None:
         """Declare batches complete. ``markers`` has the columns of the ``ready_markers`` table."""
@@ -126,14 +129,14 @@ class Publication:
     def records(self, wanted: Lookup, multi_line: bool = True) -> CsvRecords:
         """The CSV records of the ``wanted`` batches, whose files also get the lookup's other columns."""
         reader = self.spark.read.format("text").options(**(TEXT_OPTIONS if multi_line else {}))
-        lines = placed_lines(self._scan(reader, "value string"))
+        lines = placed_lines(self._scan(reader, "value string", wanted))
         how = "left_semi" if wanted.table.columns == wanted.keys else "inner"
         return CsvRecords(_in_id_range(lines, wanted), multi_line, lambda numbered: wanted.join(numbered, how))
 
     def versions(self, wanted: Lookup) -> DataFrame:
         """A ``version`` for each batch that changes with the names, sizes or times of its files. None is opened."""
         listed = "path string, modificationTime timestamp, length bigint, content binary"
-        files = _in_id_range(self._scan(self.spark.read.format("binaryFile"), listed), wanted)
+        files = _in_id_range(self._scan(self.spark.read.format("binaryFile"), listed, wanted), wanted)
         return files.groupBy("batch_id").agg(F.expr("bit_xor(xxhash64(path, modificationTime, length)) AS version"))
 
     def holds(self, batch_id: int, rows: DataFrame) -> bool:
@@ -145,15 +148,22 @@ class Publication:
 
         return summary(rows) == summary(self.lines(self.spark.sql(f"SELECT {batch_id}L AS batch_id")))
 
-    def _scan(self, reader: DataFrameReader, columns: str) -> DataFrame:
-        """Folder names are read as text, so that a stray folder is just a batch that nobody marked."""
+    def _scan(self, reader: DataFrameReader, columns: str, wanted: Lookup) -> DataFrame:
+        """Only the folders from the first to the last wanted batch are listed, and never a stray one."""
         lenient = reader.schema(f"{columns}, batch_id string").option("ignoreInvalidPartitionPaths", True)
-        scanned = read_partitions(self.spark, lenient, [self._data.path] if self._data.exists() else [])
-        # Without any folder Spark would look for the id inside the files, which these formats refuse.
-        return scanned if has_files(scanned) else scanned.where("false")
+        low, high = (end or 0 for end in wanted.id_range)
+        return read_partition_range(lenient, self._data.path, "batch_id", low, high)
+
+    def _write_batches(self, rows: DataFrame, sizes: Lookup) -> None:
+        """A small batch becomes one file, and a large one is dealt out to several tasks."""
+        sized = sizes.only("declared_rows").join(rows.select(F.struct(*self.titles).alias("line"), "batch_id"))
+        file_no = F.pmod(F.xxhash64("line"), F.ceil(F.col("declared_rows") / _ROWS_PER_FILE))
+        # Many small files cost more than their bytes suggest, so their tasks must not be merged by size.
+        dealt = sized.repartition(task_count(self.spark), "batch_id", file_no)
+        self._write_folders(dealt.select("line.*", "batch_id").toDF(*self.titles.values(), "batch_id"))
 
     def _write_folders(self, rows: DataFrame, header: bool = True) -> None:
-        replace_partitions(rows, "batch_id", self._data.path, lambda lines: csv_writer(lines).option("header", header))
+        replace_partitions(csv_writer(rows).option("header", header), "batch_id", self._data.path)
 
     def _mark(self, sizes: DataFrame) -> None:
         """A batch is marked only once, so its id also serves as the marker's."""
@@ -163,5 +173,9 @@ class Publication:
         self.add_markers(timed.selectExpr(*ids, "marked_at", path, "declared_rows"))
 
 
+def _batch_sizes(rows: DataFrame) -> DataFrame:
+    return count_copies(rows.select("batch_id"), "declared_rows")
+
+
 def _in_id_range(scanned: DataFrame, wanted: Lookup) -> DataFrame:
     return wanted.prune(scanned.withColumn("batch_id", F.col("batch_id").try_cast("bigint")))

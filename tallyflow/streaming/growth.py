@@ -37,8 +37,8 @@ def grow_population(
         people.append(place_people(places, new_names, fraction, seed), step)
 
     new = first_sightings(names, ["user_name"], F.min("gender").alias("gender"))
-    with overridden(spark, large_state_settings(spark)):
-        run(each_update(new, add_people, f"{path}/progress"), every=every)
+    large_state = overridden(spark, large_state_settings(spark))
+    run(each_update(new, add_people, f"{path}/progress"), every=every, starting=large_state)
     return people.read()
 
 

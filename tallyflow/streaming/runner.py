@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +48,17 @@ def upsert_updates(rows: DataFrame, table: KeyedTable, progress: str) -> DataStr
     return each_update(rows, lambda changed, _: table.upsert(changed, unique=True), progress)
 
 
-def run(*sinks: DataStreamWriter, every: str | None = None) -> None:
-    """Run the streams side by side until all have ended. If one fails, the others are stopped."""
+def run(*sinks: DataStreamWriter, every: str | None = None, starting: AbstractContextManager | None = None) -> None:
+    """Run the streams side by side until all have ended. If one fails, the others are stopped.
+
+    ``starting`` holds only while they start, which is when each takes its own copy of the session's settings.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
-        for sink in sinks:
-            running.append(sink.trigger(**trigger).start())
+        with starting or nullcontext():
+            for sink in sinks:
+                running.append(sink.trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
     finally:

@@ -7,12 +7,15 @@ from datetime import datetime
 from unittest import mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyflow.session import overridden
 from tallyflow.sources.csv_files import csv_records, export_csv, read_csv, read_csv_columns, write_csv
 from tallyflow.sources.csv_records import CsvRecords
 from tallyflow.sources.files import Folder
+from tallyflow.sources.partitioned import range_glob
 from tallyflow.sources.publication import Publication
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.workspace import fresh_folder, shared_folder
@@ -220,6 +223,33 @@ def test_any_number_of_batches_is_pruned_alike_beside_stray_folders(spark, tmp_p
     assert bag(lines) == Counter((number, "Alba", 1) for number in range(marked))
 
 
+@given(st.integers(-1_200, 1_200), st.integers(-1_200, 1_200))
+def test_a_range_pattern_matches_just_its_numbers(low, high):
+    pattern = re.compile(range_glob(low, high).strip("{}").replace(",", "|"))
+    assert [number for number in range(-1_300, 1_300) if pattern.fullmatch(str(number))] == list(range(low, high + 1))
+
+
+def test_folders_outside_the_wanted_range_are_not_even_listed(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path), COUNTS)
+    publication.lay_out(spark.range(-20, 130).selectExpr("'Alba' AS country", "id AS n", "id AS batch_id"))
+    for wanted, listed in [((-3, 2), 6), ((98, 121), 24), ((500, 600), 0), ((), 0)]:
+        with mock.patch("tallyflow.sources.publication.CsvRecords", wraps=CsvRecords) as reader:
+            lines = publication.lines(frame(spark, "batch_id bigint", zip(wanted)))
+        assert len(reader.call_args.args[0].inputFiles()) == listed
+        assert bag(lines) == Counter((number, "Alba", number) for number in wanted if number < 130)
+
+
+def test_a_large_batch_is_split_into_files_without_touching_the_sessions_settings(spark, tmp_path):
+    rows = spark.range(1_010).selectExpr("string(id) AS country", "id AS n", "id div 1000 AS batch_id")
+    publication = Publication(spark, str(tmp_path), COUNTS)
+    with mock.patch("tallyflow.sources.publication._ROWS_PER_FILE", 100):
+        with mock.patch.object(type(spark.conf), "set", side_effect=AssertionError):
+            publication.publish(rows)
+            assert bag(publication.read().select(*rows.columns)) == bag(rows)
+    large, small = (len(list(tmp_path.glob(f"data/batch_id={number}/*.csv"))) for number in (0, 1))
+    assert large > 2 and small == 1
+
+
 def test_unmarked_batches_are_invisible_and_replaced_while_marked_ones_stay(spark, tmp_path):
     def batches(n, *ids):
         return frame(spark, f"{COUNTS}, batch_id bigint", [("Alba", n, batch_id) for batch_id in ids])
