@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.counts import sums
-from tallyflow.operators.dedup import first_per_key, key_counts
+from tallyflow.operators.dedup import count_copies, first_per_key, key_counts
 from tallyflow.sources.tables import read_table
 from tallyflow.vocabulary import POPULATION_FRACTION
 from tallyflow.workspace import measure
@@ -61,8 +61,10 @@ def listed_countries(locations: DataFrame) -> DataFrame:
 
 def one_row_per_name(names: DataFrame) -> DataFrame:
     """Each ``user_name`` once, with the smallest value of any other column. Logs the rows before and after."""
-    others = (F.min(column).alias(column) for column in names.columns if column != "user_name")
-    counted = names.groupBy("user_name").agg(F.count("*").alias("name_rows"), *others)
+    counted = count_copies(names, "name_rows")
+    # Copies are merged by hashing first, because the least of some texts can only be found by sorting.
+    if others := [F.min(column).alias(column) for column in names.columns if column != "user_name"]:
+        counted = counted.groupBy("user_name").agg(F.sum("name_rows").alias("name_rows"), *others)
     distinct, found = measure(counted, before=F.sum("name_rows"), after=F.count("*"))
     log.info("Read %d name rows holding %d distinct names", found["before"] or 0, found["after"])
     return distinct.select(*names.columns)
@@ -72,7 +74,7 @@ def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole row per name, and the number of rows that it stands for."""
     details = ["gender", "birth_year", "district"]
     names = read_names(spark, data_dir).select("user_name", *details)
-    return first_per_key(names, ["user_name"], details, name_rows=F.count("*"))
+    return first_per_key(count_copies(names), ["user_name"], details, name_rows=F.sum("copies")).drop("copies")
 
 
 def distinct_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.counts import category_counts, named, sums, zeros_as_null
 from tallyflow.functions.text import all_filled
-from tallyflow.plans.reports.tallies import REPORT_COLUMNS, tallies
+from tallyflow.plans.reports.tallies import REPORT_COLUMNS, REPORT_SCHEMA, tallies
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.sources.tables import stream_table
-from tallyflow.streaming.runner import each_batch, run, upsert_updates
+from tallyflow.streaming.runner import each_batch, run
 from tallyflow.streaming.sightings import unseen_records
 from tallyflow.vocabulary import REPORT_COUNTS, STATUS_COUNTS, STATUSES
 from tallyflow.workspace import checkpoint, fresh_folder
@@ -21,21 +21,40 @@ ALLOWED_DELAY = timedelta(hours=72)
 _WEEKLY_COUNTS = ("records", *STATUS_COUNTS)
 
 
+def _least_filled(name: str) -> Column:
+    return F.coalesce(F.min(F.nullif(name, F.lit(""))), F.min(name))
+
+
+_LIVE_MERGES = {"continent": _least_filled, **dict.fromkeys(REPORT_COUNTS, F.sum), "last_arrived_at": F.max}
+
+
 def keep_country_report(records: DataFrame, path: str, every: str | None = None) -> DataFrame:
-    """Keep a table keyed by country equal to the report of the stream ``records``, and return it."""
-    continent = F.expr("coalesce(min(nullif(continent, '')), min(continent)) AS continent")
-    report = (
-        records.where(all_filled(["country"]))
-        .groupBy("country")
-        .agg(continent, *named(tallies()), F.max("arrived_at").alias("last_arrived_at"))
-        .withColumns(zeros_as_null(REPORT_COUNTS))
-        .select(*REPORT_COLUMNS, "last_arrived_at")
-    )
+    """Keep a table keyed by country equal to the report of the stream ``records``, and return it.
+
+    Each micro-batch's counts are added to the stored ones exactly once, so the stream holds no state.
+    """
     table = KeyedTable(records.sparkSession, f"{path}/countries", ["country"])
-    run(upsert_updates(report, table, f"{path}/progress"), every=every)
+    table.create(f"{REPORT_SCHEMA}, last_arrived_at timestamp_ntz")
+
+    def add_counts(batch: DataFrame, step: Step) -> None:
+        table.accumulate(live_country_counts(batch), _LIVE_MERGES, step)
+
+    needed = records.select("continent", "country", "status", "med_count", "arrived_at")
+    run(each_batch(needed, add_counts, f"{path}/progress"), every=every)
     return table.read()
 
 
+def live_country_counts(records: DataFrame) -> DataFrame:
+    """The report row of each named country, with the time at which its last record arrived.
+
+    Records are counted per continent first. Choosing text next to the counts would make Spark sort them all.
+    """
+    counts = {**tallies(), "last_arrived_at": F.max("arrived_at")}
+    cells = records.where(all_filled(["country"])).groupBy("country", "continent").agg(*named(counts))
+    merged = cells.groupBy("country").agg(*(merge(name).alias(name) for name, merge in _LIVE_MERGES.items()))
+    return merged.withColumns(zeros_as_null(REPORT_COUNTS)).select(*REPORT_COLUMNS, "last_arrived_at")
+
+
 class WeeklyStatus:
     """Status counts per country over seven-day ``windows`` that start every midnight.
 

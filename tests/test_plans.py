@@ -3,6 +3,7 @@
 import pytest
 
 from tallyflow.plans.inbox.inference import csv_type_inference
+from tallyflow.plans.population.inputs import distinct_names
 from tallyflow.plans.population.people import synthetic_population, weighted_population
 from tallyflow.plans.population.replay import replayable_country_report
 from tallyflow.plans.records.samples import country_quota_sample, record_sample
@@ -12,6 +13,7 @@ from tallyflow.plans.reports.country import asof_report_backfill
 from tallyflow.plans.reports.pivots import attach_medicine_counts, medicine_pivot
 from tallyflow.plans.reports.tallies import country_tallies
 from tallyflow.plans.store.history import store_restore
+from tallyflow.streaming.reports import live_country_counts
 from tests.support import count_nodes, plan_of
 
 
@@ -37,6 +39,12 @@ def test_the_report_is_one_pruned_scan_without_a_join(spark, small_dir, capsys):
     assert "ReadSchema: struct<continent:string,country:string,status:string,med_count:string>" in plan
 
 
+def test_input_rows_are_merged_by_hashing_before_anything_is_sorted(spark, small_dir, capsys):
+    for rows in (distinct_names(spark, small_dir), live_country_counts(read_records(spark, small_dir))):
+        first_stage = plan_of(rows, capsys).split("\n\n")[0].rpartition("Exchange")[2]
+        assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 def test_a_pivot_shuffles_once(spark, small_dir, capsys):
     assert count_nodes(plan_of(medicine_pivot(spark, small_dir), capsys), "Exchange") == 1
 
