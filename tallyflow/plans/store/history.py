@@ -31,7 +31,7 @@ def store_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
     A put that changes nothing starts no version. The versions are written to ``output``.
     """
-    _, puts = _loads_and_puts(spark, data_dir)
+    _, puts = loads_and_puts(spark, data_dir)
     compared = with_previous(puts.drop("published_at"), ["country"], LOAD_ORDER, STORED_VALUES)
     changes = compared.where(F.isnull("previous") | ~_same_values()).drop("previous")
     versions = as_versions(changes, ["country"], LOAD_ORDER)
@@ -41,7 +41,7 @@ def store_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def store_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per marker, the countries it inserted, changed or left alone, and how often it replaced newer data."""
-    loads, puts = _loads_and_puts(spark, data_dir)
+    loads, puts = loads_and_puts(spark, data_dir)
     # The initial rows have no marker, so they sort before every put.
     states = puts.drop("batch_id").unionByName(_initial_rows(spark, data_dir), allowMissingColumns=True)
     stored = F.isnotnull("previous")
@@ -56,8 +56,12 @@ def store_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("marker_id")
         .agg(*named(effects))
     )
-    counts = named(nulls_as_zero(list(effects)))
-    return loads.join(per_marker, "marker_id", "left").select("marker_id", "batch_id", "loaded", *counts)
+    countries = F.count_distinct("country").alias("countries")
+    sizes = Lookup(read_table(spark, data_dir, "report_lines").groupBy("batch_id").agg(countries), ["batch_id"])
+    # A marker that loads without any put repeats the load before it, and leaves all its countries as they are.
+    unchanged = F.coalesce("unchanged", F.when(F.col("loaded"), F.col("countries")))
+    audited = sizes.join(loads, "left").join(per_marker, "marker_id", "left").withColumn("unchanged", unchanged)
+    return audited.select("marker_id", "batch_id", "loaded", *named(nulls_as_zero(list(effects))))
 
 
 def store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +79,16 @@ def store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return carry_forward(changes, ["country"], "month_end", calendar=markers.select(month_end))
 
 
-def _loads_and_puts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All markers, and every put. A marker puts a country once, so slicing the markers slices the puts."""
+def loads_and_puts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All markers, and their puts. A marker puts a country once, so slicing the markers slices the puts.
+
+    Loading the batch that was loaded last changes nothing, so such a marker is never joined to its lines.
+    """
     lines = read_table(spark, data_dir, "report_lines")
     markers = distinct_markers(read_table(spark, data_dir, "ready_markers"))
     loads = slice_by_order(with_outcome(markers, Lookup(loadable_batches(lines), ["batch_id"])), LOAD_ORDER)
-    loaded = loads.where("loaded").drop("loaded")
+    in_turn = with_previous(loads.where("loaded").drop("loaded"), [], LOAD_ORDER, ["batch_id"])
+    loaded = in_turn.where("NOT batch_id <=> previous.batch_id").drop("previous")
     # A batch with many markers has them dealt into lanes, and its lines go to a task for each lane.
     lane_count = F.ceil(F.count("*") / _MARKERS_PER_LANE).alias("lanes")
     lanes = Lookup(loaded.groupBy("batch_id").agg(lane_count), ["batch_id"])

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tallyflow.plans.delivery.publishing import publish_daily_reports
 from tallyflow.plans.inbox.open_schema import OpenStore, open_schema_report_load
 from tallyflow.plans.inbox.sql import OPEN_SCHEMA_REPORT_LOAD
@@ -18,12 +20,14 @@ from tallyflow.plans.records.increments import (
 from tallyflow.plans.records.quality import record_validation
 from tallyflow.plans.records.views import read_records
 from tallyflow.plans.reports.pivots import discovered_category_pivot
-from tallyflow.plans.store.history import store_history
+from tallyflow.plans.store.history import loads_and_puts, store_history, store_load_changes
+from tallyflow.plans.store.sql import STORE_LOAD_CHANGES
+from tallyflow.session import overridden
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import read_table
 from tests.awkward_tables import START, TICK
-from tests.support import assert_matches_sql, bag, plan_of, stopped_at, table_rows, write_tables
+from tests.support import MANY_SLICES, assert_matches_sql, bag, plan_of, stopped_at, table_rows, write_tables
 
 
 def files_under(folder):
@@ -127,3 +131,19 @@ def test_a_batch_with_very_many_markers_makes_one_version_also_on_a_rerun(spark,
     for _ in range(2):
         versions = store_history(spark, folder, f"{tmp_path}/history").select("country", "version_no", "valid_from")
         assert sorted(versions.collect()) == [("Alba", 1, START), ("Brill", 1, START)]
+
+
+@pytest.mark.parametrize("settings", [{}, MANY_SLICES], ids=["one slice", "many slices"])
+def test_markers_that_repeat_the_last_load_are_audited_without_joining_their_lines(spark, tmp_path, settings):
+    countries = {1: ["Alba", "Brill", "Alba"], 2: ["Alba"], 3: ["Brill", None]}
+    lines = [
+        {"batch_id": batch_id, "line_no": line_no, "country": country, "dead": batch_id, "published_at": START}
+        for batch_id, names in countries.items()
+        for line_no, country in enumerate(names, 1)
+    ]
+    marked = [1] * 100 + [3, 4] + [1] * 100 + [2] * 50 + [1] * 50
+    markers = [(place, batch_id, START + place * TICK) for place, batch_id in enumerate(marked)]
+    folder = write_tables(tmp_path, report_lines=lines, ready_markers=markers)
+    with overridden(spark, settings):
+        assert loads_and_puts(spark, folder)[1].count() == 2 + 1 + 2
+        assert_matches_sql(store_load_changes(spark, folder), folder, STORE_LOAD_CHANGES)
