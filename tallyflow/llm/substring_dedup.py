@@ -26,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,9 +78,8 @@ class SubstringDeduplicator:
         total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         tasks = max(task_count(docs.sparkSession), total_bytes // _BYTES_PER_TASK)
         shard_count = max(tasks, math.ceil(total_bytes / self.shard_bytes))
-        shard = F.pmod(F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text"))), F.lit(shard_count))
         texts = docs.select(
-            shard.alias("shard"),
+            shard_number(shard_count).alias("shard"),
             F.col("doc_id").cast("bigint"),
             whole_text().cast("binary").alias("text"),
             F.struct("doc_id", *carry).alias("carried"),
@@ -107,7 +106,9 @@ class SubstringDeduplicator:
         """The runs of windows, by shard and position, that no smaller ``doc_id`` holds."""
         distinct = _first_copies(passages, "home", "text")
         slot = F.xxhash64("home").bitwiseAND(2**_CROWDED_BITS - 1).alias("slot")
-        loads = distinct.groupBy("home").agg(F.sum(F.length("text") + F.size("starts")).alias("load"))
+        # The load reads every column of a passage, so that Spark shares one shuffle between it and the merge.
+        load = F.sum(F.length("text") + F.size("starts")) + F.count("shard")
+        loads = distinct.groupBy("home").agg(load.alias("load"))
         crowded = loads.where(F.col("load") > self.home_bytes).groupBy(slot).agg(F.count("*").alias("crowded"))
         marked = distinct.select("*", slot).join(F.broadcast(crowded), "slot", "left")
 
@@ -129,10 +130,18 @@ class SubstringDeduplicator:
         return _first_copies(per_document, "text").selectExpr("shard", "starts", "0L AS first", "1L AS end")
 
 
+def shard_number(shard_count: int) -> Column:
+    """A row's shard. The text spreads the rows of one id, and the input partition spreads identical rows."""
+    return F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(shard_count))
+
+
 def _first_copies(passages: DataFrame, *keys: str) -> DataFrame:
-    """Of identical passages only those in the earliest document can hold an original."""
-    first = F.min(F.struct("doc_id", "shard", "starts")).alias("first")
-    return passages.groupBy(*keys).agg(first).select(*keys, "first.*")
+    """Of identical passages only those of the smallest ``doc_id``, at most one a shard, can hold an original.
+
+    Spark drops the others in each task before the shuffle.
+    """
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy("doc_id"))
+    return passages.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def _whole_homes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyflow.llm.bwt import merged_suffixes
-from tallyflow.llm.substring_dedup import SubstringDeduplicator
+from tallyflow.llm.substring_dedup import SubstringDeduplicator, shard_number
 from tests.llm.support import documents, final_plan, in_any_order, prose
 
 SHARD = st.lists(st.sampled_from([0, 97, 255]), min_size=1, max_size=30)
@@ -68,6 +68,16 @@ def test_removal_equals_brute_force(spark, settings):
     cut = settings.apply(documents(spark, rows))
     assert outcome(cut) == in_any_order(brute_force(rows, settings.min_bytes))
     assert len(re.findall(r"- Exchange hashpartitioning\(shard[^)]*\), REPARTITION", final_plan(cut))) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(home#\w+, text.*\n.*Partial", final_plan(cut))) == 1
+
+
+@pytest.mark.parametrize("home_bytes", [400, 2**21], ids=["crowded homes", "merged homes"])
+def test_an_id_that_holds_most_rows_is_spread_over_the_shards(spark, home_bytes):
+    early, own = prose(1, 20), prose(2, 20)
+    rows = [(1, early), (9, own), *[(5, f"{own} {prose(seed % 30, 12)} {early}") for seed in range(120)]]
+    docs = documents(spark, rows)
+    assert max(row["count"] for row in docs.select(shard_number(8).alias("no")).groupBy("no").count().collect()) < 40
+    assert outcome(SubstringDeduplicator(home_bytes=home_bytes).apply(docs)) == in_any_order(brute_force(rows))
 
 
 def test_spans_can_grow_to_whole_characters(spark):
