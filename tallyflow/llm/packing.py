@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import text_slices
 from tallyflow.llm.bin_patterns import Pattern, plan_bins
+from tallyflow.llm.memory import releasing_memory
 from tallyflow.llm.text import whole_text
 from tallyflow.llm.tokens import Encoder, shared_encoder
 from tallyflow.session import task_count
@@ -47,10 +48,11 @@ def token_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int, w
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                pieces = _cut(batch[part], shared_encoder(definition.value), capacity, end_id)
-                yield pieces if with_ids else pieces.drop_columns("ids")
+        with releasing_memory(), shared_encoder(definition.value) as encoder:
+            for batch in batches:
+                for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+                    pieces = _cut(batch[part], encoder, capacity, end_id)
+                    yield pieces if with_ids else pieces.drop_columns("ids")
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(encode, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyflow.llm.batches import flat_bytes, run_bounds, true_runs
+from tallyflow.llm.memory import releasing_memory
 
 # A signature is its bucket in the upper half and a 32-bit tag in the lower. A sighting's place is the
 # number of the block in which the shard first has it, plus a flag if two of the shard's documents do.
@@ -40,6 +41,7 @@ class TextShard:
         self._data, self._bounds = flat_bytes(self._rows["text"])
         self._doc_ids = self._rows["doc_id"].drop_null().to_numpy()
 
+    @releasing_memory()
     def sightings(self) -> pa.Table:
         """Each distinct signature once, packed by bucket."""
         starts, _, documents, hashes = self._stretches()
@@ -53,11 +55,13 @@ class TextShard:
         buckets, packed = _pack(distinct >> 32, records)
         return pa.table({"bucket": buckets, "shard": np.full(len(buckets), self._number), "packed": packed})
 
+    @releasing_memory()
     def suspects(self, homes: pa.Table) -> pa.Table:
         """The runs of windows whose signature has a home."""
         starts, ends, _, _ = self._runs_by_home(homes)
         return pa.table({"shard": np.full(len(starts), self._number), "start": starts, "end": ends})
 
+    @releasing_memory()
     def passages(self, homes: pa.Table) -> pa.Table:
         """The text of those runs, each distinct one with all its starts in the earliest document that has it."""
         text, found = self._data.tobytes(), {}
@@ -70,6 +74,7 @@ class TextShard:
                     starts.append(start)
         return pa.Table.from_struct_array(pa.array([key + value for key, value in found.items()], _PASSAGE))
 
+    @releasing_memory()
     def without_repeats(self, verdicts: pa.Table, whole_characters: bool, schema: pa.Schema) -> pa.Table:
         """Each document's size, removed spans and kept bytes, given its suspect and original runs of windows."""
         is_original = verdicts["original"].to_numpy()

@@ -6,19 +6,24 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import islice, product
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallyflow.llm.batches import flat_bytes
+from tallyflow.llm.memory import releasing_memory
 
 _CACHED_WORDS = 300_000
 _LONGEST_CACHED_WORD = 32
 _WORDS_PER_CALL = 64
+_IDLE_SECONDS = 3.0
+_expiries: list[Timer] = []
 
 
 def _pair_table(pairs: Iterable[str]) -> np.ndarray:
@@ -83,9 +88,26 @@ class Encoder:
         return pa.array(packed, pa.large_binary())
 
 
+@contextmanager
+def shared_encoder(definition: str, idle_seconds: float = _IDLE_SECONDS) -> Iterator[Encoder]:
+    """Lend a task the one encoder of this process.
+
+    Its cache serves the next task of the stage too, but goes after ``idle_seconds`` so that it burdens no other.
+    """
+    while _expiries:
+        _expiries.pop().cancel()
+    try:
+        yield _cached_encoder(definition)
+    finally:
+        expiry = Timer(idle_seconds, releasing_memory()(_cached_encoder.cache_clear))
+        expiry.daemon = True
+        expiry.start()
+        _expiries.append(expiry)
+
+
 @lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The one encoder of this process, so that its cache outlasts a task. It keeps to the task's one core."""
+def _cached_encoder(definition: str) -> Encoder:
+    """An encoder that keeps to its task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import each_bytes
+from tallyflow.llm.memory import releasing_memory
 from tallyflow.llm.segments import ExtremeValueLaw, Segment, segments_above
 from tallyflow.llm.text import split_words, whole_text, word_spans, words_of
 from tallyflow.llm.training import FOLDS, Sigmoid, labelled_sample
@@ -74,11 +75,15 @@ class ToxicityModel:
 
         @F.arrow_udf(_VERDICT_SQL)
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = self.lexicon.word_scores(each_bytes(texts))
-            return pa.array(list(map(self._verdict, each_bytes(texts), scores)), _VERDICT)
+            return self._verdicts(texts)
 
         return toxicity(whole_text(text))
 
+    @releasing_memory()
+    def _verdicts(self, texts: pa.Array) -> pa.Array:
+        scores = self.lexicon.word_scores(each_bytes(texts))
+        return pa.array(list(map(self._verdict, each_bytes(texts), scores)), _VERDICT)
+
     def _verdict(self, text: bytes, scores: np.ndarray) -> dict:
         evidence, segments = _weigh(scores, self.law, self.significance)
         spans = word_spans(text) if segments else []
