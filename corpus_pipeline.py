@@ -4,7 +4,8 @@
 
 Each stage reads all that the one before it kept and writes its result as Parquet, which is also where a
 rerun into the same output resumes. All stages but the last give the columns of ``documents``. They
-ignore any other column, take a null text as empty, and turn no documents into no rows.
+ignore any other column, take a null text as empty, and turn no documents into no rows. Those that send
+whole texts to Python give the session a small Arrow batch size, unless it has chosen one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.decontamination import Decontaminator
+from tallyflow.llm.memory import prefer_small_batches
 from tallyflow.llm.queries import TOXIC_FROM, corpus_toxicity_model, pack_documents
 from tallyflow.llm.simhash import drop_near_duplicates
 from tallyflow.llm.substring_dedup import SubstringDeduplicator
@@ -28,17 +30,20 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the model of the labelled corpus finds toxic. Each row is judged by its text alone."""
+    prefer_small_batches(spark)
     score = corpus_toxicity_model(spark, sf_dir).judge()["score"]
     return docs.select(*DOCUMENT_COLUMNS).where(score < TOXIC_FROM)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, null last, of each SimHash group. Repeated rows stay once, as do all wordless texts."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut, in whole characters, what repeats 50 bytes of a smaller id. Every row stays, even if nothing is left."""
+    prefer_small_batches(spark)
     cut = SubstringDeduplicator(whole_characters=True).apply(
         docs.select(*DOCUMENT_COLUMNS, F.isnotnull("text").alias("has_text")), ["lang", "source", "n_chars", "has_text"]
     )
@@ -54,6 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its sequence, its offset there and its token ids."""
+    prefer_small_batches(spark)
     return pack_documents(docs, with_ids=True)
 
 
