@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import string
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -22,8 +23,11 @@ from tallyflow.llm.warc_records import labelled_sha1, parse_record, render_recor
 from tallyflow.llm.zstd_frames import (
     DICTIONARY_MAGIC,
     SKIPPABLE_MAGICS,
+    WHOLE_FILE,
     Frame,
     InvalidArchive,
+    Split,
+    plan_splits,
     read_frames,
     skippable_header,
 )
@@ -45,6 +49,7 @@ _HEADER_COLUMNS = {
     "target_uri": "warc-target-uri",
     "refers_to": "warc-refers-to",
 }
+_SPLITS = pa.schema({"path": pa.string(), "split": pa.struct(dict.fromkeys(Split._fields, pa.int64()))})
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -66,6 +71,7 @@ def read_archives(
     strict: bool = False,
     max_record_bytes: int = 2**27,
     max_loaded_bytes: int = 2**26,
+    split_bytes: int = 2**26,
 ) -> DataFrame:
     """One row per record of the archives under ``path``, with the ``offset`` and ``length`` of its frame.
 
@@ -73,24 +79,27 @@ def read_archives(
     gives a row with only its place and an ``error``, or fails the job if ``strict``. The records after
     it are still read. Empty files and folders give no rows.
 
-    Each archive is read by one task. Spark loads those of up to ``max_loaded_bytes`` from any file
-    system it knows. Larger ones are streamed a frame at a time, which needs one that PyArrow knows too.
+    Spark loads archives of up to ``max_loaded_bytes`` whole, from any file system it knows. Larger ones
+    are cut between frames into splits of about ``split_bytes``, which separate tasks stream and decode.
+    That needs a file system that PyArrow knows too.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
     files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(path)
     loaded = files.where(F.col("length") <= max_loaded_bytes).select("path", "content")
-    streamed = files.where(F.col("length") > max_loaded_bytes).select("path", F.lit(None).cast("binary"))
+    streamed = _splits(files.where(F.col("length") > max_loaded_bytes), max_record_bytes, split_bytes)
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _open(archive, content) as stream:
-                    for frame in read_frames(stream, max_record_bytes):
+            for archive, content, split in zip(batch["path"].to_pylist(), batch["content"], batch["split"].to_pylist()):
+                with _open(archive, content.as_buffer()) as stream:
+                    for frame in read_frames(stream, max_record_bytes, Split(**split) if split else WHOLE_FILE):
                         row = {"path": archive, "offset": frame.offset, "length": frame.length, **_describe(frame)}
                         if strict and "error" in row:
                             raise InvalidArchive(f"{archive}, byte {frame.offset}: {row['error']}")
                         yield row
 
-    return map_to_rows(loaded.union(streamed), records, _RECORDS, "payload")
+    return map_to_rows(loaded.unionByName(streamed, allowMissingColumns=True), records, _RECORDS, "payload")
 
 
 def write_archives(
@@ -125,9 +134,21 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, f"^<{_PAGE_URN}:(-?[0-9]+)>$", 1).try_cast("bigint")
 
 
-def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return io.BufferedReader(pa.BufferReader(content.as_buffer()))
+def _splits(files: DataFrame, max_record_bytes: int, split_bytes: int) -> DataFrame:
+    """The ``path`` and ``split`` of each part of ``files``, dealt to about as many tasks as there are parts."""
+
+    def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for file in each_row(batches, "path"):
+            with _open(file["path"]) as stream:
+                yield from (file | {"split": split} for split in plan_splits(stream, max_record_bytes, split_bytes))
+
+    total_bytes = files.agg(F.sum("length")).first()[0] or 1
+    return map_to_rows(files.select("path"), plan, _SPLITS, "path").repartition(math.ceil(total_bytes / split_bytes))
+
+
+def _open(path: str, content: pa.Buffer | None = None) -> BinaryIO:
+    if content is not None:
+        return io.BufferedReader(pa.BufferReader(content))
     system, inner_path = FileSystem.from_uri(quote(path, safe=":/@"))
     return io.BufferedReader(system.open_input_file(inner_path), _READ_BUFFER_BYTES)
 

@@ -6,7 +6,9 @@ See "Zstandard Compression for WARC Files 1.0" and, for the frames themselves, R
 from __future__ import annotations
 
 import io
+import re
 import struct
+import sys
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -20,6 +22,8 @@ MAX_DICTIONARY_BYTES = 2**24
 _MAGIC_BYTES, _BLOCK_HEADER_BYTES, _CHECKSUM_BYTES = 4, 3, 4
 _RUN_LENGTH_BLOCK = 1
 _SEARCH_BYTES = 2**16
+# Reading must also resume at a dictionary, or damage just before one would cost all the records that need it.
+_RESUME_AT = re.compile(b"|".join(map(re.escape, [zstandard.FRAME_HEADER, struct.pack("<I", DICTIONARY_MAGIC)])))
 
 
 class InvalidArchive(ValueError):
@@ -35,23 +39,66 @@ class Frame(NamedTuple):
     error: str | None
 
 
+class Split(NamedTuple):
+    """The frames that start from ``start`` up to ``end``, and the offset of the last ``dictionary`` before them."""
+
+    start: int
+    end: int
+    dictionary: int | None
+
+
+WHOLE_FILE = Split(0, sys.maxsize, None)
+
+
 def skippable_header(magic: int, size: int) -> bytes:
     """The start of a skippable frame that holds the next ``size`` bytes."""
     return struct.pack("<II", magic, size)
 
 
-def read_frames(stream: BinaryIO, max_frame_bytes: int) -> Iterator[Frame]:
-    """Decode a seekable stream one frame at a time. After damage, reading resumes at the next frame."""
-    size = stream.seek(0, io.SEEK_END)
-    decompressor, offset = zstandard.ZstdDecompressor(), stream.seek(0)
-    while offset < size:
+def read_frames(stream: BinaryIO, max_frame_bytes: int, split: Split = WHOLE_FILE) -> Iterator[Frame]:
+    """Decode a split of a seekable stream one frame at a time. After damage, reading resumes at the next frame."""
+    return (frame for frame, _ in _walk(stream, max_frame_bytes, split) if frame.content is not None or frame.error)
+
+
+def plan_splits(stream: BinaryIO, max_frame_bytes: int, split_bytes: int) -> Iterator[Split]:
+    """Cut a stream into splits that can be read apart, and together give the frames of the whole.
+
+    The cuts are found by following block headers rather than by searching for a magic number, which a
+    record that holds another archive would also show.
+    """
+    size, split = stream.seek(0, io.SEEK_END), Split(0, split_bytes, None)
+    while split.start < size:
+        yield split
+        start, dictionary = _end_of(stream, max_frame_bytes, split) if split.end < size else (size, None)
+        split = Split(start, start + split_bytes, dictionary)
+
+
+def _end_of(stream: BinaryIO, limit: int, split: Split, skim: bool = True) -> tuple[int, int | None]:
+    """The offset and the dictionary after a split. A skim counts if it meets no damage and ends on a sound frame."""
+    for frame, dictionary in _walk(stream, limit, split, skim):
+        if skim and frame.error:
+            break
+    if skim and frame.content is None:
+        return _end_of(stream, limit, split, skim=False)
+    return frame.offset + frame.length, dictionary
+
+
+def _walk(stream: BinaryIO, limit: int, split: Split, skim: bool = False) -> Iterator[tuple[Frame, int | None]]:
+    """Frames of every kind, each with the offset of the latest dictionary. A ``skim`` decodes only the last."""
+    size, decompressor, dictionary = stream.seek(0, io.SEEK_END), zstandard.ZstdDecompressor(), split.dictionary
+    if dictionary is not None:
+        stream.seek(dictionary + _MAGIC_BYTES)
+        decompressor = _with_dictionary(stream)
+    offset, stop = stream.seek(split.start), min(size, split.end)
+    while offset < stop:
         content = error = None
         try:
             magic = int.from_bytes(_exactly(stream, _MAGIC_BYTES), "little")
             if magic == zstandard.MAGIC_NUMBER:
-                content = _decode(_rest_of_frame(stream, max_frame_bytes), decompressor, max_frame_bytes)
+                frame = _rest_of_frame(stream, limit)
+                content = None if skim and stream.tell() < stop else _decode(frame, decompressor, limit)
             elif magic == DICTIONARY_MAGIC:
-                decompressor = _with_dictionary(stream)
+                decompressor, dictionary = _with_dictionary(stream), offset
             elif magic in SKIPPABLE_MAGICS:
                 stream.seek(_skippable_size(stream, size - stream.tell() - _MAGIC_BYTES), io.SEEK_CUR)
             else:
@@ -60,8 +107,7 @@ def read_frames(stream: BinaryIO, max_frame_bytes: int) -> Iterator[Frame]:
             error = str(fault)
             stream.seek(_next_frame(stream, offset + 1, size))
         end = stream.tell()
-        if content is not None or error:
-            yield Frame(offset, end - offset, content, error)
+        yield Frame(offset, end - offset, content, error), dictionary
         offset = end
 
 
@@ -105,8 +151,8 @@ def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor, limit: int)
 def _next_frame(stream: BinaryIO, start: int, size: int) -> int:
     for offset in range(start, size, _SEARCH_BYTES):
         stream.seek(offset)
-        if (found := stream.read(_SEARCH_BYTES + _MAGIC_BYTES - 1).find(zstandard.FRAME_HEADER)) >= 0:
-            return offset + found
+        if found := _RESUME_AT.search(stream.read(_SEARCH_BYTES + _MAGIC_BYTES - 1)):
+            return offset + found.start()
     return size
 
 

@@ -2,15 +2,18 @@
 
 import hashlib
 import io
+import random
 
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from tallyflow.llm.warc import page_id_of, read_archives, write_archives
 from tallyflow.llm.warc_records import parse_record, render_record
-from tallyflow.llm.zstd_frames import DICTIONARY_MAGIC, InvalidArchive, read_frames, skippable_header
+from tallyflow.llm.zstd_frames import DICTIONARY_MAGIC, InvalidArchive, plan_splits, read_frames, skippable_header
 from tests.llm.support import in_any_order, prose, table
 
 HEADERS = {
@@ -72,6 +75,36 @@ def test_a_damaged_record_is_reported_or_fails_the_job(spark, tmp_path):
         read_archives(spark, str(tmp_path), strict=True).collect()
 
 
+def test_a_large_archive_is_decoded_by_several_tasks(spark, tmp_path):
+    (tmp_path / "a.warc.zst").write_bytes(b"".join(archive(RECORDS)))
+    (tmp_path / "empty.warc.zst").touch()
+    whole = read_archives(spark, str(tmp_path), strict=True)
+    split = read_archives(spark, str(tmp_path), strict=True, max_loaded_bytes=0, split_bytes=8000)
+    assert in_any_order(split.collect()) == in_any_order(whole.collect())
+    tasks = [task for (task,) in split.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == len(RECORDS) and max(map(tasks.count, tasks)) < len(RECORDS) / 2
+
+
+@pytest.fixture(scope="module")
+def pieces():
+    """Sound frames, two dictionaries, padding, a record that holds an archive, and several kinds of damage."""
+    lead, first, second = archive(RECORDS[:2])
+    other = zstandard.train_dictionary(2048, RECORDS[20:], k=64, d=8).as_bytes()
+    nested = zstandard.compress(b"".join(zstandard.compress(random.Random(seed).randbytes(900)) for seed in range(3)))
+    flipped = second[:40] + bytes([second[40] ^ 1]) + second[41:]
+    skippable = [skippable_header(DICTIONARY_MAGIC, len(other)) + other, skippable_header(0x184D2A50, 2) + b"\n\n"]
+    return [lead, first, second, nested, *skippable, flipped, second[:50], first[:-2], lead[:100], b"junk"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 10), max_size=12), st.integers(1, 5000))
+def test_splits_give_the_frames_of_the_whole(pieces, chosen, split_bytes):
+    stream = io.BytesIO(b"".join(pieces[number] for number in chosen))
+    splits = list(plan_splits(stream, 2**20, split_bytes))
+    in_splits = [frame for split in splits for frame in read_frames(stream, 2**20, split)]
+    assert in_splits == list(read_frames(stream, 2**20))
+
+
 @pytest.mark.parametrize("compress_dictionary", [False, True])
 def test_the_dictionary_may_be_compressed(compress_dictionary):
     assert contents(archive(RECORDS, compress_dictionary)) == RECORDS
@@ -90,6 +123,10 @@ def test_reading_resumes_after_damage():
     assert contents([lead, first, second[:-2]]) == [RECORDS[0], None]
 
 
+def test_damage_does_not_hide_the_dictionary_of_an_appended_archive():
+    assert contents([b"junk", *archive(RECORDS[:2], compress_dictionary=True)]) == [None, *RECORDS[:2]]
+
+
 def test_a_frame_may_not_expand_beyond_the_limit():
     assert contents([zstandard.compress(bytes(2**21)), zstandard.compress(b"ok")]) == [None, b"ok"]
 
