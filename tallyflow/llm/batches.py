@@ -21,7 +21,7 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """The bytes of non-null ``texts`` end to end, and the bounds of each text in them."""
     wide = texts.cast(pa.large_binary())
     if isinstance(wide, pa.ChunkedArray):
-        wide = wide.combine_chunks()
+        wide = wide.chunk(0) if wide.num_chunks == 1 else wide.combine_chunks()
     _, offsets, data = wide.buffers()
     bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -6,11 +6,11 @@ and on every retry. Signatures are the bulk of the traffic, and travel packed in
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyflow.llm.batches import flat_bytes, run_bounds, true_runs
 from tallyflow.llm.memory import releasing_memory
@@ -23,7 +23,8 @@ _BLOCK_BYTES = 256
 _IN_TWO_DOCUMENTS = 2**15
 # Periodic text has one signature throughout. Cut to this length, its passages come out identical.
 _MAX_PASSAGE_WINDOWS = 1024
-_WINDOWS_AT_ONCE = 2**14
+# Hashing stays in the processor's cache, and the other working arrays describe one slice of the shard.
+_WINDOWS_AT_ONCE, _WINDOWS_PER_SLICE = 2**14, 2**19
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _PASSAGE = pa.struct(
@@ -44,15 +45,18 @@ class TextShard:
     @releasing_memory()
     def sightings(self) -> pa.Table:
         """Each distinct signature once, packed by bucket."""
-        starts, _, documents, hashes = self._stretches()
-        signatures = _signatures(hashes, self._bucket_count)
+        blocks, documents, signatures = _joined(
+            ((starts // _BLOCK_BYTES).astype(np.uint32), documents.astype(np.uint32), signatures)
+            for starts, _, documents, signatures in self._stretches()
+        )
         order = np.argsort(signatures)
-        groups = run_bounds(signatures[order])[:-1]
-        distinct, documents = signatures[order[groups]], documents[order]
+        blocks, documents, signatures = blocks[order], documents[order], signatures[order]
+        groups = run_bounds(signatures)[:-1]
         in_two = np.minimum.reduceat(documents, groups) != np.maximum.reduceat(documents, groups)
-        blocks = np.minimum.reduceat(starts[order], groups) // _BLOCK_BYTES % _IN_TWO_DOCUMENTS
-        records = np.rec.fromarrays([distinct.astype(np.uint32), blocks + in_two * _IN_TWO_DOCUMENTS], _SIGHTING)
-        buckets, packed = _pack(distinct >> 32, records)
+        blocks, signatures = np.minimum.reduceat(blocks, groups) % _IN_TWO_DOCUMENTS, signatures[groups]
+        blocks[in_two] += _IN_TWO_DOCUMENTS
+        records = np.rec.fromarrays([signatures.astype(np.uint32), blocks], _SIGHTING)
+        buckets, packed = _pack(signatures >> 32, records)
         return pa.table({"bucket": buckets, "shard": np.full(len(buckets), self._number), "packed": packed})
 
     @releasing_memory()
@@ -64,11 +68,11 @@ class TextShard:
     @releasing_memory()
     def passages(self, homes: pa.Table) -> pa.Table:
         """The text of those runs, each distinct one with all its starts in the earliest document that has it."""
-        text, found = self._data.tobytes(), {}
+        text, found = memoryview(self._data), {}
         runs = zip(*(column.tolist() for column in self._runs_by_home(homes)))
         for run_start, run_end, doc_id, home in runs:
             for start in range(run_start, run_end, _MAX_PASSAGE_WINDOWS):
-                passage = text[start : min(start + _MAX_PASSAGE_WINDOWS, run_end) + self._width - 1]
+                passage = text[start : min(start + _MAX_PASSAGE_WINDOWS, run_end) + self._width - 1].tobytes()
                 earliest, _, starts = found.setdefault((home, passage), (doc_id, self._number, []))
                 if doc_id == earliest:
                     starts.append(start)
@@ -77,12 +81,7 @@ class TextShard:
     @releasing_memory()
     def without_repeats(self, verdicts: pa.Table, whole_characters: bool, schema: pa.Schema) -> pa.Table:
         """Each document's size, removed spans and kept bytes, given its suspect and original runs of windows."""
-        is_original = verdicts["original"].to_numpy()
-        starts, ends = verdicts["start"].to_numpy(), verdicts["end"].to_numpy()
-        steps = np.zeros(len(self._data) + 1, np.int8)
-        np.add.at(steps, np.where(is_original, ends, starts), 1)
-        np.subtract.at(steps, np.where(is_original, starts, ends), 1)
-        starts, ends = true_runs(np.cumsum(steps, dtype=np.int8) > 0)
+        starts, ends = _repeated_runs(verdicts)
         runs = np.column_stack([starts, ends + self._width - 1])
 
         spans, kept = [], []
@@ -95,35 +94,49 @@ class TextShard:
         columns = [np.diff(self._bounds), pa.array(spans, pa.list_(_SPAN)), kept, self._rows["carried"]]
         return pa.table(columns, schema=schema)
 
-    def _stretches(self) -> tuple[np.ndarray, ...]:
-        """The start, end, document number and hash of each run of windows that share their least anchor hash."""
+    def _stretches(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The start, end, document number and signature of each run of windows that share one, a slice at a time."""
         bounds = self._bounds[: len(self._doc_ids) + 1]
         window_count = max(0, bounds[-1] - self._width + 1)
         window_ends = np.maximum(bounds[:-1], bounds[1:] - self._width + 1)
-        is_start = np.zeros(bounds[-1] + 1, bool)
-        is_start[bounds] = is_start[window_ends] = is_start[::_WINDOWS_AT_ONCE] = True
+        cuts = np.union1d(bounds, window_ends)
+        for first in range(0, max(1, window_count), _WINDOWS_PER_SLICE):
+            end = min(first + _WINDOWS_PER_SLICE, window_count)
+            edges, hashes = self._runs_by_hash(first, end, cuts[slice(*np.searchsorted(cuts, [first, end]))])
+            documents = np.searchsorted(bounds, edges[:-1], side="right") - 1
+            inside = edges[:-1] < window_ends[documents]
+            signatures = _signatures(hashes[inside], self._bucket_count)
+            yield edges[:-1][inside], edges[1:][inside], documents[inside], signatures
+
+    def _runs_by_hash(self, first: int, end: int, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges and hashes of the runs of windows that share their least anchor hash and span none of ``cuts``."""
+        data, is_start = self._data[first:], np.zeros(end - first, bool)
+        is_start[cuts - first] = is_start[::_WINDOWS_AT_ONCE] = True
         hashes = [np.empty(0, np.uint64)]
-        for first in range(0, window_count, _WINDOWS_AT_ONCE):
-            end = min(first + _WINDOWS_AT_ONCE, window_count)
-            least = _least_anchor_hashes(self._data[first : end + self._width - 1], self._width)
-            is_start[first + 1 : end] |= least[1:] != least[:-1]
-            hashes.append(least[np.flatnonzero(is_start[first:end])])
-        edges = np.append(np.flatnonzero(is_start[:window_count]), window_count)
-        documents = np.repeat(np.arange(len(self._doc_ids)), np.diff(np.searchsorted(edges[:-1], bounds)))
-        inside = edges[:-1] < window_ends[documents]
-        return edges[:-1][inside], edges[1:][inside], documents[inside], np.concatenate(hashes)[inside]
+        for low in range(0, len(is_start), _WINDOWS_AT_ONCE):
+            high = min(low + _WINDOWS_AT_ONCE, len(is_start))
+            least = _least_anchor_hashes(data[low : high + self._width - 1], self._width)
+            is_start[low + 1 : high] |= least[1:] != least[:-1]
+            hashes.append(least[np.flatnonzero(is_start[low:high])])
+        return np.append(first + np.flatnonzero(is_start), end), np.concatenate(hashes)
+
+    def _stretches_with_homes(self, packed_homes: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """The stretches whose signature has a home, with that home in its place."""
+        buckets, records = _unpack(packed_homes, "bucket", _HOME)
+        known, order = np.unique(buckets << 32 | records["tag"], return_index=True)
+        homes = (records["shard"].astype(np.int64) << 16 | records["place"])[order]
+        for starts, ends, documents, signatures in self._stretches():
+            # Searching for them in order is several times faster.
+            in_order, places = np.argsort(signatures), np.empty(len(signatures), np.int64)
+            places[in_order] = np.searchsorted(known[:-1], signatures[in_order])
+            has_home = known[places] == signatures
+            yield starts[has_home], ends[has_home], documents[has_home], homes[places[has_home]]
 
     def _runs_by_home(self, packed_homes: pa.Table) -> tuple[np.ndarray, ...]:
         """The start, end, ``doc_id`` and home of each run of windows that share a home."""
         if not len(packed_homes):
             return (np.empty(0, np.int64),) * 4
-        buckets, records = _unpack(packed_homes.sort_by("bucket"), "bucket", _HOME)
-        known = buckets << 32 | records["tag"]
-        starts, ends, documents, hashes = self._stretches()
-        places = pc.index_in(_signatures(hashes, self._bucket_count), pa.array(known))
-        has_home = places.is_valid().to_numpy(zero_copy_only=False)
-        starts, ends, documents = starts[has_home], ends[has_home], documents[has_home]
-        homes = (records["shard"].astype(np.int64) << 16 | records["place"])[places.drop_null().to_numpy()]
+        starts, ends, documents, homes = _joined(self._stretches_with_homes(packed_homes))
         is_edge = np.ones(len(starts) + 1, bool)
         is_edge[1:-1] = (homes[1:] != homes[:-1]) | (starts[1:] != ends[:-1])
         opens, closes = is_edge[:-1], is_edge[1:]
@@ -148,6 +161,18 @@ def assign_homes(sightings: pa.Table) -> pa.Table:
     return pa.table({"bucket": bucket, "shard": receivers, "packed": packed})
 
 
+def _joined(slices: Iterable[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*slices)]
+
+
+def _repeated_runs(verdicts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of windows that are suspect and not original."""
+    signs = np.where(verdicts["original"].to_numpy(), -1, 1)
+    edges, places = np.unique(np.concatenate([verdicts["start"], verdicts["end"]]), return_inverse=True)
+    opens, closes = true_runs(np.cumsum(np.bincount(places, np.concatenate([signs, -signs]))) > 0)
+    return edges[opens], edges[closes]
+
+
 def _least_anchor_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """For each window, the least hash of its anchors. An anchor is half a window, in whole 8-byte words."""
     anchor_bytes = 8 * max(1, width // 16)

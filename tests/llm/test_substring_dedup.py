@@ -80,6 +80,13 @@ def test_an_id_that_holds_most_rows_is_spread_over_the_shards(spark, home_bytes)
     assert outcome(SubstringDeduplicator(home_bytes=home_bytes).apply(docs)) == in_any_order(brute_force(rows))
 
 
+def test_repeats_are_found_across_the_slices_of_a_large_shard(spark):
+    long = prose(7, 70_000)
+    rows = [(1, long), (2, f"{prose(8, 900)} {long[:300_000]}!{long[300_001:]}")]
+    assert len(long.encode()) > 2**19
+    assert outcome(SubstringDeduplicator().apply(documents(spark, rows))) == in_any_order(brute_force(rows))
+
+
 def test_spans_can_grow_to_whole_characters(spark):
     shared = "0123456789" * 5
     docs = documents(spark, [(1, f"é{shared}é"), (2, f"a©{shared}èb")])
