@@ -48,12 +48,16 @@ class Lookup:
         self.id_range = [size[end] for end in ("low", "high") if end in size]
         self.row_count, self.size_in_bytes = size["rows"], size["bytes"]
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's other columns to ``rows``. ``how`` is inner, left, left_semi or left_anti."""
+    def join(self, rows: DataFrame, how: str = "inner", unique: bool = False) -> DataFrame:
+        """Add the table's other columns to ``rows``. ``how`` is inner, left, left_semi or left_anti.
+
+        ``unique`` vouches that no key repeats in ``rows``, which saves computing them an extra time to find hot keys.
+        """
         aliases = [f"_lookup_{key}" for key in self.keys]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, aliases)))
         if self.size_in_bytes > broadcast_limit(rows.sparkSession):
-            return self._salted_join(rows, table, aliases, how).drop(*aliases)
+            hot = {} if unique else _lanes_of_hot_keys(rows, self.keys)
+            return self._salted_join(rows, table, aliases, how, hot).drop(*aliases)
         pairs = zip(map(F.col, self.keys), map(F.col, aliases))
         same_key = [ours.eqNullSafe(theirs) if self.match_nulls else ours == theirs for ours, theirs in pairs]
         return rows.join(F.broadcast(table), same_key, how).drop(*aliases)
@@ -68,8 +72,9 @@ class Lookup:
         """If the first key is a whole number, leave out the rows beyond its range, so a scan can skip files."""
         return rows.where(F.col(self.keys[0]).between(*self.id_range)) if self.id_range else rows
 
-    def _salted_join(self, rows: DataFrame, table: DataFrame, table_keys: Sequence[str], how: str) -> DataFrame:
-        hot = _lanes_of_hot_keys(rows, self.keys)
+    def _salted_join(
+        self, rows: DataFrame, table: DataFrame, table_keys: Sequence[str], how: str, hot: dict[int, list[int]]
+    ) -> DataFrame:
         # Ids and times spread a task's rows, and the partition id identical ones. Unlike rand(), a retry repeats both.
         short = [field.name for field in rows.schema if not isinstance(field.dataType, _VARIABLE_WIDTH)]
         salt = F.hash(*self.keys, *short).cast("bigint") + F.spark_partition_id()

@@ -62,9 +62,9 @@ class Partners:
         drawn = seeded.select(*rows.columns, "_base", "_block", F.expr(f"({word}) & {occupied} AS _word"))
         return _set_bits(drawn).select(*rows.columns, F.expr("_base + 64 * _block + _bit").alias(SLOT))
 
-    def attach(self, drawn: DataFrame) -> DataFrame:
-        """Replace ``SLOT`` by the columns of the partner in it."""
-        return self._slots.join(drawn).drop(SLOT)
+    def attach(self, drawn: DataFrame, unique: bool = False) -> DataFrame:
+        """Replace ``SLOT`` by the columns of the partner in it. ``unique`` vouches that no slot repeats."""
+        return self._slots.join(drawn, unique=unique).drop(SLOT)
 
     def _with_slot_range(self, rows: DataFrame) -> DataFrame:
         if self._groups is None:

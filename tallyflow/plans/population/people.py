@@ -59,7 +59,7 @@ def count_population(
         .groupBy(*within, SLOT)
         .agg(*(F.count_if(name).alias(name) for name in REPORT_COUNTS))
     )
-    return merge_tallies(places.attach(per_place), within)
+    return merge_tallies(places.attach(per_place, unique=True), within)
 
 
 def synthetic_population(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

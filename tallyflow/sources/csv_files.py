@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITE_OPTIONS)
 
 
+def csv_line(*values: Column | str) -> Column:
+    """The line that ``csv_writer`` would write for ``values``, without its line feed."""
+    return F.to_csv(F.struct(*values), _WRITE_OPTIONS)
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files in parallel. ``mode="overwrite"`` replaces an earlier export."""
     csv_writer(rows).mode(mode).save(path)

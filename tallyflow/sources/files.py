@@ -28,6 +28,11 @@ class Folder:
         """Whether ``name``, or the folder itself, is there."""
         return self._system.exists(self._resolve(name))
 
+    def mounted_path(self) -> str | None:
+        """The folder's absolute path if it lies on a mounted file system, where any program can open it."""
+        uri = self._system.makeQualified(self._resolve("")).toUri()
+        return uri.getPath().rstrip("/") if uri.getScheme() == "file" else None
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._system.mkdirs(self._resolve(""))

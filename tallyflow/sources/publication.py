@@ -3,6 +3,9 @@
 A batch lies in ``<root>/data/batch_id=<id>``. After its files are written, a ready marker for it is
 added to ``<root>/markers`` as a line of JSON. Readers go by the markers, so this needs no atomic
 rename and is safe on object stores.
+
+Spark's file sources pass every folder through the driver. On a mounted file system, many batches at
+once are therefore written, listed and read by the tasks instead. The folders and their content are the same.
 """
 
 from __future__ import annotations
@@ -18,14 +21,17 @@ from tallyflow.functions.times import utc_now
 from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.lookup import Lookup, size_metrics
 from tallyflow.session import task_count
-from tallyflow.sources.csv_files import csv_writer, export_csv
+from tallyflow.sources.csv_files import csv_line, csv_writer, export_csv
 from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
 from tallyflow.sources.files import Folder
+from tallyflow.sources.mounted import MountedFolders
 from tallyflow.sources.partitioned import read_partition_range, replace_partitions
 from tallyflow.sources.tables import SCHEMAS, file_stream
 from tallyflow.workspace import checkpoint, measure
 
 _ROWS_PER_FILE = 1_000_000
+# Up to this many folders cost Spark's file sources about as much as starting Python workers would.
+_FEW_BATCHES = 500
 
 
 def first_markers(markers: DataFrame) -> DataFrame:
@@ -55,6 +61,8 @@ class Publication:
         self.titles = {name: header_of.get(name, name) for name in self.schema.names}
         self._data = Folder(spark, data or f"{root}/data")
         self._markers = Folder(spark, markers or f"{root}/markers")
+        mounted = self._data.mounted_path()
+        self._mounted = MountedFolders(mounted, "batch_id") if mounted else None
 
     def publish(self, rows: DataFrame, batches: DataFrame | None = None) -> int:
         """Write and then mark each ``batch_id`` of ``rows`` that has no marker yet; return their number.
@@ -66,12 +74,8 @@ class Publication:
         sizes = _batch_sizes(rows)
         if batches is not None:
             sizes = self.unmarked(batches).join(sizes, "batch_id", "full").fillna(0)
-        sizes, found = measure(sizes, **size_metrics(sizes), empty=F.count_if(F.col("declared_rows") == 0))
-        if found["rows"] > found["empty"]:
-            self._write_batches(rows, Lookup(sizes, ["batch_id"], size=found))
-        if found["empty"]:
-            titles = (F.lit(title).alias(name) for name, title in self.titles.items())
-            self._write_folders(sizes.where("declared_rows = 0").select(*titles, "batch_id"), header=False)
+        sizes, found = _measured(sizes)
+        self._write(rows, sizes, found)
         if found["rows"]:
             self._mark(sizes)
         return found["rows"]
@@ -86,7 +90,7 @@ class Publication:
 
     def lay_out(self, rows: DataFrame) -> None:
         """Write the folder of each ``batch_id`` of ``rows`` afresh, without marking it."""
-        self._write_batches(rows, Lookup(_batch_sizes(rows), ["batch_id"]))
+        self._write(rows, *_measured(_batch_sizes(rows)))
 
     def add_markers(self, markers: DataFrame) -> None:
         """Declare batches complete. ``markers`` has the columns of the ``ready_markers`` table."""
@@ -129,14 +133,20 @@ class Publication:
     def records(self, wanted: Lookup, multi_line: bool = True) -> CsvRecords:
         """The CSV records of the ``wanted`` batches, whose files also get the lookup's other columns."""
         reader = self.spark.read.format("text").options(**(TEXT_OPTIONS if multi_line else {}))
-        lines = placed_lines(self._scan(reader, "value string", wanted))
+        if self._is_read_in_tasks(wanted):
+            lines = self._read_in_tasks(reader, wanted, multi_line)
+        else:
+            lines = _in_id_range(placed_lines(self._scan(reader, "value string", wanted)), wanted)
         how = "left_semi" if wanted.table.columns == wanted.keys else "inner"
-        return CsvRecords(_in_id_range(lines, wanted), multi_line, lambda numbered: wanted.join(numbered, how))
+        return CsvRecords(lines, multi_line, lambda numbered: wanted.join(numbered, how))
 
     def versions(self, wanted: Lookup) -> DataFrame:
         """A ``version`` for each batch that changes with the names, sizes or times of its files. None is opened."""
-        listed = "path string, modificationTime timestamp, length bigint, content binary"
-        files = _in_id_range(self._scan(self.spark.read.format("binaryFile"), listed, wanted), wanted)
+        if self._is_read_in_tasks(wanted):
+            files = self._mounted.files(wanted.table)
+        else:
+            listed = "path string, modificationTime timestamp, length bigint, content binary"
+            files = _in_id_range(self._scan(self.spark.read.format("binaryFile"), listed, wanted), wanted)
         return files.groupBy("batch_id").agg(F.expr("bit_xor(xxhash64(path, modificationTime, length)) AS version"))
 
     def holds(self, batch_id: int, rows: DataFrame) -> bool:
@@ -154,6 +164,42 @@ class Publication:
         low, high = (end or 0 for end in wanted.id_range)
         return read_partition_range(lenient, self._data.path, "batch_id", low, high)
 
+    def _is_read_in_tasks(self, wanted: Lookup) -> bool:
+        """It is the range of the ids, not their number, that bounds how many folders ``_scan`` lists."""
+        low, high = (end or 0 for end in wanted.id_range)
+        return self._mounted is not None and high - low >= _FEW_BATCHES
+
+    def _read_in_tasks(self, reader: DataFrameReader, wanted: Lookup, multi_line: bool) -> DataFrame:
+        """The ``placed_lines`` of just the wanted batches. ``reader`` takes those with a large or compressed file."""
+        metrics = {"bytes": F.expr("sum(if(small, length, 0))"), "others": F.expr("count_if(NOT small)")}
+        files, found = measure(self._mounted.files(wanted.table), **metrics)
+        lines = self._mounted.lines(files.where("small"), found["bytes"] or 0, line_feeds_only=multi_line)
+        if not found["others"]:
+            return lines
+        others = files.where("NOT small").select("batch_id").distinct().collect()
+        folders = [f"{self._data.path}/batch_id={batch.batch_id}" for batch in others]
+        scan = reader.schema("value string, batch_id bigint").option("basePath", self._data.path).load(folders)
+        return lines.unionByName(placed_lines(scan))
+
+    def _write(self, rows: DataFrame, sizes: DataFrame, found: Mapping[str, int]) -> None:
+        """Write afresh the folder of each batch of the ``_measured`` sizes."""
+        if self._mounted and found["rows"] > _FEW_BATCHES:
+            sizes, found = _measured(self._write_in_tasks(rows, sizes))
+        if found["rows"] > found["empty"]:
+            self._write_batches(rows, Lookup(sizes, ["batch_id"], size=found))
+        if found["empty"]:
+            titles = (F.lit(title).alias(name) for name, title in self.titles.items())
+            self._write_folders(sizes.where("declared_rows = 0").select(*titles, "batch_id"), header=False)
+
+    def _write_in_tasks(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Returns the sizes of the batches that remain: those that need several files or must replace other ones."""
+        is_large = F.col("declared_rows") > _ROWS_PER_FILE
+        large = Lookup(sizes.where(is_large), ["batch_id"])
+        headers = sizes.where(~is_large).select("batch_id", csv_line(*map(F.lit, self.titles.values())).alias("text"))
+        lines = large.only().join(rows, "left_anti").select("batch_id", csv_line(*self.titles).alias("text"))
+        taken = Lookup(self._mounted.write(headers, lines), ["batch_id"])
+        return taken.join(sizes, "left_semi").unionByName(large.table)
+
     def _write_batches(self, rows: DataFrame, sizes: Lookup) -> None:
         """A small batch becomes one file, and a large one is dealt out to several tasks."""
         sized = sizes.only("declared_rows").join(rows.select(F.struct(*self.titles).alias("line"), "batch_id"))
@@ -177,5 +223,9 @@ def _batch_sizes(rows: DataFrame) -> DataFrame:
     return count_copies(rows.select("batch_id"), "declared_rows")
 
 
+def _measured(sizes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return measure(sizes, **size_metrics(sizes), empty=F.count_if(F.col("declared_rows") == 0))
+
+
 def _in_id_range(scanned: DataFrame, wanted: Lookup) -> DataFrame:
     return wanted.prune(scanned.withColumn("batch_id", F.col("batch_id").try_cast("bigint")))
