@@ -10,12 +10,14 @@ import pytest
 from tallyflow.operators.frequent import frequent_values
 from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.pairing import SLOT
+from tallyflow.plans.delivery.publishing import published_report_scan
+from tallyflow.plans.delivery.sql import PUBLISHED_REPORT_SCAN
 from tallyflow.plans.population.people import count_population
 from tallyflow.session import overridden
 from tallyflow.sources.publication import Publication
 from tallyflow.streaming.deliveries import InboxWatch
 from tests.awkward_tables import START, TEXTS, TICK
-from tests.support import bag, frame, stopped_at, write_tables
+from tests.support import assert_matches_sql, bag, frame, stopped_at, write_tables
 
 MANY = 600
 COUNTS = "country string, n bigint"
@@ -62,6 +64,20 @@ def test_many_deliveries_each_get_their_own_file_and_load_in_order(spark, tmp_pa
     assert watch.loader.pending().isEmpty()
 
 
+def test_many_uploads_are_all_laid_out_and_only_the_marked_ones_read(spark, tmp_path):
+    lines = [
+        {"batch_id": batch_id, "line_no": line_no, "country": text, "dead": batch_id or None, "published_at": START}
+        for batch_id in range(-5, MANY)
+        for line_no, text in enumerate([TEXTS[batch_id % len(TEXTS)], "NA", None], 1)
+    ]
+    marked = [*range(-5, MANY + 9, 2), *range(0, MANY, 3)]
+    markers = [(place, batch_id, START - place * TICK) for place, batch_id in enumerate(marked)]
+    folder = write_tables(tmp_path / "tables", report_lines=lines, ready_markers=markers)
+    with only_in_tasks(), mock.patch("tallyflow.plans.delivery.publishing.fresh_folder", return_value=str(tmp_path)):
+        assert_matches_sql(published_report_scan(spark, folder), folder, PUBLISHED_REPORT_SCAN)
+    assert [text.startswith(b"line_no,continent,") for _, text in contents(tmp_path)] == [True] * (MANY + 5)
+
+
 def test_people_are_drawn_once_also_when_their_places_are_too_many_to_broadcast(spark):
     locations = spark.range(90).selectExpr("id % 3 AS batch_id", "'N' AS continent", "string(id % 7) AS country")
     names = spark.range(60).selectExpr("id % 3 AS batch_id", "string(id) AS user_name")
