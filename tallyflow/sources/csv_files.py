@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.csv_lines import is_well_formed
-from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
+from tallyflow.operators.lookup import size_metrics
+from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines, quotes_pair_up
 from tallyflow.sources.files import Folder
 from tallyflow.sources.raw_files import MALFORMED, has_columns
 from tallyflow.sources.tables import file_stream
@@ -27,11 +28,13 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Spark's CSV reader cannot split a file whose values hold line feeds, so exports are cut into files of about this size.
+_BYTES_PER_FILE = 32 * 2**20
 
 
 def csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> CsvRecords:
     """The records of a CSV file or folder."""
-    return CsvRecords(placed_lines(spark.read.options(**TEXT_OPTIONS).text(path)), multi_line)
+    return CsvRecords(_text_lines(spark, path), multi_line)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -41,7 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     rather than a silent null. Files are split among tasks unless some value spans lines.
     """
     spans_lines = not spark.read.text(path).where(~is_well_formed(F.col("value"))).isEmpty()
-    if spans_lines:
+    if spans_lines and not quotes_pair_up(_text_lines(spark, path)):
         for broken in csv_records(spark, path).body().where(F.col("fault") == MALFORMED).take(1):
             raise ValueError(f"{broken.file_id} has a stray quote: {broken.line_text[:200]}")
     reader = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False)
@@ -83,8 +86,11 @@ def csv_line(*values: Column | str) -> Column:
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files in parallel. ``mode="overwrite"`` replaces an earlier export."""
-    csv_writer(rows).mode(mode).save(path)
+    """Write a folder of CSV files in parallel. ``mode="overwrite"`` replaces an earlier export.
+
+    An extra pass measures how wide the rows are, so that files stay small however large a partition is.
+    """
+    csv_writer(rows).option("maxRecordsPerFile", _rows_per_file(rows)).mode(mode).save(path)
 
 
 def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = (), titles: Sequence[str] | None = None) -> None:
@@ -107,3 +113,18 @@ def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = (), titles:
         csv_writer(single).options(header=not titles, maxRecordsPerFile=0).save(f"{scratch.path}/{staging}")
         (part,) = scratch.names(staging, "part-")
         Folder(rows.sparkSession, parent or ".").copy_in(scratch, f"{staging}/{part}", name)
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return placed_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """As many as fill a file in the partition with the widest rows, or fewer if the session asks for that."""
+    values = rows.toDF(*(f"value_{place}" for place in range(len(rows.columns))))
+    size = size_metrics(values)
+    by_source = values.withColumn("source", F.spark_partition_id()).groupBy("source")
+    width = by_source.agg((size["bytes"] / size["rows"]).alias("width")).agg(F.max("width")).first()[0]
+    fitting = max(1, int(_BYTES_PER_FILE / (width or 1)))
+    chosen = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return min(fitting, chosen) if chosen > 0 else fitting

@@ -12,6 +12,7 @@ from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.pairing import SLOT
 from tallyflow.plans.delivery.publishing import published_report_scan
 from tallyflow.plans.delivery.sql import PUBLISHED_REPORT_SCAN
+from tallyflow.plans.jobs.workflow import run_workflow
 from tallyflow.plans.population.people import count_population
 from tallyflow.session import overridden
 from tallyflow.sources.publication import Publication
@@ -78,6 +79,19 @@ def test_many_uploads_are_all_laid_out_and_only_the_marked_ones_read(spark, tmp_
     assert [text.startswith(b"line_no,continent,") for _, text in contents(tmp_path)] == [True] * (MANY + 5)
 
 
+def test_many_runs_are_finished_after_a_stop_also_those_with_an_empty_report(spark, tmp_path):
+    arguments = (spark, many_runs(tmp_path / "inbox"), f"{tmp_path}/out", f"{tmp_path}/store")
+    with only_in_tasks():
+        with stopped_at(Publication, "add_markers"):
+            run_workflow(*arguments)
+        publication = run_workflow(*arguments)
+        read = Counter(row.batch_id for row in publication.read().collect())
+    declared = dict(publication.markers().select("batch_id", "declared_rows").collect())
+    assert read == Counter(declared) and set(declared.values()) == {0, 1, 2}
+    written = [(folder, text.count(b"\n") - 1) for folder, text in contents(tmp_path / "out")]
+    assert written == sorted((f"batch_id={run}", declared[run]) for run in range(MANY))
+
+
 def test_people_are_drawn_once_also_when_their_places_are_too_many_to_broadcast(spark):
     locations = spark.range(90).selectExpr("id % 3 AS batch_id", "'N' AS continent", "string(id % 7) AS country")
     names = spark.range(60).selectExpr("id % 3 AS batch_id", "string(id) AS user_name")

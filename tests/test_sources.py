@@ -90,6 +90,30 @@ def test_one_file_is_split_among_tasks_even_inside_values_that_span_lines(spark,
             assert len(sizes) > 5 and sizes.total() == 9_000
 
 
+@pytest.mark.parametrize("width", [100, 5_000])
+def test_an_export_with_line_feeds_is_read_back_in_bounded_parts_without_a_copy(spark, tmp_path, width):
+    text = F.lit('a "b",\n' + "x" * width)
+    rows = spark.range(0, 500_000 // width, 1, 1).withColumn("text", text)
+    with mock.patch("tallyflow.sources.csv_files._BYTES_PER_FILE", 50_000):
+        write_csv(rows, str(tmp_path / "out"))
+    assert max(file.stat().st_size for file in tmp_path.glob("out/*.csv")) <= 50_000
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        with mock.patch("tallyflow.sources.csv_files.CsvRecords", side_effect=AssertionError("lines were copied")):
+            read = read_csv(spark, str(tmp_path / "out"), rows.schema)
+        assert bag(read) == bag(rows)
+        assert max(bag(read.select(F.spark_partition_id())).values()) * width <= 50_000
+
+
+@pytest.mark.parametrize("stray", ['1,"open', '1,a"b"', '1,"a\nb"c', '1,"a\n"b"\nc"', '1,a"\nb"'])
+def test_a_stray_quote_is_found_among_values_that_span_blocks(spark, tmp_path, stray):
+    # The stray quotes are made up for the test.
+    good = ['1,"' + 'x,""y""\n' * 200 + '"'] * 3
+    (tmp_path / "in.csv").write_text("\n".join(["a,b", *good, stray, *good]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        with pytest.raises(ValueError, match="stray quote"):
+            read_csv(spark, str(tmp_path))
+
+
 def test_a_rerun_takes_up_what_a_stopped_export_left(spark, tmp_path):
     with stopped_at(Folder, "put_in_place"):
         export_csv(spark.range(9), str(tmp_path / "report.csv"))
