@@ -1,6 +1,7 @@
 """What the batch queries store besides the rows that they return."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallyflow.plans.inbox.open_schema import OpenStore, open_schema_report_load
 from tallyflow.plans.inbox.sql import OPEN_SCHEMA_REPORT_LOAD
 from tallyflow.plans.inbox.validation import inbound_file_validation
 from tallyflow.plans.records import sql
-from tallyflow.plans.records.archive import archive_records, read_archive
+from tallyflow.plans.records.archive import archive_records, read_archive, records_csv_overwrite
 from tallyflow.plans.records.increments import (
     DailyCounts,
     PersonRegister,
@@ -26,7 +27,7 @@ from tallyflow.session import overridden
 from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import read_table
-from tests.awkward_tables import START, TICK
+from tests.awkward_tables import START, TEXTS, TICK
 from tests.support import MANY_SLICES, assert_matches_sql, bag, plan_of, stopped_at, table_rows, write_tables
 
 
@@ -147,3 +148,17 @@ def test_markers_that_repeat_the_last_load_are_audited_without_joining_their_lin
     with overridden(spark, settings):
         assert loads_and_puts(spark, folder)[1].count() == 2 + 1 + 2
         assert_matches_sql(store_load_changes(spark, folder), folder, STORE_LOAD_CHANGES)
+
+
+def test_a_replaced_export_lies_in_small_files_with_headers_and_keeps_no_earlier_row(spark, tmp_path):
+    records = [
+        {"record_id": at, "continent": ["North", "", None][at % 3], "arrived_at": START + at * TICK, "remark": text}
+        for at, text in enumerate(TEXTS * 90)
+    ]
+    folder, export = write_tables(tmp_path / "tables", person_records=records), tmp_path / "export"
+    with mock.patch("tallyflow.plans.records.archive.fresh_folder", return_value=str(export)):
+        with mock.patch("tallyflow.sources.csv_files._BYTES_PER_FILE", 5_000):
+            assert_matches_sql(records_csv_overwrite(spark, folder), folder, sql.RECORDS_CSV_OVERWRITE)
+    files = [file.read_bytes() for file in export.glob("*.csv")]
+    assert max(map(len, files)) <= 5_000
+    assert all(text.startswith(b"record_id,continent,") for text in files)
