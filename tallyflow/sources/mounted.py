@@ -56,14 +56,16 @@ class MountedFolders:
         listed = self._dealt(ids.select(self.column)).distinct().mapInArrow(self._list, columns)
         return listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
 
-    def lines(self, files: DataFrame, total_bytes: int, line_feeds_only: bool) -> DataFrame:
-        """The ``placed_lines`` of small ``files``. A carriage return ends a line too, unless ``line_feeds_only``."""
+    def read(self, files: DataFrame, total_bytes: int, line_feeds_only: bool) -> DataFrame:
+        """Each of the small ``files`` as one row, with its ``file_id`` and the array ``file_lines``.
+
+        A carriage return ends a line too, unless ``line_feeds_only``.
+        """
         tasks = max(task_count(files.sparkSession), total_bytes // _BYTES_PER_TASK)
         dealt = files.select(self.column, "path").repartition(tasks, "path")
         columns = f"{self.column} bigint, file_id string, lines array<binary>"
         read = dealt.mapInArrow(lambda batches: self._read(batches, line_feeds_only), columns)
-        lines = read.select(self.column, "file_id", F.explode("lines").alias("line"))
-        return lines.selectExpr("string(line) AS value", self.column, "file_id", "0L AS block")
+        return read.select(self.column, "file_id", F.col("lines").cast("array<string>").alias("file_lines"))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Small folders cost more than their bytes suggest, so their tasks must not be merged by size."""

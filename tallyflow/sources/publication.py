@@ -11,6 +11,7 @@ once are therefore written, listed and read by the tasks instead. The folders an
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.lookup import Lookup, size_metrics
 from tallyflow.session import task_count
 from tallyflow.sources.csv_files import csv_line, csv_writer, export_csv
-from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines
+from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, WholeFiles, placed_lines, unpacked_lines
 from tallyflow.sources.files import Folder
 from tallyflow.sources.mounted import MountedFolders
 from tallyflow.sources.partitioned import read_partition_range, replace_partitions
@@ -127,18 +128,16 @@ class Publication:
         Columns are found by each file's own header, and those that it lacks are null. A line that does
         not fit the schema reads as all nulls, so it cannot pass for a good one.
         """
-        typed = self.records(Lookup(batches, ["batch_id"])).typed(self.schema, self.titles)
+        typed = self._typed(Lookup(batches, ["batch_id"]))
         return typed.withColumn("row", F.when(F.isnull("fault"), F.col("row"))).select(*batches.columns, "row.*")
 
     def records(self, wanted: Lookup, multi_line: bool = True) -> CsvRecords:
         """The CSV records of the ``wanted`` batches, whose files also get the lookup's other columns."""
-        reader = self.spark.read.format("text").options(**(TEXT_OPTIONS if multi_line else {}))
         if self._is_read_in_tasks(wanted):
-            lines = self._read_in_tasks(reader, wanted, multi_line)
-        else:
-            lines = _in_id_range(placed_lines(self._scan(reader, "value string", wanted)), wanted)
-        how = "left_semi" if wanted.table.columns == wanted.keys else "inner"
-        return CsvRecords(lines, multi_line, lambda numbered: wanted.join(numbered, how))
+            small, others = self._read_in_tasks(wanted, multi_line)
+            return _wanted_records([unpacked_lines(small), *others], wanted, multi_line)
+        scan = self._scan(self._text_reader(multi_line), "value string", wanted)
+        return _wanted_records([_in_id_range(placed_lines(scan), wanted)], wanted, multi_line)
 
     def versions(self, wanted: Lookup) -> DataFrame:
         """A ``version`` for each batch that changes with the names, sizes or times of its files. None is opened."""
@@ -158,6 +157,23 @@ class Publication:
 
         return summary(rows) == summary(self.lines(self.spark.sql(f"SELECT {batch_id}L AS batch_id")))
 
+    def _typed(self, wanted: Lookup) -> DataFrame:
+        """The typed ``records``. A file that one task reads whole is, if possible, also parsed as a whole."""
+        if not self._is_read_in_tasks(wanted):
+            return self.records(wanted).typed(self.schema, self.titles)
+        small, others = self._read_in_tasks(wanted, multi_line=True)
+        whole = WholeFiles(small)
+        typed = whole.typed(self.schema, self.titles, wanted)
+        if whole.spanning_count:
+            others.append(unpacked_lines(whole.spanning()))
+        if not others:
+            return typed
+        rest = _wanted_records(others, wanted, multi_line=True).typed(self.schema, self.titles)
+        return typed.unionByName(rest.drop("line_no"))
+
+    def _text_reader(self, multi_line: bool) -> DataFrameReader:
+        return self.spark.read.format("text").options(**(TEXT_OPTIONS if multi_line else {}))
+
     def _scan(self, reader: DataFrameReader, columns: str, wanted: Lookup) -> DataFrame:
         """Only the folders from the first to the last wanted batch are listed, and never a stray one."""
         lenient = reader.schema(f"{columns}, batch_id string").option("ignoreInvalidPartitionPaths", True)
@@ -169,17 +185,17 @@ class Publication:
         low, high = (end or 0 for end in wanted.id_range)
         return self._mounted is not None and high - low >= _FEW_BATCHES
 
-    def _read_in_tasks(self, reader: DataFrameReader, wanted: Lookup, multi_line: bool) -> DataFrame:
-        """The ``placed_lines`` of just the wanted batches. ``reader`` takes those with a large or compressed file."""
+    def _read_in_tasks(self, wanted: Lookup, multi_line: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """The wanted batches' small files, and the ``placed_lines`` of any batches with a large or compressed file."""
         metrics = {"bytes": F.expr("sum(if(small, length, 0))"), "others": F.expr("count_if(NOT small)")}
         files, found = measure(self._mounted.files(wanted.table), **metrics)
-        lines = self._mounted.lines(files.where("small"), found["bytes"] or 0, line_feeds_only=multi_line)
+        small = self._mounted.read(files.where("small"), found["bytes"] or 0, line_feeds_only=multi_line)
         if not found["others"]:
-            return lines
+            return small, []
         others = files.where("NOT small").select("batch_id").distinct().collect()
         folders = [f"{self._data.path}/batch_id={batch.batch_id}" for batch in others]
-        scan = reader.schema("value string, batch_id bigint").option("basePath", self._data.path).load(folders)
-        return lines.unionByName(placed_lines(scan))
+        reader = self._text_reader(multi_line).schema("value string, batch_id bigint")
+        return small, [placed_lines(reader.option("basePath", self._data.path).load(folders))]
 
     def _write(self, rows: DataFrame, sizes: DataFrame, found: Mapping[str, int]) -> None:
         """Write afresh the folder of each batch of the ``_measured`` sizes."""
@@ -227,5 +243,10 @@ def _measured(sizes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return measure(sizes, **size_metrics(sizes), empty=F.count_if(F.col("declared_rows") == 0))
 
 
+def _wanted_records(lines: Sequence[DataFrame], wanted: Lookup, multi_line: bool) -> CsvRecords:
+    how = "left_semi" if wanted.table.columns == wanted.keys else "inner"
+    return CsvRecords(reduce(DataFrame.unionByName, lines), multi_line, lambda numbered: wanted.join(numbered, how))
+
+
 def _in_id_range(scanned: DataFrame, wanted: Lookup) -> DataFrame:
     return wanted.prune(scanned.withColumn("batch_id", F.col("batch_id").try_cast("bigint")))

@@ -43,9 +43,25 @@ def body_lines(files: DataFrame, lines: DataFrame, columns: Mapping[str, str] |
     that header counts, and a file without one gives null.
     """
     columns = columns or {}
+    return _parsed(Lookup(_layouts(files, columns), ["file_id"]).join(lines.where("line_no > 1")), columns)
+
+
+def inline_body_lines(files: DataFrame, texts: Column, columns: Mapping[str, str]) -> DataFrame:
+    """Like ``body_lines``, for ``files`` whose own rows hold those lines as the array ``texts``. Nothing is joined."""
+    return _parsed(_layouts(files, columns).withColumn("line_text", F.explode(texts)), columns)
+
+
+def good_lines(files: DataFrame, lines: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """The ``body_lines`` that have no fault."""
+    return body_lines(files, lines, columns).where(F.isnull("fault")).drop("fault")
+
+
+def _layouts(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     places = {f"_at_{name}": (F.array_position("header", title) - 1).cast("int") for title, name in columns.items()}
-    layouts = files.withColumns({"_width": F.size("header"), **places}).drop("header")
-    body = Lookup(layouts, ["file_id"]).join(lines.where("line_no > 1"))
+    return files.withColumns({"_width": F.size("header"), **places}).drop("header")
+
+
+def _parsed(body: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     text = F.col("line_text")
     # Behind a generator the line is split once; as a plain column it would be split again in every filter.
     split = body.withColumn("fields", F.explode(F.array(raw_fields(text))))
@@ -55,9 +71,4 @@ def body_lines(files: DataFrame, lines: DataFrame, columns: Mapping[str, str] |
         .when(F.size("fields") != F.col("_width"), RAGGED)
     )
     values = {name: unquote(F.get("fields", f"_at_{name}")) for name in columns.values()}
-    return split.withColumns({"fault": fault, **values}).drop("_width", *places)
-
-
-def good_lines(files: DataFrame, lines: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
-    """The ``body_lines`` that have no fault."""
-    return body_lines(files, lines, columns).where(F.isnull("fault")).drop("fault")
+    return split.withColumns({"fault": fault, **values}).drop("_width", *(f"_at_{name}" for name in values))

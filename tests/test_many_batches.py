@@ -147,6 +147,43 @@ def test_tasks_see_the_same_files_and_lines_as_sparks_reader(spark, tmp_path, mu
     assert (lines, versions) == seen(MANY)
 
 
+def test_small_files_are_parsed_without_joining_their_lines_to_their_headers(spark, tmp_path):
+    rows = spark.range(3 * MANY).selectExpr("""concat('"A", ', id) country""", "nullif(id, 4) n", "id div 3 batch_id")
+    publication = Publication(spark, str(tmp_path), COUNTS)
+    publication.publish(rows)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with mock.patch("tallyflow.sources.raw_files.Lookup", side_effect=AssertionError("the lines were joined")):
+            assert bag(publication.read().select(*rows.columns)) == bag(rows)
+
+
+def test_files_parsed_as_a_whole_give_the_same_rows_as_their_lines(spark, tmp_path):
+    # The stray quotes, the misfits and the broken UTF-8 are made up for the test.
+    files = {
+        "batch_id=0/blanks.csv": b'\xef\xbb\xbf\n\r\n"n",country\r\n1,Alba\r\n\r\n2,Br\rill\r\r\n\r\r\n3,G\xff',
+        "batch_id=0/misfits.csv": b'country,n\nCorve,x\nDune\nE"s"k,4\n"",\n',
+        "batch_id=0/spanning.csv": b'country,n\n"Fal\n\nmouth",5\n',
+        "batch_id=1/packed.csv.gz": gzip.compress(b"country,n\nHoy,6\n"),
+        "batch_id=2/other_columns.csv": b"more,country,country\n1,Iona,Jura\n1,Iona,Jura\n",
+        "batch_id=2/stray.csv": b'country,n\n"Kyle,7\nLuss,8\n',
+        "batch_id=3/bad_header.csv": b'c"ountr"y,n\nMull,9\n',
+        "batch_id=4/header_only.csv": b"country,n\n",
+        "batch_id=4/no_header.csv": b"\n\r\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "data" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "data" / name).write_bytes(content)
+    publication = Publication(spark, str(tmp_path), COUNTS)
+
+    def seen(limit):
+        with folder_limit(limit):
+            lines = publication.lines(spark.range(6).selectExpr("id AS batch_id", "-id AS note"))
+            return bag(lines.selectExpr("batch_id", "note", "hex(country)", "n"))
+
+    rows = seen(0)
+    assert rows.total() == 15
+    assert rows == seen(MANY)
+
+
 def test_a_restart_replaces_many_unmarked_batches_and_still_splits_a_large_one(spark, tmp_path):
     def rows(n):
         return spark.range(MANY + 999).selectExpr("string(id) country", f"{n}L n", "greatest(id - 999, 0) batch_id")
