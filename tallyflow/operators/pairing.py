@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.draws import checked_chance, keyed_hash
+from tallyflow.operators.dedup import count_copies
 from tallyflow.operators.fanout import repeat_rows
 from tallyflow.operators.lookup import Lookup
 from tallyflow.operators.ordering import lookup_by_number
@@ -24,6 +25,8 @@ from tallyflow.operators.ordering import lookup_by_number
 SLOT = "_slot"
 # Chances are exact to this many binary digits after the point.
 _DIGITS = 32
+# A group's rows are dealt to tasks in shares of about this many possible pairs.
+_PAIRS_PER_SHARE = 2**20
 
 
 class Partners:
@@ -53,7 +56,8 @@ class Partners:
     def draw(self, rows: DataFrame, keys: Sequence[str], chance: float | str, seed: int) -> DataFrame:
         """Like ``sample``, but name the partner only by its ``SLOT``, so that pairs can be counted first."""
         identity = [*self.within, *keys]
-        blocks = repeat_rows(self._with_slot_range(rows), F.expr("(_size + 63) div 64"), "_block", identity)
+        ranged, spread_by = self._with_slot_range(rows, keys)
+        blocks = repeat_rows(ranged, F.expr("(_size + 63) div 64"), "_block", spread_by)
         blocks, (word, *flips) = self._with_flips(blocks, chance)
         for halving, flip in enumerate(flips):
             word = f"(({word}) & xxhash64(_luck, {halving})) ^ {flip}".removesuffix(" ^ 0L")
@@ -66,10 +70,18 @@ class Partners:
         """Replace ``SLOT`` by the columns of the partner in it. ``unique`` vouches that no slot repeats."""
         return self._slots.join(drawn, unique=unique).drop(SLOT)
 
-    def _with_slot_range(self, rows: DataFrame) -> DataFrame:
+    def _with_slot_range(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+        """``rows`` with the range of their partners' slots, and the columns by which to deal them to tasks.
+
+        A small group stays in one task, where its pairs can be counted before a shuffle. A large one is spread.
+        """
         if self._groups is None:
-            return rows.withColumns({"_base": F.lit(0), "_size": F.lit(self.total).cast("bigint")})
-        return self._groups.join(rows)
+            return rows.withColumns({"_base": F.lit(0), "_size": F.lit(self.total).cast("bigint")}), keys
+        counted = self._groups.join(count_copies(rows.select(*self.within), "_rows"), unique=True)
+        ranged = Lookup(counted, self.within, match_nulls=True).join(rows)
+        # A row draws a whole word however few partners it has.
+        shares = F.ceil(F.col("_rows") / _PAIRS_PER_SHARE * F.greatest("_size", F.lit(64)))
+        return ranged.withColumn("_share", F.pmod(F.xxhash64(*keys), shares)).drop("_rows"), [*self.within, "_share"]
 
     def _with_flips(self, blocks: DataFrame, chance: float | str) -> tuple[DataFrame, list[str]]:
         """SQL for the word of the slots to flip at each digit, and ``blocks`` with whatever that SQL reads."""

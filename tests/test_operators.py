@@ -183,6 +183,17 @@ def test_a_groups_pairs_do_not_depend_on_the_other_groups(spark):
     assert bag(alone) == bag(pairs.where("run = 1"))
 
 
+def test_a_small_group_draws_its_pairs_in_one_task_and_a_large_one_in_many(spark):
+    places = spark.range(2_000).selectExpr("if(id < 100, id % 20, NULL) AS run", "id AS place")
+    rows = spark.range(40_000).selectExpr("if(id < 2000, id % 20, NULL) AS run", "id")
+    drawn = Partners(places, ["run"]).draw(rows, ["id"], 0.05, seed=1).withColumn("task", F.spark_partition_id())
+    parts = drawn.groupBy("run", "task").agg(F.count("*").alias("pairs")).collect()
+    assert sorted(part.run for part in parts if part.run is not None) == list(range(20))
+    large = [part.pairs for part in parts if part.run is None]
+    assert_plausible(sum(large), 38_000 * 1_900, 0.05)
+    assert max(large) < sum(large) / 3
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = list(range(400)), list(range(1_000, 1_200))
     random.Random(1).shuffle(chain)
