@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.functions.counts import named, sums
 from tallyflow.functions.csv_lines import is_well_formed
 from tallyflow.operators.lookup import size_metrics
 from tallyflow.sources.csv_records import TEXT_OPTIONS, CsvRecords, placed_lines, quotes_pair_up
@@ -30,6 +32,9 @@ _WRITE_OPTIONS = {
 }
 # Spark's CSV reader cannot split a file whose values hold line feeds, so exports are cut into files of about this size.
 _BYTES_PER_FILE = 32 * 2**20
+# A file may be this many times as large before the rows are shuffled to even the files out.
+_MOST_OVERSIZE = 4
+_ROWS_PER_STRETCH = 1024
 
 
 def csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> CsvRecords:
@@ -89,8 +94,14 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files in parallel. ``mode="overwrite"`` replaces an earlier export.
 
     An extra pass measures how wide the rows are, so that files stay small however large a partition is.
+    If a run of wide rows would still make a large file, all rows are dealt out evenly and lose their order.
     """
-    csv_writer(rows).option("maxRecordsPerFile", _rows_per_file(rows)).mode(mode).save(path)
+    size = _export_size(rows)
+    if size.largest_file > _MOST_OVERSIZE * _BYTES_PER_FILE:
+        writer = csv_writer(rows.repartition(math.ceil(size.total / _BYTES_PER_FILE)))
+    else:
+        writer = csv_writer(rows).option("maxRecordsPerFile", _rows_per_file(rows.sparkSession, size.width))
+    writer.mode(mode).save(path)
 
 
 def export_csv(rows: DataFrame, file: str, order_by: Sequence[str] = (), titles: Sequence[str] | None = None) -> None:
@@ -119,12 +130,28 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return placed_lines(spark.read.options(**TEXT_OPTIONS).text(path))
 
 
-def _rows_per_file(rows: DataFrame) -> int:
-    """As many as fill a file in the partition with the widest rows, or fewer if the session asks for that."""
+def _export_size(rows: DataFrame) -> Row:
+    """The ``total`` bytes, the widest partition's mean row ``width``, and the ``largest_file`` cut by such means."""
     values = rows.toDF(*(f"value_{place}" for place in range(len(rows.columns))))
-    size = size_metrics(values)
-    by_source = values.withColumn("source", F.spark_partition_id()).groupBy("source")
-    width = by_source.agg((size["bytes"] / size["rows"]).alias("width")).agg(F.max("width")).first()[0]
+    stretch = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_STRETCH}")
+    placed = values.withColumns({"source": F.spark_partition_id(), "stretch": stretch})
+    stretches = placed.groupBy("source", "stretch").agg(*named(size_metrics(values)))
+    source = Window.partitionBy("source")
+    earlier_rows = (F.col("stretch") - F.min("stretch").over(source)) * _ROWS_PER_STRETCH
+    files = (
+        stretches.withColumn("width", F.sum("bytes").over(source) / F.sum("rows").over(source))
+        .withColumn("file", F.floor(earlier_rows * F.col("width") / _BYTES_PER_FILE))
+        .groupBy("source", "width", "file")
+        .agg(*sums(["rows", "bytes"]))
+    )
+    # One stretch of very wide rows fills several files.
+    in_one_file = F.expr(f"bytes * least(1, {_BYTES_PER_FILE} / width / rows)")
+    size = {"total": F.sum("bytes"), "width": F.max("width"), "largest_file": F.max(in_one_file)}
+    return files.agg(*named(size)).fillna(0).first()
+
+
+def _rows_per_file(spark: SparkSession, width: float) -> int:
+    """As many rows of ``width`` as fill a file, or fewer if the session asks for that."""
     fitting = max(1, int(_BYTES_PER_FILE / (width or 1)))
-    chosen = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    chosen = int(spark.conf.get("spark.sql.files.maxRecordsPerFile"))
     return min(fitting, chosen) if chosen > 0 else fitting

@@ -162,3 +162,16 @@ def test_a_replaced_export_lies_in_small_files_with_headers_and_keeps_no_earlier
     files = [file.read_bytes() for file in export.glob("*.csv")]
     assert max(map(len, files)) <= 5_000
     assert all(text.startswith(b"record_id,continent,") for text in files)
+
+
+def test_a_run_of_long_remarks_is_spread_over_the_files_of_an_export(spark, tmp_path):
+    remarks = [None] * 9_000 + ['a "b",\n' + "x" * 5_000] * 1_000 + ["NA"] * 20_000
+    records = [
+        {"record_id": at, "continent": "North" if at % 9 else "", "arrived_at": START, "remark": text}
+        for at, text in enumerate(remarks)
+    ]
+    folder, export = write_tables(tmp_path / "tables", person_records=records), tmp_path / "export"
+    with mock.patch("tallyflow.plans.records.archive.fresh_folder", return_value=str(export)):
+        with mock.patch("tallyflow.sources.csv_files._BYTES_PER_FILE", 500_000):
+            assert_matches_sql(records_csv_overwrite(spark, folder), folder, sql.RECORDS_CSV_OVERWRITE)
+    assert max(file.stat().st_size for file in export.glob("*.csv")) <= 500_000
