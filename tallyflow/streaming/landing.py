@@ -20,7 +20,7 @@ from tallyflow.sources.stored_table import AppendTable, Step
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming.runner import each_batch, run
 from tallyflow.streaming.sightings import unseen_records
-from tallyflow.workspace import checkpoint
+from tallyflow.workspace import checkpoint, measure
 
 
 def land_files(
@@ -59,11 +59,16 @@ def _parsing(
         records, is_complete = CsvRecords(lines), has_columns(schema.names)
         is_whole = F.isnull("fault") | (F.col("fault") == BAD_VALUE)
         lacks_key = F.isnull(f"row.{key}") if key else F.lit(False)
-        body = records.typed(schema, files=records.files.where(is_complete))
+        files = checkpoint(records.files)
+        body = records.typed(schema, files=files.where(is_complete))
         reason = F.when(is_whole & lacks_key, MISSING_KEY).otherwise(F.col("fault"))
-        judged = checkpoint(body.withColumn("reason", reason))
-        all_lines = judged.select(*EVIDENCE).unionByName(records.headers(is_complete))
-        quarantine.append(all_lines.where("reason IS NOT NULL"), step)
+        # Only a line that is quarantined needs its text and its file beside its row.
+        evidence = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_id", "line_text")}
+        judged, found = measure(body.withColumn("reason", reason).withColumns(evidence), refused=F.count("reason"))
+        suspects = records.headers(is_complete, files).select(*EVIDENCE)
+        if found["refused"]:
+            suspects = judged.select(*EVIDENCE).union(suspects)
+        quarantine.append(suspects.where("reason IS NOT NULL"), step)
         land(judged.where(is_whole & ~lacks_key).select("row.*"), step)
 
     return handle

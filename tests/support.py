@@ -100,6 +100,17 @@ def count_nodes(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+@contextmanager
+def tasks_per_stage(spark):
+    """A list that, once the block has ended, holds the number of tasks of each stage that ran in it."""
+    context, tasks = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield tasks
+    context.listenerBus().waitUntilEmpty()
+    stages = map(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    tasks.extend(stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks)
+
+
 @contextmanager
 def stopped_at(owner, method, call=1, completed=False):
     """Expect the block to fail because the process seems to stop at that ``call`` of ``method``."""

@@ -20,7 +20,7 @@ from tallyflow.sources.publication import Publication
 from tallyflow.sources.stored_table import AppendTable, KeyedTable, Step
 from tallyflow.workspace import fresh_folder, shared_folder
 from tests.awkward_tables import TEXTS
-from tests.support import bag, frame, plan_of, stopped_at
+from tests.support import NO_BROADCAST, bag, frame, plan_of, stopped_at
 
 COUNTS = "country string, n bigint"
 
@@ -90,6 +90,22 @@ def test_one_file_is_split_among_tasks_even_inside_values_that_span_lines(spark,
             assert len(sizes) > 5 and sizes.total() == 9_000
 
 
+@pytest.mark.parametrize("split_bytes", [150, 2**20])
+def test_values_span_lines_also_where_files_share_a_task_or_a_join_has_shuffled_them(spark, tmp_path, split_bytes):
+    texts = ["plain", "a\nb", "\n" * 400, 'c\n"d",e\nf', None, "a\nb"]
+    rows = frame(spark, COUNTS, [(text, number) for number, text in enumerate(texts)]).toDF("two\nlines", "n")
+    folder = tmp_path / "data/batch_id=0"
+    for _ in range(3):
+        write_csv(rows.coalesce(1), str(folder), mode="append")
+    # The stray quote is made up for the test. Its file is the largest, so a task reads it before the others.
+    (folder / "stray.csv").write_text('"' + "x" * 1_000)
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+    with overridden(spark, {**settings, "spark.sql.files.minPartitionNum": 1, **NO_BROADCAST}):
+        in_order = csv_records(spark, str(folder)).typed(rows.schema).select("row.*")
+        shuffled = Publication(spark, str(tmp_path), rows.schema).lines(spark.range(1).toDF("batch_id"))
+        assert bag(in_order) == bag(shuffled.drop("batch_id")) == Counter(dict.fromkeys(bag(rows), 3))
+
+
 @pytest.mark.parametrize("width", [100, 5_000])
 def test_an_export_with_line_feeds_is_read_back_in_bounded_parts_without_a_copy(spark, tmp_path, width):
     text = F.lit('a "b",\n' + "x" * width)

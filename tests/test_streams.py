@@ -13,6 +13,7 @@ from tallyflow.cli import main
 from tallyflow.plans.delivery.publishing import report_publication
 from tallyflow.plans.population.people import synthetic_population
 from tallyflow.plans.records.sql import RECORDS_THROUGH_CSV
+from tallyflow.session import overridden
 from tallyflow.sources.csv_files import write_csv
 from tallyflow.sources.files import Folder
 from tallyflow.sources.publication import Publication
@@ -30,7 +31,18 @@ from tallyflow.streaming.reports import WeeklyStatus, stream_country_report, str
 from tallyflow.streaming.runner import each_batch
 from tallyflow.streaming.sightings import large_state_settings
 from tests.awkward_tables import HOUR, START
-from tests.support import assert_matches_sql, bag, deliver, frame, in_chunks, stopped_at, table_rows, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    bag,
+    deliver,
+    frame,
+    in_chunks,
+    stopped_at,
+    table_rows,
+    tasks_per_stage,
+    write_tables,
+)
 
 
 def shuffled(rows):
@@ -188,6 +200,45 @@ def test_bad_values_lines_and_files_do_not_stop_the_landing(spark, tmp_path):
     assert reasons == ["bad_value", "malformed", "missing_column", "missing_key"]
 
 
+def test_landing_passes_over_a_sound_file_only_a_few_times(spark, tmp_path):
+    remarks = ['one\n"two"\nthree', *[None] * 99] * 20
+    records = [{"record_id": at, "arrived_at": START, "remark": text} for at, text in enumerate(remarks)]
+    rows, inbox = frame(spark, SCHEMAS["person_records"], records), str(tmp_path / "inbox")
+    write_csv(rows.coalesce(1), inbox)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 4_096}), tasks_per_stage(spark) as stages:
+        blocks = spark.read.text(inbox).rdd.getNumPartitions()
+        landed = land_records(spark, inbox, str(tmp_path / "job"))
+    assert 0 < sum(tasks >= blocks for tasks in stages) <= 7
+    assert bag(landed) == bag(rows)
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.files.maxPartitionBytes": 64, **NO_BROADCAST}])
+def test_odd_records_land_or_keep_their_evidence_beside_values_that_span_lines(spark, tmp_path, settings):
+    inbox, job, gap = tmp_path / "inbox", str(tmp_path / "job"), "," * 11
+    header = ",".join(column.split()[0] for column in SCHEMAS["person_records"].split(","))
+    # The missing keys, the short line and the stray quote are made up for the test.
+    files = {
+        "spanning.csv": f'\n{header}\n1{gap}"a\n\nb"\n\n{gap}"c\nd"\n2{gap}\n1{gap}"a\n\nb"\n3\n',
+        "plain.csv": f'{header}\r\n2{gap}""\r\n{gap}\r\n',
+        "stray.csv": f'{header}\n4{gap}"e\n5{gap}f\n',
+        "header_only.csv": header,
+        "empty.csv": "",
+    }
+    inbox.mkdir()
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+    with overridden(spark, settings):
+        landed = land_records(spark, str(inbox), job)
+    assert sorted(landed.select("record_id", "remark").collect()) == [(1, "a\n\nb"), (2, None), (5, "f")]
+    refused = AppendTable(spark, f"{job}/quarantine").read()
+    assert sorted(refused.select(F.substring_index("file_id", "/", -1), "reason", "line_text").collect()) == [
+        ("plain.csv", "missing_key", gap),
+        ("spanning.csv", "missing_key", f'{gap}"c\nd"'),
+        ("spanning.csv", "ragged", "3"),
+        ("stray.csv", "malformed", f'4{gap}"e'),
+    ]
+
+
 def test_every_resend_is_delivered_afresh_however_the_arrivals_are_cut(spark, tmp_path):
     names, places = ["Gender,Child's First Name", "F,Al", "F,Bo", "M,Bo", "F,Cy"], ["continent,location", "N,Alba"]
     # The broken line and the broken header are made up for the test.
