Read small report files together whatever they are called

Symptom: report_files_to_store used 2,527 CPU seconds per GB to load 2,966 small report files.
Evidence: Only names ending in .csv counted as small files; all others were collected and listed through the Spark driver and read four to a task, so six stages ran 754 nearly empty tasks each.
Fix: Go by a file's size and by whether one of the session's compression codecs claims its ending; large and compressed files still go to Spark's reader.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1391 -> 867 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5110 -> 3293 s, shuffle 0.74 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.04 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1404 -> 862 s, shuffle 0.13 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -35,6 +35,7 @@ class MountedFolders:
 
     root: str
     column: str
+    compressed_suffixes: tuple[str, ...]
 
     def write(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         """Give each id of ``headers`` one file of that header and its ``lines``. Both have the id and a ``text``.
@@ -50,7 +51,7 @@ class MountedFolders:
     def files(self, ids: DataFrame) -> DataFrame:
         """The ``path``, ``modificationTime`` and ``length`` of each file in the folders of ``ids``.
 
-        ``small`` tells whether all files of its folder are small and plain CSV. Hidden and empty files are left out.
+        ``small`` tells whether all files of its folder are small and uncompressed. Hidden and empty files are left out.
         """
         columns = f"{self.column} bigint, path string, modificationTime bigint, length bigint, small boolean"
         listed = self._dealt(ids.select(self.column)).distinct().mapInArrow(self._list, columns)
@@ -90,7 +91,8 @@ class MountedFolders:
             found = []
             for (key,) in _rows(batch):
                 files = {entry.path: entry.stat() for entry in _files_under(self._folder(key))}
-                small = all(path.endswith(".csv") and file.st_size <= _SMALL_FILE_BYTES for path, file in files.items())
+                compressed = any(path.lower().endswith(self.compressed_suffixes) for path in files)
+                small = not compressed and all(file.st_size <= _SMALL_FILE_BYTES for file in files.values())
                 found += [
                     (key, f"file:{path}", file.st_mtime_ns // 10**6, file.st_size, small)
                     for path, file in files.items()

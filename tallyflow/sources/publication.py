@@ -63,7 +63,7 @@ class Publication:
         self._data = Folder(spark, data or f"{root}/data")
         self._markers = Folder(spark, markers or f"{root}/markers")
         mounted = self._data.mounted_path()
-        self._mounted = MountedFolders(mounted, "batch_id") if mounted else None
+        self._mounted = MountedFolders(mounted, "batch_id", self._data.compressed_suffixes()) if mounted else None
 
     def publish(self, rows: DataFrame, batches: DataFrame | None = None) -> int:
         """Write and then mark each ``batch_id`` of ``rows`` that has no marker yet; return their number.

@@ -1,6 +1,8 @@
 """Very many small batches are written, listed and read by tasks, with the same files and rows as a few."""
 
+import bz2
 import gzip
+import zlib
 from collections import Counter
 from contextlib import contextmanager
 from unittest import mock
@@ -14,11 +16,13 @@ from tallyflow.plans.delivery.publishing import published_report_scan
 from tallyflow.plans.delivery.sql import PUBLISHED_REPORT_SCAN
 from tallyflow.plans.jobs.workflow import run_workflow
 from tallyflow.plans.population.people import count_population
-from tallyflow.session import overridden
+from tallyflow.session import overridden, task_count
 from tallyflow.sources.publication import Publication
+from tallyflow.sources.tables import SCHEMAS
 from tallyflow.streaming.deliveries import InboxWatch
+from tallyflow.streaming.report_files import ReportFileLoader
 from tests.awkward_tables import START, TEXTS, TICK
-from tests.support import assert_matches_sql, bag, frame, stopped_at, write_tables
+from tests.support import assert_matches_sql, bag, frame, stopped_at, tasks_per_stage, write_tables
 
 MANY = 600
 COUNTS = "country string, n bigint"
@@ -147,6 +151,44 @@ def test_tasks_see_the_same_files_and_lines_as_sparks_reader(spark, tmp_path, mu
     assert (lines, versions) == seen(MANY)
 
 
+@pytest.mark.parametrize("name", ["report.txt", "REPORT.CSV", "000000_0"])
+def test_small_files_share_a_few_tasks_whatever_they_are_called(spark, tmp_path, name):
+    for number in range(MANY):
+        (tmp_path / f"data/batch_id={number}").mkdir(parents=True)
+        (tmp_path / f"data/batch_id={number}/{name}").write_text("country,n\nAlba,1\n")
+    wanted = Lookup(spark.range(MANY).toDF("batch_id"), ["batch_id"])
+    with tasks_per_stage(spark) as stages:
+        body = Publication(spark, str(tmp_path), COUNTS).records(wanted, multi_line=False).body()
+        assert bag(body.select("batch_id", "line_text")) == Counter((number, "Alba,1") for number in range(MANY))
+    assert max(stages) <= task_count(spark)
+
+
+@pytest.mark.parametrize("limit", [0, MANY])
+def test_odd_report_lines_load_alike_under_any_file_name_and_compression(spark, tmp_path, limit):
+    # The repeated country, the missing one and the broken lines are made up for the test.
+    text = b'\xef\xbb\xbfDead,country,x\r\n1,Alba,a\r2,Alba,\n\n3,,b\n4\n"5\nmany,NA,"c,d"'
+    files = {
+        "report.txt": text,
+        "report": text,
+        "report.txt.gz": gzip.compress(text),
+        "report.GZIP": gzip.compress(text),
+        "report.bz2": bz2.compress(text),
+        "report.deflate": zlib.compress(text),
+    }
+    for number, (name, content) in enumerate({**files, "empty.txt": b""}.items()):
+        (tmp_path / f"reports/batch_id={number}").mkdir(parents=True)
+        (tmp_path / f"reports/batch_id={number}/{name}").write_bytes(content)
+    loader = ReportFileLoader(spark, *(str(tmp_path / name) for name in ("reports", "markers", "store")))
+    markers = [(number, number, START) for number in range(len(files) + 1)]
+    loader.publication.add_markers(frame(spark, SCHEMAS["ready_markers"], markers * 2))
+    with folder_limit(limit):
+        puts = bag(loader.catch_up().select("country", "dead", "extras"))
+    assert puts == dict.fromkeys([("Alba", 2, None), ("NA", None, "x=c,d")], len(files))
+    refused = bag(loader.quarantine.read().select("reason", "line_text"))
+    assert refused == dict.fromkeys([("missing_key", "3,,b"), ("ragged", "4"), ("malformed", '"5')], len(files))
+    assert [row.batch_id for row in loader.pending().collect()] == [len(files)]
+
+
 def test_small_files_are_parsed_without_joining_their_lines_to_their_headers(spark, tmp_path):
     rows = spark.range(3 * MANY).selectExpr("""concat('"A", ', id) country""", "nullif(id, 4) n", "id div 3 batch_id")
     publication = Publication(spark, str(tmp_path), COUNTS)
