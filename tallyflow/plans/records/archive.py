@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import all_filled
 from tallyflow.plans.records.views import labelled_records, read_records, with_asof_date
-from tallyflow.sources.csv_files import read_csv, write_csv
+from tallyflow.sources.csv_files import ExportSize, export_sizes, read_csv, write_csv
 from tallyflow.sources.partitioned import replace_partitions
 from tallyflow.sources.tables import SCHEMAS
 from tallyflow.workspace import fresh_folder
@@ -16,7 +16,8 @@ from tallyflow.workspace import fresh_folder
 def records_csv_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all records as CSV, replace the export by those with a continent, and read that back."""
     records = read_records(spark, data_dir)
-    return _replaced_export(records, records.where(all_filled(["continent"])))
+    has_continent = all_filled(["continent"])
+    return _replaced_export(records, records.where(has_continent), *export_sizes(records, has_continent))
 
 
 def deduplicated_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,10 @@ def records_by_asof_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replaced_export(first: DataFrame, second: DataFrame) -> DataFrame:
+def _replaced_export(
+    first: DataFrame, second: DataFrame, first_size: ExportSize | None = None, second_size: ExportSize | None = None
+) -> DataFrame:
     folder = fresh_folder(first.sparkSession, "export")
-    write_csv(first, folder)
-    write_csv(second, folder, mode="overwrite")
+    write_csv(first, folder, size=first_size)
+    write_csv(second, folder, mode="overwrite", size=second_size)
     return read_csv(first.sparkSession, folder, second.schema)

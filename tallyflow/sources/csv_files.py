@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import posixpath
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,14 @@ _MOST_OVERSIZE = 4
 _ROWS_PER_STRETCH = 1024
 
 
+class ExportSize(NamedTuple):
+    """The ``total`` bytes, the widest partition's mean row ``width``, and the ``largest_file`` cut by such means."""
+
+    total: int = 0
+    width: float = 0
+    largest_file: float = 0
+
+
 def csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> CsvRecords:
     """The records of a CSV file or folder."""
     return CsvRecords(_text_lines(spark, path), multi_line)
@@ -90,13 +99,28 @@ def csv_line(*values: Column | str) -> Column:
     return F.to_csv(F.struct(*values), _WRITE_OPTIONS)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def export_sizes(rows: DataFrame, *subsets: Column) -> list[ExportSize]:
+    """From one pass, the size of an export of all ``rows``, and then of those that meet each of ``subsets``."""
+    values = [f"value_{place}" for place in range(len(rows.columns))]
+    flags = [f"subset_{place}" for place in range(len(subsets))]
+    flagged = rows.select("*", *subsets).toDF(*values, *flags)
+    stretch = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_STRETCH}")
+    placed = flagged.withColumns({"source": F.spark_partition_id(), "stretch": stretch})
+    stretches = placed.groupBy("source", "stretch", *flags).agg(*named(size_metrics(flagged.select(*values))))
+    by_export = stretches.select("*", F.posexplode(F.array(F.lit(True), *flags)).alias("export", "is_part"))
+    found = {export: ExportSize(*size) for export, *size in _export_size(by_export.where("is_part")).collect()}
+    return [found.get(export, ExportSize()) for export in range(1 + len(subsets))]
+
+
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", size: ExportSize | None = None) -> None:
     """Write a folder of CSV files in parallel. ``mode="overwrite"`` replaces an earlier export.
 
-    An extra pass measures how wide the rows are, so that files stay small however large a partition is.
-    If a run of wide rows would still make a large file, all rows are dealt out evenly and lose their order.
+    Unless their ``size`` is known from ``export_sizes``, an extra pass measures how wide the rows are, so that
+    files stay small however large a partition is. If a run of wide rows would still make a large file, all rows
+    are dealt out evenly and lose their order.
     """
-    size = _export_size(rows)
+    if size is None:
+        (size,) = export_sizes(rows)
     if size.largest_file > _MOST_OVERSIZE * _BYTES_PER_FILE:
         writer = csv_writer(rows.repartition(math.ceil(size.total / _BYTES_PER_FILE)))
     else:
@@ -130,24 +154,21 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return placed_lines(spark.read.options(**TEXT_OPTIONS).text(path))
 
 
-def _export_size(rows: DataFrame) -> Row:
-    """The ``total`` bytes, the widest partition's mean row ``width``, and the ``largest_file`` cut by such means."""
-    values = rows.toDF(*(f"value_{place}" for place in range(len(rows.columns))))
-    stretch = F.expr(f"monotonically_increasing_id() div {_ROWS_PER_STRETCH}")
-    placed = values.withColumns({"source": F.spark_partition_id(), "stretch": stretch})
-    stretches = placed.groupBy("source", "stretch").agg(*named(size_metrics(values)))
-    source = Window.partitionBy("source")
-    earlier_rows = (F.col("stretch") - F.min("stretch").over(source)) * _ROWS_PER_STRETCH
+def _export_size(stretches: DataFrame) -> DataFrame:
+    """Each ``export`` that has rows, with the fields of its ``ExportSize``."""
+    source = Window.partitionBy("export", "source")
+    earlier = source.orderBy("stretch").rangeBetween(Window.unboundedPreceding, -1)
+    width, earlier_rows = F.sum("bytes").over(source) / F.sum("rows").over(source), F.sum("rows").over(earlier)
     files = (
-        stretches.withColumn("width", F.sum("bytes").over(source) / F.sum("rows").over(source))
-        .withColumn("file", F.floor(earlier_rows * F.col("width") / _BYTES_PER_FILE))
-        .groupBy("source", "width", "file")
+        stretches.withColumns({"earlier_rows": F.zeroifnull(earlier_rows), "width": width})
+        .withColumn("file", F.floor(F.col("earlier_rows") * F.col("width") / _BYTES_PER_FILE))
+        .groupBy("export", "source", "width", "file")
         .agg(*sums(["rows", "bytes"]))
     )
     # One stretch of very wide rows fills several files.
     in_one_file = F.expr(f"bytes * least(1, {_BYTES_PER_FILE} / width / rows)")
     size = {"total": F.sum("bytes"), "width": F.max("width"), "largest_file": F.max(in_one_file)}
-    return files.agg(*named(size)).fillna(0).first()
+    return files.groupBy("export").agg(*named(size))
 
 
 def _rows_per_file(spark: SparkSession, width: float) -> int:

@@ -28,7 +28,16 @@ from tallyflow.sources.files import Folder
 from tallyflow.sources.stored_table import AppendTable
 from tallyflow.sources.tables import read_table
 from tests.awkward_tables import START, TEXTS, TICK
-from tests.support import MANY_SLICES, assert_matches_sql, bag, plan_of, stopped_at, table_rows, write_tables
+from tests.support import (
+    MANY_SLICES,
+    assert_matches_sql,
+    bag,
+    plan_of,
+    stopped_at,
+    table_rows,
+    tasks_per_stage,
+    write_tables,
+)
 
 
 def files_under(folder):
@@ -175,3 +184,29 @@ def test_a_run_of_long_remarks_is_spread_over_the_files_of_an_export(spark, tmp_
         with mock.patch("tallyflow.sources.csv_files._BYTES_PER_FILE", 500_000):
             assert_matches_sql(records_csv_overwrite(spark, folder), folder, sql.RECORDS_CSV_OVERWRITE)
     assert max(file.stat().st_size for file in export.glob("*.csv")) <= 500_000
+
+
+def test_both_exports_are_measured_in_one_pass_over_the_records(spark, tmp_path):
+    records = [{"record_id": at, "continent": ["North", "", None][at % 3], "arrived_at": START} for at in range(9_000)]
+    folder = write_tables(tmp_path, person_records=records)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 2_000}), tasks_per_stage(spark) as stages:
+        splits = read_records(spark, folder).rdd.getNumPartitions()
+        exported = records_csv_overwrite(spark, folder)
+    assert stages.count(splits) == 3
+    assert_matches_sql(exported, folder, sql.RECORDS_CSV_OVERWRITE)
+
+
+@pytest.mark.parametrize("continents", [[], [None, ""], ["North", None, "", " "]])
+def test_an_export_keeps_repeats_and_null_ids_and_may_be_replaced_by_nothing(spark, tmp_path, continents):
+    records = [{"record_id": number, "continent": continent} for number in (1, 1, None) for continent in continents]
+    folder = write_tables(tmp_path, person_records=records)
+    assert_matches_sql(records_csv_overwrite(spark, folder), folder, sql.RECORDS_CSV_OVERWRITE)
+
+
+def test_a_replacing_export_is_cut_by_the_width_of_its_own_rows(spark, tmp_path):
+    records = [{"record_id": 1, "continent": "North", "remark": "x" * 2_000}, *[{"record_id": 2}] * 19] * 100
+    folder, export = write_tables(tmp_path / "tables", person_records=records), tmp_path / "export"
+    with mock.patch("tallyflow.plans.records.archive.fresh_folder", return_value=str(export)):
+        with mock.patch("tallyflow.sources.csv_files._BYTES_PER_FILE", 20_000):
+            assert_matches_sql(records_csv_overwrite(spark, folder), folder, sql.RECORDS_CSV_OVERWRITE)
+    assert max(file.stat().st_size for file in export.glob("*.csv")) <= 20_000
